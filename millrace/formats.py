@@ -1,7 +1,5 @@
 """File format options under which every value survives being written and read back."""
 
-import uuid
-
 FILE_FORMATS = ("json", "csv", "parquet")
 
 # By default the text formats cut times to milliseconds.
@@ -14,16 +12,17 @@ EXACT_TIMES = {
 CSV_DIALECT = {
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 # Null is written as nothing and the empty string as "". The reader maps a bare empty field to its
-# null marker, so a marker that is never written keeps the two apart without reserving any text.
-_UNWRITTEN_NULL_MARKER = f"null-{uuid.uuid4()}"
+# null marker, so a marker that no real text equals keeps the two apart.
+_NULL_MARKER = "null:6f1c0e52b7a94d3e"
 
 _WRITING = {
-    "csv": {**CSV_DIALECT, **EXACT_TIMES, "lineSep": "\n", "nullValue": "", "emptyValue": '""'},
+    "csv": {**CSV_DIALECT, **EXACT_TIMES, "lineSep": "\n"},
     "json": EXACT_TIMES,
 }
 
@@ -32,7 +31,7 @@ _READING = {
         **CSV_DIALECT,
         "multiLine": "true",
         "lineSep": "\n",
-        "nullValue": _UNWRITTEN_NULL_MARKER,
+        "nullValue": _NULL_MARKER,
         "mode": "FAILFAST",
     },
     "json": {"mode": "FAILFAST"},
@@ -47,3 +46,8 @@ def writer_options(file_format: str) -> dict[str, str]:
 def reader_options(file_format: str) -> dict[str, str]:
     """Options for reading back what was written with :func:`writer_options`."""
     return dict(_READING.get(file_format, {}))
+
+
+def table_options(file_format: str) -> dict[str, str]:
+    """Options for a catalog table, which uses one set for both reading and writing."""
+    return {**writer_options(file_format), **reader_options(file_format)}

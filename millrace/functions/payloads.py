@@ -8,32 +8,47 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from millrace.schemas import TEXT, record
-
 # Spark's JSON parser accepts single quotes and NaN unless told otherwise.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_FLAT_AND_UNESCAPED = r"\A.[^\[{\\\x00-\x1f]*+\z"
+
 
 def json_record(text: Column, schema: StructType) -> Column:
     """The record in a JSON object. Any other text gives only null fields."""
-    return F.from_json(text, schema, STRICT_JSON)
+    return F.when(_can_trust_parser(text), F.from_json(text, schema, STRICT_JSON))
 
 
 def json_records(text: Column, schema: StructType) -> Column:
     """The records in a JSON object or in an array of objects and nulls; null for other text."""
-    return F.from_json(text, ArrayType(schema), STRICT_JSON)
+    return F.when(_can_trust_parser(text), F.from_json(text, ArrayType(schema), STRICT_JSON))
+
+
+def _can_trust_parser(text: Column) -> Column:
+    """False for broken JSON that ``from_json`` might still return in part.
+
+    It takes a syntax error inside a declared field for a value of the wrong type and reads on.
+    That needs nesting, an escape or a control character, so only such text is checked apart.
+    """
+    return text.rlike(_FLAT_AND_UNESCAPED) | _outline(text).isNotNull()
+
+
+def _outline(text: Column) -> Column:
+    """Like :func:`json_records` without fields, which makes the parser check all of the syntax."""
+    return F.from_json(text, ArrayType(StructType()), STRICT_JSON)
 
 
 def sole_json_array(text: Column, schema: StructType) -> Column:
     """The records of a text that is one JSON array with nothing after it; null for other text.
 
-    The parser stops after the first value, so the text is wrapped in an object that can only be
-    read to its closing field if nothing trails the array.
+    The parser stops after the first value, so the text is tried as an element of an outer array.
+    Nothing trails it if it makes one element both alone and when another follows.
     """
-    wrapped = F.concat(F.lit('{"records":'), text, F.lit(',"read to the end":"yes"}'))
-    wrapper = record(**{"records": ArrayType(schema), "read to the end": TEXT})
-    closed = F.filter(json_records(wrapped, wrapper), lambda read: read["read to the end"] == "yes")
-    return F.when(opens_with(text, "["), F.get(closed, 0)["records"])
+    alone, followed = (
+        F.json_array_length(F.concat(F.lit("["), text, F.lit(end))) for end in ("]", ",0]")
+    )
+    is_sole = opens_with(text, "[") & (alone == 1) & (followed == 2)
+    return F.when(is_sole, json_records(text, schema))
 
 
 def only_objects(records: Column) -> Column:
@@ -43,7 +58,7 @@ def only_objects(records: Column) -> Column:
 
 def holds_objects(text: Column) -> Column:
     """Whether the text starts with a complete object or array of objects, whatever their fields."""
-    return only_objects(json_records(text, StructType()))
+    return only_objects(_outline(text))
 
 
 def opens_with(text: Column, bracket: str) -> Column:

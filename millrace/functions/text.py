@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 
 def utf8_text(data: Column) -> Column:
     """Bytes read as UTF-8. Bad bytes become U+FFFD and null stays null."""
@@ -28,3 +30,10 @@ def words(text: Column) -> Column:
     """The non-empty runs of characters between spaces and line ends."""
     spaced = F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     return F.array_remove(F.split(spaced, " "), "")
+
+
+def guard_byte_order_mark(text: Column) -> Column:
+    """Double a byte-order mark that would open a task's file, since readers drop the first."""
+    opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
+    at_risk = opens_file & text.startswith(_BYTE_ORDER_MARK)
+    return F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text)

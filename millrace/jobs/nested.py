@@ -3,27 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.payloads import is_blank, json_records, only_objects
-from millrace.operators.execution import evaluate_once
 from millrace.operators.inference import infer_json_schema, schema_leaves
+from millrace.operators.messages import parse_documents
 from millrace.operators.views import sql
 from millrace.schemas import NESTED_RECORD, TEXT, record
 from millrace.sources.records import from_records
 
 
 def load_records(files: DataFrame) -> DataFrame:
-    """The records of each document, numbered by ``record_no``, with array and dict kept nested.
-
-    A blank document has no records. One that is neither an object nor an array of objects gives
-    a single all-null record, so that it does not vanish unnoticed.
-    """
-    body, parsed = F.col("body"), F.col("_parsed")
-    records = F.when(only_objects(parsed), parsed).when(~is_blank(body), F.array(F.lit(None)))
-    return (
-        evaluate_once(files, "_parsed", json_records(body, NESTED_RECORD))
-        .select("file_id", F.posexplode(records).alias("index", "record"))
-        .select("file_id", (F.col("index") + 1).alias("record_no"), "record.*")
-    )
+    """The records of each document, numbered by ``record_no``, with array and dict kept nested."""
+    return parse_documents(files, "body", NESTED_RECORD, keep=["file_id"])
 
 
 def flat_values(records: DataFrame) -> DataFrame:

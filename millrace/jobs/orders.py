@@ -2,12 +2,12 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions import cells
-from millrace.operators.conforming import require_columns
+from millrace.operators.conforming import conform
 from millrace.operators.graphs import find_roots
 from millrace.operators.grouping import first_per_group
 from millrace.operators.joins import enrich
@@ -15,6 +15,7 @@ from millrace.operators.views import sql
 from millrace.schemas import DOUBLE, LONG, SHOP_ORDER, TEXT, TIME, all_text, extended, record
 from millrace.sinks.batches import Batch, BatchFolder
 from millrace.sinks.keyed import KeyedTable
+from millrace.sources.files import read_csv
 from millrace.sources.records import from_records
 
 EXPORT_ROW = extended(all_text(SHOP_ORDER), row_no=LONG)
@@ -38,12 +39,16 @@ _VERSION = ("modified_at", "row_no")
 _LOADER = "order-loads"
 
 
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """The export's CSV files: the cells as text, and ``row_no``, which grows with each row."""
+    return read_csv(spark, path, multiline=True).withColumn("row_no", F.col("row_no").cast("long"))
+
+
 def typed_orders(export: DataFrame) -> DataFrame:
     """``row_no`` and the cells in their types. Empty cells and those that do not fit are null."""
-    require_columns(export, EXPORT_ROW.names)
     unsigned = {"id": "[0-9]+", "parent_id": "[0-9]+"}
-    return export.select(
-        F.col("row_no").cast("long"),
+    return conform(export, EXPORT_ROW).select(
+        "row_no",
         *[
             cells.typed(F.col(name), SHOP_ORDER[name].dataType, unsigned.get(name)).alias(name)
             for name in SHOP_ORDER.names
@@ -91,6 +96,7 @@ def merge_load(load: DataFrame, load_no: int, table: str, quarantine: str) -> No
     Loads are numbered upwards by the caller. Applying a load again changes nothing.
     """
     batch = Batch(_LOADER, load_no)
+    load = conform(load, EXPORT_ROW)
     without_id = load.where(cells.typed(F.col("id"), TEXT).isNull())
     BatchFolder(quarantine, EXPORT_ROW).write(without_id, batch)
     current_orders_table(table).write(_versions(load), batch)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millrace.functions import payloads
 from millrace.functions.text import lines
 from millrace.operators.execution import evaluate_once
+from millrace.operators.nesting import flatten_records
 from millrace.schemas import PERSON
 from millrace.sinks.files import export
 
@@ -23,11 +24,8 @@ def load_any_layout(files: DataFrame) -> DataFrame:
     body, whole = F.col("body"), F.col("_whole")
     by_line = F.array_compact(F.transform(lines(body), person_on))
     people = F.when(payloads.only_objects(whole), whole).otherwise(by_line)
-    return (
-        evaluate_once(files, "_whole", payloads.sole_json_array(body, PERSON))
-        .select("file_id", F.posexplode(people).alias("index", "person"))
-        .select("file_id", (F.col("index") + 1).alias("record_no"), "person.*")
-    )
+    parsed = evaluate_once(files, "_whole", payloads.sole_json_array(body, PERSON))
+    return flatten_records(parsed, people, "record_no", keep=["file_id"])
 
 
 def unreadable_lines(files: DataFrame) -> DataFrame:

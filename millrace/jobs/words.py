@@ -71,7 +71,8 @@ def frequent(documents: DataFrame, one_in: int = 1000) -> DataFrame:
         F.call_function("approx_top_k_accumulate", "word", tracked).alias("sketch"),
         F.count("*").alias("words"),
     )
-    merged = partial.agg(
+    # Grouped, because combining no sketches at all is an error.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
         F.sum("words").alias("total_words"),
     )

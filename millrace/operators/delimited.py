@@ -1,15 +1,14 @@
 """Parsing delimited lines strictly against a record type."""
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.formats import CSV_DIALECT
 from millrace.functions import cells
 from millrace.operators.execution import evaluate_once
-from millrace.schemas import TEXT, all_text, extended
-
-_MALFORMED = "_malformed"
+from millrace.schemas import TEXT
 
 
 def parse_lines(lines: DataFrame, column: str, schema: StructType, sep: str) -> DataFrame:
@@ -17,22 +16,30 @@ def parse_lines(lines: DataFrame, column: str, schema: StructType, sep: str) ->
 
     Empty lines and headers, wherever they stand, give no row. An empty field is null.
     """
-    layout = extended(all_text(schema), **{_MALFORMED: TEXT})
-    options = {**CSV_DIALECT, "sep": sep, "columnNameOfCorruptRecord": _MALFORMED}
-    filled = lines.where(F.col(column) != "")
-    split = evaluate_once(filled, "_cells", F.from_csv(column, layout.toDDL(), options))
-
-    cell = F.col("_cells").getField
-    wrong_width = cell(_MALFORMED).isNotNull()
-    is_header = ~wrong_width & (F.array(*map(cell, schema.names)) == F.lit(schema.names))
-    typed = [cells.typed(cell(field.name), field.dataType).alias(field.name) for field in schema]
-    misfits = [
-        F.when(cells.misfits(cell(field.name), field.dataType), f"unreadable {field.name}")
-        for field in schema
-        if field.dataType != TEXT
-    ]
-    return split.where(~is_header).select(
-        *lines.columns,
-        F.struct(*typed).alias("record"),
-        F.coalesce(F.when(wrong_width, "wrong number of fields"), *misfits).alias("problem"),
+    line, fields = F.col(column), F.col("_fields")
+    split = evaluate_once(lines.where(line != ""), "_fields", _fields(line, sep))
+
+    placed = [(field, F.get(fields, place)) for place, field in enumerate(schema)]
+    typed = [cells.typed(cell, field.dataType).alias(field.name) for field, cell in placed]
+    problem = F.when(F.size(fields) != len(schema), "wrong number of fields")
+    for field, cell in placed:
+        if field.dataType != TEXT:
+            problem = problem.when(cells.misfits(cell, field.dataType), f"unreadable {field.name}")
+    return split.where(fields != F.lit(schema.names)).select(
+        *lines.columns, F.struct(*typed).alias("record"), problem.alias("problem")
     )
+
+
+def _fields(line: Column, sep: str) -> Column:
+    """A line's fields, however many. A quoted field may hold ``sep`` and doubled quotes."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+        return F.when(is_quoted, inner).otherwise(field)
+
+    if len(sep) != 1:
+        raise ValueError("the delimiter must be a single character")
+    end = re.escape(sep)
+    pattern = rf'("(?:[^"]++|"")*+"|[^{end}]*+){end}'
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(sep)), F.lit(pattern)), unquoted)

@@ -1,4 +1,4 @@
-"""Turning rows into JSON messages and back. Works on tables and streams alike."""
+"""Turning rows into JSON and back. Works on tables and streams alike."""
 
 from collections.abc import Sequence
 
@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions.payloads import json_records
+from millrace.functions.payloads import is_blank, json_records, only_objects
 from millrace.functions.text import utf8_text
+from millrace.operators.execution import evaluate_once
+from millrace.operators.nesting import flatten_records
 
 
 def encode_json(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -24,7 +26,18 @@ def decode_json(
     A JSON object gives one record, an array of objects or nulls one per element, and any other
     payload none.
     """
-    records = F.posexplode(json_records(utf8_text(payload), schema)).alias("_index", "_record")
-    return messages.select(*keep, records).select(
-        *keep, (F.col("_index") + 1).alias("pos"), "_record.*"
-    )
+    return flatten_records(messages, json_records(utf8_text(payload), schema), "pos", keep)
+
+
+def parse_documents(
+    documents: DataFrame, column: str, schema: StructType, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One flat row per record in each text, with its ``record_no`` and the ``keep`` columns.
+
+    A blank text has no records. One that is neither an object nor an array of objects gives a
+    single all-null record, so that it does not vanish unnoticed.
+    """
+    text, parsed = F.col(column), F.col("_parsed")
+    records = F.when(only_objects(parsed), parsed).when(~is_blank(text), F.array(F.lit(None)))
+    with_parsed = evaluate_once(documents, "_parsed", json_records(text, schema))
+    return flatten_records(with_parsed, records, "record_no", keep)

@@ -1,4 +1,4 @@
-"""Gathering child rows into ordered lists under their parents."""
+"""Gathering child rows into ordered lists under their parents, and laying lists flat."""
 
 from collections.abc import Sequence
 
@@ -42,3 +42,11 @@ def nest(
             name: F.coalesce(name, F.array()),
         }
     )
+
+
+def flatten_records(
+    rows: DataFrame, records: Column, place: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per struct in an array: the ``keep`` columns, its ``place`` from 1, its fields."""
+    listed = rows.select(*keep, F.posexplode(records).alias("_index", "_record"))
+    return listed.select(*keep, (F.col("_index") + 1).alias(place), "_record.*")

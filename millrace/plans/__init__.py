@@ -4,3 +4,38 @@ Every plan is a function of ``(spark, data_dir)`` that returns a DataFrame. A pl
 writes does so in scratch storage and returns what it stored. Where SQL can state a plan's result,
 that statement, in DuckDB's dialect, follows the plan, and the tests hold the plan to it.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+from types import ModuleType
+
+SUBJECTS = (
+    "feed",
+    "figures",
+    "messages",
+    "nested",
+    "orders",
+    "people",
+    "person_files",
+    "residents",
+    "staff",
+    "trains",
+    "users",
+    "words",
+)
+
+
+def by_name() -> dict[str, Callable]:
+    """Every plan: the public functions of the subject modules."""
+    modules = (importlib.import_module(f"{__name__}.{subject}") for subject in SUBJECTS)
+    return {name: plan for module in modules for name, plan in public_functions(module).items()}
+
+
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module itself defines for others to call, in order."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }

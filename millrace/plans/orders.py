@@ -8,7 +8,7 @@ from millrace.jobs import orders
 from millrace.operators.inference import infer_cell_types
 from millrace.plans.sql_parts import decimal_cell, integer_cell, time_cell
 from millrace.schemas import DOUBLE, SHOP_ORDER
-from millrace.sources.files import read_csv, read_table
+from millrace.sources.files import read_table
 from millrace.sources.replay import as_csv_files, in_loads
 from millrace.storage import scratch_folder
 
@@ -28,7 +28,7 @@ def _export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _export_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_csv(spark, as_csv_files(_export(spark, data_dir)), multiline=True)
+    return orders.read_export(spark, as_csv_files(_export(spark, data_dir)))
 
 
 def pending_and_large_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace import storage
-from millrace.formats import reader_options
+from millrace.formats import table_options
 from millrace.schemas import LONG, extended
 from millrace.sinks.files import append, append_table, export
 from millrace.sources.files import read_back
@@ -158,7 +158,7 @@ class CatalogTable:
         return spark.table(self.name).select(*self.schema.names)
 
     def _create(self, spark: SparkSession) -> None:
-        options = {**reader_options(self.file_format), "path": self.path}
+        options = {**table_options(self.file_format), "path": self.path}
         spark.sql(
             f"CREATE TABLE IDENTIFIER(:name) ({self.schema.toDDL()}) USING {self.file_format}"
             f" OPTIONS ({', '.join(f'{key} :{key}' for key in options)})"

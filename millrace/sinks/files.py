@@ -1,8 +1,11 @@
 """Batch writers. ``millrace.sources.files.read_back`` returns exactly what they wrote."""
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
-from millrace.formats import reader_options, writer_options
+from millrace.formats import table_options, writer_options
+from millrace.functions.text import guard_byte_order_mark
+from millrace.schemas import TEXT
 
 
 def export(
@@ -33,8 +36,8 @@ def append_table(rows: DataFrame, name: str, file_format: str, **options: str) -
     catalog = rows.sparkSession.catalog
     if not catalog.tableExists(name):
         # Left to create the table itself, the writer would first empty its location.
-        reading = {**reader_options(file_format), **options}
-        catalog.createTable(name, source=file_format, schema=rows.schema, **reading)
+        stored = {**table_options(file_format), **options}
+        catalog.createTable(name, source=file_format, schema=rows.schema, **stored)
     _writer(rows, file_format, None, options).mode("append").saveAsTable(name)
 
 
@@ -43,4 +46,20 @@ def _writer(
 ) -> DataFrameWriter:
     if files is not None:
         rows = rows.repartition(files)
-    return rows.write.format(file_format).options(**{**writer_options(file_format), **options})
+    chosen = {**writer_options(file_format), **options}
+    if file_format == "csv" and len(rows.columns) == 1:
+        # A lone null written as nothing would be a blank line, which readers skip.
+        chosen = {**table_options(file_format), "quoteAll": True, **options}
+    elif file_format == "csv" and not options.get("header") and rows.schema[0].dataType == TEXT:
+        rows = _guard_first_cell(rows, options.get("sep", ","))
+    return rows.write.format(file_format).options(**chosen)
+
+
+def _guard_first_cell(rows: DataFrame, sep: str) -> DataFrame:
+    """Keep a byte-order mark in the first cell of a file. Inside quotes it is safe as it is."""
+    cell = rows[0]
+    quoted = cell.contains(sep) | cell.rlike(r'["\r\n]')
+    # The guard counts rows, so it has to be evaluated for every one of them.
+    guarded = rows.withColumn("_guarded", guard_byte_order_mark(cell))
+    safe = F.when(quoted, cell).otherwise(F.col("_guarded"))
+    return guarded.withColumn(rows.columns[0], safe).drop("_guarded")

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace import storage
 from millrace.formats import writer_options
+from millrace.functions.text import guard_byte_order_mark
 from millrace.operators.execution import spread
 from millrace.operators.paging import KeyRange
 from millrace.sources.files import read_table, table_path
@@ -21,8 +22,6 @@ from millrace.sources.streams import stream_parquet
 
 SEVERAL = 3
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
 
 def replay_table(
     spark: SparkSession, data_dir: str, name: str, batches: int = 1, only: Column | None = None
@@ -47,14 +46,10 @@ def replay_table(
 def as_text_files(rows: DataFrame, column: str) -> str:
     """A folder of text files that hold exactly the lines of the texts in ``column``."""
     text = F.col(column)
-    # The writer ends every row with LF, and readers drop a byte-order mark that opens a file.
-    opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
-    content = F.concat(
-        F.when(opens_file & text.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise(""),
-        F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text),
-    )
+    # The writer ends every row with LF.
+    unended = F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text)
     folder = _new_path(rows)
-    spread(rows).where(text != "").select(content).write.text(folder)
+    spread(rows).where(text != "").select(guard_byte_order_mark(unended)).write.text(folder)
     return folder
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.formats import CSV_DIALECT
-from millrace.functions.payloads import STRICT_JSON
+from millrace.operators.messages import parse_documents
 
 Option = str | int | bool
 
@@ -25,8 +25,8 @@ def stream_json(
 
     An array gives one row per element, and what cannot be parsed gives one all-null row.
     """
-    reader = spark.readStream.options(**{**STRICT_JSON, "encoding": "UTF-8", **options})
-    return reader.json(folder, schema=schema, multiLine=multiline)
+    texts = spark.readStream.options(**options).text(folder, wholetext=multiline)
+    return parse_documents(texts, "value", schema).select(*schema.names)
 
 
 def stream_csv(
