@@ -9,7 +9,7 @@ from millrace.schemas import SPLIT_NAME_PERSON, STORED_PERSON, USER_LINE
 from millrace.sinks import files as file_sinks
 from millrace.sinks.batches import BatchFolder
 from millrace.sources.files import read_csv, read_parquet
-from millrace.sources.synthetic import PEOPLE_PER_FILE, generate_person_files
+from millrace.sources.synthetic import PEOPLE_PER_FILE, synthetic_people, write_person_files
 from millrace.streaming import consumer, figures, publisher
 from millrace.streaming.feed import drain_feed
 from millrace.streaming.files import ingest_delimited, query_person_files, total_car_loads
@@ -31,7 +31,7 @@ def generate(
     spark: SparkSession, output: str, count: int, seed: int = 0, per_file: int = PEOPLE_PER_FILE
 ) -> None:
     """Write random people as JSON-lines files for the publisher."""
-    generate_person_files(spark, output, count, seed, per_file)
+    write_person_files(synthetic_people(spark, count, seed), output, per_file)
 
 
 def publish(
@@ -45,8 +45,9 @@ def publish(
 ) -> None:
     """Publish each record of arriving person files as a JSON message."""
     target = open_topic(sink, topic)
-    query = publisher.publish_people(spark, folder, target, checkpoint, trigger, multiline=multiline)
-    query.awaitTermination()
+    publisher.publish_people(
+        spark, folder, target, checkpoint, trigger, multiline=multiline
+    ).awaitTermination()
 
 
 def relay(

@@ -1,7 +1,7 @@
 """Strict typing of text cells.
 
-A plain cast trims, rounds and accepts many spellings. These expressions accept one spelling per
-type and give null for everything else, whether or not the session runs in ANSI mode.
+A plain cast trims and accepts many spellings. These expressions accept one spelling per type and
+give null for everything else, whether or not the session runs in ANSI mode.
 """
 
 from pyspark.sql import Column
@@ -25,7 +25,7 @@ def typed(cell: Column, kind: DataType, spelling: str | None = None) -> Column:
     and written YYYY-MM-DDThh:mm:ss. ``spelling`` is a regular expression to demand instead.
     """
     if kind == TEXT:
-        return F.nullif(cell, F.lit(""))
+        return F.when(cell != "", cell)
     if spelling is None and kind not in _SPELLINGS:
         raise TypeError(f"no standard spelling for cells of type {kind.simpleString()}")
     return F.when(cell.rlike(rf"\A(?:{spelling or _SPELLINGS[kind]})\z"), cell.try_cast(kind))

@@ -6,36 +6,41 @@ without harming its neighbours, and text after the first complete value is ignor
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType, VariantType
 
 # Spark's JSON parser accepts single quotes and NaN unless told otherwise.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_FLAT_AND_UNESCAPED = r"\A.[^\[{\\\x00-\x1f]*+\z"
+# The names that JSON has for the types of a variant.
+_JSON_TYPES = {
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "BIGINT": "integer",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "STRING": "string",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
 
 
 def json_record(text: Column, schema: StructType) -> Column:
     """The record in a JSON object. Any other text gives only null fields."""
-    return F.when(_can_trust_parser(text), F.from_json(text, schema, STRICT_JSON))
+    return F.when(_is_whole(text, schema), F.from_json(text, schema, STRICT_JSON))
 
 
 def json_records(text: Column, schema: StructType) -> Column:
     """The records in a JSON object or in an array of objects and nulls; null for other text."""
-    return F.when(_can_trust_parser(text), F.from_json(text, ArrayType(schema), STRICT_JSON))
+    return F.when(_is_whole(text, schema), F.from_json(text, ArrayType(schema), STRICT_JSON))
 
 
-def _can_trust_parser(text: Column) -> Column:
-    """False for broken JSON that ``from_json`` might still return in part.
-
-    It takes a syntax error inside a declared field for a value of the wrong type and reads on.
-    That needs nesting, an escape or a control character, so only such text is checked apart.
-    """
-    return text.rlike(_FLAT_AND_UNESCAPED) | _outline(text).isNotNull()
-
-
-def _outline(text: Column) -> Column:
-    """Like :func:`json_records` without fields, which makes the parser check all of the syntax."""
-    return F.from_json(text, ArrayType(StructType()), STRICT_JSON)
+def untyped_records(text: Column) -> Column:
+    """Like :func:`json_records`, but each record is a map from all of its fields to variants."""
+    any_record = MapType(StringType(), VariantType())
+    several = F.from_json(text, ArrayType(any_record), STRICT_JSON)
+    single = F.array(F.from_json(text, any_record, STRICT_JSON))
+    records = F.when(opens_with(text, "["), several).otherwise(single)
+    return F.when(_outline(text).isNotNull(), records)
 
 
 def sole_json_array(text: Column, schema: StructType) -> Column:
@@ -51,6 +56,13 @@ def sole_json_array(text: Column, schema: StructType) -> Column:
     return F.when(is_sole, json_records(text, schema))
 
 
+def json_type(value: Column) -> Column:
+    """What a variant holds: null, boolean, integer, number, string, array or object."""
+    names = F.create_map(*[F.lit(name) for pair in _JSON_TYPES.items() for name in pair])
+    variant_type = F.regexp_extract(F.schema_of_variant(value), "[A-Z]+", 0)
+    return names[F.coalesce(variant_type, F.lit("VOID"))]
+
+
 def only_objects(records: Column) -> Column:
     """Whether parsing gave a list of records without a null element."""
     return F.coalesce(F.forall(records, lambda element: element.isNotNull()), F.lit(False))
@@ -69,3 +81,20 @@ def opens_with(text: Column, bracket: str) -> Column:
 def is_blank(text: Column) -> Column:
     """Whether the text holds nothing but JSON white space."""
     return text.rlike(r"\A[ \t\r\n]*+\z")
+
+
+def _is_whole(text: Column, schema: StructType) -> Column:
+    """False for broken JSON that ``from_json`` would still return in part.
+
+    It takes a syntax error inside a nested value for a field of the wrong type. A second parse
+    tells the two apart. For flat records it is spent only on text that may have been cut off.
+    """
+    well_formed = _outline(text).isNotNull()
+    if any(isinstance(field.dataType, (ArrayType, StructType)) for field in schema):
+        return well_formed
+    return text.endswith("}") | text.endswith("]") | well_formed
+
+
+def _outline(text: Column) -> Column:
+    """The records without any fields, which makes the parser insist on all of the syntax."""
+    return F.from_json(text, ArrayType(StructType()), STRICT_JSON)

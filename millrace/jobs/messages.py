@@ -1,13 +1,15 @@
-"""The health of a message log: bad payloads, missing offsets and late arrivals."""
+"""The health of a message log: its payloads, offsets, lateness and balance."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from millrace.functions.payloads import json_records
+from millrace.functions.payloads import json_records, json_type, untyped_records
 from millrace.functions.text import utf8_text
 from millrace.functions.times import micros_between
 from millrace.operators.execution import evaluate_once
@@ -18,6 +20,7 @@ from millrace.sinks.files import export
 BAD_MESSAGE = extended(MESSAGE, reason=TEXT, people=INT)
 
 ALLOWED_LATENESS = timedelta(minutes=10)
+TRIAL_MINUTES = (0, 1, 5, 10, 30, 60, 360, 1440)
 
 _INTEGER_FIELDS = [field.name for field in PERSON if field.dataType == INT]
 
@@ -40,7 +43,7 @@ def bad_messages(messages: DataFrame) -> DataFrame:
     The reason is the first that applies of null_value, no_people, bad_field (a given value that
     is no 32-bit integer) and empty_person.
     """
-    payload = utf8_text(F.col("msg_value"))
+    payload = F.col("msg_value").cast("string")
     decoded = F.col("_decoded")
     count = F.coalesce(F.array_size(decoded), F.lit(0))
 
@@ -119,23 +122,72 @@ def _merge_stretches(stretches: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def late_arrivals(messages: DataFrame, allowed: timedelta = ALLOWED_LATENESS) -> DataFrame:
-    """The messages more than ``allowed`` behind the newest record time received before them.
+    """The messages more than ``allowed`` behind the newest record time received before them."""
+    behind = micros_between(F.col("ts"), F.col("newest_ts")).alias("behind_micros")
+    late = _with_newest_ts(messages).where(_is_late(allowed))
+    return late.select("topic", "partition_no", "offset_no", "ts", "newest_ts", behind)
+
+
+def lateness_costs(messages: DataFrame, minutes: Sequence[int] = TRIAL_MINUTES) -> DataFrame:
+    """Per topic, how many messages would be late under each choice of allowed lateness."""
+    late = F.array(*[F.count_if(_is_late(timedelta(minutes=allowed))) for allowed in minutes])
+    by_choice = F.explode(F.map_from_arrays(F.lit(list(minutes)), "late"))
+    return (
+        _with_newest_ts(messages)
+        .groupBy("topic")
+        .agg(F.count("*").alias("messages"), late.alias("late"))
+        .select("topic", "messages", by_choice.alias("allowed_minutes", "late_messages"))
+        .withColumn("late_share", F.col("late_messages") / F.col("messages"))
+    )
+
+
+def _with_newest_ts(messages: DataFrame) -> DataFrame:
+    """Add the greatest record time of the topic up to each message.
 
     Messages received at the same instant are taken in order of record time, so none of them can
     make another late and a plain running maximum is enough.
     """
     order = ["received_at", "ts", "partition_no", "offset_no"]
+    topics = ordered_groups(messages.select("topic", *order), ["topic"], order)
+    return topics.add(newest_ts=running_max("ts")).rows()
+
+
+def _is_late(allowed: timedelta) -> Column:
+    return F.col("newest_ts") - F.col("ts") > F.lit(allowed)
+
+
+def partition_load(messages: DataFrame) -> DataFrame:
+    """Per partition its messages, their bytes, its share of the topic and its busiest key."""
+    by_key = messages.groupBy("topic", "partition_no", "msg_key").agg(
+        F.count("*").alias("sent"), F.sum(F.octet_length("msg_value")).alias("bytes")
+    )
+    keyed = F.col("msg_key").isNotNull()
+    busiest = F.min_by("msg_key", F.when(keyed, F.struct(-F.col("sent"), "msg_key")))
+    partitions = by_key.groupBy("topic", "partition_no").agg(
+        F.sum("sent").alias("messages"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).alias("value_bytes"),
+        utf8_text(busiest).alias("busiest_key"),
+        F.max(F.when(keyed, F.col("sent"))).alias("busiest_key_messages"),
+    )
+    in_topic = F.sum("messages").over(Window.partitionBy("topic"))
+    return partitions.withColumn("topic_share", F.col("messages") / in_topic)
+
+
+def field_drift(messages: DataFrame, schema: StructType) -> DataFrame:
+    """Each field name and JSON type that the payloads use: how often, and from when to when.
+
+    ``is_declared`` tells whether ``schema`` has the field. A new name or type shows when a
+    sender changed, which decoding alone hides behind nulls.
+    """
+    records = untyped_records(F.col("msg_value").cast("string"))
     return (
-        ordered_groups(messages.select("topic", *order), ["topic"], order)
-        .add(newest_ts=running_max("ts"))
-        .rows()
-        .where(F.col("newest_ts") - F.col("ts") > F.lit(allowed))
-        .select(
-            "topic",
-            "partition_no",
-            "offset_no",
-            "ts",
-            "newest_ts",
-            micros_between(F.col("ts"), F.col("newest_ts")).alias("behind_micros"),
+        messages.select("received_at", F.explode(records).alias("record"))
+        .select("received_at", F.explode("record").alias("field", "value"))
+        .groupBy("field", json_type(F.col("value")).alias("json_type"))
+        .agg(
+            F.count("*").alias("records"),
+            F.min("received_at").alias("first_seen"),
+            F.max("received_at").alias("last_seen"),
         )
+        .withColumn("is_declared", F.col("field").isin(schema.names))
     )

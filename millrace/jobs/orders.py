@@ -127,7 +127,8 @@ def root_ancestors(export: DataFrame) -> DataFrame:
     """
     parent = F.nullif(F.max_by("parent_id", "row_no"), F.lit(_NO_PARENT))
     links = _versions(export).groupBy("id").agg(parent.alias("parent"))
-    return find_roots(links).select("id", F.col("root").alias("root_id"), F.col("depth").cast("int"))
+    roots = find_roots(links)
+    return roots.select("id", F.col("root").alias("root_id"), F.col("depth").cast("int"))
 
 
 def _versions(export: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from millrace.functions.flags import names_that_hold
 from millrace.operators import windows
 from millrace.operators.execution import cached, materialize
 from millrace.operators.grouping import count_by, first_per_group, mean_by
@@ -124,7 +125,7 @@ def broken_rules() -> Column:
         "name_missing": F.col("name").isNull(),
         "bad_month": ~F.col("dob_month").between(1, 12),
     }
-    return F.array_compact(F.array(*[F.when(broken, rule) for rule, broken in rules.items()]))
+    return names_that_hold(rules)
 
 
 def separate_valid(people: DataFrame, clean: str, quarantine: str) -> None:

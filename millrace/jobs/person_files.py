@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions import payloads
 from millrace.functions.text import lines
-from millrace.operators.execution import evaluate_once
+from millrace.operators.execution import evaluate_once, materialize
 from millrace.operators.nesting import flatten_records
+from millrace.operators.windows import group_min, ordered_groups
 from millrace.schemas import PERSON
 from millrace.sinks.files import export
 
@@ -41,3 +42,16 @@ def unreadable_lines(files: DataFrame) -> DataFrame:
 def quarantine_unreadable(files: DataFrame, quarantine: str) -> None:
     """Write the :func:`unreadable_lines` to a new folder."""
     export(unreadable_lines(files), quarantine, "parquet", files=None)
+
+
+def copied_files(files: DataFrame) -> DataFrame:
+    """The files whose people would be published again, each with the first file of its body.
+
+    Files count from ``arrived_at``. Only a digest of each body is shuffled.
+    """
+    arrival = F.struct("arrived_at", "file_id").alias("arrival")
+    filled = files.where(~payloads.is_blank(F.col("body")))
+    digests = materialize(filled.select(F.sha2("body", 256).alias("digest"), arrival))
+    alike = ordered_groups(digests, ["digest"], ["arrival"]).add(first=group_min("arrival")).rows()
+    copies = alike.where(F.col("arrival") != F.col("first"))
+    return copies.select("arrival.file_id", F.col("first.file_id").alias("original_file_id"))

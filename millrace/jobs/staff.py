@@ -46,9 +46,9 @@ def flatten_rosters(nested: DataFrame) -> DataFrame:
 
 def distinct_salary_extremes(departments: DataFrame, posts: DataFrame) -> DataFrame:
     """The distinct combinations of a staffed department's name, highest and lowest salary."""
-    extremes = extremes_by(posts, ["department_id"], "salary")
-    named = departments.select(F.col("id").alias("department_id"), "department_name").distinct()
-    return named.join(extremes, "department_id").drop("department_id").distinct()
+    extremes = extremes_by(posts.dropna(subset="department_id"), ["department_id"], "salary")
+    staffed = enrich(departments.select(*DEPARTMENT.names), extremes, "id", "department_id")
+    return staffed.select("department_name", "max_salary", "min_salary").distinct()
 
 
 def top_earners(posts: DataFrame, count: int = 3) -> DataFrame:

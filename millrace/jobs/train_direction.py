@@ -1,8 +1,8 @@
 """Learning from its cars whether a train runs east or west.
 
-The evidence is which trait values, and which pairs of them, some car of the train shows, such as
-"a long car with a tarp roof". The model is a ridge classifier. Its normal equations are sums of
-small whole numbers, so it is fitted in one pass and is the same however the rows are divided.
+The evidence is which trait values, and which pairs of body traits, some car of the train shows,
+such as "a long car with a tarp roof". The model is a ridge classifier. Its normal equations are
+sums of small whole numbers, so it is fitted in one pass and is the same however rows are divided.
 """
 
 from itertools import combinations
@@ -17,9 +17,11 @@ from millrace.operators.execution import materialize
 
 EAST, WEST = "east", "west"
 
+_BODY_TRAITS = ("shape", "len", "roof", "load_shape")
+
 # Clues are hashed so that even a train with millions of cars has a bounded set of them.
 _CLUE_CODES = 1 << 16
-_FEATURES = 1024
+_FEATURES = 512
 _RIDGE = 0.1
 
 
@@ -55,7 +57,7 @@ def predict(cars: DataFrame, trains: DataFrame) -> DataFrame:
         ridge = LinearRegression(labelCol="eastness", solver="normal", regParam=_RIDGE)
         scored = ridge.fit(training).transform(examples)
     predicted = F.when(F.col("prediction") >= 0, EAST).otherwise(WEST)
-    return scored.select("train_id", "split", "label", predicted.alias("predicted"))
+    return materialize(scored.select("train_id", "split", "label", predicted.alias("predicted")))
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
@@ -72,10 +74,11 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
 
 
 def _clues(cars: DataFrame) -> DataFrame:
-    trait_sets = [*combinations(TRAITS, 1), *combinations(TRAITS, 2)]
+    trait_sets = [*combinations(TRAITS, 1), *combinations(_BODY_TRAITS, 2)]
     codes = [
         F.pmod(F.hash(F.lit(number), *traits), F.lit(_CLUE_CODES))
         for number, traits in enumerate(trait_sets)
     ]
-    shown = cars.fillna("", list(TRAITS)).select("train_id", F.explode(F.array(*codes)).alias("clue"))
+    filled = cars.fillna("", list(TRAITS))
+    shown = filled.select("train_id", F.explode(F.array(*codes)).alias("clue"))
     return shown.groupBy("train_id").agg(F.collect_set("clue").alias("clues"))

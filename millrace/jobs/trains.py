@@ -92,7 +92,7 @@ def running_shapes(nested: DataFrame) -> DataFrame:
 def traits_by_direction(cars: DataFrame, trains: DataFrame) -> DataFrame:
     """How often, and in what share, the cars of each direction show each value of each trait."""
     kinds = (
-        _with_directions(cars.select("train_id", *TRAITS), trains)
+        enrich(cars.select("train_id", *TRAITS), direction_lookup(trains), "train_id", "id")
         .groupBy("direction", *TRAITS)
         .agg(F.sum("pairs").alias("pairs"))
     )
@@ -107,17 +107,16 @@ def traits_by_direction(cars: DataFrame, trains: DataFrame) -> DataFrame:
     )
 
 
-def load_totals(cars: DataFrame, trains: DataFrame) -> DataFrame:
-    """Cars and the pieces they carry per direction and load shape. Empty train cells are null."""
-    filled = trains.select(*[cells.typed(trains[name], TEXT).alias(name) for name in trains.columns])
+def direction_lookup(trains: DataFrame) -> DataFrame:
+    """One row per id and direction. Repeats become a weight, ``pairs``, instead of more rows."""
+    return count_by(trains, "id", "direction", name="pairs")
+
+
+def load_totals(cars: DataFrame, directions: DataFrame) -> DataFrame:
+    """Cars and the pieces they carry per load shape and direction of a :func:`direction_lookup`."""
     pieces = F.coalesce(cells.small_count(F.col("load_num")), F.lit(0))
     return (
-        _with_directions(cars, filled)
+        enrich(cars, directions, "train_id", "id")
         .groupBy("direction", "load_shape")
         .agg(F.sum("pairs").alias("car_count"), F.sum(pieces * F.col("pairs")).alias("load_total"))
     )
-
-
-def _with_directions(cars: DataFrame, trains: DataFrame) -> DataFrame:
-    """Add each direction of the car's train. Repeated trains raise ``pairs`` instead of rows."""
-    return enrich(cars, count_by(trains, "id", "direction", name="pairs"), "train_id", "id")

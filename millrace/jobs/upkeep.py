@@ -3,7 +3,6 @@
 import math
 import uuid
 from collections.abc import Mapping
-from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -14,6 +13,7 @@ from millrace import storage
 from millrace.operators.execution import estimated_bytes, materialize, scatter
 from millrace.operators.grouping import count_by
 from millrace.operators.joins import enrich
+from millrace.operators.stacking import labelled_union
 from millrace.schemas import INT, record
 from millrace.sources.records import from_records
 
@@ -41,12 +41,11 @@ def differences(expected: DataFrame, copies: Mapping[str, DataFrame]) -> DataFra
     Nulls are equal to each other. All copies are counted in a single shuffle.
     """
     columns = expected.columns
-    tables = [expected, *copies.values()]
-    tagged = (rows.select(*columns, F.lit(at).alias("_table")) for at, rows in enumerate(tables))
-    expected_rows, *found = (F.count_if(F.col("_table") == at) for at in range(len(tables)))
+    tables = dict(enumerate([expected, *copies.values()]))
+    expected_rows, *found = (F.count_if(F.col("_table") == number) for number in tables)
     found_by_sink = F.map_from_arrays(F.lit(list(copies)), F.array(*found))
     return (
-        reduce(DataFrame.union, tagged)
+        labelled_union("_table", tables)
         .groupBy(*columns)
         .agg(expected_rows.alias("expected_rows"), found_by_sink.alias("_found"))
         .select("*", F.explode("_found").alias("sink", "found_rows"))
@@ -101,6 +100,6 @@ def _one_task_per_file(dated: DataFrame, files_by_day: dict) -> DataFrame:
         zip(files_by_day, first_files, counts, strict=True),
         record(ts_day=DateType(), _first_file=INT, _files=INT),
     )
-    file_no = F.col("_first_file") + scatter(dated, F.col("_files"))
+    file_no = F.col("_first_file") + scatter(F.col("_files"))
     placed = enrich(dated, layout, "ts_day").select(*dated.columns, file_no.alias("_file"))
     return placed.repartitionById(max(files, 1), "_file").drop("_file")

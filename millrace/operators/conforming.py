@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NullType, StructType
 
 from millrace.functions import cells
+from millrace.functions.flags import names_that_hold
 from millrace.schemas import TEXT
 
 # For each numeric type, the types that can hold all of its values.
@@ -39,22 +40,21 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.to(schema)
 
 
-def type_cells(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+def type_cells(rows: DataFrame, schema: StructType) -> DataFrame:
     """Type an all-text table strictly. A cell that does not fit its type becomes null.
 
     The array column ``misfits`` names the columns where that happened, in schema order.
     """
     require_columns(rows, schema.names)
     converted = [field for field in schema if field.dataType != TEXT]
-    values = {field.name: cells.typed(rows[field.name], field.dataType) for field in converted}
-    flags = [
-        F.when(cells.misfits(rows[field.name], field.dataType), field.name) for field in converted
-    ]
-    return rows.select(
-        *[values.get(name, rows[name]).alias(name) for name in schema.names],
-        F.array_compact(F.array(*flags)).cast("array<string>").alias("misfits"),
-        *keep,
+    typed = rows.withColumn("_cells", F.struct(*schema.names)).withColumns(
+        {field.name: cells.typed(F.col(field.name), field.dataType) for field in converted}
     )
+    lost = {
+        field.name: (F.col("_cells")[field.name] != "") & F.col(field.name).isNull()
+        for field in converted
+    }
+    return typed.select(*schema.names, names_that_hold(lost).alias("misfits"))
 
 
 def require_columns(rows: DataFrame, names: Sequence[str]) -> None:

@@ -1,16 +1,17 @@
 """Control over how often, and in how many tasks, a DataFrame is computed."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import storage
 
-_SMALLEST_TASK_BYTES = 256 * 1024
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+_SMALLEST_TASK_BYTES = 128 * 1024
 
 
 @contextmanager
@@ -36,6 +37,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], None]]) -> None:
+    """Run independent Spark actions side by side, wait for all, and raise the first failure.
+
+    They stay in the caller's job group, so stopping a stream cancels them too.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for outcome in running:
+        outcome.result()
+
+
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters can use without computing it again.
 
@@ -51,23 +63,26 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Share a scan of a few files among all cores before heavy per-row work.
+    """Share a Parquet scan among all cores before heavy per-row work, if it would idle most.
 
-    Input that is large enough to fill the cores by itself is not shuffled. For a stream,
-    ``like`` is a batch DataFrame over the same files.
+    A row group is read by one task, so this shuffles only a table that has just a few of them.
+    For a stream, ``like`` is a batch scan of the same files.
     """
     scan = rows if like is None else like
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(scan)
-    tasks = min(cores, size // _SMALLEST_TASK_BYTES)
-    if size >= cores * _ROW_GROUP_BYTES or tasks <= len(scan.inputFiles()):
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    wanted = min(cores, estimated_bytes(scan) // _SMALLEST_TASK_BYTES)
+    files = scan.inputFiles()
+    if not files or len(files) * 2 > wanted:
         return rows
-    return rows.repartition(tasks)
+    groups = sum(storage.row_groups(spark, unquote(file)) for file in files)
+    busy = min(groups, scan.rdd.getNumPartitions())
+    return rows if busy * 2 > wanted else rows.repartition(wanted)
 
 
-def scatter(rows: DataFrame, ways: Column) -> Column:
+def scatter(ways: Column) -> Column:
     """A number below ``ways`` that shares out rows evenly, even copies of one row.
 
     It does not depend on the order of rows, so a task that is run again picks the same numbers.
     """
-    return F.pmod(F.xxhash64(F.spark_partition_id(), rows["*"]), ways).cast("int")
+    return F.pmod(F.xxhash64(F.spark_partition_id(), "*"), ways).cast("int")

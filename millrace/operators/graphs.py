@@ -1,16 +1,17 @@
 """Following links between rows for any number of steps.
 
 Both operators need a number of passes that grows with the logarithm of the input. Every pass is
-written to shared storage, so a lost executor costs part of one pass. All joins are between plain
-scans, the shape in which adaptive execution splits the partition of a very popular node.
+written to shared storage, so a lost executor costs part of one pass. No join reads straight from
+an aggregate, which lets adaptive execution split the partition of a very popular node.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from millrace.operators.execution import materialize
+from millrace.operators.joins import enrich
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
 
     unknown_parent = F.col("top").isNull()
     reaches_root = F.col("next").isNull()
-    placed = children.join(above.withColumnRenamed("id", "parent"), "parent", "left").select(
+    placed = enrich(children, above, "parent", "id", keep_unmatched=True).select(
         "id",
         F.when(unknown_parent, F.col("id")).when(reaches_root, F.col("top")).alias("root"),
         F.when(unknown_parent, 0).when(reaches_root, F.col("links") + 1).alias("depth"),
@@ -43,39 +44,42 @@ def _climb(nodes: DataFrame) -> DataFrame:
     a pass without arrivals is the last.
     """
     start = F.col("id").alias("top"), F.lit(0).cast("long").alias("links")
-    moved = materialize(nodes.select("id", *start, F.col("parent").alias("next")))
+    moved = nodes.select("id", *start, F.col("parent").alias("next"))
     arrived: list[DataFrame] = []
     before = None
     while True:
-        climbing = moved.where(F.col("next").isNotNull())
+        progress = Observation()
+        moved = materialize(moved.observe(progress, F.count("next").alias("climbing")))
         everyone = reduce(DataFrame.union, arrived, moved)
-        remaining = climbing.count()
-        if remaining in (0, before):
+        if progress.get["climbing"] in (0, before):
             return everyone
-        before = remaining
+        before = progress.get["climbing"]
         arrived.append(moved.where(F.col("next").isNull()))
-        ahead = everyone.select(F.col("id").alias("next"), F.struct("*").alias("ahead"))
-        moved = materialize(
-            climbing.join(ahead, "next", "left").select(
-                "id",
-                F.coalesce("ahead.top", "top").alias("top"),
-                (F.col("links") + F.coalesce(F.col("ahead.links") + 1, F.lit(0))).alias("links"),
-                F.col("ahead.next"),
-            )
-        )
+        moved = _leap(moved.where(F.col("next").isNotNull()), everyone)
+
+
+def _leap(climbing: DataFrame, everyone: DataFrame) -> DataFrame:
+    """Take over the progress of the node ahead. If there is no such node, the top is a root."""
+    ahead = everyone.toDF("next", "its_top", "its_links", "its_next")
+    return climbing.join(ahead, "next", "left").select(
+        "id",
+        F.coalesce("its_top", "top").alias("top"),
+        (F.col("links") + F.coalesce(F.col("its_links") + 1, F.lit(0))).alias("links"),
+        F.col("its_next").alias("next"),
+    )
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For unique rows of ``node`` and edges ``(a, b)``, a ``component`` label for each node.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into whichever of
-    itself and its neighbours has the least hash. Each pass removes a constant share of the nodes,
-    whatever the shape of the graph. The label is an arbitrary but repeatable member.
+    Randomised contraction, after Bögeholz, Brand and Todor (2020): nodes merge into a nearby node
+    with a low hash until no edge is left. The graph shrinks by a constant share in each pass,
+    whatever its shape. The label is an arbitrary but repeatable member.
     """
     merges: list[DataFrame] = []
     edges = _simple_edges(edges)
     while not edges.isEmpty():
-        merged = materialize(_merge_targets(edges, seed=len(merges)))
+        merged = _merge_targets(edges, seed=len(merges))
         merges.append(merged)
         for end in ("a", "b"):
             edges = edges.join(merged.withColumnRenamed("node", end), end)
@@ -91,13 +95,20 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+    """Each node picks its least neighbour, and merges into that one or that one's pick.
 
-    ends = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("best")
-    )
-    return ends.groupBy("node").agg(F.min("best")["node"].alias("component"))
+    Looking one step further than the neighbours lets a whole star collapse in a single pass.
+    """
+
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
+
+    both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
+    least_neighbour = F.min(ranked("neighbour"))["node"]
+    picks = materialize(both_ways.groupBy("node").agg(least_neighbour.alias("pick")))
+    onward = picks.join(picks.toDF("pick", "its_pick"), "pick")
+    target = F.least(ranked("pick"), ranked("its_pick"))["node"]
+    return materialize(onward.select("node", target.alias("component")))
 
 
 def _relabel(labels: DataFrame, merges: DataFrame) -> DataFrame:

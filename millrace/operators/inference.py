@@ -24,14 +24,20 @@ def infer_cell_types(rows: DataFrame) -> DataFrame:
 
     That is the first of int, bigint, double and timestamp that fits every filled cell, else string.
     """
-    cells_by_place = rows.toDF(*[f"cell_{place}" for place in range(len(rows.columns))])
-    shared = F.array(*[F.bit_and(_fitting_types(F.col(cell))) for cell in cells_by_place.columns])
+    all_cells = rows.select(F.posexplode(F.array("*")).alias("place", "cell"))
+    # A null cell for each column, so that a table without rows still lists its columns.
+    unfilled = rows.sparkSession.range(0, len(rows.columns), 1, 1).select("id", F.lit(None))
+    columns = (
+        all_cells.union(unfilled)
+        .select(F.col("place").cast("int"), _fitting_types(F.col("cell")).alias("fits"))
+        .groupBy("place")
+        .agg(F.bit_and("fits").alias("fits"))
+    )
     first_fit = [
         F.when(F.col("fits").bitwiseAND(bit) != 0, kind.simpleString().removesuffix("_ntz"))
         for kind, bit in _BIT.items()
     ]
-    summary = cells_by_place.agg(shared.alias("fits"))
-    return summary.select(F.posexplode("fits").alias("place", "fits")).select(
+    return columns.select(
         (F.col("place") + 1).alias("ordinal"),
         F.get(F.lit(rows.columns), "place").alias("column_name"),
         F.coalesce(*first_fit, F.lit("string")).alias("inferred_type"),

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.execution import estimated_bytes, scatter
-from millrace.operators.sampling import cut_points
+from millrace.operators.sampling import cut_points, group_hash
+from millrace.schemas import INT, LONG, record
+from millrace.sources.records import from_records
 
 BROADCAST_BYTES_SETTING = "spark.millrace.broadcastBytes"
 
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+_FREQUENT_KEY = record(_hash=LONG, _ways=INT)
 
 
 def enrich(
@@ -42,6 +45,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     if estimated_bytes(rows) > limit:
         return False
+    if rows.isLocal():
+        return True
     measured = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return (measured or 0) <= limit
 
@@ -55,18 +60,18 @@ def _salted_join(
     if not points:
         return facts.join(lookup.hint("merge"), same_key, how)
 
-    frequent = F.broadcast(points.groups(facts.sparkSession).withColumnRenamed(key, "_frequent"))
-    ways = F.coalesce("_slices", F.lit(1))
-    salted_facts = (
-        facts.join(frequent, F.col(key).eqNullSafe(F.col("_frequent")), "left")
-        .withColumn("_salt", scatter(facts, ways))
-        .drop("_frequent", "_slices")
-    )
-    salted_lookup = (
-        lookup.join(frequent, F.col(lookup_key).eqNullSafe(F.col("_frequent")), "left")
-        .withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-        .drop("_frequent", "_slices")
-    )
+    frequent = from_records(facts.sparkSession, points.slices_by_group().items(), _FREQUENT_KEY)
+
+    def with_ways(rows: DataFrame, column: str) -> DataFrame:
+        found = rows.join(F.broadcast(frequent), group_hash([column]) == F.col("_hash"), "left")
+        return found.drop("_hash").fillna({"_ways": 1})
+
+    one_salt = scatter(F.col("_ways")).alias("_salt")
+    salted_facts = with_ways(facts, key).select(*facts.columns, one_salt)
+    # Equal keys must have equal hashes, so the lookup's key is hashed in the type of the facts'.
+    comparable = lookup.withColumn("_key", F.col(lookup_key).try_cast(facts.schema[key].dataType))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)).alias("_lookup_salt")
+    salted_lookup = with_ways(comparable, "_key").select(*lookup.columns, every_salt)
     same_salt = F.col("_salt") == F.col("_lookup_salt")
     joined = salted_facts.join(salted_lookup.hint("merge"), same_key & same_salt, how)
     return joined.drop("_salt", "_lookup_salt")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.payloads import is_blank, json_records, only_objects
-from millrace.functions.text import utf8_text
 from millrace.operators.execution import evaluate_once
 from millrace.operators.nesting import flatten_records
 
@@ -26,7 +25,7 @@ def decode_json(
     A JSON object gives one record, an array of objects or nulls one per element, and any other
     payload none.
     """
-    return flatten_records(messages, json_records(utf8_text(payload), schema), "pos", keep)
+    return flatten_records(messages, json_records(payload.cast("string"), schema), "pos", keep)
 
 
 def parse_documents(

@@ -1,9 +1,10 @@
 """Finding, from a small sample, the groups that are too large for one task."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -26,9 +27,9 @@ class CutPoints:
     which task handles a row: results are the same for any choice of points.
     """
 
-    by: Sequence[str]
     schema: StructType
     as_json: Sequence[str]
+    group_hashes: Sequence[int]
 
     def __len__(self) -> int:
         return len(self.as_json)
@@ -42,10 +43,14 @@ class CutPoints:
         text = F.lit(f"[{','.join(self.as_json)}]")
         return F.sort_array(F.from_json(text, ArrayType(self.schema)))
 
-    def groups(self, spark: SparkSession) -> DataFrame:
-        """The keys of the groups that are cut, with their number of ``_slices``."""
-        points = spark.range(0, 1, 1, 1).select(F.inline(self.array()))
-        return points.groupBy(*self.by).agg((F.count("*") + 1).cast("int").alias("_slices"))
+    def slices_by_group(self) -> dict[int, int]:
+        """The number of slices of each group that is cut, by its :func:`group_hash`."""
+        return {group: points + 1 for group, points in Counter(self.group_hashes).items()}
+
+
+def group_hash(by: Sequence[str]) -> Column:
+    """A number that stands for a group, whatever the types of its key."""
+    return F.xxhash64(F.lit(0), *by, *map(F.isnull, by))
 
 
 def cut_points(rows: DataFrame, by: Sequence[str], order: Sequence[str] = ()) -> CutPoints:
@@ -56,13 +61,17 @@ def cut_points(rows: DataFrame, by: Sequence[str], order: Sequence[str] = ()) ->
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
     slices = min(shuffle_width(spark) * _SLICES_PER_TASK, _MOST_SLICES, total // min_rows)
     if slices < 2:
-        return CutPoints(by, places.schema, [])
+        return CutPoints(places.schema, [], [])
 
     step = min(_SAMPLES_PER_SLICE, total // slices)
-    position = F.row_number().over(Window.partitionBy(*by).orderBy(*by, *order))
+    sample = places.sample(fraction=slices * step / total, seed=0).select(
+        group_hash(by).alias("group"), F.struct("*").alias("point")
+    )
+    position = F.row_number().over(Window.partitionBy("group").orderBy("point"))
     picked = (
-        places.sample(fraction=slices * step / total, seed=0)
-        .select(F.to_json(F.struct("*"), EXACT_TIMES).alias("point"), position.alias("position"))
+        sample.withColumn("position", position)
         .where(F.col("position") % step == 0)
+        .select("group", F.to_json("point", EXACT_TIMES).alias("point"))
+        .collect()
     )
-    return CutPoints(by, places.schema, [row.point for row in picked.collect()])
+    return CutPoints(places.schema, [row.point for row in picked], [row.group for row in picked])

@@ -8,13 +8,12 @@ broadcast and the rows themselves are shuffled only once.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.operators.execution import materialize
-from millrace.operators.sampling import CutPoints, cut_points
+from millrace.operators.sampling import CutPoints, cut_points, group_hash
 
 _SLICE = "_slice"
 _TIE_BREAK = "_tie_break"
@@ -115,16 +114,17 @@ class OrderedGroups:
 
     def add(self, **measures: Measure) -> "OrderedGroups":
         """Add one column per measure."""
-        rows, partition = self._rows, list(self._by)
-        if self._points:
-            partition.append(_SLICE)
-            rows = _join_bounded(rows, self._summaries(measures), partition, "left")
+        partition = [*self._by, _SLICE] if self._points else self._by
         window = Window.partitionBy(*partition).orderBy(*self._order)
-        added = [
-            measure.merge(measure.within(window), self._from_other_slices(name)).alias(name)
-            for name, measure in measures.items()
-        ]
-        return replace(self, _rows=rows.select("*", *added).drop(*map(_summary_name, measures)))
+        rows = self._rows.withColumns({name: m.within(window) for name, m in measures.items()})
+        if not self._points:
+            return replace(self, _rows=rows)
+        summaries = F.broadcast(self._summaries(measures))
+        others = F.col("_others")
+        merged = {name: m.merge(F.col(name), others[name]) for name, m in measures.items()}
+        same_slice = [F.col(name).eqNullSafe(F.col("_others")[name]) for name in partition]
+        rows = rows.join(summaries, same_slice, "left").withColumns(merged).drop("_others")
+        return replace(self, _rows=rows)
 
     def where(self, condition: Column) -> "OrderedGroups":
         """Keep some rows. Later measures see only those, and need no further shuffle."""
@@ -134,23 +134,16 @@ class OrderedGroups:
         """The rows with the columns added so far."""
         return self._rows.drop(_SLICE, _TIE_BREAK)
 
-    def _from_other_slices(self, name: str) -> Column:
-        return F.col(_summary_name(name)) if self._points else F.lit(None)
-
     def _summaries(self, measures: dict[str, Measure]) -> DataFrame:
-        rows = self._rows
-        if self._by:
-            cut = self._points.groups(rows.sparkSession)
-            rows = _join_bounded(rows, cut, self._by, "left_semi")
+        """Per slice of a cut group, a struct ``_others`` of its key and what it needs to know."""
         order = F.struct(*self._order)
         slices = Window.partitionBy(*self._by).orderBy(_SLICE)
-        named = {_summary_name(name): measure for name, measure in measures.items()}
         return (
-            rows.groupBy(*self._by, _SLICE)
-            .agg(*[measure.summary(order).alias(name) for name, measure in named.items()])
-            .withColumns(
-                {name: measure.across(F.col(name), slices) for name, measure in named.items()}
-            )
+            self._rows.where(_is_cut(self._by, self._points))
+            .groupBy(*self._by, _SLICE)
+            .agg(*[m.summary(order).alias(name) for name, m in measures.items()])
+            .withColumns({name: m.across(F.col(name), slices) for name, m in measures.items()})
+            .select(F.struct("*").alias("_others"))
         )
 
 
@@ -166,7 +159,7 @@ def ordered_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) ->
         order = [*order, _TIE_BREAK]
         points = cut_points(rows, by, order)
     if points:
-        rows = _with_slice(rows, F.struct(*by, *order), points)
+        rows = rows.withColumn(_SLICE, _slice_number(by, order, points))
     return OrderedGroups(rows, by, order, points)
 
 
@@ -186,24 +179,17 @@ def with_group_extremes(
     return ordered_groups(rows, by, cut_along).add(**extremes).rows()
 
 
-def _summary_name(name: str) -> str:
-    return f"_others_{name}"
+def _is_cut(by: Sequence[str], points: CutPoints) -> Column:
+    return group_hash(by).isin(*points.slices_by_group())
 
 
-def _with_slice(rows: DataFrame, place: Column, points: CutPoints) -> DataFrame:
-    """Count the cut points at or before each row, by a binary search of one step per bit."""
-    array = points.array()
-    rows = rows.withColumn(_SLICE, F.lit(0))
-    for bit in reversed(range(len(points).bit_length())):
-        further = F.col(_SLICE) + (1 << bit)
-        reached = F.try_element_at(array, further) <= place
-        rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
-    return rows
+def _slice_number(by: Sequence[str], order: Sequence[str], points: CutPoints) -> Column:
+    """The cut points at or before a row, counted by binary search; null in an uncut group."""
+    array, place = points.array(), F.struct(*by, *order)
 
+    def advance(passed: Column, step: Column) -> Column:
+        reached = F.try_element_at(array, passed + step) <= place
+        return F.when(reached, passed + step).otherwise(passed)
 
-def _join_bounded(rows: DataFrame, small: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join, null matching null, to a table whose size is bounded by the number of cut points."""
-    twins = {key: f"_twin_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    small = F.broadcast(small.withColumnsRenamed(twins))
-    return rows.join(small, reduce(lambda a, b: a & b, matches), how).drop(*twins.values())
+    steps = [1 << bit for bit in reversed(range(len(points).bit_length()))]
+    return F.when(_is_cut(by, points), F.aggregate(F.lit(steps), F.lit(0), advance))

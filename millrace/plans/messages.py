@@ -7,9 +7,17 @@ from millrace.functions.text import utf8_text
 from millrace.jobs import messages
 from millrace.plans.inputs import MESSAGE_LOG, stored_topic
 from millrace.plans.sql_parts import WITH_PEOPLE
+from millrace.schemas import PERSON
 from millrace.sources.files import read_back, read_table
 from millrace.storage import scratch_folder
 
+_WITH_NEWEST_TS = """
+WITH timed AS (
+    SELECT *, max(ts) OVER (PARTITION BY topic ORDER BY received_at
+                            RANGE UNBOUNDED PRECEDING EXCLUDE GROUP) AS newest_ts
+    FROM topic_messages
+)"""
+
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the messages that the consumer would drop or store with lost data, and say why."""
@@ -65,11 +73,62 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.late_arrivals(read_table(spark, data_dir, MESSAGE_LOG))
 
 
-LATE_MESSAGES_SQL = """
+LATE_MESSAGES_SQL = f"""{_WITH_NEWEST_TS}
 SELECT topic, partition_no, offset_no, ts, newest_ts,
        epoch_us(newest_ts) - epoch_us(ts) AS behind_micros
-FROM (SELECT *, max(ts) OVER (PARTITION BY topic ORDER BY received_at
-                              RANGE UNBOUNDED PRECEDING EXCLUDE GROUP) AS newest_ts
-      FROM topic_messages)
+FROM timed
 WHERE ts < newest_ts - INTERVAL 10 MINUTE
 """
+
+
+def late_share_by_allowed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each topic would be late under several watermark delays, to choose one."""
+    return messages.lateness_costs(read_table(spark, data_dir, MESSAGE_LOG))
+
+
+LATE_SHARES_SQL = f"""{_WITH_NEWEST_TS}
+SELECT topic, count(*) AS messages, allowed_minutes,
+       count(*) FILTER (ts < newest_ts - to_minutes(allowed_minutes)) AS late_messages,
+       late_messages / messages AS late_share
+FROM (SELECT *, unnest([0, 1, 5, 10, 30, 60, 360, 1440]) AS allowed_minutes FROM timed)
+GROUP BY topic, allowed_minutes
+"""
+
+
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each topic's traffic falls on its partitions, and which key leads in each."""
+    return messages.partition_load(read_table(spark, data_dir, MESSAGE_LOG))
+
+
+PARTITION_LOAD_SQL = """
+WITH busiest AS (
+    SELECT topic, partition_no, decode(msg_key) AS busiest_key, count(*) AS busiest_key_messages
+    FROM topic_messages
+    WHERE msg_key IS NOT NULL
+    GROUP BY topic, partition_no, msg_key
+    QUALIFY row_number() OVER (PARTITION BY topic, partition_no ORDER BY count(*) DESC, msg_key) = 1
+)
+SELECT *, messages / sum(messages) OVER (PARTITION BY topic) AS topic_share
+FROM (SELECT topic, partition_no, count(*) AS messages,
+             coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS value_bytes
+      FROM topic_messages GROUP BY topic, partition_no)
+LEFT JOIN busiest USING (topic, partition_no)
+"""
+
+
+def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The field names and JSON types that person messages really use, and since when."""
+    return messages.field_drift(stored_topic(spark, data_dir), PERSON)
+
+
+FIELD_USE_SQL = f"""{WITH_PEOPLE}
+SELECT field, CASE WHEN kind IN ('BIGINT', 'UBIGINT') THEN 'integer'
+                   WHEN kind = 'DOUBLE' THEN 'number'
+                   WHEN kind = 'VARCHAR' THEN 'string'
+                   ELSE lower(kind) END AS json_type,
+       count(*) AS records, min(received_at) AS first_seen, max(received_at) AS last_seen,
+       field IN {PERSON.names} AS is_declared
+FROM (SELECT received_at, unnest(json_keys(item)) AS field, unnest(json_type(item, '$.*')) AS kind
+      FROM items)
+GROUP BY ALL
+"""

@@ -69,7 +69,7 @@ SELECT ordinal::INTEGER AS ordinal, column_name,
 FROM (SELECT generate_subscripts({SHOP_ORDER.names}, 1) AS ordinal,
              unnest({SHOP_ORDER.names}) AS column_name,
              unnest([{", ".join(SHOP_ORDER.names)}]) AS cell
-      FROM shop_orders)
+      FROM (FROM shop_orders UNION ALL BY NAME SELECT NULL AS row_no))
 GROUP BY ordinal, column_name
 """
 

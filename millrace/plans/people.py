@@ -24,7 +24,8 @@ SELECT partition_no, offset_no, pos, {PERSON_FIELDS}, ts FROM people
 
 def number_people_per_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people of each record time, numbered in the order they were received."""
-    numbered = people.number_per_timestamp(people.decode(stored_topic(spark, data_dir), "id", "name"))
+    named = people.decode(stored_topic(spark, data_dir), "id", "name")
+    numbered = people.number_per_timestamp(named)
     return numbered.select(*PLACE, "ts", "id", "name", "arrival_no")
 
 

@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.jobs import person_files
 from millrace.operators.execution import spread
 from millrace.plans.sql_parts import PERSON_FROM_ITEM, WITH_FILE_PEOPLE, json_items
-from millrace.schemas import LONG, PERSON, extended
 from millrace.sources.files import read_back, read_parquet, read_table
 from millrace.sources.replay import as_text_files
-from millrace.sources.synthetic import generate_person_files
+from millrace.sources.synthetic import synthetic_people, write_person_files
 from millrace.storage import scratch_folder
 from millrace.streaming.files import query_person_files
 from millrace.streaming.runner import UNTIL_DRAINED, append_to_folder
@@ -46,6 +45,20 @@ SELECT file_id, line_no, line AS line_text FROM file_lines WHERE {json_items("do
 """
 
 
+def copied_person_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person files that repeat one which arrived earlier."""
+    return person_files.copied_files(read_table(spark, data_dir, "person_files"))
+
+
+COPIED_FILES_SQL = r"""
+SELECT file_id,
+       first(file_id) OVER (PARTITION BY body ORDER BY arrived_at, file_id) AS original_file_id
+FROM person_files
+WHERE body NOT SIMILAR TO '[ \t\r\n]*'
+QUALIFY file_id <> original_file_id
+"""
+
+
 def stream_sql_over_person_files(
     spark: SparkSession, data_dir: str, query: str = "SELECT * FROM people"
 ) -> DataFrame:
@@ -62,7 +75,7 @@ STREAMED_PEOPLE_SQL = f"{WITH_FILE_PEOPLE} SELECT * FROM file_people"
 
 def synthesize_people(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Write as many random people as there are residents to person files, and return them."""
-    folder = f"{scratch_folder(spark, 'synthetic')}/people"
-    generate_person_files(spark, folder, read_table(spark, data_dir, "residents").count(), seed)
-    written = read_back(spark, folder, "json", extended(PERSON, row_no=LONG))
-    return written.select("row_no", *PERSON.names)
+    count = read_table(spark, data_dir, "residents").count()
+    people = synthetic_people(spark, count, seed)
+    write_person_files(people, f"{scratch_folder(spark, 'synthetic')}/people")
+    return people

@@ -1,13 +1,14 @@
 """Plans over the stored departments and employees."""
 
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millrace.formats import FILE_FORMATS
 from millrace.jobs import staff
+from millrace.operators.execution import concurrently
 from millrace.operators.messages import encode_json
+from millrace.operators.stacking import labelled_union
 from millrace.plans.sql_parts import compact_json
 from millrace.schemas import POST
 from millrace.sinks.files import export
@@ -59,12 +60,9 @@ FROM employees
 def export_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the employees as one file in each format, and return what the files hold."""
     work, posts = scratch_folder(spark, "employee-export"), _posts(spark, data_dir)
-    copies = []
-    for file_format in FILE_FORMATS:
-        export(posts, f"{work}/{file_format}", file_format)
-        stored = read_back(spark, f"{work}/{file_format}", file_format, posts.schema)
-        copies.append(stored.select(F.lit(file_format).alias("file_format"), "*"))
-    return reduce(DataFrame.union, copies)
+    concurrently(spark, [partial(export, posts, f"{work}/{kind}", kind) for kind in FILE_FORMATS])
+    stored = {kind: read_back(spark, f"{work}/{kind}", kind, posts.schema) for kind in FILE_FORMATS}
+    return labelled_union("file_format", stored)
 
 
 EMPLOYEES_PER_FORMAT_SQL = """

@@ -1,7 +1,6 @@
 """Plans over the stored trains and cars."""
 
 import logging
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +9,7 @@ from millrace.plans.sql_parts import integer_cell
 from millrace.schemas import CAR
 from millrace.sinks.files import export
 from millrace.sources.files import read_back, read_csv, read_lines, read_table
-from millrace.sources.replay import SEVERAL, as_csv_files
+from millrace.sources.replay import SEVERAL, as_csv_files, batch_limit
 from millrace.storage import scratch_folder
 from millrace.streaming.files import load_totals_table, total_car_loads
 from millrace.streaming.runner import UNTIL_DRAINED
@@ -120,14 +119,14 @@ def stream_enrich_cars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join cars arriving in CSV chunks to the trains, and return the final load totals."""
     work = scratch_folder(spark, "car-loads")
     cars, stored_trains = _tables(spark, data_dir)
-    chunks = as_csv_files(cars.select(*CAR.names), header=False, min_files=SEVERAL)
+    chunks = as_csv_files(cars.select(*CAR.names), header=False, batches=SEVERAL)
     query = total_car_loads(
         chunks,
         stored_trains,
         table=f"{work}/totals",
         checkpoint=f"{work}/checkpoint",
         trigger=UNTIL_DRAINED,
-        maxFilesPerTrigger=math.ceil(len(read_lines(spark, chunks).inputFiles()) / SEVERAL),
+        **batch_limit(read_lines(spark, chunks), SEVERAL),
     )
     query.awaitTermination()
     return load_totals_table(f"{work}/totals").read_last(spark)

@@ -1,13 +1,14 @@
 """Plans over the stored users."""
 
 import logging
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millrace.jobs import salary_model, users
+from millrace.operators.execution import concurrently
 from millrace.operators.paging import paginate
+from millrace.operators.stacking import labelled_union
 from millrace.plans.sql_parts import decimal_cell, integer_cell, time_cell
 from millrace.schemas import USER_LINE
 from millrace.sinks.batches import BatchFolder
@@ -69,12 +70,10 @@ FROM (SELECT id, row_number() OVER (ORDER BY id) - 1 AS earlier FROM user_profil
 def export_users_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the users as one CSV file in each of two layouts, and return what the files hold."""
     work, profiles = scratch_folder(spark, "user-export"), _users(spark, data_dir)
-    copies = []
-    for layout, options in _CSV_LAYOUTS.items():
-        export_csv(profiles, f"{work}/{layout}", **options)
-        stored = read_back(spark, f"{work}/{layout}", "csv", profiles.schema, **options)
-        copies.append(stored.select(F.lit(layout).alias("layout"), "*"))
-    return reduce(DataFrame.union, copies)
+    layouts = {name: {"path": f"{work}/{name}", **layout} for name, layout in _CSV_LAYOUTS.items()}
+    concurrently(spark, [partial(export_csv, profiles, **layout) for layout in layouts.values()])
+    read = partial(read_back, spark, file_format="csv", schema=profiles.schema)
+    return labelled_union("layout", {name: read(**layout) for name, layout in layouts.items()})
 
 
 USERS_PER_LAYOUT_SQL = "SELECT unnest(['comma', 'semicolon']) AS layout, * FROM user_profiles"

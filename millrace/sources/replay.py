@@ -5,10 +5,9 @@ Rows are handed over as they are; only their packaging changes. Copies go to scr
 
 import json
 import math
-from collections.abc import Iterator
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +21,8 @@ from millrace.sources.streams import stream_parquet
 
 SEVERAL = 3
 
+_FEWEST_ROWS_PER_TASK = 5_000
+
 
 def replay_table(
     spark: SparkSession, data_dir: str, name: str, batches: int = 1, only: Column | None = None
@@ -32,32 +33,37 @@ def replay_table(
     """
     rows = read_table(spark, data_dir, name)
     wanted = F.lit(True) if only is None else only
-    files = len(rows.inputFiles())
-    if files >= batches:
-        # Written as a pattern, the path may name a single file as well as a folder.
-        path = table_path(data_dir, name if files > 1 else f"{{{name}}}")
+    if len(rows.inputFiles()) < batches:
+        path = _new_path(rows)
+        _in_small_files(rows.where(wanted), batches).parquet(path)
+        rows = spark.read.schema(rows.schema).parquet(path)
     else:
-        path, files = _new_path(rows), batches
-        rows.where(wanted).repartition(batches).write.parquet(path)
-    stream = stream_parquet(spark, path, rows.schema, maxFilesPerTrigger=math.ceil(files / batches))
+        # Written as a pattern, the path may name a single file as well as a folder.
+        path = table_path(data_dir, name if len(rows.inputFiles()) > 1 else f"{{{name}}}")
+    stream = stream_parquet(spark, path, rows.schema, **batch_limit(rows, batches))
     return spread(stream, like=rows).where(wanted)
 
 
+def batch_limit(scan: DataFrame, batches: int) -> dict[str, int]:
+    """The reader option that makes a stream take the files of ``scan`` in ``batches`` batches."""
+    return {"maxFilesPerTrigger": max(math.ceil(len(scan.inputFiles()) / batches), 1)}
+
+
 def as_text_files(rows: DataFrame, column: str) -> str:
     """A folder of text files that hold exactly the lines of the texts in ``column``."""
     text = F.col(column)
     # The writer ends every row with LF.
     unended = F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text)
     folder = _new_path(rows)
-    spread(rows).where(text != "").select(guard_byte_order_mark(unended)).write.text(folder)
+    rows.where(text != "").select(guard_byte_order_mark(unended)).write.text(folder)
     return folder
 
 
-def as_csv_files(rows: DataFrame, header: bool = True, min_files: int = 1) -> str:
-    """A folder of quoted CSV files that hold ``rows``."""
+def as_csv_files(rows: DataFrame, header: bool = True, batches: int = 1) -> str:
+    """A folder of quoted CSV files that hold ``rows``, enough of them for ``batches`` batches."""
     folder = _new_path(rows)
-    rows = rows.repartition(min_files) if len(rows.inputFiles()) < min_files else spread(rows)
-    rows.write.options(**writer_options("csv")).csv(folder, header=header, quoteAll=True)
+    writer = _in_small_files(rows, batches).options(**writer_options("csv"))
+    writer.csv(folder, header=header, quoteAll=True)
     return folder
 
 
@@ -120,5 +126,13 @@ def _read_so_far(query: StreamingQuery) -> str | None:
     return json.loads(progress.json)["sources"][0]["endOffset"] if progress else None
 
 
+def _in_small_files(rows: DataFrame, batches: int) -> DataFrameWriter:
+    """A writer that, without a shuffle, makes about one file per batch and core."""
+    per_batch = rows.count() / batches
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files_per_batch = min(max(per_batch // _FEWEST_ROWS_PER_TASK, 1), cores)
+    return rows.write.option("maxRecordsPerFile", math.ceil(per_batch / files_per_batch))
+
+
 def _new_path(rows: DataFrame) -> str:
     return f"{storage.scratch_folder(rows.sparkSession, 'replay')}/files"

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.schemas import PERSON
+from millrace.sinks.files import append
+
 IDS = range(10_000)
 BIRTH_YEARS = range(1965, 1985)
 BIRTH_MONTHS = range(1, 12)
@@ -40,9 +43,6 @@ def synthetic_people(spark: SparkSession, count: int, seed: int) -> DataFrame:
     )
 
 
-def generate_person_files(
-    spark: SparkSession, folder: str, count: int, seed: int, per_file: int = PEOPLE_PER_FILE
-) -> None:
-    """Add synthetic people to ``folder`` as JSON lines. A file appears only when it is whole."""
-    people = synthetic_people(spark, count, seed)
-    people.write.mode("append").option("maxRecordsPerFile", per_file).json(folder)
+def write_person_files(people: DataFrame, folder: str, per_file: int = PEOPLE_PER_FILE) -> None:
+    """Add people to ``folder`` as JSON lines. The publisher sees a file only when it is whole."""
+    append(people.select(*PERSON.names), folder, "json", maxRecordsPerFile=str(per_file))

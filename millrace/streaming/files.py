@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from millrace.jobs import trains
 from millrace.operators.delimited import parse_lines
-from millrace.operators.execution import cached
+from millrace.operators.execution import cached, materialize
 from millrace.operators.views import sql
 from millrace.schemas import CAR, LONG, PERSON, TEXT, all_text, record
 from millrace.sinks.batches import Batch, BatchFolder
@@ -69,12 +69,14 @@ def total_car_loads(
 
     A stream-static join can neither check what it broadcasts nor split a frequent key, so each
     batch is joined as a table and added to the previous totals in :func:`load_totals_table`.
+    An empty cell counts as null on both sides.
     """
     totals = load_totals_table(table)
+    directions = materialize(trains.direction_lookup(stored_trains.replace("", None)))
 
     def store(cars: DataFrame, batch: Batch) -> None:
         so_far = totals.read_last(cars.sparkSession)
-        added = trains.load_totals(cars, stored_trains).unionByName(so_far)
+        added = trains.load_totals(cars, directions).unionByName(so_far)
         sums = [F.sum(name).alias(name) for name in ("car_count", "load_total")]
         totals.write(added.groupBy("direction", "load_shape").agg(*sums), batch)
 

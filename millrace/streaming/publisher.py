@@ -56,7 +56,7 @@ def republish(
     """
     records = messages.select(
         F.concat_ws(":", "partition_no", "offset_no").alias("key"),
-        json_record(utf8_text(F.col("msg_value")), schema).alias("record"),
+        json_record(F.col("msg_value").cast("string"), schema).alias("record"),
     )
     uniform = encode_json(records.select("key", "record.*"), keep=["key"])
     return target.publish(uniform, checkpoint, trigger)

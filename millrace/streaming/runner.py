@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace import storage
 from millrace.operators.grouping import first_per_group
-from millrace.session import settings
+from millrace.session import is_local, settings
 from millrace.sinks.batches import Batch, BatchFolder
 
 # A trigger is an interval between batches, or UNTIL_DRAINED to process what is there and stop.
@@ -17,13 +17,14 @@ EVERY_SECOND = "1 second"
 WITHOUT_PAUSE = "0 seconds"
 UNTIL_DRAINED = "until-drained"
 
-# Used where the session makes no choice of its own. RocksDB lets state outgrow the heap, and with
-# a changelog a batch uploads only what it changed.
+# Used where the session makes no choice of its own. RocksDB lets state outgrow the heap. With a
+# changelog a batch uploads only what it changed, and without a row count a write needs no read.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # With one stateful step, Spark judges lateness by the newest watermark instead of the one before
@@ -39,7 +40,11 @@ def start(
 ) -> StreamingQuery:
     """Start ``writer``, resuming after the last batch committed in ``checkpoint``."""
     timing = {"availableNow": True} if trigger == UNTIL_DRAINED else {"processingTime": trigger}
-    chosen = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # State is never coalesced, and Spark's 200 stores would swamp a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    chosen = {key: spark.conf.get(key, default) for key, default in defaults.items()}
     with settings(spark, chosen):
         return writer.trigger(**timing).option("checkpointLocation", checkpoint).start()
 

@@ -62,7 +62,7 @@ def test_a_keyed_table_holds_the_newest_row_of_each_key(spark, tmp_path):
     for number, load in enumerate(loads):
         keyed.write(table(spark, ROW, load), Batch("a", number))
         for row in load:
-            newest[row[0]] = max(newest.get(row[0], row), row, key=lambda r: (r[1] is not None, r[1]))
+            newest[row[0]] = max(newest.get(row[0], row), row, key=lambda row: row[1] or 0)
         assert bag(keyed.read(spark)) == bag(newest.values())
 
     keyed.write(table(spark, ROW, [(1, 99, "repeated batch")]), Batch("a", 1))

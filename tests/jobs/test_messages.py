@@ -14,7 +14,8 @@ def reason_by_hand(payload: str) -> str | None:
     items = by_hand.objects(payload, nulls=True)
     if not items:
         return "no_people"
-    given = [(item or {}).get(name) for item in items for name in ("id", "dob_year", "dob_month", "salary")]
+    integers = ("id", "dob_year", "dob_month", "salary")
+    given = [(item or {}).get(name) for item in items for name in integers]
     if any(value is not None and by_hand.integer(value) is None for value in given):
         return "bad_field"
     return "empty_person" if (None,) * 6 in map(by_hand.fields, items) else None
@@ -40,7 +41,11 @@ def test_gaps_are_found_within_and_between_blocks(spark):
         [2**16 - 1, 2**16, 2**16 + 1],
         [-3, 0, 1, 4, 2**16 - 2, 2**16 + 1, 2**40 - 1, 2**40, 2**62],
     ]
-    log = [message(offset, None, partition=p) for p, held in enumerate(partitions) for offset in held]
+    log = [
+        message(offset, None, partition=number)
+        for number, held in enumerate(partitions)
+        for offset in held
+    ]
     expected = []
     for number, held in enumerate(partitions):
         gaps = [b - a - 1 for a, b in itertools.pairwise(held) if b - a > 1]
@@ -55,7 +60,8 @@ def test_lateness_is_judged_against_strictly_earlier_receipts(spark):
     rows = []
     for offset in range(600):
         received = draw.choice([20, draw.randrange(60)])
-        rows.append((draw.choice("aaab"), offset, at(received + draw.randint(-15, 15)), at(received)))
+        sent = received + draw.randint(-15, 15)
+        rows.append((draw.choice("aaab"), offset, at(sent), at(received)))
 
     expected = []
     for topic, offset, ts, received in rows:

@@ -12,7 +12,8 @@ USER = "id long, title string, country string, salary double"
 
 
 def test_directions_beat_the_commonest_label_and_ignore_test_labels(spark, data_root):
-    cars, trains = (read_table(spark, f"{data_root}/sf0.01", name) for name in ("train_cars", "trains"))
+    cars = read_table(spark, f"{data_root}/sf0.01", "train_cars")
+    trains = read_table(spark, f"{data_root}/sf0.01", "trains")
     predictions = train_direction.predict(cars, trains)
     score = train_direction.held_out_accuracy(predictions).first()
     assert score.test_trains >= 150
@@ -20,12 +21,13 @@ def test_directions_beat_the_commonest_label_and_ignore_test_labels(spark, data_
 
     misled = F.when(F.col("id").rlike("[05]$"), "east").otherwise(F.col("direction"))
     again = train_direction.predict(cars.repartition(5), trains.withColumn("direction", misled))
-    assert bag(again.select("train_id", "predicted")) == bag(predictions.select("train_id", "predicted"))
+    assert bag(again.drop("split", "label")) == bag(predictions.drop("split", "label"))
 
 
 @pytest.mark.parametrize(("known", "guess"), [([], "east"), ([("1", "west")], "west")])
 def test_every_train_gets_a_direction_however_little_is_known(spark, known, guess):
-    unclear = [("2", "east"), ("2", "west"), ("3", "East"), ("4", "east"), ("4", None), (None, "east")]
+    disputed = [("2", "east"), ("2", "west"), ("4", "east"), ("4", None)]
+    unclear = [*disputed, ("3", "East"), (None, "east")]
     trains = table(spark, "id string, direction string", [*known, *unclear, ("15", "east")])
     predictions = train_direction.predict(table(spark, all_text(CAR), [("2",) * 10]), trains)
     assert bag(predictions) == bag(

@@ -15,13 +15,15 @@ def test_a_roster_in_parts_lays_flat_like_a_whole_one(spark):
     departments = table(spark, DEPARTMENT, [("1", "A"), ("1", "A"), ("1", "B"), (None, "C")])
     employees = [(None, "z", "e", 1), ("Z", None, "e", 2), *[("a", "b", "", None)] * 3]
     posts = table(spark, POST, [(*row, key) for row in employees[::-1] for key in ("1", None, "9")])
-    expected = [("1", name, slot, 5, *row) for name in "AB" for slot, row in enumerate(employees, 1)]
+    slots = list(enumerate(employees, 1))
+    expected = [("1", name, slot, 5, *row) for name in "AB" for slot, row in slots]
     expected.append((None, "C", 0, 0, None, None, None, None))
 
     whole = staff.rosters(departments, posts)
     assert whole.count() == 3
     assert bag(staff.flatten_rosters(whole)) == bag(expected)
-    assert bag(staff.flatten_rosters(staff.rosters(departments, posts, part_size=2))) == bag(expected)
+    in_parts = staff.rosters(departments, posts, part_size=2)
+    assert bag(staff.flatten_rosters(in_parts)) == bag(expected)
 
 
 def test_rosters_refuse_a_narrowing_salary(spark):

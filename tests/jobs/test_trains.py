@@ -27,15 +27,22 @@ def test_the_key_audit_names_the_first_problem(spark):
         directions(spark, *[(key, None) for key in ("fine", "idle", "idle", None, None)]),
     )
     assert bag(audited) == bag(
-        [("lost", 1, 0, 0, "no_train"), ("idle", 0, 2, 0, "no_cars"), (None, 3, 2, 6, "repeated_train")]
+        [
+            ("lost", 1, 0, 0, "no_train"),
+            ("idle", 0, 2, 0, "no_cars"),
+            (None, 3, 2, 6, "repeated_train"),
+        ]
     )
 
 
 def test_cars_run_by_numeric_position_with_unknowns_last(spark):
-    running = [("2", "b", "A"), ("02", None, "B"), ("10", "a", "C"), ("rear", "a", "D"), (None, "a", None)]
+    placed = [("2", "b", "A"), ("02", None, "B"), ("10", "a", "C")]
+    running = [*placed, ("rear", "a", "D"), (None, "a", None)]
     rows = [dict(zip(("car_position", "id", "shape"), car), train_id="1") for car in running[::-1]]
     nested = trains.nested_trains(
-        cars(spark, *rows), directions(spark, ("1", "east"), ("1", "west"), ("2", None)), part_size=2
+        cars(spark, *rows),
+        directions(spark, ("1", "east"), ("1", "west"), ("2", None)),
+        part_size=2,
     )
     assert bag(trains.running_shapes(nested)) == bag([("1", 5, "A|B|C|D|?"), ("2", 0, "")])
 

@@ -16,7 +16,8 @@ def test_doubled_lost_and_stray_records_are_found(spark):
     found = upkeep.differences(
         copy(None, "a", "a"), {"same": copy("a", None, "a"), "off": copy("", "a", "a", "a")}
     )
-    assert bag(found.drop("ts")) == bag([("off", None, 1, 0), ("off", "", 0, 1), ("off", "a", 2, 3)])
+    expected = [("off", None, 1, 0), ("off", "", 0, 1), ("off", "a", 2, 3)]
+    assert bag(found.drop("ts")) == bag(expected)
 
 
 def test_control_totals_count_rows_and_distinct_ids(spark):
@@ -27,7 +28,7 @@ def test_control_totals_count_rows_and_distinct_ids(spark):
 
 def test_a_busy_day_is_cut_into_files_near_the_target_size(spark, tmp_path):
     ts = F.when(F.col("id") < 10, "2024-03-05").otherwise("2024-03-04").cast("timestamp_ntz")
-    small = materialize(spark.range(0, 50_000, 1, 40).select(F.uuid().alias("name"), ts.alias("ts")))
+    small = materialize(spark.range(0, 50_000, 1, 40).select(F.uuid(), ts).toDF("name", "ts"))
     compacted = upkeep.compact_by_day(small, f"{tmp_path}/days", file_bytes=400_000)
 
     assert bag(compacted.drop("ts_day")) == bag(small)
@@ -37,7 +38,8 @@ def test_a_busy_day_is_cut_into_files_near_the_target_size(spark, tmp_path):
 
 
 def test_a_rerun_changes_nothing_and_a_stale_target_is_refused(spark, tmp_path):
-    rows, target = [("a", at(0)), ("a", at(0)), (None, at(DAY)), ("undated", None)], f"{tmp_path}/days"
+    rows = [("a", at(0)), ("a", at(0)), (None, at(DAY)), ("undated", None)]
+    target = f"{tmp_path}/days"
     for _ in range(2):
         compacted = upkeep.compact_by_day(table(spark, ROW, rows), target)
         assert bag(compacted) == bag((name, ts, ts and ts.date()) for name, ts in rows)

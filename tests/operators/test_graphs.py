@@ -53,5 +53,6 @@ def test_components_of_paths_stars_and_random_links(spark):
 
 
 def test_nodes_without_edges_are_their_own_components(spark):
-    labels = connected_components(table(spark, "node int", [(1,)]), table(spark, "a int, b int", []))
+    no_edges = table(spark, "a int, b int", [])
+    labels = connected_components(table(spark, "node int", [(1,)]), no_edges)
     assert bag(labels) == bag([(1, 1)])

@@ -47,7 +47,8 @@ def test_one_cell_can_widen_a_column(spark):
 def test_json_types_merge_over_all_records(spark):
     documents = [
         '{"n": 1, "x": 1, "mix": 1, "big": 1, "a": [{"b": 1}], "none": null, "empty": []} trailing',
-        '[{"N": true, "x": 2.0, "mix": ""}, {"big": 99999999999999999999, "a": [null, {"c": "x"}]}]',
+        '[{"N": true, "x": 2.0, "mix": ""}, {"a": [null, {"c": "x"}]}]',
+        '{"big": 99999999999999999999}',
         '{"odd `OBJECT<, name": {"deep": [[1]]}, "hollow": {}, "twice": "x", "twice": 1}',
         *['[{"ignored": 1}, 2]', '[{"ignored": 1}', "", "[]", "7"],
     ]
@@ -55,7 +56,8 @@ def test_json_types_merge_over_all_records(spark):
         [
             *[("n", "bigint"), ("N", "boolean"), ("x", "double"), ("mix", "string")],
             *[("big", "double"), ("a[].b", "bigint"), ("a[].c", "string"), ("none", "string")],
-            *[("empty[]", "string"), ("odd `OBJECT<, name.deep[][]", "bigint"), ("twice", "bigint")],
+            *[("empty[]", "string"), ("twice", "bigint")],
+            ("odd `OBJECT<, name.deep[][]", "bigint"),
         ]
     )
 

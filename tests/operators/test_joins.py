@@ -13,7 +13,8 @@ MATCHED = [(*fact, *entry) for fact in FACTS for entry in LOOKUP if fact[1] == e
 
 @pytest.fixture
 def sides(spark):
-    return table(spark, "name string, city string", FACTS), table(spark, "city string, n int", LOOKUP)
+    facts = table(spark, "name string, city string", FACTS)
+    return facts, table(spark, "city string, n int", LOOKUP)
 
 
 def test_a_small_lookup_is_broadcast_and_null_matches_null(sides):

@@ -33,6 +33,7 @@ def random_payloads(count: int, seed: int = 0) -> list[str]:
     payloads = []
     for _ in range(count):
         array = [random_record(draw) if draw.random() < 0.9 else None for _ in range(3)]
-        text = json.dumps(draw.choice([random_record(draw), array]), ensure_ascii=draw.random() < 0.5)
+        value = draw.choice([random_record(draw), array])
+        text = json.dumps(value, ensure_ascii=draw.random() < 0.5)
         payloads.append(text[: draw.randrange(len(text))] if draw.random() < 1 / 3 else text)
     return payloads

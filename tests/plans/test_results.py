@@ -39,6 +39,9 @@ STATEMENTS = {
     messages.quarantine_bad_messages: messages.BAD_MESSAGES_SQL,
     messages.audit_topic_offsets: messages.OFFSET_GAPS_SQL,
     messages.late_messages: messages.LATE_MESSAGES_SQL,
+    messages.late_share_by_allowed_lateness: messages.LATE_SHARES_SQL,
+    messages.topic_partition_load: messages.PARTITION_LOAD_SQL,
+    messages.payload_field_drift: messages.FIELD_USE_SQL,
     nested.load_nested_json: nested.NESTED_VALUES_SQL,
     nested.nested_array_elements: nested.ARRAY_ELEMENTS_SQL,
     orders.pending_and_large_orders: orders.PENDING_AND_LARGE_SQL,
@@ -57,6 +60,7 @@ STATEMENTS = {
     people.validate_people: people.BROKEN_RULES_SQL,
     person_files.load_person_files_any_layout: person_files.PEOPLE_OF_ANY_LAYOUT_SQL,
     person_files.quarantine_person_file_lines: person_files.UNREADABLE_LINES_SQL,
+    person_files.copied_person_files: person_files.COPIED_FILES_SQL,
     person_files.stream_sql_over_person_files: person_files.STREAMED_PEOPLE_SQL,
     residents.count_names: residents.NAME_COUNTS_SQL,
     residents.enrich_residents_with_cities: residents.RESIDENTS_WITH_CITIES_SQL,

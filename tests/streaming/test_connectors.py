@@ -119,6 +119,7 @@ def test_people_are_published_without_keys(session, tmp_path, checkpoint, asked)
 
 
 def test_a_delta_append_names_its_transaction(session, tmp_path, asked):
-    table_at(f"{tmp_path}/table", record(id=LONG), "delta").write(session.range(0, 1, 1, 1), Batch("w", 4))
+    table = table_at(f"{tmp_path}/table", record(id=LONG), "delta")
+    table.write(session.range(0, 1, 1, 1), Batch("w", 4))
     transaction = {"txnappid": "w", "txnversion": "4", "overwrite": False}
     assert asked()["options"] == {**transaction, "path": f"{tmp_path}/table"}

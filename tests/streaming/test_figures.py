@@ -40,14 +40,15 @@ def emitted(spark, tmp_path, inbox, checkpoint):
 
 
 def test_windows_that_the_watermark_passed_take_no_more_messages(emitted):
-    first = emitted(figures.sliding_value_counts, message(0, b"a", at(30)), message(1, None, at(16)))
+    counts = figures.sliding_value_counts
+    first = emitted(counts, message(0, b"a", at(30)), message(1, None, at(16)))
     assert first == bag(
         [
             *[(at(25), at(35), "a", 1), (at(30), at(40), "a", 1)],
             *[(at(10), at(20), None, 1), (at(15), at(25), None, 1)],
         ]
     )
-    second = emitted(figures.sliding_value_counts, message(2, None, at(19)), message(3, b"a", at(1)))
+    second = emitted(counts, message(2, None, at(19)), message(3, b"a", at(1)))
     assert second == bag([(at(15), at(25), None, 2)])
 
 
@@ -77,9 +78,11 @@ def test_a_window_is_appended_once_when_it_closes(spark, tmp_path, inbox, checkp
 def test_only_touched_ids_are_emitted(spark, tmp_path, inbox, emitted):
     emitted(figures.person_counts, message(0, [{"id": 1, "salary": 1}, {}], at(5)))
     changed = (1, 2, at(0), at(5), 2.0)
-    assert emitted(figures.person_counts, message(1, {"id": 1, "salary": 3}, at(0))) == bag([changed])
+    late = message(1, {"id": 1, "salary": 3}, at(0))
+    assert emitted(figures.person_counts, late) == bag([changed])
     changes = BatchFolder(f"{tmp_path}/changes", figures.person_counts(inbox.stream()).schema)
-    assert bag(latest_figures(spark, changes, ["id"])) == bag([changed, (None, 1, at(5), at(5), None)])
+    untouched = (None, 1, at(5), at(5), None)
+    assert bag(latest_figures(spark, changes, ["id"])) == bag([changed, untouched])
 
 
 def test_a_batch_that_is_offered_again_counts_once(emitted):
@@ -115,7 +118,8 @@ def test_distinct_ids_are_close_and_unmoved_by_resends(emitted):
     anonymous, small, large = sorted(emitted(figures.distinct_people_per_hour, *crowd, *few))
     assert (anonymous, small) == ((at(-60), 1, 0), (at(0), 3, 2))
     assert large == (at(60), 60_000, pytest.approx(60_000, rel=0.03))
-    assert emitted(figures.distinct_people_per_hour, *crowd[:30]) == bag([(at(60), 90_000, large[2])])
+    resent = emitted(figures.distinct_people_per_hour, *crowd[:30])
+    assert resent == bag([(at(60), 90_000, large[2])])
 
 
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, emitted):

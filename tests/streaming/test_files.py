@@ -30,7 +30,8 @@ def test_delimited_lines_are_typed_or_quarantined_once(spark, tmp_path, checkpoi
 
 def test_load_totals_carry_over_a_restart(spark, tmp_path, checkpoint):
     trains = table(spark, "id string, direction string", [("1", "east"), ("1", "east"), ("", "")])
-    for name, text in [("a", "9,1,,,,,,,coil,2\n9,01,,,,,,,coil,2"), ("b", "9,1,,,,,,,coil,-1\n,,,,,,,,,3")]:
+    chunks = {"a": "9,1,,,,,,,coil,2\n9,01,,,,,,,coil,2", "b": "9,1,,,,,,,coil,-1\n,,,,,,,,,3"}
+    for name, text in chunks.items():
         drop_file(tmp_path / "in", name, text)
         query = files.total_car_loads(
             f"{tmp_path}/in", trains, f"{tmp_path}/totals", checkpoint, UNTIL_DRAINED

@@ -31,7 +31,8 @@ rough_text = st.lists(st.sampled_from(ROUGH_TEXTS) | st.text(max_size=3), max_si
 
 
 def table(spark: SparkSession, schema: str | StructType, rows: Iterable[tuple]) -> DataFrame:
-    return from_records(spark, rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return from_records(spark, rows, declared)
 
 
 def column_of(spark: SparkSession, values: Iterable, kind: str = "string") -> DataFrame:
