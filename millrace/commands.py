@@ -1,19 +1,30 @@
-"""The commands of the command line. Each parameter after ``spark`` becomes an option."""
+"""The commands of the command line.
+
+Each parameter after ``spark`` becomes an option, and so does each field of a :class:`Pace`. A
+returned stream is awaited, and a returned DataFrame is shown or stored.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from millrace import plans
 from millrace.formats import FILE_FORMATS
-from millrace.jobs import orders, upkeep, words
+from millrace.jobs import nested, orders, person_files, upkeep, words
+from millrace.operators import paging, views
+from millrace.operators.inference import infer_cell_types
+from millrace.operators.joins import enrich
 from millrace.schemas import SPLIT_NAME_PERSON, STORED_PERSON, USER_LINE
 from millrace.sinks import files as file_sinks
 from millrace.sinks.batches import BatchFolder
-from millrace.sources.files import read_csv, read_parquet
+from millrace.sources.files import read_csv, read_documents, read_files, read_parquet
+from millrace.sources.streams import files_per_batch
 from millrace.sources.synthetic import PEOPLE_PER_FILE, synthetic_people, write_person_files
 from millrace.streaming import consumer, figures, publisher
 from millrace.streaming.feed import drain_feed
 from millrace.streaming.files import ingest_delimited, query_person_files, total_car_loads
-from millrace.streaming.runner import EVERY_SECOND, WITHOUT_PAUSE, append_to_folder, emit_changes
+from millrace.streaming.runner import EVERY_SECOND, append_to_folder, emit_changes
 from millrace.streaming.topics import PEOPLE_TOPIC, SPLIT_NAME_TOPIC, TEXT_TOPIC, open_topic
 
 FIGURES = {
@@ -27,6 +38,15 @@ FIGURES = {
 }
 
 
+@dataclass(frozen=True)
+class Pace:
+    """Where a stream keeps its progress, how often it runs a batch, and how large one may be."""
+
+    checkpoint: str
+    trigger: str = EVERY_SECOND
+    batch_size: int = 0
+
+
 def generate(
     spark: SparkSession, output: str, count: int, seed: int = 0, per_file: int = PEOPLE_PER_FILE
 ) -> None:
@@ -38,29 +58,22 @@ def publish(
     spark: SparkSession,
     folder: str,
     sink: str,
-    checkpoint: str,
+    pace: Pace,
     topic: str = PEOPLE_TOPIC,
-    trigger: str = WITHOUT_PAUSE,
     multiline: bool = False,
-) -> None:
+) -> StreamingQuery:
     """Publish each record of arriving person files as a JSON message."""
     target = open_topic(sink, topic)
-    publisher.publish_people(
-        spark, folder, target, checkpoint, trigger, multiline=multiline
-    ).awaitTermination()
+    options = {"multiline": multiline, **files_per_batch(pace.batch_size)}
+    return publisher.publish_people(spark, folder, target, pace.checkpoint, pace.trigger, **options)
 
 
 def relay(
-    spark: SparkSession,
-    folder: str,
-    sink: str,
-    checkpoint: str,
-    topic: str = TEXT_TOPIC,
-    trigger: str = WITHOUT_PAUSE,
-) -> None:
+    spark: SparkSession, folder: str, sink: str, pace: Pace, topic: str = TEXT_TOPIC
+) -> StreamingQuery:
     """Publish each line of arriving text files as a message."""
-    target = open_topic(sink, topic)
-    publisher.relay_lines(spark, folder, target, checkpoint, trigger).awaitTermination()
+    target, options = open_topic(sink, topic), files_per_batch(pace.batch_size)
+    return publisher.relay_lines(spark, folder, target, pace.checkpoint, pace.trigger, **options)
 
 
 def republish(
@@ -68,31 +81,29 @@ def republish(
     source: str,
     sink: str,
     sink_topic: str,
-    checkpoint: str,
+    pace: Pace,
     topic: str = SPLIT_NAME_TOPIC,
-    trigger: str = WITHOUT_PAUSE,
-) -> None:
+) -> StreamingQuery:
     """Publish person messages with split names again as uniform JSON."""
     origin, target = open_topic(source, topic), open_topic(sink, sink_topic)
     if origin == target:
         raise ValueError("a topic cannot be republished into itself")
-    messages = origin.subscribe(spark)
-    publisher.republish(messages, SPLIT_NAME_PERSON, target, checkpoint, trigger).awaitTermination()
+    messages = origin.subscribe(spark, pace.batch_size)
+    return publisher.republish(messages, SPLIT_NAME_PERSON, target, pace.checkpoint, pace.trigger)
 
 
 def consume(
     spark: SparkSession,
     source: str,
     output: str,
-    checkpoint: str,
+    pace: Pace,
     topic: str = PEOPLE_TOPIC,
     table_format: str = "parquet",
-    trigger: str = EVERY_SECOND,
-) -> None:
+) -> StreamingQuery:
     """Append the people of a topic to a table and to JSON, CSV and Parquet folders."""
-    messages = open_topic(source, topic).subscribe(spark)
+    messages = open_topic(source, topic).subscribe(spark, pace.batch_size)
     outputs = consumer.PeopleOutputs.under(output, table_format)
-    consumer.consume_people(messages, outputs, checkpoint, trigger).awaitTermination()
+    return consumer.consume_people(messages, outputs, pace.checkpoint, pace.trigger)
 
 
 def feed(
@@ -103,23 +114,19 @@ def feed(
     checkpoint: str,
     topic: str = PEOPLE_TOPIC,
     table_format: str = "parquet",
+    batch_size: int = 0,
 ) -> None:
     """Run publisher and consumer until the person files are used up."""
     outputs = consumer.PeopleOutputs.under(output, table_format)
-    drain_feed(spark, folder, open_topic(sink, topic), outputs, checkpoint)
+    drain_feed(spark, folder, open_topic(sink, topic), outputs, checkpoint, batch_size)
 
 
 def audit(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    checkpoint: str,
-    topic: str = PEOPLE_TOPIC,
-    trigger: str = EVERY_SECOND,
-) -> None:
+    spark: SparkSession, source: str, output: str, pace: Pace, topic: str = PEOPLE_TOPIC
+) -> StreamingQuery:
     """Record what each batch of a topic held, as text."""
-    messages = open_topic(source, topic).subscribe(spark)
-    consumer.audit_batches(messages, output, checkpoint, trigger).awaitTermination()
+    messages = open_topic(source, topic).subscribe(spark, pace.batch_size)
+    return consumer.audit_batches(messages, output, pace.checkpoint, pace.trigger)
 
 
 def archive(
@@ -127,15 +134,14 @@ def archive(
     source: str,
     table: str,
     output: str,
-    checkpoint: str,
+    pace: Pace,
     topic: str = PEOPLE_TOPIC,
     table_format: str = "parquet",
-    trigger: str = EVERY_SECOND,
-) -> None:
+) -> StreamingQuery:
     """Append the messages of a topic to a catalog table."""
-    messages = open_topic(source, topic).subscribe(spark)
+    messages = open_topic(source, topic).subscribe(spark, pace.batch_size)
     target = consumer.archive_table(table, output, table_format)
-    consumer.archive_messages(messages, target, checkpoint, trigger).awaitTermination()
+    return consumer.archive_messages(messages, target, pace.checkpoint, pace.trigger)
 
 
 def upsert(
@@ -143,13 +149,12 @@ def upsert(
     source: str,
     output: str,
     quarantine: str,
-    checkpoint: str,
+    pace: Pace,
     topic: str = PEOPLE_TOPIC,
-    trigger: str = EVERY_SECOND,
-) -> None:
+) -> StreamingQuery:
     """Keep a table of each person's latest record up to date from a topic."""
-    messages = open_topic(source, topic).subscribe(spark)
-    consumer.upsert_people(messages, output, quarantine, checkpoint, trigger).awaitTermination()
+    messages = open_topic(source, topic).subscribe(spark, pace.batch_size)
+    return consumer.upsert_people(messages, output, quarantine, pace.checkpoint, pace.trigger)
 
 
 def track(
@@ -157,71 +162,101 @@ def track(
     figure: str,
     source: str,
     output: str,
-    checkpoint: str,
+    pace: Pace,
     topic: str = PEOPLE_TOPIC,
-    trigger: str = EVERY_SECOND,
-) -> None:
+) -> StreamingQuery:
     """Keep running figures over a topic and store those that each batch changes."""
-    aggregate = FIGURES[figure](open_topic(source, topic).subscribe(spark))
+    aggregate = FIGURES[figure](open_topic(source, topic).subscribe(spark, pace.batch_size))
     changes = BatchFolder(output, aggregate.schema)
-    emit_changes(aggregate, changes, checkpoint, trigger).awaitTermination()
+    return emit_changes(aggregate, changes, pace.checkpoint, pace.trigger)
 
 
 def close_windows(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    checkpoint: str,
-    topic: str = PEOPLE_TOPIC,
-    trigger: str = EVERY_SECOND,
-) -> None:
+    spark: SparkSession, source: str, output: str, pace: Pace, topic: str = PEOPLE_TOPIC
+) -> StreamingQuery:
     """Append the salary figures of each 10-minute window once they are final."""
-    salaries = figures.closed_window_salaries(open_topic(source, topic).subscribe(spark))
-    append_to_folder(salaries, output, checkpoint, trigger).awaitTermination()
+    messages = open_topic(source, topic).subscribe(spark, pace.batch_size)
+    salaries = figures.closed_window_salaries(messages)
+    return append_to_folder(salaries, output, pace.checkpoint, pace.trigger)
 
 
 def query_people(
-    spark: SparkSession,
-    folder: str,
-    sql: str,
-    output: str,
-    checkpoint: str,
-    trigger: str = EVERY_SECOND,
-) -> None:
+    spark: SparkSession, folder: str, sql: str, output: str, pace: Pace
+) -> StreamingQuery:
     """Append the result of SQL over arriving person files, the view "people", to a folder."""
-    rows = query_person_files(spark, folder, sql)
-    append_to_folder(rows, output, checkpoint, trigger).awaitTermination()
+    rows = query_person_files(spark, folder, sql, **files_per_batch(pace.batch_size))
+    return append_to_folder(rows, output, pace.checkpoint, pace.trigger)
 
 
 def ingest_users(
-    spark: SparkSession,
-    folder: str,
-    output: str,
-    quarantine: str,
-    checkpoint: str,
-    sep: str = ";",
-    trigger: str = EVERY_SECOND,
-) -> None:
+    spark: SparkSession, folder: str, output: str, quarantine: str, pace: Pace, sep: str = ";"
+) -> StreamingQuery:
     """Turn arriving delimited user files into typed rows, setting aside lines that do not fit."""
-    query = ingest_delimited(spark, folder, USER_LINE, output, quarantine, checkpoint, trigger, sep)
-    query.awaitTermination()
+    options = {"sep": sep, **files_per_batch(pace.batch_size)}
+    return ingest_delimited(
+        spark, folder, USER_LINE, output, quarantine, pace.checkpoint, pace.trigger, **options
+    )
 
 
 def car_loads(
+    spark: SparkSession, folder: str, trains: str, output: str, pace: Pace
+) -> StreamingQuery:
+    """Keep load totals per direction for cars that arrive in CSV chunks."""
+    stored, options = read_csv(spark, trains), files_per_batch(pace.batch_size)
+    return total_car_loads(folder, stored, output, pace.checkpoint, pace.trigger, **options)
+
+
+def query(
     spark: SparkSession,
     folder: str,
-    trains: str,
-    output: str,
-    checkpoint: str,
-    trigger: str = EVERY_SECOND,
-) -> None:
-    """Keep load totals per direction for cars that arrive in CSV chunks."""
-    total_car_loads(folder, read_csv(spark, trains), output, checkpoint, trigger).awaitTermination()
+    sql: str,
+    view: str = "records",
+    file_format: str = "parquet",
+    infer: bool = False,
+    multiline: bool = False,
+) -> DataFrame:
+    """Run SQL over files."""
+    return views.sql(sql, **{view: read_files(spark, folder, file_format, infer, multiline)})
+
+
+def join(
+    spark: SparkSession,
+    folder: str,
+    lookup: str,
+    key: str,
+    lookup_key: str = "",
+    file_format: str = "csv",
+) -> DataFrame:
+    """Pair rows with the lookup rows of the same key, null matching null."""
+    facts, entries = (read_files(spark, path, file_format) for path in (folder, lookup))
+    return enrich(facts, entries, key, lookup_key or key)
+
+
+def page(
+    spark: SparkSession, folder: str, after: int, key: str = "id", size: int = 20
+) -> DataFrame:
+    """Fetch the rows of a Parquet table with the smallest keys above a bound."""
+    return paging.page(read_parquet(spark, folder), key, after, size)
 
 
-def word_count(spark: SparkSession, folder: str, output: str = "") -> None:
+def word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Count the space-separated words of text files."""
-    _deliver(words.count_tokens_in_files(spark, folder), output)
+    return words.count_tokens_in_files(spark, folder)
+
+
+def load_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Load person files in whichever layout they come."""
+    return person_files.load_any_layout(read_documents(spark, folder))
+
+
+def describe_csv(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
+    """Infer the type of each column of CSV files."""
+    return infer_cell_types(read_csv(spark, folder, multiline=multiline))
+
+
+def describe_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Infer one nested schema from JSON documents."""
+    return nested.describe_fields(read_documents(spark, folder))
 
 
 def export(
@@ -245,13 +280,13 @@ def merge_orders(
     orders.merge_load(orders.read_export(spark, folder), load_no, output, quarantine)
 
 
-def reconcile(spark: SparkSession, folder: str, output: str = "") -> None:
+def reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the consumer's JSON and CSV copies with its Parquet copy."""
     copies = {
         kind: BatchFolder(f"{folder}/{kind}", STORED_PERSON, kind).read(spark)
         for kind in FILE_FORMATS
     }
-    _deliver(upkeep.differences(copies.pop("parquet"), copies), output)
+    return upkeep.differences(copies.pop("parquet"), copies)
 
 
 def compact(
@@ -261,13 +296,6 @@ def compact(
     upkeep.compact_by_day(BatchFolder(folder, STORED_PERSON).read(spark), output, file_bytes)
 
 
-def run(spark: SparkSession, plan: str, folder: str, output: str = "") -> None:
+def run(spark: SparkSession, plan: str, folder: str) -> DataFrame:
     """Run a plan over a folder of stored tables."""
-    _deliver(plans.by_name()[plan](spark, folder), output)
-
-
-def _deliver(rows: DataFrame, output: str) -> None:
-    if output:
-        file_sinks.export(rows, output, "parquet", files=None)
-    else:
-        rows.show(truncate=False)
+    return plans.by_name()[plan](spark, folder)

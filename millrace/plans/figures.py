@@ -7,7 +7,7 @@ from millrace.plans.inputs import MESSAGE_LOG, daily_deliveries, replayed_topic
 from millrace.plans.sql_parts import PERSON_FIELDS, WITH_PEOPLE, token_counts
 from millrace.sinks.batches import BatchFolder
 from millrace.sources.files import read_back
-from millrace.sources.replay import SEVERAL, replay_table
+from millrace.sources.replay import AT_ONCE, SEVERAL, replay_table
 from millrace.storage import scratch_folder
 from millrace.streaming import figures
 from millrace.streaming.runner import (
@@ -58,7 +58,7 @@ GROUP BY window_start, value
 
 def stream_sliding_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and bytes per topic, key and sliding window, catching up on the whole log."""
-    counts = figures.sliding_key_counts(replay_table(spark, data_dir, MESSAGE_LOG))
+    counts = figures.sliding_key_counts(replay_table(spark, data_dir, MESSAGE_LOG, AT_ONCE))
     return latest_figures(spark, _drain(counts), ["window_start", "topic", "key_text"])
 
 
@@ -74,7 +74,7 @@ GROUP BY window_start, topic, key_text
 def stream_closed_window_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final salary figures of each 10-minute window whose allowed lateness has passed."""
     work = scratch_folder(spark, "closed-windows")
-    salaries = figures.closed_window_salaries(replayed_topic(spark, data_dir))
+    salaries = figures.closed_window_salaries(replayed_topic(spark, data_dir, batches=AT_ONCE))
     query = append_to_folder(salaries, f"{work}/windows", f"{work}/checkpoint", UNTIL_DRAINED)
     query.awaitTermination()
     return read_back(spark, f"{work}/windows", "parquet", salaries.schema)

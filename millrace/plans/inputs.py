@@ -17,7 +17,7 @@ def stored_topic(spark: SparkSession, data_dir: str, topic: str = PEOPLE_TOPIC)
 
 
 def replayed_topic(
-    spark: SparkSession, data_dir: str, topic: str = PEOPLE_TOPIC, batches: int = 1
+    spark: SparkSession, data_dir: str, topic: str = PEOPLE_TOPIC, batches: int | None = 1
 ) -> DataFrame:
     """A topic's messages as a stream."""
     return replay_table(spark, data_dir, MESSAGE_LOG, batches, F.col("topic") == topic)

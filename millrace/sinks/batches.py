@@ -97,13 +97,15 @@ class BatchFolder:
             return from_records(spark, [], schema)
         return read_back(spark, self.path, self.file_format, schema)
 
-    def read_last(self, spark: SparkSession) -> DataFrame:
-        """The rows of the newest batch; none before the first."""
-        numbers = self.numbers(spark)
-        if not numbers:
+    def read_batch(self, spark: SparkSession, number: int) -> DataFrame:
+        """The rows of one batch. The batch before the first, -1, has none."""
+        if number < 0:
             return from_records(spark, [], self.schema)
-        newest = f"{self.path}/batch_id={numbers[-1]}"
-        return read_back(spark, newest, self.file_format, self.schema)
+        return read_back(spark, f"{self.path}/batch_id={number}", self.file_format, self.schema)
+
+    def read_last(self, spark: SparkSession) -> DataFrame:
+        """The rows of the newest batch."""
+        return self.read_batch(spark, max(self.numbers(spark), default=-1))
 
 
 @dataclass(frozen=True)

@@ -53,6 +53,17 @@ def read_json(
     return spark.read.options(**STRICT_JSON).json(path, schema=schema, multiLine=multiline)
 
 
+def read_files(
+    spark: SparkSession, path: str, file_format: str, infer: bool = False, multiline: bool = False
+) -> DataFrame:
+    """Files in a format that is chosen at run time."""
+    if file_format == "csv":
+        return read_csv(spark, path, infer=infer, multiline=multiline)
+    if file_format == "json":
+        return read_json(spark, path, multiline=multiline)
+    return spark.read.load(path, file_format)
+
+
 def read_back(
     spark: SparkSession, path: str, file_format: str, schema: StructType, **options: str | bool
 ) -> DataFrame:

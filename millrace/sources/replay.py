@@ -14,39 +14,53 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace import storage
 from millrace.formats import writer_options
 from millrace.functions.text import guard_byte_order_mark
-from millrace.operators.execution import spread
+from millrace.operators.execution import estimated_bytes, spread
 from millrace.operators.paging import KeyRange
 from millrace.sources.files import read_table, table_path
-from millrace.sources.streams import stream_parquet
+from millrace.sources.streams import files_per_batch, stream_parquet
 
+# Numbers of batches to replay a table in.
 SEVERAL = 3
+AT_ONCE = None
 
 _FEWEST_ROWS_PER_TASK = 5_000
+_MOST_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, name: str, batches: int = 1, only: Column | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    batches: int | None = 1,
+    only: Column | None = None,
 ) -> DataFrame:
-    """A stored table, or ``only`` some of its rows, as a stream of about ``batches`` batches.
+    """A stored table, or ``only`` some of its rows, as a stream; see :func:`batch_limit`.
 
-    The table is read in place unless it has too few files to cut that often.
+    ``AT_ONCE`` makes the whole table one batch, in which no row can be late. The table is read
+    in place unless it has too few files for the batches asked for.
     """
     rows = read_table(spark, data_dir, name)
     wanted = F.lit(True) if only is None else only
-    if len(rows.inputFiles()) < batches:
+    files = len(rows.inputFiles())
+    if batches is not AT_ONCE and files < batches:
         path = _new_path(rows)
         _in_small_files(rows.where(wanted), batches).parquet(path)
         rows = spark.read.schema(rows.schema).parquet(path)
     else:
-        # Written as a pattern, the path may name a single file as well as a folder.
-        path = table_path(data_dir, name if len(rows.inputFiles()) > 1 else f"{{{name}}}")
-    stream = stream_parquet(spark, path, rows.schema, **batch_limit(rows, batches))
-    return spread(stream, like=rows).where(wanted)
+        # A stream takes a single file only if its path is written as a pattern.
+        path = table_path(data_dir, name if files > 1 else f"{{{name}}}")
+    limit = {} if batches is AT_ONCE else batch_limit(rows, batches)
+    return spread(stream_parquet(spark, path, rows.schema, **limit), like=rows).where(wanted)
 
 
 def batch_limit(scan: DataFrame, batches: int) -> dict[str, int]:
-    """The reader option that makes a stream take the files of ``scan`` in ``batches`` batches."""
-    return {"maxFilesPerTrigger": max(math.ceil(len(scan.inputFiles()) / batches), 1)}
+    """The reader option that cuts the files of ``scan`` into about ``batches`` batches.
+
+    There are more if a batch would otherwise outgrow what the cluster can cache.
+    """
+    most_bytes = scan.sparkSession.sparkContext.defaultParallelism * _MOST_BYTES_PER_CORE
+    needed = max(batches, estimated_bytes(scan) / most_bytes)
+    return files_per_batch(math.ceil(len(scan.inputFiles()) / needed))
 
 
 def as_text_files(rows: DataFrame, column: str) -> str:

@@ -1,7 +1,6 @@
 """Streaming readers. Folder streams see the files already there and those that arrive later.
 
-Further keyword options go to Spark's reader, for example ``maxFilesPerTrigger`` or
-``maxOffsetsPerTrigger`` to bound the size of a batch.
+Further keyword options go to Spark's reader.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,11 @@ from millrace.operators.messages import parse_documents
 Option = str | int | bool
 
 
+def files_per_batch(count: int) -> dict[str, int]:
+    """The option that bounds the batches of a folder stream; none if ``count`` is 0."""
+    return {"maxFilesPerTrigger": count} if count else {}
+
+
 def stream_lines(spark: SparkSession, folder: str, **options: Option) -> DataFrame:
     """The lines of text files, in the column ``value``."""
     return spark.readStream.options(**options).text(folder)

@@ -9,15 +9,21 @@ from millrace.streaming.topics import Topic
 
 
 def drain_feed(
-    spark: SparkSession, folder: str, topic: Topic, outputs: PeopleOutputs, checkpoints: str
+    spark: SparkSession,
+    folder: str,
+    topic: Topic,
+    outputs: PeopleOutputs,
+    checkpoints: str,
+    batch_size: int = 0,
 ) -> None:
     """Publish the new person files in ``folder``, then store the new messages of ``topic``.
 
     The two streams share nothing but the topic. Their checkpoints are ``publisher`` and
-    ``consumer`` under ``checkpoints``, so either can also be restarted by itself.
+    ``consumer`` under ``checkpoints``, so either can also be restarted by itself. ``batch_size``
+    is that of the consumer's subscription.
     """
     publisher = publish_people(spark, folder, topic, f"{checkpoints}/publisher", UNTIL_DRAINED)
     publisher.awaitTermination()
-    messages = topic.subscribe(spark)
+    messages = topic.subscribe(spark, batch_size)
     consumer = consume_people(messages, outputs, f"{checkpoints}/consumer", UNTIL_DRAINED)
     consumer.awaitTermination()

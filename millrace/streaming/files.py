@@ -18,9 +18,11 @@ REJECTED_LINE = record(file=TEXT, line_text=TEXT, problem=TEXT)
 LOAD_TOTALS = record(direction=TEXT, load_shape=TEXT, car_count=LONG, load_total=LONG)
 
 
-def query_person_files(spark: SparkSession, folder: str, query: str) -> DataFrame:
+def query_person_files(
+    spark: SparkSession, folder: str, query: str, **options: Option
+) -> DataFrame:
     """Run SQL over the stream of person files, which it sees as the view ``people``."""
-    return sql(query, people=stream_json(spark, folder, PERSON))
+    return sql(query, people=stream_json(spark, folder, PERSON, **options))
 
 
 def ingest_delimited(
@@ -75,7 +77,7 @@ def total_car_loads(
     directions = materialize(trains.direction_lookup(stored_trains.replace("", None)))
 
     def store(cars: DataFrame, batch: Batch) -> None:
-        so_far = totals.read_last(cars.sparkSession)
+        so_far = totals.read_batch(cars.sparkSession, batch.number - 1)
         added = trains.load_totals(cars, directions).unionByName(so_far)
         sums = [F.sum(name).alias(name) for name in ("car_count", "load_total")]
         totals.write(added.groupBy("direction", "load_shape").agg(*sums), batch)

@@ -11,7 +11,7 @@ from millrace import storage
 from millrace.functions.times import as_utc_time
 from millrace.schemas import MESSAGE
 from millrace.sinks.batches import Batch, BatchFolder
-from millrace.sources.streams import Option, stream_kafka, stream_parquet
+from millrace.sources.streams import Option, files_per_batch, stream_kafka, stream_parquet
 from millrace.streaming.runner import start, start_batches
 
 PEOPLE_TOPIC = "test-events"
@@ -28,8 +28,11 @@ class Topic(Protocol):
 
     name: str
 
-    def subscribe(self, spark: SparkSession, **options: Option) -> DataFrame:
-        """The messages from the oldest on, as a stream of ``schemas.MESSAGE``."""
+    def subscribe(self, spark: SparkSession, batch_size: int = 0, **options: Option) -> DataFrame:
+        """The messages from the oldest on, as a stream of ``schemas.MESSAGE``.
+
+        Unless it is 0, ``batch_size`` bounds a batch: in messages on a broker, else in files.
+        """
 
     def publish(self, messages: DataFrame, checkpoint: str, trigger: str) -> StreamingQuery:
         """Append a stream that has a ``value`` column and perhaps a ``key``."""
@@ -42,9 +45,10 @@ class KafkaTopic:
     servers: str
     name: str
 
-    def subscribe(self, spark: SparkSession, **options: Option) -> DataFrame:
+    def subscribe(self, spark: SparkSession, batch_size: int = 0, **options: Option) -> DataFrame:
         """The messages from the oldest on. A message counts as received when its batch starts."""
-        return stream_kafka(spark, self.servers, self.name, **options).select(
+        limit = {"maxOffsetsPerTrigger": batch_size} if batch_size else {}
+        return stream_kafka(spark, self.servers, self.name, **limit, **options).select(
             F.col("offset").alias("offset_no"),
             F.col("partition").alias("partition_no"),
             "topic",
@@ -70,11 +74,12 @@ class FolderTopic:
     root: str
     name: str
 
-    def subscribe(self, spark: SparkSession, **options: Option) -> DataFrame:
+    def subscribe(self, spark: SparkSession, batch_size: int = 0, **options: Option) -> DataFrame:
         """The messages from the oldest on. The subscriber may start before the publisher."""
         folder = self._log().path
         storage.make_folder(spark, folder)
-        return stream_parquet(spark, folder, MESSAGE, recursiveFileLookup=True, **options)
+        limit = files_per_batch(batch_size)
+        return stream_parquet(spark, folder, MESSAGE, recursiveFileLookup=True, **limit, **options)
 
     def publish(self, messages: DataFrame, checkpoint: str, trigger: str) -> StreamingQuery:
         """Append a stream, stamping each message with the time of its batch.

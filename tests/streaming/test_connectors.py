@@ -96,7 +96,7 @@ def asked(tmp_path):
 
 
 def test_a_subscription_starts_at_the_oldest_offset(session, tmp_path, checkpoint, asked):
-    messages = open_topic(BROKER, "people").subscribe(session, maxOffsetsPerTrigger=9)
+    messages = open_topic(BROKER, "people").subscribe(session, batch_size=9)
     append_to_folder(messages, f"{tmp_path}/out", checkpoint, UNTIL_DRAINED).awaitTermination()
     stored = session.read.parquet(f"{tmp_path}/out")
     assert stored.schema.toNullable() == MESSAGE
