@@ -25,7 +25,7 @@ TRIAL_MINUTES = (0, 1, 5, 10, 30, 60, 360, 1440)
 _INTEGER_FIELDS = [field.name for field in PERSON if field.dataType == INT]
 
 # Offsets are merged in blocks of this many bits, then blocks of blocks, then whole partitions.
-_BLOCK_BITS = (16, 40)
+_BLOCK_BITS = (20, 42)
 
 
 def as_text(messages: DataFrame, *keep: str) -> DataFrame:
@@ -79,18 +79,11 @@ def quarantine_bad(messages: DataFrame, quarantine: str) -> None:
 def audit_offsets(messages: DataFrame) -> DataFrame:
     """Per topic and partition, the span of its offsets and the gaps in it.
 
-    Each message starts as a stretch of one offset, and neighbouring stretches are merged in ever
-    wider blocks. Offsets are unique, so a block bounds what one task has to sort.
+    Offsets are first summed up 64 at a time within each task. Neighbouring stretches are then
+    merged in ever wider blocks, whose width bounds what one task has to sort.
     """
     log = ["topic", "partition_no"]
-    stretches = messages.select(
-        *log,
-        F.lit(1).alias("messages"),
-        F.col("offset_no").alias("first_offset"),
-        F.col("offset_no").alias("last_offset"),
-        F.lit(0).alias("gaps"),
-        F.lit(0).alias("largest_gap"),
-    )
+    stretches = _short_stretches(messages, log)
     for bits in _BLOCK_BITS:
         blocks = stretches.withColumn("block", F.shiftright("first_offset", bits))
         stretches = _merge_stretches(blocks, [*log, "block"])
@@ -106,6 +99,21 @@ def audit_offsets(messages: DataFrame) -> DataFrame:
     )
 
 
+def _short_stretches(messages: DataFrame, log: list[str]) -> DataFrame:
+    """Each 64 offsets as a bit set, in which a gap is a run of zeros between ones."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("offset_no", F.lit(64)))
+    present = F.bit_or(bit)
+    run_starts = present.bitwiseAND(F.bitwise_not(F.shiftleft(present, 1)))
+    zero_runs = F.split(F.btrim(F.bin(present), F.lit("0")), "1+")
+    return messages.groupBy(*log, F.shiftright("offset_no", 6)).agg(
+        F.count("*").alias("messages"),
+        F.min("offset_no").alias("first_offset"),
+        F.max("offset_no").alias("last_offset"),
+        (F.bit_count(run_starts) - 1).alias("gaps"),
+        F.length(F.array_max(zero_runs)).alias("largest_gap"),
+    )
+
+
 def _merge_stretches(stretches: DataFrame, keys: list[str]) -> DataFrame:
     end_before = F.lag("last_offset").over(Window.partitionBy(*keys).orderBy("first_offset"))
     return (

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import storage
+from millrace.session import settings
 
 _SMALLEST_TASK_BYTES = 128 * 1024
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 @contextmanager
@@ -19,11 +21,13 @@ def cached(
     rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
 ) -> Iterator[DataFrame]:
     """Compute ``rows`` once for all actions in a block, and free the memory afterwards."""
-    rows.persist(level)
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    # Compressing rows that are kept so briefly costs as much as everything else about caching.
+    with settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist(level)
+        try:
+            yield rows
+        finally:
+            rows.unpersist()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -70,13 +74,12 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """
     scan = rows if like is None else like
     spark = scan.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    wanted = min(cores, estimated_bytes(scan) // _SMALLEST_TASK_BYTES)
-    files = scan.inputFiles()
+    size, files = estimated_bytes(scan), scan.inputFiles()
+    wanted = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_TASK_BYTES)
     if not files or len(files) * 2 > wanted:
         return rows
     groups = sum(storage.row_groups(spark, unquote(file)) for file in files)
-    busy = min(groups, scan.rdd.getNumPartitions())
+    busy = min(groups, len(files) + size // _SMALLEST_SPLIT_BYTES)
     return rows if busy * 2 > wanted else rows.repartition(wanted)
 
 

@@ -62,7 +62,7 @@ def infer_json_schema(documents: DataFrame, column: str) -> StructType:
     text = F.col(column)
     with settings(documents.sparkSession, _EXACT_FIELDS):
         readable = documents.where(holds_objects(text))
-        parsed = readable.select(F.try_parse_json(text).alias("document"))
+        parsed = readable.select(F.parse_json(text).alias("document"))
         elements = F.try_variant_get("document", "$", "array<variant>")
         records = parsed.select(F.explode(F.coalesce(elements, F.array("document"))).alias("item"))
         merged = records.agg(F.schema_of_variant_agg("item")).first()[0]

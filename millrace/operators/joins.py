@@ -25,7 +25,8 @@ def enrich(
 
     The result has the columns of both sides; a lookup column whose name is taken gets the prefix
     ``lookup_``. A lookup that is measured to be small is broadcast. Otherwise both sides are
-    shuffled, and the facts of a very frequent key are shared among several tasks.
+    shuffled, and the facts of a very frequent key are shared among several tasks. A key that is
+    frequent in the lookup is left to adaptive execution to split.
     """
     renamed = {name: f"lookup_{name}" for name in lookup.columns if name in facts.columns}
     lookup_key = renamed.get(lookup_on or on, lookup_on or on)

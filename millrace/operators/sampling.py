@@ -13,7 +13,7 @@ from millrace.session import shuffle_width
 
 MIN_SLICE_ROWS_SETTING = "spark.millrace.minSliceRows"
 
-_DEFAULT_MIN_SLICE_ROWS = 20_000
+_DEFAULT_MIN_SLICE_ROWS = 5_000
 _SLICES_PER_TASK = 4
 _MOST_SLICES = 20_000
 _SAMPLES_PER_SLICE = 25

@@ -122,7 +122,7 @@ class OrderedGroups:
         summaries = F.broadcast(self._summaries(measures))
         others = F.col("_others")
         merged = {name: m.merge(F.col(name), others[name]) for name, m in measures.items()}
-        same_slice = [F.col(name).eqNullSafe(F.col("_others")[name]) for name in partition]
+        same_slice = [F.col(name).eqNullSafe(others[name]) for name in partition]
         rows = rows.join(summaries, same_slice, "left").withColumns(merged).drop("_others")
         return replace(self, _rows=rows)
 

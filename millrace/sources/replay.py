@@ -129,7 +129,8 @@ class Deliveries:
                 # A poll that began before the delivery can report that nothing is left to do.
                 while query.isActive and _read_so_far(query) == before:
                     query.processAllAvailable()
-            query.processAllAvailable()
+            if failure := query.exception():
+                raise failure
         finally:
             query.stop()
 
@@ -144,8 +145,8 @@ def _in_small_files(rows: DataFrame, batches: int) -> DataFrameWriter:
     """A writer that, without a shuffle, makes about one file per batch and core."""
     per_batch = rows.count() / batches
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    files_per_batch = min(max(per_batch // _FEWEST_ROWS_PER_TASK, 1), cores)
-    return rows.write.option("maxRecordsPerFile", math.ceil(per_batch / files_per_batch))
+    files = min(max(per_batch // _FEWEST_ROWS_PER_TASK, 1), cores)
+    return rows.write.option("maxRecordsPerFile", math.ceil(per_batch / files))
 
 
 def _new_path(rows: DataFrame) -> str:

@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from millrace.jobs import messages
+from millrace.schemas import PERSON
 from tests import by_hand
 from tests.payloads import AWKWARD, random_payloads
 from tests.support import at, bag, message, message_log
@@ -38,8 +39,10 @@ def test_bad_messages_are_quarantined_with_their_bytes_and_first_reason(spark, t
 def test_gaps_are_found_within_and_between_blocks(spark):
     partitions = [
         [5],
-        [2**16 - 1, 2**16, 2**16 + 1],
-        [-3, 0, 1, 4, 2**16 - 2, 2**16 + 1, 2**40 - 1, 2**40, 2**62],
+        [0, 63],
+        list(range(-70, 200)),
+        sorted(random.Random(0).sample(range(2**20 - 500, 2**20 + 500), 400)),
+        [-3, 0, 1, 4, 2**20 - 2, 2**20 + 1, 2**42 - 1, 2**42, 2**62],
     ]
     log = [
         message(offset, None, partition=number)
@@ -71,3 +74,18 @@ def test_lateness_is_judged_against_strictly_earlier_receipts(spark):
             expected.append((topic, 0, offset, ts, newest, behind))
     log = [message(offset, None, ts, received, topic=topic) for topic, offset, ts, received in rows]
     assert bag(messages.late_arrivals(message_log(spark, log))) == bag(expected)
+
+
+def test_field_drift_shows_new_names_and_types(spark):
+    log = [
+        message(0, {"id": 1, "ID": None}, at(0)),
+        message(1, [{"id": "1"}, None, {"id": 2}], at(5)),
+        message(2, b'{"id": {"cut"', at(9)),
+    ]
+    assert bag(messages.field_drift(message_log(spark, log), PERSON)) == bag(
+        [
+            ("id", "integer", 2, at(0), at(5), True),
+            ("id", "string", 1, at(5), at(5), True),
+            ("ID", "null", 1, at(0), at(0), False),
+        ]
+    )

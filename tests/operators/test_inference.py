@@ -64,6 +64,7 @@ def test_json_types_merge_over_all_records(spark):
 
 def test_random_documents_agree_with_merging_by_hand(spark):
     draw = random.Random(0)
+    names = [*"aaAAbb", "", "1", "`", "\\", "a\nb", "é", "😀", "\uffff", "select", "${env:HOME}"]
 
     def value(depth: int):
         scalars = [None, None, 1, 2**63, 10**45, 1.0, 0.25, 1e300, True, "", "x"]
@@ -71,7 +72,7 @@ def test_random_documents_agree_with_merging_by_hand(spark):
         if shape == "array":
             return [value(depth - 1) for _ in range(draw.randrange(3))]
         if shape == "object":
-            return {draw.choice("aAbé😀\uffff"): value(depth - 1) for _ in range(draw.randrange(3))}
+            return {draw.choice(names): value(depth - 1) for _ in range(draw.randrange(3))}
         return draw.choice(scalars)
 
     records = [{f"f{draw.randrange(300)}": value(3) for _ in range(4)} for _ in range(150)]

@@ -1,5 +1,7 @@
 """Every plan that SQL can state returns exactly what its statement does."""
 
+import re
+
 import pytest
 
 from millrace.plans import (
@@ -16,7 +18,7 @@ from millrace.plans import (
     users,
     words,
 )
-from tests.support import assert_matches_sql, open_tables
+from tests.support import assert_matches_sql, open_tables, plan_text
 
 STATEMENTS = {
     feed.publish_person_files: feed.PUBLISHED_PEOPLE_SQL,
@@ -93,4 +95,6 @@ STATEMENTS = {
 @pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
 def test_plan_matches_its_statement(spark, data_root, plan):
     data_dir = data_root / "sf0.001"
-    assert_matches_sql(plan(spark, str(data_dir)), open_tables(data_dir), STATEMENTS[plan])
+    rows = plan(spark, str(data_dir))
+    assert_matches_sql(rows, open_tables(data_dir), STATEMENTS[plan])
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_text(rows))
