@@ -21,6 +21,7 @@ from millrace.sources.records import from_records
 EXPORT_ROW = extended(all_text(SHOP_ORDER), row_no=LONG)
 CURRENT_ORDER = extended(EXPORT_ROW, modified_at=TIME)
 
+# Whether an order of each status is still being worked on.
 STAGE_LOOKUP = record(status=TEXT, stage=TEXT)
 STAGES = (
     ("pending", "open"),

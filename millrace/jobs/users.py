@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millrace.operators.paging import KeyRange, pages, range_start
 from millrace.operators.views import sql
 
+# The users on a page, and the ids that the standard pages are fetched by.
 PAGE_SIZE = 20
 PAGE_BOUNDS = (20, 40, 60, 80, 100)
 

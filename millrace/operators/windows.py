@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from millrace.operators.execution import materialize
 from millrace.operators.sampling import CutPoints, cut_points, group_hash
 
+_PLACE = "_place"
 _SLICE = "_slice"
 _TIE_BREAK = "_tie_break"
 
@@ -159,7 +160,7 @@ def ordered_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) ->
         order = [*order, _TIE_BREAK]
         points = cut_points(rows, by, order)
     if points:
-        rows = rows.withColumn(_SLICE, _slice_number(by, order, points))
+        rows = _with_slice(rows, by, order, points)
     return OrderedGroups(rows, by, order, points)
 
 
@@ -183,13 +184,18 @@ def _is_cut(by: Sequence[str], points: CutPoints) -> Column:
     return group_hash(by).isin(*points.slices_by_group())
 
 
-def _slice_number(by: Sequence[str], order: Sequence[str], points: CutPoints) -> Column:
-    """The cut points at or before a row, counted by binary search; null in an uncut group."""
-    array, place = points.array(), F.struct(*by, *order)
-
-    def advance(passed: Column, step: Column) -> Column:
-        reached = F.try_element_at(array, passed + step) <= place
-        return F.when(reached, passed + step).otherwise(passed)
+def _with_slice(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], points: CutPoints
+) -> DataFrame:
+    """Add the number of cut points at or before each row, or null in an uncut group.
 
-    steps = [1 << bit for bit in reversed(range(len(points).bit_length()))]
-    return F.when(_is_cut(by, points), F.aggregate(F.lit(steps), F.lit(0), advance))
+    The binary search is unrolled into one projection per bit. A higher-order function would be
+    shorter, but is interpreted instead of compiled and about twenty times slower.
+    """
+    array, passed = points.array(), F.col(_SLICE)
+    rows = rows.withColumns({_PLACE: F.struct(*by, *order), _SLICE: F.when(_is_cut(by, points), 0)})
+    for bit in reversed(range(len(points).bit_length())):
+        further = passed + (1 << bit)
+        reached = F.try_element_at(array, further) <= F.col(_PLACE)
+        rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(passed))
+    return rows.drop(_PLACE)

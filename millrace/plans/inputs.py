@@ -25,4 +25,5 @@ def replayed_topic(
 
 def daily_deliveries(spark: SparkSession, data_dir: str, topic: str = PEOPLE_TOPIC) -> Deliveries:
     """A topic's messages, one day of receipt at a time."""
-    return Deliveries(stored_topic(spark, data_dir, topic), F.col("received_at").cast("date"))
+    messages = read_table(spark, data_dir, MESSAGE_LOG).where(F.col("topic") == topic)
+    return Deliveries(messages, F.col("received_at").cast("date"))

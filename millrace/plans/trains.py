@@ -126,6 +126,7 @@ def stream_enrich_cars(spark: SparkSession, data_dir: str) -> DataFrame:
         table=f"{work}/totals",
         checkpoint=f"{work}/checkpoint",
         trigger=UNTIL_DRAINED,
+        lineSep="\n",
         **batch_limit(read_lines(spark, chunks), SEVERAL),
     )
     query.awaitTermination()

@@ -102,7 +102,8 @@ class Deliveries:
         self._schema = rows.schema
         self._waiting = _new_path(rows)
         self._inbox = storage.scratch_folder(self._spark, "inbox")
-        rows.withColumn("delivery", label).write.partitionBy("delivery").parquet(self._waiting)
+        writer = _in_small_files(rows.withColumn("delivery", label), SEVERAL)
+        writer.partitionBy("delivery").parquet(self._waiting)
 
     def stream(self) -> DataFrame:
         """The rows delivered so far and from now on."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millrace.schemas import PERSON
 from millrace.sinks.files import append
 
+# What each field of a generated person is drawn from, and how many people share a file.
 IDS = range(10_000)
 BIRTH_YEARS = range(1965, 1985)
 BIRTH_MONTHS = range(1, 12)

@@ -1,5 +1,6 @@
 """Starting streaming queries."""
 
+import threading
 import uuid
 from collections.abc import Callable
 
@@ -34,19 +35,25 @@ _SINGLE_AGGREGATE = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# A query copies the session's settings as it starts, and must not pick up those of another.
+_STARTING = threading.RLock()
+
 
 def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str
 ) -> StreamingQuery:
     """Start ``writer``, resuming after the last batch committed in ``checkpoint``."""
     timing = {"availableNow": True} if trigger == UNTIL_DRAINED else {"processingTime": trigger}
+    with _STARTING, settings(spark, _state_settings(spark)):
+        return writer.trigger(**timing).option("checkpointLocation", checkpoint).start()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
     defaults = dict(_STATE_DEFAULTS)
     if is_local(spark):
         # State is never coalesced, and Spark's 200 stores would swamp a single machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    chosen = {key: spark.conf.get(key, default) for key, default in defaults.items()}
-    with settings(spark, chosen):
-        return writer.trigger(**timing).option("checkpointLocation", checkpoint).start()
+    return {key: spark.conf.get(key, default) for key, default in defaults.items()}
 
 
 def start_batches(
@@ -85,7 +92,7 @@ def emit_changes(
         else:
             changes.write(rows, batch)
 
-    with settings(aggregate.sparkSession, _SINGLE_AGGREGATE):
+    with _STARTING, settings(aggregate.sparkSession, _SINGLE_AGGREGATE):
         return start_batches(aggregate, store, checkpoint, trigger, mode="update")
 
 

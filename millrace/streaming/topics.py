@@ -14,6 +14,7 @@ from millrace.sinks.batches import Batch, BatchFolder
 from millrace.sources.streams import Option, files_per_batch, stream_kafka, stream_parquet
 from millrace.streaming.runner import start, start_batches
 
+# The topics that carry person records, records with split names, and plain text.
 PEOPLE_TOPIC = "test-events"
 SPLIT_NAME_TOPIC = "test"
 TEXT_TOPIC = "topic1"
