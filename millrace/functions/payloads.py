@@ -1,16 +1,28 @@
 """Reading JSON text against a declared record type.
 
 Field names match exactly, unknown fields are ignored, a value of the wrong type becomes null
-without harming its neighbours, and text after the first complete value is ignored.
+without harming its neighbours, the last of a repeated field counts, and text after the first
+complete value is ignored.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
+
+from millrace.schemas import INT, LONG, TEXT, extended, record
 
 # Spark's JSON parser accepts single quotes and NaN unless told otherwise.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_FLAWED = "_flawed"
+
+# For each integer type, the types of the variants that may be cast to it.
+_INTEGER_VARIANTS = {
+    INT: ["BIGINT"],
+    LONG: ["BIGINT"],
+    ArrayType(LONG): ["ARRAY<BIGINT>", "ARRAY<VOID>"],
+}
+
 # The names that JSON has for the types of a variant.
 _JSON_TYPES = {
     "VOID": "null",
@@ -25,18 +37,30 @@ _JSON_TYPES = {
 
 
 def json_record(text: Column, schema: StructType) -> Column:
-    """The record in a JSON object. Any other text gives only null fields."""
-    return F.when(_is_whole(text, schema), F.from_json(text, schema, STRICT_JSON))
+    """The record in a JSON object; null for other text."""
+    return F.when(opens_with(text, "{"), F.get(json_records(text, schema), 0))
 
 
 def json_records(text: Column, schema: StructType) -> Column:
-    """The records in a JSON object or in an array of objects and nulls; null for other text."""
-    return F.when(_is_whole(text, schema), F.from_json(text, ArrayType(schema), STRICT_JSON))
+    """The records in a JSON object or in an array of objects and nulls; null for other text.
+
+    Most texts are one flawless object and take a single parse. The rest are read with more care.
+    """
+
+    def settle(attempt: Column) -> Column:
+        flawless = attempt.isNotNull() & attempt[_FLAWED].isNull()
+        fields = F.struct(*[attempt[name].alias(name) for name in schema.names])
+        return F.when(flawless, F.array(fields)).otherwise(_read_with_care(text, schema))
+
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": _FLAWED}
+    attempt = F.from_json(text, extended(schema, **{_FLAWED: TEXT}), options)
+    # Passing the attempt through an array lets ``settle`` use it often at the cost of one parse.
+    return F.get(F.transform(F.array(F.when(text.startswith("{"), attempt)), settle), 0)
 
 
 def untyped_records(text: Column) -> Column:
     """Like :func:`json_records`, but each record is a map from all of its fields to variants."""
-    any_record = MapType(StringType(), VariantType())
+    any_record = MapType(TEXT, VariantType())
     several = F.from_json(text, ArrayType(any_record), STRICT_JSON)
     single = F.array(F.from_json(text, any_record, STRICT_JSON))
     records = F.when(opens_with(text, "["), several).otherwise(single)
@@ -83,16 +107,32 @@ def is_blank(text: Column) -> Column:
     return text.rlike(r"\A[ \t\r\n]*+\z")
 
 
-def _is_whole(text: Column, schema: StructType) -> Column:
-    """False for broken JSON that ``from_json`` would still return in part.
+def _read_with_care(text: Column, schema: StructType) -> Column:
+    """Parse in a way that gives ``from_json`` no error to recover from.
 
-    It takes a syntax error inside a nested value for a field of the wrong type. A second parse
-    tells the two apart. For flat records it is spent only on text that may have been cut off.
+    It skips a value that it cannot convert. That lets an earlier value of a repeated field stand,
+    and lets a syntax error inside a value pass for a wrong type. So the syntax is checked apart,
+    and numbers are read as variants, which accept anything, and typed afterwards.
     """
-    well_formed = _outline(text).isNotNull()
-    if any(isinstance(field.dataType, (ArrayType, StructType)) for field in schema):
-        return well_formed
-    return text.endswith("}") | text.endswith("]") | well_formed
+    records = F.from_json(text, ArrayType(_lenient(schema)), STRICT_JSON)
+    typed = F.transform(records, lambda found: _narrowed(found, schema))
+    return F.when(_outline(text).isNotNull(), typed)
+
+
+def _lenient(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        return record(**{field.name: _lenient(field.dataType) for field in kind})
+    return VariantType() if kind in _INTEGER_VARIANTS else kind
+
+
+def _narrowed(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        fields = [_narrowed(value[field.name], field.dataType).alias(field.name) for field in kind]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if kind in _INTEGER_VARIANTS:
+        is_integer = F.schema_of_variant(value).isin(_INTEGER_VARIANTS[kind])
+        return F.when(is_integer, value.try_cast(kind))
+    return value
 
 
 def _outline(text: Column) -> Column:

@@ -18,12 +18,9 @@ def load_any_layout(files: DataFrame) -> DataFrame:
     A file that is one array of objects is read whole. Of any other file, each line that starts
     with a complete object counts, so a cut-off file keeps its finished records.
     """
-
-    def person_on(line: Column) -> Column:
-        return F.when(payloads.opens_with(line, "{"), F.get(payloads.json_records(line, PERSON), 0))
-
     body, whole = F.col("body"), F.col("_whole")
-    by_line = F.array_compact(F.transform(lines(body), person_on))
+    on_lines = F.transform(lines(body), lambda line: payloads.json_record(line, PERSON))
+    by_line = F.array_compact(on_lines)
     people = F.when(payloads.only_objects(whole), whole).otherwise(by_line)
     parsed = evaluate_once(files, "_whole", payloads.sole_json_array(body, PERSON))
     return flatten_records(parsed, people, "record_no", keep=["file_id"])

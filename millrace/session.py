@@ -5,15 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}
+
 
 def build_session(
     name: str, master: str | None = None, config: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session in UTC. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(config or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(config or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 @contextmanager

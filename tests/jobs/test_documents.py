@@ -5,7 +5,7 @@ import random
 
 from millrace.jobs import nested, person_files
 from tests import by_hand
-from tests.payloads import AWKWARD, random_payloads
+from tests.payloads import AWKWARD, damaged, random_payloads
 from tests.support import bag, table
 
 
@@ -66,7 +66,7 @@ def test_nested_records_agree_with_a_plain_json_parser(spark):
         names = draw.sample(["string", "int", "array", "dict", "Int"], 4)
         records = [{name: draw.choice(choices) for name in names} for _ in range(2)]
         text = json.dumps(draw.choice([records, records[0]]), indent=draw.choice([None, 1]))
-        bodies.append(draw.choice([text, text[: draw.randrange(len(text))]]))
+        bodies.append(draw.choice([text, damaged(text, draw)]))
 
     expected = []
     for body in filter(str.strip, bodies):

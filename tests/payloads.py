@@ -12,6 +12,9 @@ AWKWARD = [
     *["{'id':1}", '{"id":1,}', '[{"id":1},]', '{"id":01}', '{"id":NaN}', "{id:1}"],
     *[' \t{"id":1}', '{"id":1},', '{"id":1} {"id":2}', '[{"id":1}] trailing', '\ufeff{"id":1}'],
     *['{"ID":1,"Name":"x"}', '{"id":1,"id":2}', '{"id":"x","id":2}', '{"id":1,"id":null}'],
+    *['{"id":1,"id":"x"}', '{"id":1,"id":"1"}', '{"name":{"a":}}', '{"id":1,"name":"a\t}'],
+    *['{"_flawed":"x","id":1}', '{"id":{"a":1,"a":2},"name":"x"}', '{"name":"a\\q}","id":1}'],
+    '{"id":{"x":{"a":1,"a":2},"y":1},"name":"n"}',
     *['{"id":-0}', '{"id":1.0}', '{"id":1e2}', '{"id":""}', '{"name":"\\u00e9\\ud83d\\ude00"}'],
     *['{"name":{"b" : [1, true], "a" : null}}', '{"origin":{"id":4},"salary":3}'],
 ]
@@ -27,13 +30,19 @@ def random_record(draw: random.Random) -> dict:
     return {name: draw.choice(draw.choice([_VALUES, _VALUES, ROUGH_TEXTS])) for name in names}
 
 
+def damaged(text: str, draw: random.Random) -> str:
+    place = draw.randrange(len(text))
+    garbled = text[:place] + draw.choice(["", *'{}[]",:\t']) + text[place + 1 :]
+    return draw.choice([text[:place], garbled, text.replace('"salary"', '"id"')])
+
+
 def random_payloads(count: int, seed: int = 0) -> list[str]:
-    """Objects and arrays on one line, a third of them cut off at a random place."""
+    """Objects and arrays on one line, half of them cut off or garbled at a random place."""
     draw = random.Random(seed)
     payloads = []
     for _ in range(count):
         array = [random_record(draw) if draw.random() < 0.9 else None for _ in range(3)]
         value = draw.choice([random_record(draw), array])
         text = json.dumps(value, ensure_ascii=draw.random() < 0.5)
-        payloads.append(text[: draw.randrange(len(text))] if draw.random() < 1 / 3 else text)
+        payloads.append(draw.choice([text, damaged(text, draw)]))
     return payloads
