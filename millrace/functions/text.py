@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from millrace.functions.tasks import row_in_task
+
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -34,6 +36,5 @@ def words(text: Column) -> Column:
 
 def guard_byte_order_mark(text: Column) -> Column:
     """Double a byte-order mark that would open a task's file, since readers drop the first."""
-    opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
-    at_risk = opens_file & text.startswith(_BYTE_ORDER_MARK)
+    at_risk = (row_in_task() == 0) & text.startswith(_BYTE_ORDER_MARK)
     return F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text)

@@ -10,7 +10,7 @@ from millrace.sources.records import from_records
 
 BROADCAST_BYTES_SETTING = "spark.millrace.broadcastBytes"
 
-_DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+_DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 _FREQUENT_KEY = record(_hash=LONG, _ways=INT)
 
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.windows import group_size, ordered_groups, row_number
+from millrace.operators.grouping import count_by
+from millrace.operators.windows import number_rows
 
 PART_SIZE = 100_000
 
@@ -26,21 +27,22 @@ def nest(
     than ``part_size`` continues in further rows of that parent: ``first_slot`` is the place of
     a row's first element, from 1, and ``child_count`` the length of the whole list.
     """
-    numbered = (
-        ordered_groups(children.where(F.col(on).isNotNull()), [on], order)
-        .add(_slot=row_number(), child_count=group_size())
-        .rows()
-    )
+    children = children.where(F.col(on).isNotNull())
     slot = F.col("_slot")
-    first_slot = (slot - (slot - 1) % part_size).alias("first_slot")
     in_order = F.sort_array(F.collect_list(F.struct(slot, child.alias("child"))))
-    parts = numbered.groupBy(on, "child_count", first_slot).agg(in_order["child"].alias(name))
-    return parents.join(parts, on, "left").withColumns(
-        {
-            "child_count": F.coalesce("child_count", F.lit(0)),
-            "first_slot": F.coalesce("first_slot", F.lit(1)),
-            name: F.coalesce(name, F.array()),
-        }
+    parts = (
+        number_rows(children, [on], order, "_slot")
+        .groupBy(on, (slot - (slot - 1) % part_size).alias("first_slot"))
+        .agg(in_order["child"].alias(name))
+    )
+    # Each parent is repeated for its parts, so that the join does not gather them in one task.
+    sized = parents.join(count_by(children, on, name="child_count"), on, "left")
+    first_slots = F.sequence(F.lit(1), F.coalesce("child_count", F.lit(1)), F.lit(part_size))
+    return (
+        sized.withColumn("first_slot", F.explode(first_slots))
+        .fillna({"child_count": 0})
+        .join(parts, [on, "first_slot"], "left")
+        .withColumn(name, F.coalesce(name, F.array()))
     )
 
 

@@ -14,10 +14,12 @@ from pyspark.sql.types import StructType
 from millrace import storage
 from millrace.formats import table_options
 from millrace.schemas import LONG, extended
-from millrace.sinks.files import append, append_table, export
+from millrace.sinks.files import append, export
 from millrace.sources.files import read_back
 from millrace.sources.records import from_records
 
+DELTA = "delta"
+
 
 class Batch(NamedTuple):
     """Names a batch. Numbers start again with a new checkpoint, which is another ``writer``."""
@@ -117,11 +119,11 @@ class DeltaTable:
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         """Append the batch in a transaction that Delta ignores if it has seen it before."""
-        append(rows.select(*self.schema.names), self.path, "delta", **_transaction(batch))
+        append(rows.select(*self.schema.names), self.path, DELTA, **_transaction(batch))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's current version."""
-        return spark.read.format("delta").load(self.path)
+        return spark.read.format(DELTA).load(self.path)
 
 
 @dataclass(frozen=True)
@@ -139,18 +141,13 @@ class CatalogTable:
     def write(self, rows: DataFrame, batch: Batch) -> None:
         """Store the batch unless it is already stored."""
         spark = rows.sparkSession
-        if self.file_format == "delta":
-            stored = rows.select(*self.schema.names)
-            append_table(stored, self.name, "delta", path=self.path, **_transaction(batch))
-            return
-        BatchFolder(self.path, self.schema, self.file_format).write(rows, batch)
+        location = storage.qualified(spark, self.path)
+        table_at(location, self.schema, self.file_format).write(rows, batch)
         if not spark.catalog.tableExists(self.name):
-            self._create(spark)
-        spark.sql(
-            f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS PARTITION (batch_id = {batch.number})"
-            " LOCATION :location",
-            args={"name": self.name, "location": f"{self.path}/batch_id={batch.number}"},
-        )
+            self._register(spark, location)
+        elif self.file_format != DELTA:
+            partition = f"PARTITION (batch_id = {batch.number})"
+            spark.sql(f"ALTER TABLE IDENTIFIER(?) ADD IF NOT EXISTS {partition}", args=[self.name])
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows, as found under the table's name."""
@@ -159,19 +156,24 @@ class CatalogTable:
         spark.catalog.refreshTable(self.name)
         return spark.table(self.name).select(*self.schema.names)
 
-    def _create(self, spark: SparkSession) -> None:
-        options = {**table_options(self.file_format), "path": self.path}
+    def _register(self, spark: SparkSession, location: str) -> None:
+        """Create the table over whatever batches lie at ``location``."""
+        if self.file_format == DELTA:
+            spark.catalog.createTable(self.name, location, DELTA)
+            return
+        options = {**table_options(self.file_format), "path": location}
         spark.sql(
             f"CREATE TABLE IDENTIFIER(:name) ({self.schema.toDDL()}) USING {self.file_format}"
             f" OPTIONS ({', '.join(f'{key} :{key}' for key in options)})"
             " PARTITIONED BY (batch_id BIGINT)",
             args={"name": self.name, **options},
         )
+        spark.catalog.recoverPartitions(self.name)
 
 
 def table_at(path: str, schema: StructType, table_format: str) -> Sink:
     """A table by path: Delta for the format ``delta``, else a batch folder in that format."""
-    if table_format == "delta":
+    if table_format == DELTA:
         return DeltaTable(path, schema)
     return BatchFolder(path, schema, table_format)
 

@@ -31,12 +31,14 @@ class KeyedTable:
     version: Sequence[str]
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        """Insert new keys and update known ones. Batch numbers must rise; old ones are ignored."""
+        """Insert new keys and update known ones, unless the batch is already stored."""
         spark = rows.sparkSession
         own_folder(spark, self.path, batch.writer)
-        live = self._live_folders(spark)
-        if live and batch.number <= max(live):
+        if batch.number in self._folders(spark, "snapshot", "changes"):
             return
+        live = self._live_folders(spark)
+        if live and batch.number < max(live):
+            raise ValueError(f"batch {batch.number} cannot follow batch {max(live)}")
         rows = rows.select(*self.schema.names)
         if self._needs_snapshot(spark, list(live.values())):
             merged = self._newest(self._scan(spark, live).unionByName(rows))
@@ -52,19 +54,24 @@ class KeyedTable:
 
     def superseded(self, spark: SparkSession) -> list[str]:
         """The folders that new readers no longer open, for a retention job to remove."""
-        stored = [f"{self.path}/{name}" for name in storage.children(spark, self.path)]
-        live = self._live_folders(spark).values()
-        return [path for path in stored if "=" in path.rpartition("/")[2] and path not in live]
+        stored, live = self._folders(spark, "snapshot", "changes"), self._live_folders(spark)
+        return [folder for number, folder in sorted(stored.items()) if number not in live]
+
+    def _folders(self, spark: SparkSession, *labels: str) -> dict[int, str]:
+        return {
+            number: f"{self.path}/{label}={number}"
+            for label in labels
+            for number in numbered_folders(spark, self.path, label)
+        }
 
     def _live_folders(self, spark: SparkSession) -> dict[int, str]:
         """The last snapshot followed by the changes since, by batch number."""
-        changes = numbered_folders(spark, self.path, "changes")
-        snapshots = numbered_folders(spark, self.path, "snapshot")
+        changes, snapshots = self._folders(spark, "changes"), self._folders(spark, "snapshot")
         if not snapshots:
             return {}
-        last = snapshots[-1]
-        pending = {number: f"{self.path}/changes={number}" for number in changes if number > last}
-        return {last: f"{self.path}/snapshot={last}", **pending}
+        last = max(snapshots)
+        pending = {number: folder for number, folder in changes.items() if number > last}
+        return {last: snapshots[last], **pending}
 
     @staticmethod
     def _needs_snapshot(spark: SparkSession, live: list[str]) -> bool:

@@ -24,7 +24,7 @@ SEVERAL = 3
 AT_ONCE = None
 
 _FEWEST_ROWS_PER_TASK = 5_000
-_MOST_BYTES_PER_CORE = 256 * 1024 * 1024
+_MOST_BYTES_PER_CORE = 128 * 1024 * 1024
 
 
 def replay_table(

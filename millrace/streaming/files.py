@@ -43,15 +43,15 @@ def ingest_delimited(
     """
     accepted, rejected = BatchFolder(output, schema), BatchFolder(quarantine, REJECTED_LINE)
 
-    def store(lines: DataFrame, batch: Batch) -> None:
-        with cached(parse_lines(lines, "line_text", schema, sep)) as parsed:
+    def store(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows) as parsed:
             accepted.write(parsed.where(F.col("problem").isNull()).select("record.*"), batch)
             rejected.write(parsed.where(F.col("problem").isNotNull()), batch)
 
     lines = stream_lines(spark, folder, **options).select(
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("line_text")
     )
-    return start_batches(lines, store, checkpoint, trigger)
+    return start_batches(parse_lines(lines, "line_text", schema, sep), store, checkpoint, trigger)
 
 
 def load_totals_table(path: str) -> BatchFolder:

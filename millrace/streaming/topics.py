@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace import storage
+from millrace.functions.tasks import MOST_ROWS_PER_TASK, row_in_task
 from millrace.functions.times import as_utc_time
 from millrace.schemas import MESSAGE
 from millrace.sinks.batches import Batch, BatchFolder
@@ -21,7 +22,6 @@ TEXT_TOPIC = "topic1"
 
 _KAFKA_SCHEME = "kafka://"
 _CREATION_TIME = 0
-_ROWS_PER_TASK = 1 << 33
 
 
 class Topic(Protocol):
@@ -89,10 +89,9 @@ class FolderTopic:
         """
 
         def store(rows: DataFrame, batch: Batch) -> None:
-            in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
             position = {
                 "partition_no": F.spark_partition_id(),
-                "offset_no": in_task + batch.number * _ROWS_PER_TASK,
+                "offset_no": row_in_task() + batch.number * MOST_ROWS_PER_TASK,
             }
             self._log().write(rows.withColumns(position), batch)
 

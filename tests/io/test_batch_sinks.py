@@ -33,6 +33,15 @@ def test_each_batch_is_stored_once(spark, sink):
     assert bag(sink.read(spark)) == bag(rows * 2)
 
 
+def test_a_new_catalog_finds_the_earlier_batches(spark, tmp_path):
+    sink = CatalogTable("forgotten", f"{tmp_path}/two words", ROW)
+    for number in range(3):
+        if number == 1:
+            spark.sql("DROP TABLE forgotten")
+        sink.write(table(spark, ROW, [(number, 1, None)]), Batch("a", number))
+    assert bag(sink.read(spark).select("key")) == bag([(0,), (1,), (2,)])
+
+
 def test_a_failed_write_leaves_nothing_to_see(spark, tmp_path):
     sink = BatchFolder(str(tmp_path), ROW)
     with pytest.raises(PySparkException, match="disk full"):
@@ -72,6 +81,13 @@ def test_a_keyed_table_holds_the_newest_row_of_each_key(spark, tmp_path):
     assert not any(old in path for old in superseded for path in keyed.read(spark).inputFiles())
 
 
+def test_a_batch_out_of_order_is_refused_rather_than_lost(spark, tmp_path):
+    keyed = KeyedTable(str(tmp_path), ROW, key=["key"], version=["version"])
+    keyed.write(table(spark, ROW, [(1, 1, "fifth")]), Batch("a", 5))
+    with pytest.raises(ValueError, match="batch 3 cannot follow batch 5"):
+        keyed.write(table(spark, ROW, [(2, 1, "third")]), Batch("a", 3))
+
+
 def test_a_small_batch_does_not_rewrite_a_large_keyed_table(spark, tmp_path):
     keyed = KeyedTable(str(tmp_path), ROW, key=["key"], version=["version"])
     keyed.write(spark.range(9999).select("id", F.lit(1), F.uuid()).toDF(*ROW.names), Batch("a", 0))
