@@ -61,7 +61,9 @@ def top_earners(posts: DataFrame, count: int = 3) -> DataFrame:
 
 def in_several_departments(posts: DataFrame) -> DataFrame:
     """The employees, known by email, with posts in two or more departments."""
-    held = _memberships(posts).groupBy("email").agg(F.collect_set("department_id").alias("ids"))
+    # Repeats go first and in parallel, so a shared address gathers each department only once.
+    memberships = _memberships(posts).distinct()
+    held = memberships.groupBy("email").agg(F.collect_list("department_id").alias("ids"))
     return held.where(F.size("ids") > 1).select(
         "email",
         F.size("ids").cast("long").alias("department_count"),

@@ -14,9 +14,7 @@ from millrace.schemas import CAR, LONG, TEXT, all_text, record
 
 TRAITS = ("shape", "len", "sides", "roof", "wheels", "load_shape", "load_num")
 
-NESTED_TRAIN = record(
-    train_id=TEXT, car_count=LONG, first_slot=LONG, cars=ArrayType(all_text(CAR))
-)
+NESTED_TRAIN = record(train_id=TEXT, car_count=LONG, first_slot=LONG, cars=ArrayType(all_text(CAR)))
 
 
 def join_both_ways(cars: DataFrame, trains: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 import uuid
 from collections.abc import Mapping
+from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -54,9 +55,7 @@ def differences(expected: DataFrame, copies: Mapping[str, DataFrame]) -> DataFra
     )
 
 
-def compact_by_day(
-    rows: DataFrame, target: str, file_bytes: int = TARGET_FILE_BYTES
-) -> DataFrame:
+def compact_by_day(rows: DataFrame, target: str, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite ``rows`` as ``target/ts_day=...``, in files of about ``file_bytes``; return them.
 
     The rewrite is made under a hidden name and renamed once its row count is checked, so after a
@@ -92,7 +91,7 @@ def _bytes_per_row(rows: DataFrame, total: int) -> float:
     return estimated_bytes(trial) / max(share * total, 1)
 
 
-def _one_task_per_file(dated: DataFrame, files_by_day: dict) -> DataFrame:
+def _one_task_per_file(dated: DataFrame, files_by_day: Mapping[date | None, int]) -> DataFrame:
     counts = files_by_day.values()
     *first_files, files = accumulate(counts, initial=0)
     layout = from_records(

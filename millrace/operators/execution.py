@@ -84,7 +84,7 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
 
 
 def scatter(ways: Column) -> Column:
-    """A number below ``ways`` that shares out rows evenly, even copies of one row.
+    """A number below ``ways`` that shares out rows evenly; copies go by the task they are in.
 
     It does not depend on the order of rows, so a task that is run again picks the same numbers.
     """

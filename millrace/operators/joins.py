@@ -13,6 +13,9 @@ BROADCAST_BYTES_SETTING = "spark.millrace.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 _FREQUENT_KEY = record(_hash=LONG, _ways=INT)
 
+# Salts are hashed onto tasks, which evens out only if there are several for each.
+_SALTS_PER_SLICE = 8
+
 
 def enrich(
     facts: DataFrame,
@@ -61,7 +64,8 @@ def _salted_join(
     if not points:
         return facts.join(lookup.hint("merge"), same_key, how)
 
-    frequent = from_records(facts.sparkSession, points.slices_by_group().items(), _FREQUENT_KEY)
+    salts = [(group, count * _SALTS_PER_SLICE) for group, count in points.slices_by_group().items()]
+    frequent = from_records(facts.sparkSession, salts, _FREQUENT_KEY)
 
     def with_ways(rows: DataFrame, column: str) -> DataFrame:
         found = rows.join(F.broadcast(frequent), group_hash([column]) == F.col("_hash"), "left")

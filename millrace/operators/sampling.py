@@ -14,7 +14,7 @@ from millrace.session import shuffle_width
 MIN_SLICE_ROWS_SETTING = "spark.millrace.minSliceRows"
 
 _DEFAULT_MIN_SLICE_ROWS = 5_000
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 2
 _MOST_SLICES = 20_000
 _SAMPLES_PER_SLICE = 25
 
@@ -23,11 +23,12 @@ _SAMPLES_PER_SLICE = 25
 class CutPoints:
     """Values of (group, order) that cut the large groups of a table into even slices.
 
-    Their number is bounded by the shuffle width, whatever the size of the table. They only steer
-    which task handles a row: results are the same for any choice of points.
+    There are at most two for each of the ``tasks`` that share the table, whatever its size. They
+    only steer which task handles a row: results are the same for any choice of points.
     """
 
     schema: StructType
+    tasks: int
     as_json: Sequence[str]
     group_hashes: Sequence[int]
 
@@ -59,9 +60,11 @@ def cut_points(rows: DataFrame, by: Sequence[str], order: Sequence[str] = ()) ->
     places = rows.select(*by, *order)
     total = places.count()
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-    slices = min(shuffle_width(spark) * _SLICES_PER_TASK, _MOST_SLICES, total // min_rows)
+    worthwhile = total // min_rows
+    tasks = min(shuffle_width(spark), worthwhile)
+    slices = min(tasks * _SLICES_PER_TASK, _MOST_SLICES, worthwhile)
     if slices < 2:
-        return CutPoints(places.schema, [], [])
+        return CutPoints(places.schema, tasks, [], [])
 
     step = min(_SAMPLES_PER_SLICE, total // slices)
     sample = places.sample(fraction=slices * step / total, seed=0).select(
@@ -74,4 +77,5 @@ def cut_points(rows: DataFrame, by: Sequence[str], order: Sequence[str] = ()) ->
         .select("group", F.to_json("point", EXACT_TIMES).alias("point"))
         .collect()
     )
-    return CutPoints(places.schema, [row.point for row in picked], [row.group for row in picked])
+    points, groups = [row.point for row in picked], [row.group for row in picked]
+    return CutPoints(places.schema, tasks, points, groups)

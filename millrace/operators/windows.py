@@ -6,7 +6,7 @@ the other slices of its group. There are at most two summaries per cut point, so
 broadcast and the rows themselves are shuffled only once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -39,6 +39,9 @@ class Measure:
     merge: Callable[[Column, Column], Column]
 
 
+Measures = Mapping[str, Measure]
+
+
 def row_number() -> Measure:
     """The row's place in its group, from 1, as a 64-bit number."""
     return Measure(
@@ -112,20 +115,25 @@ class OrderedGroups:
     _by: Sequence[str]
     _order: Sequence[str]
     _points: CutPoints
+    _is_dealt: bool = False
 
     def add(self, **measures: Measure) -> "OrderedGroups":
         """Add one column per measure."""
-        partition = [*self._by, _SLICE] if self._points else self._by
-        window = Window.partitionBy(*partition).orderBy(*self._order)
-        rows = self._rows.withColumns({name: m.within(window) for name, m in measures.items()})
         if not self._points:
-            return replace(self, _rows=rows)
-        summaries = F.broadcast(self._summaries(measures))
-        others = F.col("_others")
-        merged = {name: m.merge(F.col(name), others[name]) for name, m in measures.items()}
+            return replace(self, _rows=self._within(self._rows, self._by, measures))
+
+        # Slices are dealt out in turn. Hashing would pile several of them on one task.
+        rows = self._rows
+        dealt = rows if self._is_dealt else rows.repartitionById(self._points.tasks, _SLICE)
+        partition, others = [*self._by, _SLICE], F.col("_others")
         same_slice = [F.col(name).eqNullSafe(others[name]) for name in partition]
-        rows = rows.join(summaries, same_slice, "left").withColumns(merged).drop("_others")
-        return replace(self, _rows=rows)
+        measured = (
+            self._within(dealt, partition, measures)
+            .join(F.broadcast(self._summaries(measures)), same_slice, "left")
+            .withColumns({name: m.merge(F.col(name), others[name]) for name, m in measures.items()})
+            .drop("_others")
+        )
+        return replace(self, _rows=measured, _is_dealt=True)
 
     def where(self, condition: Column) -> "OrderedGroups":
         """Keep some rows. Later measures see only those, and need no further shuffle."""
@@ -135,7 +143,11 @@ class OrderedGroups:
         """The rows with the columns added so far."""
         return self._rows.drop(_SLICE, _TIE_BREAK)
 
-    def _summaries(self, measures: dict[str, Measure]) -> DataFrame:
+    def _within(self, rows: DataFrame, by: Sequence[str], measures: Measures) -> DataFrame:
+        window = Window.partitionBy(*by).orderBy(*self._order)
+        return rows.withColumns({name: m.within(window) for name, m in measures.items()})
+
+    def _summaries(self, measures: Measures) -> DataFrame:
         """Per slice of a cut group, a struct ``_others`` of its key and what it needs to know."""
         order = F.struct(*self._order)
         slices = Window.partitionBy(*self._by).orderBy(_SLICE)
@@ -187,7 +199,7 @@ def _is_cut(by: Sequence[str], points: CutPoints) -> Column:
 def _with_slice(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], points: CutPoints
 ) -> DataFrame:
-    """Add the number of cut points at or before each row, or null in an uncut group.
+    """Add the number of cut points at or before each row, or in an uncut group a hash of its key.
 
     The binary search is unrolled into one projection per bit. A higher-order function would be
     shorter, but is interpreted instead of compiled and about twenty times slower.
@@ -198,4 +210,4 @@ def _with_slice(
         further = passed + (1 << bit)
         reached = F.try_element_at(array, further) <= F.col(_PLACE)
         rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(passed))
-    return rows.drop(_PLACE)
+    return rows.drop(_PLACE).withColumn(_SLICE, F.coalesce(passed, F.hash(group_hash(by))))

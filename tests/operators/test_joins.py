@@ -42,7 +42,8 @@ def test_salting_changes_no_result(sides):
 def test_copies_of_one_fact_are_shared_among_tasks(spark):
     facts = materialize(spark.range(0, 6000, 1, 8).select(F.lit("hot").alias("key")))
     lookup = table(spark, "id string", [("hot",), ("cold",)])
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    one_task_per_file = {"spark.sql.files.minPartitionNum": "8"}
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", **one_task_per_file}):
         tasks = bag(enrich(facts, lookup, "key", "id").select(F.spark_partition_id()))
     assert tasks.total() == 6000
     assert max(tasks.values()) <= 6000 / 2

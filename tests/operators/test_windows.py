@@ -77,7 +77,14 @@ def test_one_huge_group_is_shared_among_tasks(spark, order):
         numbered = windows.number_rows(rows, ["key"], ["order"], "place")
         found = numbered.select("place", F.spark_partition_id()).collect()
     assert sorted(place for place, _ in found) == list(range(1, 6001))
-    assert max(bag((task,) for _, task in found).values()) < 6000 / 3
+    assert max(bag((task,) for _, task in found).values()) < 6000 / 5
+
+
+def test_rows_are_shuffled_once_for_all_measures(rows):
+    groups = windows.ordered_groups(rows, ["key"], ["number"]).add(place=windows.row_number())
+    later = groups.where(F.col("place") > 1).add(after=windows.next_row("place"))
+    main_branch = plan_text(later.rows()).partition("LocalTableScan")[0]
+    assert main_branch.count("Exchange") == 1
 
 
 def test_small_groups_take_a_plain_window(spark):
