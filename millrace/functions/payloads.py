@@ -5,6 +5,9 @@ without harming its neighbours, the last of a repeated field counts, and text af
 complete value is ignored.
 """
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
@@ -45,17 +48,17 @@ def json_records(text: Column, schema: StructType) -> Column:
     """The records in a JSON object or in an array of objects and nulls; null for other text.
 
     Most texts are one flawless object and take a single parse. The rest are read with more care.
+    The field in which the parser reports a flaw stays on the records, because rebuilding them
+    is costly, so pick their fields by name.
     """
+    marked = extended(schema, **{_FLAWED: TEXT})
 
     def settle(attempt: Column) -> Column:
         flawless = attempt.isNotNull() & attempt[_FLAWED].isNull()
-        fields = F.struct(*[attempt[name].alias(name) for name in schema.names])
-        return F.when(flawless, F.array(fields)).otherwise(_read_with_care(text, schema))
+        return F.when(flawless, F.array(attempt)).otherwise(_read_with_care(text, marked))
 
-    options = {**STRICT_JSON, "columnNameOfCorruptRecord": _FLAWED}
-    attempt = F.from_json(text, extended(schema, **{_FLAWED: TEXT}), options)
-    # Passing the attempt through an array lets ``settle`` use it often at the cost of one parse.
-    return F.get(F.transform(F.array(F.when(text.startswith("{"), attempt)), settle), 0)
+    attempt = F.from_json(text, marked, {**STRICT_JSON, "columnNameOfCorruptRecord": _FLAWED})
+    return _using(F.when(text.startswith("{") & text.endswith("}"), attempt), settle)
 
 
 def untyped_records(text: Column) -> Column:
@@ -97,9 +100,9 @@ def holds_objects(text: Column) -> Column:
     return only_objects(_outline(text))
 
 
-def opens_with(text: Column, bracket: str) -> Column:
-    """Whether ``bracket`` is the first character after any JSON white space."""
-    return text.rlike(rf"\A[ \t\r\n]*+\{bracket}")
+def opens_with(text: Column, brackets: str) -> Column:
+    """Whether the first character after any JSON white space is one of ``brackets``."""
+    return text.rlike(rf"\A[ \t\r\n]*+[{re.escape(brackets)}]")
 
 
 def is_blank(text: Column) -> Column:
@@ -137,4 +140,10 @@ def _narrowed(value: Column, kind: DataType) -> Column:
 
 def _outline(text: Column) -> Column:
     """The records without any fields, which makes the parser insist on all of the syntax."""
-    return F.from_json(text, ArrayType(StructType()), STRICT_JSON)
+    # A parse that fails costs an exception, so text that cannot succeed is not tried.
+    return F.when(opens_with(text, "[{"), F.from_json(text, ArrayType(StructType()), STRICT_JSON))
+
+
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed only once: the end of a fold over nothing."""
+    return F.aggregate(F.array(), value, lambda unchanged, _: unchanged, use)

@@ -23,7 +23,7 @@ def load_any_layout(files: DataFrame) -> DataFrame:
     by_line = F.array_compact(on_lines)
     people = F.when(payloads.only_objects(whole), whole).otherwise(by_line)
     parsed = evaluate_once(files, "_whole", payloads.sole_json_array(body, PERSON))
-    return flatten_records(parsed, people, "record_no", keep=["file_id"])
+    return flatten_records(parsed, people, PERSON.names, "record_no", keep=["file_id"])
 
 
 def unreadable_lines(files: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ def decode_json(
     A JSON object gives one record, an array of objects or nulls one per element, and any other
     payload none.
     """
-    return flatten_records(messages, json_records(payload.cast("string"), schema), "pos", keep)
+    records = json_records(payload.cast("string"), schema)
+    return flatten_records(messages, records, schema.names, "pos", keep)
 
 
 def parse_documents(
@@ -39,4 +40,4 @@ def parse_documents(
     text, parsed = F.col(column), F.col("_parsed")
     records = F.when(only_objects(parsed), parsed).when(~is_blank(text), F.array(F.lit(None)))
     with_parsed = evaluate_once(documents, "_parsed", json_records(text, schema))
-    return flatten_records(with_parsed, records, "record_no", keep)
+    return flatten_records(with_parsed, records, schema.names, "record_no", keep)

@@ -47,8 +47,9 @@ def nest(
 
 
 def flatten_records(
-    rows: DataFrame, records: Column, place: str, keep: Sequence[str] = ()
+    rows: DataFrame, records: Column, fields: Sequence[str], place: str, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per struct in an array: the ``keep`` columns, its ``place`` from 1, its fields."""
     listed = rows.select(*keep, F.posexplode(records).alias("_index", "_record"))
-    return listed.select(*keep, (F.col("_index") + 1).alias(place), "_record.*")
+    picked = [F.col("_record")[name].alias(name) for name in fields]
+    return listed.select(*keep, (F.col("_index") + 1).alias(place), *picked)

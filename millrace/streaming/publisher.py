@@ -58,7 +58,8 @@ def republish(
         F.concat_ws(":", "partition_no", "offset_no").alias("key"),
         json_record(F.col("msg_value").cast("string"), schema).alias("record"),
     )
-    uniform = encode_json(records.select("key", "record.*"), keep=["key"])
+    fields = [F.col("record")[name].alias(name) for name in schema.names]
+    uniform = encode_json(records.select("key", *fields), keep=["key"])
     return target.publish(uniform, checkpoint, trigger)
 
 
