@@ -8,6 +8,12 @@ EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# By default the JSON parser takes a very long string for a syntax error.
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
+# It also accepts single quotes and NaN, which are not JSON.
+STRICT_JSON = {**_ANY_LENGTH, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # RFC 4180: quotes inside a quoted field are doubled, and padding belongs to the field.
 CSV_DIALECT = {
     "quote": '"',
@@ -34,7 +40,7 @@ _READING = {
         "nullValue": _NULL_MARKER,
         "mode": "FAILFAST",
     },
-    "json": {"mode": "FAILFAST"},
+    "json": {**_ANY_LENGTH, "mode": "FAILFAST"},
 }
 
 

@@ -12,11 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
+from millrace.formats import STRICT_JSON
 from millrace.schemas import INT, LONG, TEXT, extended, record
 
-# Spark's JSON parser accepts single quotes and NaN unless told otherwise.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 _FLAWED = "_flawed"
 
 # For each integer type, the types of the variants that may be cast to it.

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.formats import CSV_DIALECT, reader_options
-from millrace.functions.payloads import STRICT_JSON
+from millrace.formats import CSV_DIALECT, STRICT_JSON, reader_options
 
 
 def table_path(data_dir: str, name: str) -> str:

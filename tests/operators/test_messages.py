@@ -38,3 +38,9 @@ def test_messages_are_compact_and_escape_as_little_as_possible(spark):
 def test_kept_columns_stay_out_of_the_payload(spark):
     rows = table(spark, "a int, desk string", [(1, "front")])
     assert bag(encode_json(rows, keep=["desk"])) == bag([("front", '{"a":1}')])
+
+
+def test_a_very_long_string_is_decoded_whole(spark):
+    rows = spark.range(1).select(F.repeat(F.col("id").cast("string"), 21_000_000).alias("name"))
+    decoded = decode_json(encode_json(rows).repartition(1), F.col("value"), PERSON)
+    assert values(decoded.select(F.length("name"))) == [21_000_000]

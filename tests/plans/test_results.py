@@ -91,6 +91,10 @@ STATEMENTS = {
     words.top_words_per_language: words.TOP_WORDS_SQL,
 }
 
+WITHOUT_TOPIC_STREAMS = [
+    plan for plan in STATEMENTS if plan.__module__ not in (feed.__name__, figures.__name__)
+]
+
 
 @pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
 def test_plan_matches_its_statement(spark, data_root, plan):
@@ -98,3 +102,8 @@ def test_plan_matches_its_statement(spark, data_root, plan):
     rows = plan(spark, str(data_dir))
     assert_matches_sql(rows, open_tables(data_dir), STATEMENTS[plan])
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_text(rows))
+
+
+@pytest.mark.parametrize("plan", WITHOUT_TOPIC_STREAMS, ids=lambda plan: plan.__name__)
+def test_plan_matches_its_statement_on_roughened_tables(spark, roughened, plan):
+    assert_matches_sql(plan(spark, str(roughened)), open_tables(roughened), STATEMENTS[plan])
