@@ -172,7 +172,9 @@ class ItemIndex:
             text_starts, text_ends = words.offsets[rows], words.offsets[rows + 1]
             places = windows[:, None] + np.arange(length)
             content = np.where(places < text_ends[:, None], symbols.take(places, mode="clip"), PADDING)
-            keys = walks.keys(content).ravel()
+            # Repetitive text has many windows, but few distinct ones to embed.
+            distinct, of_window = np.unique(content.view(f"V{8 * length}")[:, 0], return_inverse=True)
+            keys = walks.keys(distinct.view(np.uint64).reshape(-1, length))[:, of_window].ravel()
             firsts = np.searchsorted(item_keys, keys)
             counts = np.searchsorted(item_keys, keys, "right") - firsts
             window = np.repeat(np.arange(len(keys)) % len(windows), counts)
