@@ -7,6 +7,7 @@ small Hamming distance. Sampling a few coordinates of the embedding is then an L
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -38,27 +39,33 @@ class WalkHash:
             originals, copies, used = originals[missed], copies[missed], used + _ROUND
         return cls(length, range(used))
 
-    def keys(self, strings: np.ndarray) -> np.ndarray:
-        """A key per repetition and string, for rows of well-mixed symbols or trailing padding.
+    @cached_property
+    def _steps(self) -> list[tuple[np.ndarray, list[tuple[int, int]]]]:
+        """Per step the coin of each repetition, and which samples of which are taken there.
 
-        A walk takes two steps per symbol on average, and only the sampled steps are written down.
+        A walk takes two steps per symbol on average; later coordinates are mostly padding.
         """
-        steps, numbers = 2 * self.length, np.array(self.repetitions)
-        seeds = mix(numbers + (self.length << 32))
-        coins = mix(odd_multipliers(steps)[:, None] + seeds) | 1
-        sampled = np.argsort(mix(coins), axis=0)[:_SAMPLED_COORDINATES]
-        is_sampled = np.zeros(coins.shape, bool)
-        np.put_along_axis(is_sampled, sampled, True, axis=0)
+        seeds = mix(np.array(self.repetitions) + (self.length << 32))
+        coins = mix(odd_multipliers(2 * self.length)[:, None] + seeds)
+        steps = [((row | 1).astype(np.uint32)[:, None], []) for row in coins]
+        for sample, step in np.ndenumerate(np.argsort(coins, axis=0)[:_SAMPLED_COORDINATES]):
+            steps[step][1].append(sample)
+        return steps
 
+    def keys(self, strings: np.ndarray) -> np.ndarray:
+        """A key per repetition and string, for rows of well-mixed symbols or trailing padding."""
         # Padding is 0, for which every coin says stay, so no walk leaves its row.
         tape = np.pad(strings, [(0, 0), (0, 1)], constant_values=PADDING).ravel()
-        places = np.tile(np.arange(len(strings)) * (self.length + 1), (len(numbers), 1))
-        keys = np.repeat(seeds[:, None], len(strings), axis=1)
-        for coin, sampling in zip(coins, is_sampled):
-            symbols = tape.take(places)
-            keys[sampling] = keys[sampling] * HASH_BASE + symbols[sampling]
-            symbols *= coin[:, None]
-            places += symbols.view(np.int64) < 0
+        low_bits, row_starts = tape.astype(np.uint32), np.arange(0, len(tape), self.length + 1)
+        places = np.tile(row_starts, (len(self.repetitions), 1))
+        sampled = np.tile(places, (_SAMPLED_COORDINATES, 1, 1))
+        for coins, samples in self._steps:
+            for number, repetition in samples:
+                sampled[number, repetition] = places[repetition]
+            places += low_bits.take(places) * coins >> 31
+        keys = mix(np.array(self.repetitions))[:, None]
+        for coordinate in tape[sampled]:
+            keys = keys * HASH_BASE + coordinate
         return keys
 
 
