@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.texts import Columns, as_batch, utf8_bytes
+from millrace.llm.texts import Columns, as_batch, text_digest, utf8_bytes
 from millrace.session import shuffle_width
 
 BLOCK_BYTES = 4 << 20
@@ -88,11 +88,11 @@ def in_blocks(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
     busy = min(shuffle_width(documents.sparkSession), total // _SMALLEST_BLOCK_BYTES)
     count = max(total // block_bytes + 1, busy)
 
-    rows = (
-        documents.select(F.col("doc_id").cast("long"), utf8_bytes("text").alias("text"))
-        .withColumn("digest", F.unhex(F.sha2("text", 256)))
-        .withColumn("block", F.pmod(F.xxhash64("doc_id", "digest"), F.lit(count)).cast("int"))
-    )
+    rows = documents.select(
+        F.col("doc_id").cast("long"),
+        utf8_bytes("text").alias("text"),
+        text_digest("text").alias("digest"),
+    ).withColumn("block", F.pmod(F.xxhash64("doc_id", "digest"), F.lit(count)).cast("int"))
     same_text = Window.partitionBy("digest")
     copied = (
         rows.groupBy("digest", "block")

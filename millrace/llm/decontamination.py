@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import merge_spans, ranges, run_offsets, window_hashes
 from millrace.llm.cgk import PADDING, WalkHash, nearest_substring
-from millrace.llm.texts import Words, map_texts, unused_name, utf8_bytes
+from millrace.llm.texts import Words, map_texts, text_digest, unused_name, utf8_bytes
 from millrace.operators.execution import materialize
 from millrace.operators.joins import enrich
 
@@ -76,7 +76,7 @@ def find_leaks(
         return documents.withColumn("leaks", leaks_of(0))
 
     digest, found = unused_name(documents, "digest"), []
-    documents = documents.drop("leaks").withColumn(digest, F.sha2(utf8_bytes("text"), 256))
+    documents = documents.drop("leaks").withColumn(digest, text_digest("text"))
     for part in range(parts):
         searched = documents.select(digest, leaks_of(part).alias("leaks"))
         found.append(materialize(searched.select(digest, F.inline("leaks"))))

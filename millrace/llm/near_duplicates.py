@@ -22,12 +22,14 @@ from millrace.llm.arrays import offsets_of, owners, ranges, run_offsets
 from millrace.llm.blocks import BLOCK_BYTES, Block, in_blocks
 from millrace.llm.count_min import CountMin
 from millrace.llm.minhash import Similarity, parities
-from millrace.llm.texts import Columns, as_batch, unused_name, utf8_bytes
+from millrace.llm.texts import Columns, as_batch, text_digest
 from millrace.operators.execution import materialize
 from millrace.operators.graphs import connected_components
 from millrace.operators.joins import enrich
 from millrace.operators.windows import group_max, ordered_groups
 
+TILE_SIZE = 512
+
 _TYPICAL_TEXT_BYTES = 256
 _PAIRS_AT_ONCE = 1 << 15
 _PROFILE = (
@@ -41,7 +43,7 @@ _SUMMARY = ["n_shingles", "signature", "parity"]
 def group_near_duplicates(
     documents: DataFrame,
     similarity: Similarity = Similarity(),
-    tile_size: int = 512,
+    tile_size: int = TILE_SIZE,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """For every input row its ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -61,17 +63,16 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """
 
     def identity(digest: Column) -> Column:
-        return F.concat_ws(":", F.hex(digest), F.col("doc_id").cast("long"))
+        return F.concat_ws(":", F.hex(digest), F.col("doc_id").cast("long")).alias("identity")
 
-    key, place = unused_name(documents, "identity"), unused_name(documents, "place")
-    kept = _components(documents, similarity, 512, BLOCK_BYTES).where("kept")
-    repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct(*documents.drop("text"))))
+    kept = _components(documents, similarity, TILE_SIZE, BLOCK_BYTES).where("kept")
+    repeats = Window.partitionBy("identity").orderBy(F.to_json(F.col("row").dropFields("text")))
     return (
-        documents.withColumn(key, identity(F.unhex(F.sha2(utf8_bytes("text"), 256))))
-        .join(kept.select(identity(F.col("digest")).alias(key)), key, "left_semi")
-        .withColumn(place, F.row_number().over(repeats))
-        .where(F.col(place) == 1)
-        .drop(key, place)
+        documents.select(identity(text_digest("text")), F.struct("*").alias("row"))
+        .join(kept.select(identity(F.col("digest"))), "identity", "left_semi")
+        .withColumn("place", F.row_number().over(repeats))
+        .where(F.col("place") == 1)
+        .select("row.*")
     )
 
 

@@ -25,6 +25,11 @@ def utf8_bytes(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit("")).cast("binary")
 
 
+def text_digest(text: Column | str) -> Column:
+    """The SHA-256 of :func:`utf8_bytes`, which stands for a text wherever copies are sought."""
+    return F.unhex(F.sha2(utf8_bytes(text), 256))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, with as many leading underscores as keep it apart from the columns of ``rows``."""
     taken = {column.lower() for column in rows.columns}
