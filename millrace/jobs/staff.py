@@ -8,38 +8,27 @@ from millrace.operators.execution import materialize
 from millrace.operators.graphs import connected_components
 from millrace.operators.grouping import extremes_by, top_per_group
 from millrace.operators.joins import enrich
-from millrace.operators.nesting import PART_SIZE, nest
+from millrace.operators.nesting import nest
 from millrace.schemas import DEPARTMENT, EMPLOYEE, POST
 
 
-def rosters(departments: DataFrame, posts: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
-    """One nested row per distinct department: its record and the sorted list of its employees.
-
-    A roster longer than ``part_size`` continues in further rows; see ``nesting.nest``.
-    """
+def rosters(departments: DataFrame, posts: DataFrame) -> DataFrame:
+    """One nested row per distinct department: its record and the sorted list of its employees."""
     distinct = conform(departments, DEPARTMENT).distinct()
     parents = distinct.select(F.col("id").alias("department_id"), F.struct("*").alias("department"))
-    nested = nest(
-        parents,
-        conform(posts, POST),
-        on="department_id",
-        order=EMPLOYEE.names,
-        child=F.struct(*EMPLOYEE.names),
-        name="employees",
-        part_size=part_size,
-    )
-    size = F.col("child_count").alias("roster_size")
-    return nested.select("department", "employees", "first_slot", size)
+    employee = F.struct(*EMPLOYEE.names)
+    nested = nest(parents, conform(posts, POST), "department_id", [], employee, name="employees")
+    return nested.select("department", "employees")
 
 
 def flatten_rosters(nested: DataFrame) -> DataFrame:
     """One row per roster and employee, numbered by ``slot``; an empty roster has slot 0."""
-    listed = nested.select("*", F.posexplode_outer("employees").alias("index", "employee"))
-    return listed.select(
+    sized = nested.withColumn("roster_size", F.size("employees"))
+    return sized.select("*", F.posexplode_outer("employees").alias("index", "employee")).select(
         F.col("department.id").alias("department_id"),
         "department.department_name",
-        F.coalesce(F.col("first_slot") + F.col("index"), F.lit(0)).cast("int").alias("slot"),
-        F.col("roster_size").cast("int"),
+        F.coalesce(F.col("index") + 1, F.lit(0)).alias("slot"),
+        "roster_size",
         "employee.*",
     )
 

@@ -8,13 +8,13 @@ from millrace.functions import cells
 from millrace.operators.conforming import type_cells
 from millrace.operators.grouping import count_by
 from millrace.operators.joins import enrich
-from millrace.operators.nesting import PART_SIZE, nest
+from millrace.operators.nesting import nest
 from millrace.operators.views import sql
-from millrace.schemas import CAR, LONG, TEXT, all_text, record
+from millrace.schemas import CAR, TEXT, all_text, record
 
 TRAITS = ("shape", "len", "sides", "roof", "wheels", "load_shape", "load_num")
 
-NESTED_TRAIN = record(train_id=TEXT, car_count=LONG, first_slot=LONG, cars=ArrayType(all_text(CAR)))
+NESTED_TRAIN = record(train_id=TEXT, cars=ArrayType(all_text(CAR)))
 
 
 def join_both_ways(cars: DataFrame, trains: DataFrame) -> DataFrame:
@@ -52,11 +52,10 @@ def audit_keys(cars: DataFrame, trains: DataFrame) -> DataFrame:
     return counts.withColumns(judged).where(F.col("problem").isNotNull())
 
 
-def nested_trains(cars: DataFrame, trains: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
+def nested_trains(cars: DataFrame, trains: DataFrame) -> DataFrame:
     """One record per train id with its whole cars in running order.
 
     Cars go by position as a number, then id, then shape, with unreadable and null values last.
-    A train longer than ``part_size`` continues in further records; see ``nesting.nest``.
     """
     position = cells.small_count(F.col("car_position"))
     sort_keys = {
@@ -67,23 +66,22 @@ def nested_trains(cars: DataFrame, trains: DataFrame, part_size: int = PART_SIZE
         "_no_shape": F.col("shape").isNull(),
         "shape": F.col("shape"),
     }
-    nested = nest(
+    return nest(
         trains.select(F.col("id").alias("train_id")).dropna().distinct(),
         cars.withColumns(sort_keys),
         on="train_id",
         order=list(sort_keys),
         child=F.struct(*CAR.names),
         name="cars",
-        part_size=part_size,
     )
-    return nested.withColumnRenamed("child_count", "car_count").select(*NESTED_TRAIN.names)
 
 
 def running_shapes(nested: DataFrame) -> DataFrame:
     """Per nested train its number of cars and their shapes joined by ``|``, null shown as ``?``."""
-    part = F.struct("first_slot", F.array_join("cars.shape", "|", "?").alias("shapes"))
-    return nested.groupBy("train_id", "car_count").agg(
-        F.array_join(F.sort_array(F.collect_list(part))["shapes"], "|").alias("shapes")
+    return nested.select(
+        "train_id",
+        F.size("cars").cast("long").alias("car_count"),
+        F.array_join("cars.shape", "|", "?").alias("shapes"),
     )
 
 
@@ -110,11 +108,18 @@ def direction_lookup(trains: DataFrame) -> DataFrame:
     return count_by(trains, "id", "direction", name="pairs")
 
 
-def load_totals(cars: DataFrame, directions: DataFrame) -> DataFrame:
-    """Cars and the pieces they carry per load shape and direction of a :func:`direction_lookup`."""
+def loads_per_train(cars: DataFrame) -> DataFrame:
+    """The ``cars`` and the ``pieces`` they carry per train id and load shape."""
     pieces = F.coalesce(cells.small_count(F.col("load_num")), F.lit(0))
+    by_train = cars.groupBy("train_id", "load_shape")
+    return by_train.agg(F.count("*").alias("cars"), F.sum(pieces).alias("pieces"))
+
+
+def load_totals(loads: DataFrame, directions: DataFrame) -> DataFrame:
+    """:func:`loads_per_train` added up per load shape and direction of a :func:`direction_lookup`."""
+    cars, pieces = (F.sum(F.col(name) * F.col("pairs")) for name in ("cars", "pieces"))
     return (
-        enrich(cars, directions, "train_id", "id")
+        loads.join(directions, F.col("train_id").eqNullSafe(F.col("id")))
         .groupBy("direction", "load_shape")
-        .agg(F.sum("pairs").alias("car_count"), F.sum(pieces * F.col("pairs")).alias("load_total"))
+        .agg(cars.alias("car_count"), pieces.alias("load_total"))
     )

@@ -4,28 +4,49 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
 from millrace.operators.grouping import count_by
 from millrace.operators.windows import number_rows
+from millrace.schemas import DOUBLE, LONG, TEXT, record
 
-PART_SIZE = 100_000
+LEAF = record(
+    field_path=TEXT,
+    stored_type=TEXT,
+    int_value=LONG,
+    double_value=DOUBLE,
+    bool_value=BooleanType(),
+    text_value=TEXT,
+)
 
 
 def nest(
+    parents: DataFrame, children: DataFrame, on: str, order: Sequence[str], child: Column, name: str
+) -> DataFrame:
+    """Add to each parent the list ``name`` of all its children, in ascending ``order``.
+
+    ``child`` makes the list element from a child row, and breaks ties. Null keys match nothing,
+    and a parent without children gets an empty list. A list has to fit in one row, which Spark
+    limits to 2 GB; for longer ones there is :func:`nest_in_parts`.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct(*order, child.alias("_child"))))
+    lists = children.where(F.col(on).isNotNull()).groupBy(on).agg(in_order["_child"].alias(name))
+    return parents.join(lists, on, "left").withColumn(name, F.coalesce(name, F.array()))
+
+
+def nest_in_parts(
     parents: DataFrame,
     children: DataFrame,
     on: str,
     order: Sequence[str],
     child: Column,
     name: str,
-    part_size: int = PART_SIZE,
+    part_size: int,
 ) -> DataFrame:
-    """Add to each parent the list ``name`` of its children, in ascending ``order``.
+    """Like :func:`nest`, with a row for every ``part_size`` children, so tasks share a long list.
 
-    ``child`` makes the list element from a child row. Null keys match nothing, and a parent
-    without children gets an empty list. A row cannot hold a list of any length, so one longer
-    than ``part_size`` continues in further rows of that parent: ``first_slot`` is the place of
-    a row's first element, from 1, and ``child_count`` the length of the whole list.
+    ``first_slot`` is the place of a row's first element, from 1, and ``child_count`` the length of
+    the whole list.
     """
     children = children.where(F.col(on).isNotNull())
     slot = F.col("_slot")
@@ -53,3 +74,31 @@ def flatten_records(
     listed = rows.select(*keep, F.posexplode(records).alias("_index", "_record"))
     picked = [F.col("_record")[name].alias(name) for name in fields]
     return listed.select(*keep, (F.col("_index") + 1).alias(place), *picked)
+
+
+def leaf_values(path: Column, value: Column, kind: DataType) -> Column:
+    """An array of :data:`LEAF` for the non-null leaves of a value. Paths read like ``a[2].b``."""
+    if isinstance(kind, StructType):
+        dot = F.when(path.isNotNull(), F.concat(path, F.lit("."))).otherwise("")
+        parts = [
+            leaf_values(F.concat(dot, F.lit(field.name)), value[field.name], field.dataType)
+            for field in kind
+        ]
+        return F.concat(F.array().cast(ArrayType(LEAF)), *parts)
+    if isinstance(kind, ArrayType):
+
+        def of_element(element: Column, index: Column) -> Column:
+            place = F.concat(path, F.lit("["), index + 1, F.lit("]"))
+            return leaf_values(place, element, kind.elementType)
+
+        return F.coalesce(F.flatten(F.transform(value, of_element)), F.array())
+    leaf = F.struct(path, F.lit(kind.simpleString()), *by_type(value, kind, LEAF[2:])).cast(LEAF)
+    return F.when(value.isNotNull(), F.array(leaf)).otherwise(F.array())
+
+
+def by_type(value: Column, kind: DataType, fields: StructType) -> list[Column]:
+    """A column for each of ``fields``: ``value`` in the one of its type, and null in the others."""
+    return [
+        (value if field.dataType == kind else F.lit(None)).cast(field.dataType).alias(field.name)
+        for field in fields
+    ]

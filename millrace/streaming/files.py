@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from millrace.jobs import trains
 from millrace.operators.delimited import parse_lines
 from millrace.operators.execution import cached, materialize
+from millrace.operators.joins import fits_broadcast
 from millrace.operators.views import sql
 from millrace.schemas import CAR, LONG, PERSON, TEXT, all_text, record
 from millrace.sinks.batches import Batch, BatchFolder
@@ -69,19 +70,30 @@ def total_car_loads(
 ) -> StreamingQuery:
     """Join cars arriving in headerless CSV chunks to the trains and keep running load totals.
 
-    A stream-static join can neither check what it broadcasts nor split a frequent key, so each
-    batch is joined as a table and added to the previous totals in :func:`load_totals_table`.
-    An empty cell counts as null on both sides.
+    Each batch is summed per train, which also disposes of a frequent train id, and added to the
+    previous totals in :func:`load_totals_table`. The trains are stored and measured once. If they
+    are too many to broadcast, the batch's sums are broadcast instead, so the trains are shuffled
+    only for a batch that is large as well. An empty cell counts as null on both sides.
     """
     totals = load_totals_table(table)
     directions = materialize(trains.direction_lookup(stored_trains.replace("", None)))
+    few_trains = fits_broadcast(directions)
 
-    def store(cars: DataFrame, batch: Batch) -> None:
-        so_far = totals.read_batch(cars.sparkSession, batch.number - 1)
-        added = trains.load_totals(cars, directions).unionByName(so_far)
+    def add(loads: DataFrame, lookup: DataFrame, batch: Batch) -> None:
+        so_far = totals.read_batch(loads.sparkSession, batch.number - 1)
+        added = trains.load_totals(loads, lookup).unionByName(so_far)
         sums = [F.sum(name).alias(name) for name in ("car_count", "load_total")]
         totals.write(added.groupBy("direction", "load_shape").agg(*sums), batch)
 
+    def store(cars: DataFrame, batch: Batch) -> None:
+        if few_trains:
+            add(trains.loads_per_train(cars), F.broadcast(directions), batch)
+            return
+        with cached(trains.loads_per_train(cars)) as loads:
+            # Filling the cache gives the optimizer its true size.
+            loads.count()
+            add(F.broadcast(loads) if fits_broadcast(loads.select("*")) else loads, directions, batch)
+
     spark = stored_trains.sparkSession
     chunks = stream_csv(spark, folder, all_text(CAR), multiLine=True, **options)
     needed = chunks.select("train_id", "load_shape", "load_num")

@@ -4,14 +4,14 @@ from pyspark.sql import functions as F
 from millrace.jobs import staff
 from millrace.operators.conforming import SchemaMismatch
 from millrace.schemas import DEPARTMENT, POST
-from tests.support import bag, table
+from tests.support import bag, table, values
 
 
 def memberships(spark, pairs):
     return table(spark, POST, [(None, None, email, 1, department) for email, department in pairs])
 
 
-def test_a_roster_in_parts_lays_flat_like_a_whole_one(spark):
+def test_rosters_lay_flat_in_the_order_of_their_employees(spark):
     departments = table(spark, DEPARTMENT, [("1", "A"), ("1", "A"), ("1", "B"), (None, "C")])
     employees = [(None, "z", "e", 1), ("Z", None, "e", 2), *[("a", "b", "", None)] * 3]
     posts = table(spark, POST, [(*row, key) for row in employees[::-1] for key in ("1", None, "9")])
@@ -22,8 +22,12 @@ def test_a_roster_in_parts_lays_flat_like_a_whole_one(spark):
     whole = staff.rosters(departments, posts)
     assert whole.count() == 3
     assert bag(staff.flatten_rosters(whole)) == bag(expected)
-    in_parts = staff.rosters(departments, posts, part_size=2)
-    assert bag(staff.flatten_rosters(in_parts)) == bag(expected)
+
+
+def test_a_very_large_department_is_stored_as_one_record(spark, tmp_path):
+    posts = memberships(spark, [("e", "1")]).withColumn("copy", F.explode(F.array_repeat("email", 100_001)))
+    staff.rosters(table(spark, DEPARTMENT, [("1", "A")]), posts).write.parquet(f"{tmp_path}/out")
+    assert values(spark.read.parquet(f"{tmp_path}/out").select(F.size("employees"))) == [100_001]
 
 
 def test_rosters_refuse_a_narrowing_salary(spark):
@@ -50,3 +54,11 @@ def test_only_real_addresses_tie_departments_together(spark):
     assert bag(staff.linked_groups(posts)) == bag(
         [("10", "10", 3), ("9", "10", 3), ("c", "10", 3), ("d", "d", 1), ("e", "e", 1)]
     )
+
+
+def test_departments_of_one_name_and_the_same_extremes_are_listed_once(spark):
+    names = [("1", "A"), ("2", "A"), ("3", "A"), ("4", "empty"), (None, "no id")]
+    paid = [(9, "1"), (2, "1"), (None, "1"), (2, "2"), (9, "2"), (None, "3"), (5, None)]
+    posts = table(spark, POST, [(None, None, None, *row) for row in paid])
+    extremes = staff.distinct_salary_extremes(table(spark, DEPARTMENT, names), posts)
+    assert bag(extremes) == bag([("A", 9, 2), ("A", None, None)])

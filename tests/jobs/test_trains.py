@@ -1,6 +1,8 @@
+from pyspark.sql import functions as F
+
 from millrace.jobs import trains
 from millrace.schemas import CAR, all_text
-from tests.support import bag, table
+from tests.support import bag, table, values
 
 
 def cars(spark, *rows: dict):
@@ -42,11 +44,16 @@ def test_cars_run_by_numeric_position_with_unknowns_last(spark):
     nested = trains.nested_trains(
         cars(spark, *rows),
         directions(spark, ("1", "east"), ("1", "west"), ("2", None)),
-        part_size=2,
     )
     assert bag(trains.running_shapes(nested)) == bag([("1", 5, "A|B|C|D|?"), ("2", 0, "")])
 
 
+def test_a_very_long_train_is_stored_as_one_record(spark, tmp_path):
+    yard = cars(spark, {"train_id": "0"}).withColumn("copy", F.explode(F.array_repeat("id", 100_001)))
+    trains.nested_trains(yard, directions(spark, ("0", None))).write.json(f"{tmp_path}/out")
+    assert values(spark.read.json(f"{tmp_path}/out").select(F.size("cars"))) == [100_001]
+
+
 def test_repeated_trains_weigh_their_cars_again(spark):
     shares = trains.traits_by_direction(
         cars(spark, {"train_id": "1", "roof": "open"}, {"train_id": "2"}),

@@ -1,4 +1,8 @@
+import pytest
+
+from millrace.operators.joins import BROADCAST_BYTES_SETTING, fits_broadcast
 from millrace.schemas import LONG, TEXT, record
+from millrace.session import settings
 from millrace.sinks.batches import BatchFolder
 from millrace.streaming import files
 from millrace.streaming.runner import UNTIL_DRAINED, append_to_folder
@@ -28,14 +32,23 @@ def test_delimited_lines_are_typed_or_quarantined_once(spark, tmp_path, checkpoi
     )
 
 
-def test_load_totals_carry_over_a_restart(spark, tmp_path, checkpoint):
-    trains = table(spark, "id string, direction string", [("1", "east"), ("1", "east"), ("", "")])
-    chunks = {"a": "9,1,,,,,,,coil,2\n9,01,,,,,,,coil,2", "b": "9,1,,,,,,,coil,-1\n,,,,,,,,,3"}
-    for name, text in chunks.items():
-        drop_file(tmp_path / "in", name, text)
-        query = files.total_car_loads(
-            f"{tmp_path}/in", trains, f"{tmp_path}/totals", checkpoint, UNTIL_DRAINED
-        )
-        query.awaitTermination()
+@pytest.mark.parametrize("other_trains", [0, 2_000])
+def test_load_totals_carry_over_a_restart(spark, tmp_path, checkpoint, monkeypatch, other_trains):
+    rows = [("1", "east"), ("1", "east"), ("", ""), *((f"t{n}", "west") for n in range(other_trains))]
+    trains, measured = table(spark, "id string, direction string", rows), []
+
+    def measure(rows):
+        measured.append((rows.columns[0], fits_broadcast(rows)))
+        return measured[-1][1]
+
+    monkeypatch.setattr(files, "fits_broadcast", measure)
+    for run, chunks in enumerate([["9,1,,,,,,,coil,2", "9,01,,,,,,,coil,2"], ["9,1,,,,,,,coil,-1", ",,,,,,,,,3"]]):
+        for number, text in enumerate(chunks):
+            drop_file(tmp_path / "in", f"{run}-{number}", text)
+        with settings(spark, {BROADCAST_BYTES_SETTING: "10000"}):
+            folders = f"{tmp_path}/in", trains, f"{tmp_path}/totals", checkpoint
+            files.total_car_loads(*folders, UNTIL_DRAINED, maxFilesPerTrigger=1).awaitTermination()
     totals = files.load_totals_table(f"{tmp_path}/totals").read_last(spark)
     assert bag(totals) == bag([("east", "coil", 4, 4), (None, None, 1, 3)])
+    batches_measured = [("train_id", True)] * 2 if other_trains else []
+    assert measured == [("id", not other_trains), *batches_measured] * 2
