@@ -1,24 +1,25 @@
 """Estimating a user's salary from job title and country.
 
-The estimate is the mean salary times a factor for the title and one for the country. The factors
-are fitted in turn, each making up for what the other leaves unexplained, on one summary row per
-title and country. They stay tables throughout, so there can be any number of titles.
+The estimate is a rate for the title times a factor for the country. The two are fitted in turn by
+least squares, each making up for what the other leaves unexplained, on one summary row per title
+and country. They stay tables throughout, so there can be any number of titles.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+import sys
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from millrace.operators.execution import materialize
 from millrace.operators.joins import enrich
 
-_SWEEPS = 3
+# The fit ends when a sweep lowers its loss by less than this share.
+_TOLERANCE = 1e-3
 
-# Each factor is pulled towards 1 as if this many users of ordinary salary shared its level.
+# Each level is pulled towards the ordinary as if this many users of mean salary shared it.
 _PRIOR_USERS = 0.3
 
-# Salaries are held to this range for learning, which keeps every factor positive and finite.
-_LOWEST, _HIGHEST = 0.0, 1e15
-
 
 def split() -> Column:
     """unlabelled without a finite salary, else test for ids divisible by 5, else train."""
@@ -28,21 +29,26 @@ def split() -> Column:
 
 
 def estimate(users: DataFrame) -> DataFrame:
-    """Every user's ``split`` and ``estimated_salary``. An unseen level has the factor 1."""
+    """Every user's ``split`` and ``estimated_salary``. An unseen level counts as ordinary."""
     users = users.select("id", split(), "salary", "title", "country")
-    learnt_from = F.least(F.greatest("salary", F.lit(_LOWEST)), F.lit(_HIGHEST))
+    train = users.where(F.col("split") == "train")
+    # Counted in units of the largest salary, no sum or square can overflow.
+    unit = train.agg(F.max(F.abs("salary"))).first()[0] or 1.0
+    pay, overall = F.col("salary") / unit, Observation()
     cells = materialize(
-        users.where(F.col("split") == "train")
-        .groupBy("title", "country")
-        .agg(F.count("*").alias("users"), F.sum(learnt_from).alias("paid"))
+        train.groupBy("title", "country")
+        .agg(F.count("*").alias("users"), F.sum(pay).alias("paid"), F.sum(pay**2).alias("squares"))
+        .observe(overall, *[F.sum(name).alias(name) for name in ("users", "paid", "squares")])
     )
-    mean = cells.agg(F.try_divide(F.sum("paid"), F.sum("users"))).first()[0] or 0.0
-    titles, countries = _fit(cells.withColumn("paid", F.col("paid") / (mean or 1.0)))
+    count, paid, squares = (total or 0.0 for total in overall.get.values())
+    mean = paid / max(count, 1)
+    titles, countries = _fit(cells, mean, squares, mean_square=squares / max(count, 1) or 1.0)
 
     rated = enrich(users, titles, "title", keep_unmatched=True)
     rated = enrich(rated, countries, "country", keep_unmatched=True)
-    factors = F.coalesce("title_factor", F.lit(1.0)) * F.coalesce("country_factor", F.lit(1.0))
-    return rated.select("id", "split", "salary", (factors * mean).alias("estimated_salary"))
+    product = F.coalesce("title_factor", F.lit(mean)) * F.coalesce("country_factor", F.lit(1.0))
+    finite = F.signum(product) * F.least(F.abs(product) * unit, F.lit(sys.float_info.max))
+    return rated.select("id", "split", "salary", finite.alias("estimated_salary"))
 
 
 def held_out_error(estimates: DataFrame) -> DataFrame:
@@ -56,22 +62,38 @@ def held_out_error(estimates: DataFrame) -> DataFrame:
     )
 
 
-def _fit(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    titles = _factors(cells, "title", F.lit(1.0))
-    for _ in range(_SWEEPS - 1):
-        countries = _refit(cells, "country", "title", titles)
-        titles = _refit(cells, "title", "country", countries)
-    titles = materialize(titles)
-    return titles, materialize(_refit(cells, "country", "title", titles))
-
-
-def _refit(cells: DataFrame, level: str, other: str, other_factors: DataFrame) -> DataFrame:
-    known = other_factors.toDF("known", "factor")
-    rated = cells.join(known, F.col(other).eqNullSafe(F.col("known")))
-    return _factors(rated, level, F.col("factor"))
-
-
-def _factors(cells: DataFrame, level: str, other_factor: Column) -> DataFrame:
-    paid, expected = F.sum("paid"), F.sum(F.col("users") * other_factor)
-    factor = (paid + _PRIOR_USERS) / (expected + _PRIOR_USERS)
-    return cells.groupBy(level).agg(factor.alias(f"{level}_factor"))
+def _fit(
+    cells: DataFrame, mean: float, squares: float, mean_square: float
+) -> tuple[DataFrame, DataFrame]:
+    """Alternate until the loss settles. Each step minimises it exactly, so it never rises."""
+    with_countries, previous = cells.withColumn("country_factor", F.lit(1.0)), math.inf
+    while True:
+        titles, _, title_penalty = _refit(with_countries, "title", "country", mean, _PRIOR_USERS)
+        with_titles = enrich(cells, titles, "title")
+        countries, explained, country_penalty = _refit(
+            with_titles, "country", "title", 1.0, _PRIOR_USERS * mean_square
+        )
+        loss = squares - explained + title_penalty + country_penalty
+        if previous - loss <= _TOLERANCE * abs(loss):
+            return titles, countries
+        with_countries, previous = enrich(cells, countries, "country"), loss
+
+
+def _refit(
+    cells: DataFrame, level: str, other: str, ordinary: float, pull: float
+) -> tuple[DataFrame, float, float]:
+    """The best factors given the other's, the squared error they remove, and their penalty."""
+    given, factor, loss = F.col(f"{other}_factor"), F.col(f"{level}_factor"), Observation()
+    agreement, weight = F.col("agreement"), F.col("weight")
+    factors = materialize(
+        cells.groupBy(level)
+        .agg(F.sum(given * F.col("paid")).alias("agreement"), F.sum(given**2 * F.col("users")).alias("weight"))
+        .withColumn(f"{level}_factor", (agreement + pull * ordinary) / (weight + pull))
+        .observe(
+            loss,
+            F.sum(factor * (2 * agreement - factor * weight)).alias("explained"),
+            F.sum(pull * (factor - ordinary) ** 2).alias("penalty"),
+        )
+        .select(level, factor)
+    )
+    return factors, loss.get["explained"] or 0.0, loss.get["penalty"] or 0.0

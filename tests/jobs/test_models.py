@@ -62,3 +62,13 @@ def test_estimates_are_finite_whatever_there_is_to_learn_from(spark, salaries):
     assert [found[user].split for user in (11, 12, 13, -5)] == [*["unlabelled"] * 3, "test"]
     assert all(math.isfinite(row.estimated_salary) for row in found.values())
     assert found[13].estimated_salary == found[-5].estimated_salary
+
+
+def test_negative_pay_is_learnt_like_any_other(spark):
+    rates, factors = {"fined": -100.0, "ruined": -900.0, "paid": 500.0}, {"here": 1.0, "there": 2.0}
+    # Unequal cells, so that a single sweep does not find the factors.
+    cells = [(title, country) for title in rates for country in factors] + [("ruined", "there")] * 5
+    users = [(user, *cells[user % 11]) for user in range(2200)]
+    paid = table(spark, USER, [(*user, rates[user[1]] * factors[user[2]]) for user in users])
+    for row in salary_model.estimate(paid).collect():
+        assert row.estimated_salary == pytest.approx(row.salary, rel=0.02)
