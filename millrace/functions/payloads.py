@@ -10,31 +10,23 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from millrace.formats import STRICT_JSON
 from millrace.schemas import INT, LONG, TEXT, extended, record
 
 _FLAWED = "_flawed"
 
-# For each integer type, the types of the variants that may be cast to it.
-_INTEGER_VARIANTS = {
-    INT: ["BIGINT"],
-    LONG: ["BIGINT"],
-    ArrayType(LONG): ["ARRAY<BIGINT>", "ARRAY<VOID>"],
-}
-
-# The names that JSON has for the types of a variant.
-_JSON_TYPES = {
-    "VOID": "null",
-    "BOOLEAN": "boolean",
-    "BIGINT": "integer",
-    "DECIMAL": "number",
-    "DOUBLE": "number",
-    "STRING": "string",
-    "ARRAY": "array",
-    "OBJECT": "object",
-}
+# The field of an outer object in which an array is parsed. No payload can guess it.
+_ELEMENTS = "elements_6f1c0e52b7a94d3e"
+
+# Read as text, the string "12" and the number 12 look alike. So before parsing, a mark is put at the
+# start of each string value that could pass for another type, or for a string with that mark.
+_MARK = "~"
+_AMBIGUOUS_STRING = r'(:[ \t\r\n]*+")(?=[-0-9\[{\\~]|t[r\\]|f[a\\])'
+
+# How the JSON text of each type but strings and integers begins.
+_JSON_TYPES = {"number": "[-0-9]", "boolean": "true|false", "array": r"\[", "object": r"\{"}
 
 
 def json_record(text: Column, schema: StructType) -> Column:
@@ -45,25 +37,20 @@ def json_record(text: Column, schema: StructType) -> Column:
 def json_records(text: Column, schema: StructType) -> Column:
     """The records in a JSON object or in an array of objects and nulls; null for other text.
 
-    Most texts are one flawless object and take a single parse. The rest are read with more care.
-    The field in which the parser reports a flaw stays on the records, because rebuilding them
-    is costly, so pick their fields by name.
+    A flawless object, and an array without syntax errors, take a single parse. The field in which
+    the parser reports a flaw stays on the records, because rebuilding them is costly, so pick
+    their fields by name.
     """
-    marked = extended(schema, **{_FLAWED: TEXT})
-
-    def settle(attempt: Column) -> Column:
-        flawless = attempt.isNotNull() & attempt[_FLAWED].isNull()
-        return F.when(flawless, F.array(attempt)).otherwise(_read_with_care(text, marked))
-
-    attempt = F.from_json(text, marked, {**STRICT_JSON, "columnNameOfCorruptRecord": _FLAWED})
-    return _using(F.when(text.startswith("{") & text.endswith("}"), attempt), settle)
+    one_object = F.when(text.startswith("{") & text.endswith("}"), text)
+    with_care = _read_with_care(text, extended(schema, **{_FLAWED: TEXT}))
+    return _if_flawless(one_object, schema, F.array, otherwise=with_care)
 
 
 def untyped_records(text: Column) -> Column:
-    """Like :func:`json_records`, but each record is a map from all of its fields to variants."""
-    any_record = MapType(TEXT, VariantType())
-    several = F.from_json(text, ArrayType(any_record), STRICT_JSON)
-    single = F.array(F.from_json(text, any_record, STRICT_JSON))
+    """Like :func:`json_records`, with all fields. Take a record apart with :func:`field_types`."""
+    any_record, marked = MapType(TEXT, TEXT), _with_marks(text)
+    several = F.from_json(marked, ArrayType(any_record), STRICT_JSON)
+    single = F.array(F.from_json(marked, any_record, STRICT_JSON))
     records = F.when(opens_with(text, "["), several).otherwise(single)
     return F.when(_outline(text).isNotNull(), records)
 
@@ -81,11 +68,25 @@ def sole_json_array(text: Column, schema: StructType) -> Column:
     return F.when(is_sole, json_records(text, schema))
 
 
-def json_type(value: Column) -> Column:
-    """What a variant holds: null, boolean, integer, number, string, array or object."""
-    names = F.create_map(*[F.lit(name) for pair in _JSON_TYPES.items() for name in pair])
-    variant_type = F.regexp_extract(F.schema_of_variant(value), "[A-Z]+", 0)
-    return names[F.coalesce(variant_type, F.lit("VOID"))]
+def field_types(untyped: Column) -> Column:
+    """Each distinct ``field`` of one of :func:`untyped_records`, with its ``json_type``.
+
+    That is null, boolean, integer (within 64 bits), number, string, array or object.
+    """
+    names, entries = F.map_keys(untyped), F.map_entries(untyped)
+
+    def is_last(entry: Column, index: Column) -> Column:
+        return F.array_position(F.reverse(names), entry["key"]) == F.size(names) - index
+
+    def described(entry: Column) -> Column:
+        value = entry["value"]
+        kind = F.when(value.isNull(), "null").when(_narrowed(value, LONG).isNotNull(), "integer")
+        for name, opening in _JSON_TYPES.items():
+            kind = kind.when(value.rlike(rf"\A(?:{opening})"), name)
+        return F.struct(entry["key"].alias("field"), kind.otherwise("string").alias("json_type"))
+
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+    return F.transform(F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries), described)
 
 
 def only_objects(records: Column) -> Column:
@@ -108,32 +109,66 @@ def is_blank(text: Column) -> Column:
     return text.rlike(r"\A[ \t\r\n]*+\z")
 
 
+def _if_flawless(
+    text: Column, schema: StructType, then: Callable[[Column], Column], otherwise: Column
+) -> Column:
+    """``then`` of the record in a JSON object, unless the parser meets an error of any kind."""
+
+    def settle(attempt: Column) -> Column:
+        flawless = attempt.isNotNull() & attempt[_FLAWED].isNull()
+        return F.when(flawless, then(attempt)).otherwise(otherwise)
+
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": _FLAWED}
+    return _using(F.from_json(text, extended(schema, **{_FLAWED: TEXT}), options), settle)
+
+
 def _read_with_care(text: Column, schema: StructType) -> Column:
     """Parse in a way that gives ``from_json`` no error to recover from.
 
     It skips a value that it cannot convert. That lets an earlier value of a repeated field stand,
-    and lets a syntax error inside a value pass for a wrong type. So the syntax is checked apart,
-    and numbers are read as variants, which accept anything, and typed afterwards.
+    and lets a syntax error inside a value pass for a wrong type. So values are read as text, which
+    anything converts to, and typed afterwards. The parser reports errors only for an object, so an
+    array is put in one; where that fails, the syntax is checked apart.
     """
-    records = F.from_json(text, ArrayType(_lenient(schema)), STRICT_JSON)
-    typed = F.transform(records, lambda found: _narrowed(found, schema))
-    return F.when(_outline(text).isNotNull(), typed)
+    marked, as_text = _with_marks(text), ArrayType(_lenient(schema))
+    wrapped = F.concat(F.lit(f'{{"{_ELEMENTS}":'), marked, F.lit("}"))
+    records = _if_flawless(
+        F.when(text.startswith("["), wrapped),
+        record(**{_ELEMENTS: as_text}),
+        lambda wrapper: wrapper[_ELEMENTS],
+        otherwise=F.when(_outline(text).isNotNull(), F.from_json(marked, as_text, STRICT_JSON)),
+    )
+    return F.transform(records, lambda found: _narrowed(found, schema))
+
+
+def _with_marks(text: Column) -> Column:
+    return F.regexp_replace(text, _AMBIGUOUS_STRING, f"$1{_MARK}")
 
 
 def _lenient(kind: DataType) -> DataType:
     if isinstance(kind, StructType):
         return record(**{field.name: _lenient(field.dataType) for field in kind})
-    return VariantType() if kind in _INTEGER_VARIANTS else kind
+    return TEXT
 
 
 def _narrowed(value: Column, kind: DataType) -> Column:
+    """A value that was read as marked text, in its own type."""
     if isinstance(kind, StructType):
         fields = [_narrowed(value[field.name], field.dataType).alias(field.name) for field in kind]
         return F.when(value.isNotNull(), F.struct(*fields))
-    if kind in _INTEGER_VARIANTS:
-        is_integer = F.schema_of_variant(value).isin(_INTEGER_VARIANTS[kind])
-        return F.when(is_integer, value.try_cast(kind))
-    return value
+    if kind == TEXT:
+        is_nested = value.startswith("{") | value.startswith("[")
+        return (
+            F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
+            .when(is_nested, F.replace(value, F.lit(f':"{_MARK}'), F.lit(':"')))
+            .otherwise(value)
+        )
+    if kind in (INT, LONG):
+        # A cast also takes padding and a plus sign, all of which sort before the minus sign.
+        return F.when(value.between("-", ":"), value.try_cast(kind))
+    if kind == ArrayType(LONG):
+        return F.when(value.rlike(r"\A\[[-0-9,nul]*+\]\z"), F.from_json(value, kind))
+    raise TypeError(f"cannot read JSON fields of type {kind.simpleString()}")
 
 
 def _outline(text: Column) -> Column:

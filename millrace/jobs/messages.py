@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions.payloads import json_records, json_type, untyped_records
+from millrace.functions.payloads import field_types, json_records, untyped_records
 from millrace.functions.text import utf8_text
 from millrace.functions.times import micros_between
 from millrace.operators.execution import evaluate_once
@@ -190,8 +190,8 @@ def field_drift(messages: DataFrame, schema: StructType) -> DataFrame:
     records = untyped_records(F.col("msg_value").cast("string"))
     return (
         messages.select("received_at", F.explode(records).alias("record"))
-        .select("received_at", F.explode("record").alias("field", "value"))
-        .groupBy("field", json_type(F.col("value")).alias("json_type"))
+        .select("received_at", F.inline(field_types(F.col("record"))))
+        .groupBy("field", "json_type")
         .agg(
             F.count("*").alias("records"),
             F.min("received_at").alias("first_seen"),

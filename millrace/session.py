@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}
+_DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
 
 
 def build_session(

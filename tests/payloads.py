@@ -14,7 +14,10 @@ AWKWARD = [
     *['{"ID":1,"Name":"x"}', '{"id":1,"id":2}', '{"id":"x","id":2}', '{"id":1,"id":null}'],
     *['{"id":1,"id":"x"}', '{"id":1,"id":"1"}', '{"name":{"a":}}', '{"id":1,"name":"a\t}'],
     *['{"_flawed":"x","id":1}', '{"id":{"a":1,"a":2},"name":"x"}', '{"name":"a\\q}","id":1}'],
-    '{"id":{"x":{"a":1,"a":2},"y":1},"name":"n"}',
+    '{"id":{"x":{"a":1,"a":2},"salary":9},"name":"n","salary":5}',
+    '[{"id":{"x":{"a":1,"a":2},"y":1},"name":"n"},{"id":2}]',
+    '[{"id":"\\u0031","name":"~x","gender":{"a":"~1","b":["2"]},"salary":"+1"},{"id":" 1"}]',
+    *['[{"id":1}],"x":[{"id":2}]', '[{"id":1}]}', '[{"name":"a:","id" : "7"}]', '[{"id":".0"}]'],
     *['{"id":-0}', '{"id":1.0}', '{"id":1e2}', '{"id":""}', '{"name":"\\u00e9\\ud83d\\ude00"}'],
     *['{"name":{"b" : [1, true], "a" : null}}', '{"origin":{"id":4},"salary":3}'],
 ]
