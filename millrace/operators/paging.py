@@ -34,14 +34,13 @@ def page(rows: DataFrame, key: str, after: int | None = None, size: int = 20) ->
 def pages(rows: DataFrame, key: str, ranges: Sequence[KeyRange], size: int = 20) -> DataFrame:
     """The first ``size`` rows of each range, led by ``page_no`` and ``slot``, both from 1.
 
-    One pass over the key column picks the keys of all pages, at most ``size`` for each stretch
-    between two bounds. The full rows are then loaded once, and only for those keys.
+    The table is scanned once for all pages. Each task passes on at most ``size`` rows for each
+    stretch between two bounds, and only those are copied to the pages that they may be on.
     """
     numbers = [F.when(span.holds(F.col(key)), number) for number, span in enumerate(ranges, 1)]
     stretch = F.concat_ws(",", *numbers)
-    leaders = top_per_group(rows.select(key).where(stretch != ""), [stretch], [key], size)
-    wanted = rows.where(F.col(key).isin([row[key] for row in leaders.collect()]))
-    on_pages = wanted.withColumn("page_no", F.explode(F.array_compact(F.array(*numbers))))
+    leaders = top_per_group(rows.where(stretch != ""), [stretch], [key], size, name="slot")
+    on_pages = leaders.withColumn("page_no", F.explode(F.array_compact(F.array(*numbers))))
     ranked = top_per_group(on_pages, ["page_no"], [key], size, name="slot")
     return ranked.select("page_no", "slot", *rows.columns)
 

@@ -3,8 +3,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.operators.execution import materialize
 from millrace.operators.paging import KeyRange, page, pages, paginate, range_start
-from tests.support import bag, table, values
+from tests.support import bag, plan_text, table, values
 
 IDS = [-(2**62), -21, -20, 0, *range(1, 300, 2), 2**62]
 
@@ -45,3 +46,11 @@ def test_every_key_gets_its_page_and_the_bound_that_fetches_it(rows):
 def test_a_range_includes_its_upper_bound(spark):
     keys = table(spark, "id long", [(key,) for key in (-20, -19, 0, 1, 20, 21)])
     assert values(keys.select(range_start(F.col("id"), 20))) == [-40, -20, -20, 0, 0, 20]
+
+
+def test_all_pages_come_from_one_scan_that_waits_for_an_action(spark, rows):
+    stored, jobs = materialize(rows), spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs())
+    fetched = pages(stored, "id", [KeyRange(upto=20), KeyRange(20), KeyRange(40)])
+    assert set(jobs()) == before
+    assert plan_text(fetched).count("FileScan") == 1

@@ -19,7 +19,7 @@ NEEDED_COLUMNS = {
 
 PUSHED_FILTERS = {
     people.decode_people: "EqualTo(topic,test-events)",
-    users.user_keyset_pages: "In(id,",
+    orders.order_totals_by_status: "Not(EqualTo(id,))",
 }
 
 
