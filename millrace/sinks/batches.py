@@ -52,10 +52,17 @@ def own_folder(spark: SparkSession, folder: str, writer: str) -> None:
         )
 
 
-def commit_folder(rows: DataFrame, parent: str, name: str, file_format: str = "parquet") -> None:
-    """Write ``parent/name`` under a hidden name and rename it once it is complete."""
+def commit_folder(
+    rows: DataFrame, parent: str, name: str, file_format: str = "parquet", **notes: int
+) -> None:
+    """Write ``parent/name`` under a hidden name and rename it once it is complete.
+
+    ``notes`` appear together with the rows, as numbered folders under ``_notes``.
+    """
     draft = f"{parent}/_drafts/{uuid.uuid4().hex}"
     export(rows, draft, file_format, files=None)
+    for label, number in notes.items():
+        storage.make_folder(rows.sparkSession, f"{draft}/_notes/{label}={number}")
     storage.move_into_place(rows.sparkSession, draft, f"{parent}/{name}")
 
 

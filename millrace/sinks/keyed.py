@@ -1,7 +1,9 @@
 """A stored table that keeps the newest row per key."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +14,18 @@ from millrace.operators.grouping import first_per_group
 from millrace.sinks.batches import Batch, commit_folder, numbered_folders, own_folder
 from millrace.sources.records import from_records
 
-_MOST_PENDING_CHANGES = 64
+_NO_LAYER = -1
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Upserts on plain Parquet. Per ``key`` the row with the greatest ``version`` counts.
 
-    Rewriting the table for every batch would make a small batch cost as much as the whole table.
-    A batch is instead stored as ``changes=N``, and once the changes weigh as much as the last
-    ``snapshot=N`` they are merged into a new one. Folders appear atomically and are never
-    altered, so a stop at any moment leaves the earlier state readable.
+    Each batch adds a folder ``layer=N`` that names the layer below it. It takes in an earlier
+    layer only once those above that one weigh as much, so small batches fold into each other and
+    leave a large layer alone. A logarithmic number of layers is live, and the table's folder is
+    never listed. Layers appear atomically and are never altered, so a stop at any moment leaves
+    the earlier state readable.
     """
 
     path: str
@@ -34,56 +37,62 @@ class KeyedTable:
         """Insert new keys and update known ones, unless the batch is already stored."""
         spark = rows.sparkSession
         own_folder(spark, self.path, batch.writer)
-        if batch.number in self._folders(spark, "snapshot", "changes"):
-            return
-        live = self._live_folders(spark)
-        if live and batch.number < max(live):
-            raise ValueError(f"batch {batch.number} cannot follow batch {max(live)}")
-        rows = rows.select(*self.schema.names)
-        if self._needs_snapshot(spark, list(live.values())):
-            merged = self._newest(self._scan(spark, live).unionByName(rows))
-            commit_folder(merged, self.path, f"snapshot={batch.number}")
-        else:
-            commit_folder(self._newest(rows), self.path, f"changes={batch.number}")
+        count, batch_of = self._count_layers(spark), partial(self._note, spark, "batch")
+        if count and batch.number <= (last := batch_of(count - 1)):
+            if batch_of(bisect_left(range(count), batch.number, key=batch_of)) == batch.number:
+                return
+            raise ValueError(f"batch {batch.number} cannot follow batch {last}")
+
+        live = self._live_layers(spark, count)
+        sizes = [storage.size(spark, self._folder(layer)) for layer in live]
+        outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        kept = next(outweighed, len(live))
+        merged = self._scan(spark, live[kept:]).union(rows.select(*self.schema.names))
+        notes = {"batch": batch.number, "below": live[kept - 1] if kept else _NO_LAYER}
+        commit_folder(self._newest(merged), self.path, f"layer={count}", **notes)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of every key."""
-        live = self._live_folders(spark)
+        live = self._live_layers(spark, self._count_layers(spark))
         rows = self._scan(spark, live)
         return self._newest(rows) if len(live) > 1 else rows
 
     def superseded(self, spark: SparkSession) -> list[str]:
-        """The folders that new readers no longer open, for a retention job to remove."""
-        stored, live = self._folders(spark, "snapshot", "changes"), self._live_folders(spark)
-        return [folder for number, folder in sorted(stored.items()) if number not in live]
-
-    def _folders(self, spark: SparkSession, *labels: str) -> dict[int, str]:
-        return {
-            number: f"{self.path}/{label}={number}"
-            for label in labels
-            for number in numbered_folders(spark, self.path, label)
-        }
-
-    def _live_folders(self, spark: SparkSession) -> dict[int, str]:
-        """The last snapshot followed by the changes since, by batch number."""
-        changes, snapshots = self._folders(spark, "changes"), self._folders(spark, "snapshot")
-        if not snapshots:
-            return {}
-        last = max(snapshots)
-        pending = {number: folder for number, folder in changes.items() if number > last}
-        return {last: snapshots[last], **pending}
-
-    @staticmethod
-    def _needs_snapshot(spark: SparkSession, live: list[str]) -> bool:
-        if not live or len(live) > _MOST_PENDING_CHANGES:
-            return True
-        snapshot, *changes = (storage.size(spark, folder) for folder in live)
-        return sum(changes) >= snapshot
-
-    def _scan(self, spark: SparkSession, live: dict[int, str]) -> DataFrame:
-        if not live:
+        """The folders whose data files new readers no longer open.
+
+        A retention job may remove those files, but must leave the folders and their notes.
+        """
+        count = self._count_layers(spark)
+        live = self._live_layers(spark, count)
+        return [self._folder(layer) for layer in range(count) if layer not in live]
+
+    def _folder(self, layer: int) -> str:
+        return f"{self.path}/layer={layer}"
+
+    def _note(self, spark: SparkSession, label: str, layer: int) -> int:
+        return numbered_folders(spark, f"{self._folder(layer)}/_notes", label)[0]
+
+    def _count_layers(self, spark: SparkSession) -> int:
+        def is_missing(layer: int) -> bool:
+            return not storage.exists(spark, self._folder(layer))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=is_missing)
+
+    def _live_layers(self, spark: SparkSession, count: int) -> list[int]:
+        """The newest of ``count`` layers and those that it lies on, oldest first."""
+        live, layer = [], count - 1
+        while layer != _NO_LAYER:
+            live.insert(0, layer)
+            layer = self._note(spark, "below", layer)
+        return live
+
+    def _scan(self, spark: SparkSession, layers: list[int]) -> DataFrame:
+        if not layers:
             return from_records(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(*live.values())
+        return spark.read.schema(self.schema).parquet(*map(self._folder, layers))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self.key, [F.desc_nulls_last(name) for name in self.version])

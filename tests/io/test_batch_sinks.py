@@ -2,6 +2,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from millrace import storage
 from millrace.formats import FILE_FORMATS
 from millrace.schemas import INT, LONG, TEXT, record
 from millrace.sinks.batches import Batch, BatchFolder, CatalogTable, ForeignOutput
@@ -77,7 +78,7 @@ def test_a_keyed_table_holds_the_newest_row_of_each_key(spark, tmp_path):
     keyed.write(table(spark, ROW, [(1, 99, "repeated batch")]), Batch("a", 1))
     assert bag(keyed.read(spark)) == bag(newest.values())
     superseded = keyed.superseded(spark)
-    assert f"{tmp_path}/snapshot=0" in superseded
+    assert f"{tmp_path}/layer=0" in superseded
     assert not any(old in path for old in superseded for path in keyed.read(spark).inputFiles())
 
 
@@ -88,12 +89,20 @@ def test_a_batch_out_of_order_is_refused_rather_than_lost(spark, tmp_path):
         keyed.write(table(spark, ROW, [(2, 1, "third")]), Batch("a", 3))
 
 
-def test_a_small_batch_does_not_rewrite_a_large_keyed_table(spark, tmp_path):
+def test_many_small_batches_neither_rewrite_a_large_layer_nor_list_history(
+    spark, tmp_path, monkeypatch
+):
     keyed = KeyedTable(str(tmp_path), ROW, key=["key"], version=["version"])
-    keyed.write(spark.range(9999).select("id", F.lit(1), F.uuid()).toDF(*ROW.names), Batch("a", 0))
-    for number in (1, 2):
-        keyed.write(table(spark, ROW, [(0, number + 1, "changed")]), Batch("a", number))
-    assert [path.name for path in tmp_path.glob("snapshot=*")] == ["snapshot=0"]
+    keyed.write(spark.range(9999).select("id", F.lit(0), F.uuid()).toDF(*ROW.names), Batch("a", 0))
+    for number in range(1, 66):
+        keyed.write(table(spark, ROW, [(number, number, "changed")]), Batch("a", number))
+
+    listed, children = [], storage.children
+    monkeypatch.setattr(storage, "children", lambda *at: listed.extend(children(*at)) or children(*at))
+    keyed.write(table(spark, ROW, [(1, 66, "changed")]), Batch("a", 66))
+    assert len(listed) < 25
+    assert f"{tmp_path}/layer=0" not in keyed.superseded(spark)
+    assert keyed.read(spark).agg(F.count("*"), F.count_if(F.col("version") > 0)).first() == (9999, 65)
 
 
 def test_a_stop_during_an_update_leaves_the_earlier_state(spark, tmp_path):
