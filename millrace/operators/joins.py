@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.execution import estimated_bytes, scatter
+from millrace.operators.execution import estimated_bytes, materialize, scatter
 from millrace.operators.sampling import cut_points, group_hash
 from millrace.schemas import INT, LONG, record
 from millrace.sources.records import from_records
@@ -28,8 +28,9 @@ def enrich(
 
     The result has the columns of both sides; a lookup column whose name is taken gets the prefix
     ``lookup_``. A lookup that is measured to be small is broadcast. Otherwise both sides are
-    shuffled, and the facts of a very frequent key are shared among several tasks. A key that is
-    frequent in the lookup is left to adaptive execution to split.
+    shuffled, and the facts of a very frequent key are shared among several tasks. Facts in text
+    files are then stored first, so that they are parsed once. A key that is frequent in the lookup
+    is left to adaptive execution to split.
     """
     renamed = {name: f"lookup_{name}" for name in lookup.columns if name in facts.columns}
     lookup_key = renamed.get(lookup_on or on, lookup_on or on)
@@ -55,11 +56,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (measured or 0) <= limit
 
 
+def _is_cheap_to_sample(rows: DataFrame) -> bool:
+    """Whether one column can be read without parsing all the others."""
+    return all(file.endswith(".parquet") for file in rows.inputFiles())
+
+
 def _salted_join(
     facts: DataFrame, lookup: DataFrame, key: str, lookup_key: str, how: str
 ) -> DataFrame:
     """Scatter the facts of each frequent key and copy only that key's lookup rows to match."""
     same_key = F.col(key).eqNullSafe(F.col(lookup_key))
+    if not facts.isStreaming and not _is_cheap_to_sample(facts):
+        facts = materialize(facts)
     points = None if facts.isStreaming else cut_points(facts, [key])
     if not points:
         return facts.join(lookup.hint("merge"), same_key, how)

@@ -1,7 +1,14 @@
 import random
+from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
+from millrace.operators import graphs
+from millrace.operators.execution import materialize
 from millrace.operators.graphs import connected_components, find_roots
-from tests.support import bag, table
+from millrace.session import settings
+from tests.support import bag, table, values
 
 
 def climb(node: int, parents: dict) -> tuple:
@@ -56,3 +63,20 @@ def test_nodes_without_edges_are_their_own_components(spark):
     no_edges = table(spark, "a int, b int", [])
     labels = connected_components(table(spark, "node int", [(1,)]), no_edges)
     assert bag(labels) == bag([(1, 1)])
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_followers_of_a_hub_are_shared_among_tasks(spark):
+    followers = spark.range(1, 40_001, 1, 8)
+    labels = materialize(followers.select(F.col("id").alias("node"), F.lit(0).alias("component")))
+    climbing = materialize(followers.select("id", "id", F.lit(0), F.lit(0)).toDF("id", "top", "links", "next"))
+    small_tasks = {
+        "spark.sql.files.minPartitionNum": "8",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with settings(spark, small_tasks):
+        for joined in (graphs._relabel(labels, labels), graphs._leap(climbing, climbing)):
+            tasks = Counter(values(joined.select(F.spark_partition_id(), "*")))
+            assert tasks.total() == 40_000
+            assert max(tasks.values()) <= 40_000 / 4

@@ -54,3 +54,14 @@ def test_a_well_compressed_lookup_is_not_mistaken_for_a_small_one(spark):
     with settings(spark, {BROADCAST_BYTES_SETTING: "100000"}):
         assert estimated_bytes(lookup) < 100_000
         assert not fits_broadcast(lookup)
+
+
+@pytest.mark.usefixtures("no_broadcast", "tiny_slices")
+def test_facts_in_text_files_are_parsed_once(spark, tmp_path, sides):
+    facts, lookup = sides
+    facts.write.json(f"{tmp_path}/facts")
+    parsed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: parsed.add(1) or True, "boolean").asNondeterministic()
+    from_files = spark.read.json(f"{tmp_path}/facts", facts.schema).where(counted())
+    assert bag(enrich(from_files, lookup, "city")) == bag(MATCHED)
+    assert parsed.value == len(FACTS)
