@@ -1,17 +1,21 @@
 """Running figures over a stream of messages, kept in Spark's state store.
 
-All are aggregates, which Spark combines within each task before the shuffle, so a key that floods
-the feed sends one row per task to the partition that holds its state. Run them with
-``runner.emit_changes``, except :func:`closed_window_salaries`, which only appends.
+Spark combines aggregates within each task before the shuffle, so a key that floods the feed sends
+one row per task to the partition that holds its state. Run them with ``runner.emit_changes``,
+except :func:`closed_window_salaries` and :func:`sender_sessions`, which only append.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.text import lines, utf8_text
 from millrace.jobs import people, words
 from millrace.schemas import PERSON
-from millrace.streaming.event_time import LATENESS, SLIDE, aggregate_windows
+from millrace.streaming.event_time import LATENESS, SLIDE, aggregate_windows, with_clock
+
+SESSION_GAP = "10 minutes"
+
+_COPY_GROUPS = 1024
 
 # A sketch of 2^14 hashes is exact up to that many ids and off by about 0.8% beyond.
 _SKETCH_BITS = 14
@@ -26,15 +30,8 @@ def sliding_value_counts(messages: DataFrame, lateness: str = LATENESS) -> DataF
 
 def sliding_key_counts(messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Messages and payload bytes per topic, key and sliding window, to spot flooding senders."""
-    senders = messages.select(
-        "ts",
-        "topic",
-        utf8_text(F.col("msg_key")).alias("key_text"),
-        F.coalesce(F.octet_length("msg_value"), F.lit(0)).alias("bytes"),
-    )
-    figures = [F.count("*").alias("messages"), F.sum("bytes").alias("value_bytes")]
     keys = ["topic", "key_text"]
-    return aggregate_windows(senders, keys, figures, slide=SLIDE, lateness=lateness)
+    return aggregate_windows(_senders(messages), keys, _traffic(), slide=SLIDE, lateness=lateness)
 
 
 def closed_window_salaries(messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -84,15 +81,50 @@ def word_counts(messages: DataFrame) -> DataFrame:
     return words.count_tokens(messages.select(line))
 
 
+def sender_sessions(
+    messages: DataFrame, gap: str = SESSION_GAP, lateness: str = LATENESS
+) -> DataFrame:
+    """Each run of a topic and key in which no message comes more than ``gap`` after the last.
+
+    Messages without a key are left out, and do not move the watermark.
+    """
+    senders = _senders(messages.where(F.col("msg_key").isNotNull()))
+    return (
+        with_clock(senders, lateness)
+        .groupBy("topic", "key_text", F.session_window("clock", gap))
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), *_traffic())
+        .drop("session_window")
+    )
+
+
 def first_sightings(messages: DataFrame) -> DataFrame:
     """Each distinct key, payload and record time, in the batch that first brings it.
 
-    ``dropDuplicates`` would send all copies of a message to one task. An aggregate merges them
-    first; it is emitted whenever a batch touches it, and is new if no earlier batch did.
+    The state holds a SHA-256 digest of a message, not the message. Copies are first thinned out
+    in many groups, so that one message that floods the feed does not reach a single task.
     """
-    sightings = (
-        messages.withColumn("batch_time", F.current_timestamp())
-        .groupBy("msg_key", "msg_value", "ts")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    lengths = [F.coalesce(F.length(name), F.lit(-1)) for name in ("msg_key", "msg_value")]
+    heading = F.concat_ws(",", *lengths, "ts", F.lit("")).cast("binary")
+    content = [F.coalesce(name, F.lit(b"")) for name in ("msg_key", "msg_value")]
+    identified = messages.select(
+        "msg_key",
+        "msg_value",
+        "ts",
+        F.unhex(F.sha2(F.concat(heading, *content), 256)).alias("digest"),
+        F.pmod(F.hash("partition_no", "offset_no"), F.lit(_COPY_GROUPS)).alias("group"),
     )
-    return sightings.where("is_new").drop("is_new")
+    thinned = identified.dropDuplicates(["digest", "group"])
+    return thinned.dropDuplicates(["digest"]).drop("digest", "group")
+
+
+def _senders(messages: DataFrame) -> DataFrame:
+    return messages.select(
+        "ts",
+        "topic",
+        utf8_text(F.col("msg_key")).alias("key_text"),
+        F.coalesce(F.octet_length("msg_value"), F.lit(0)).alias("bytes"),
+    )
+
+
+def _traffic() -> list[Column]:
+    return [F.count("*").alias("messages"), F.sum("bytes").alias("value_bytes")]

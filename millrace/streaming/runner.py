@@ -20,12 +20,14 @@ UNTIL_DRAINED = "until-drained"
 
 # Used where the session makes no choice of its own. RocksDB lets state outgrow the heap. With a
 # changelog a batch uploads only what it changed, and without a row count a write needs no read.
+# Sessions are merged before the shuffle, like other aggregates.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 # With one stateful step, Spark judges lateness by the newest watermark instead of the one before
@@ -96,9 +98,14 @@ def emit_changes(
         return start_batches(aggregate, store, checkpoint, trigger, mode="update")
 
 
-def latest_figures(spark: SparkSession, changes: BatchFolder, keys: list[str]) -> DataFrame:
-    """The row that :func:`emit_changes` stored last for each key."""
-    if len(changes.numbers(spark)) < 2:
-        return changes.read(spark)
-    emitted = changes.read_with_batch_id(spark)
-    return first_per_group(emitted, keys, [F.desc("batch_id")]).drop("batch_id")
+def latest_figures(
+    spark: SparkSession, changes: BatchFolder, keys: list[str], since_batch: int = 0
+) -> DataFrame:
+    """The row that :func:`emit_changes` stored last for each key changed since a batch.
+
+    Earlier batches are not opened, so a reader that keeps up pays only for what is new.
+    """
+    emitted = changes.read_with_batch_id(spark).where(F.col("batch_id") >= since_batch)
+    if sum(number >= since_batch for number in changes.numbers(spark)) > 1:
+        emitted = first_per_group(emitted, keys, [F.desc("batch_id")])
+    return emitted.drop("batch_id")

@@ -1,6 +1,6 @@
 """Each batch here is a run of its own, so every test also shows that state survives a restart."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -52,9 +52,12 @@ def test_windows_that_the_watermark_passed_take_no_more_messages(emitted):
     assert second == bag([(at(15), at(25), None, 2)])
 
 
-def test_nothing_since_1970_is_late_in_the_first_batch(emitted):
-    messages = message(0, b"a", datetime(1970, 1, 1)), message(1, b"a", at(0))
-    assert emitted(figures.sliding_value_counts, *messages).total() == 4
+@pytest.mark.parametrize("figure", [figures.sliding_value_counts, figures.sliding_key_counts])
+def test_nothing_is_late_in_the_first_batch_however_old(emitted, figure):
+    times = [datetime(1, 1, 2), datetime(1969, 7, 20, 20, 15), datetime(1970, 1, 1), at(0)]
+    found = emitted(figure, *(message(offset, b"a", ts) for offset, ts in enumerate(times)))
+    starts = [ts - timedelta(minutes=minutes) for ts in times for minutes in (5, 0)]
+    assert sorted(row[0] for row in found) == starts
 
 
 def test_key_counts_add_up_payload_bytes(emitted):
@@ -69,8 +72,10 @@ def test_a_window_is_appended_once_when_it_closes(spark, tmp_path, inbox, checkp
         append_to_folder(salaries, f"{tmp_path}/out", checkpoint, UNTIL_DRAINED).awaitTermination()
         return bag(spark.read.schema(salaries.schema).parquet(f"{tmp_path}/out"))
 
-    assert not stored_after(message(0, [{"salary": 1}, {}], at(1)), message(1, b"junk", at(99)))
-    closed = bag([(at(0), at(10), 3, 1, 4, 2.5)])
+    long_ago = bag([(datetime(1969, 1, 1), datetime(1969, 1, 1, 0, 10), 1, None, None, None)])
+    first = message(0, [{"salary": 1}, {}], at(1)), message(1, b"junk", at(99))
+    assert stored_after(*first, message(9, {}, datetime(1969, 1, 1))) == long_ago
+    closed = long_ago + bag([(at(0), at(10), 3, 1, 4, 2.5)])
     assert stored_after(message(2, {"salary": 4}, at(9)), message(3, {}, at(20))) == closed
     assert stored_after(message(4, {"salary": 9}, at(5))) == closed
 
@@ -83,6 +88,7 @@ def test_only_touched_ids_are_emitted(spark, tmp_path, inbox, emitted):
     changes = BatchFolder(f"{tmp_path}/changes", figures.person_counts(inbox.stream()).schema)
     untouched = (None, 1, at(5), at(5), None)
     assert bag(latest_figures(spark, changes, ["id"])) == bag([changed, untouched])
+    assert bag(latest_figures(spark, changes, ["id"], since_batch=1)) == bag([changed])
 
 
 def test_a_batch_that_is_offered_again_counts_once(emitted):
@@ -112,6 +118,28 @@ def test_resends_are_recognised_in_later_runs(emitted):
     assert second == bag([(None, b"", at(0)), (b"", b"a", at(0)), (None, b"a", at(1))])
 
 
+def test_the_state_holds_digests_instead_of_messages(spark, checkpoint, emitted):
+    emitted(figures.first_sightings, message(0, b"long" * 9_999, key=b"k" * 999))
+    for operator in (0, 1):
+        state = spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
+        assert set(state.select("key.*").columns) <= {"digest", "group"}
+        assert [kind for _, kind in state.select("value.*").dtypes] == ["void"]
+
+
+def test_a_session_continues_over_restarts_and_is_appended_once(spark, tmp_path, inbox, checkpoint):
+    def stored_after(*messages):
+        inbox.add(*messages)
+        sessions = figures.sender_sessions(inbox.stream())
+        append_to_folder(sessions, f"{tmp_path}/out", checkpoint, UNTIL_DRAINED).awaitTermination()
+        return bag(spark.read.schema(sessions.schema).parquet(f"{tmp_path}/out"))
+
+    assert not stored_after(message(0, b"ab", at(0), key=b""), message(1, b"keyless", at(999)))
+    assert not stored_after(message(2, None, at(10), key=b""), message(3, b"c", at(29), key=b""))
+    closed = bag([("people", "", at(0), at(10), 2, 2)])
+    assert stored_after(message(4, b"d", at(30), key=b"other")) == closed
+    assert stored_after(message(5, b"e", at(31), key=b"other")) == closed
+
+
 def test_distinct_ids_are_close_and_unmoved_by_resends(emitted):
     crowd = [message(n, [{"id": n * 1000 + i} for i in range(1000)], at(61)) for n in range(60)]
     few = [message(100, [{"id": 1}, {"id": 1}, {"id": 0}], at(0)), message(101, {}, at(-1))]
