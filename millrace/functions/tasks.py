@@ -4,9 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark numbers the rows of a task in the low 33 bits of its increasing ids.
-MOST_ROWS_PER_TASK = 1 << 33
+_MOST_ROWS_PER_TASK = 1 << 33
 
 
 def row_in_task() -> Column:
     """The number of rows for which the task has evaluated this column before."""
-    return F.monotonically_increasing_id() % MOST_ROWS_PER_TASK
+    return F.monotonically_increasing_id() % _MOST_ROWS_PER_TASK

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace import storage
-from millrace.functions.tasks import MOST_ROWS_PER_TASK, row_in_task
+from millrace.functions.tasks import row_in_task
 from millrace.functions.times import as_utc_time
-from millrace.schemas import MESSAGE
+from millrace.schemas import INT, LONG, MESSAGE, record
 from millrace.sinks.batches import Batch, BatchFolder
 from millrace.sources.streams import Option, files_per_batch, stream_kafka, stream_parquet
 from millrace.streaming.runner import start, start_batches
@@ -22,6 +22,7 @@ TEXT_TOPIC = "topic1"
 
 _KAFKA_SCHEME = "kafka://"
 _CREATION_TIME = 0
+_PARTITION_LENGTH = record(partition_no=INT, messages=LONG)
 
 
 class Topic(Protocol):
@@ -85,13 +86,15 @@ class FolderTopic:
     def publish(self, messages: DataFrame, checkpoint: str, trigger: str) -> StreamingQuery:
         """Append a stream, stamping each message with the time of its batch.
 
-        Each writing task is a partition. Offsets rise within it and leap between batches.
+        Each writing task is a partition, whose offsets run on without a gap from batch to batch.
         """
 
         def store(rows: DataFrame, batch: Batch) -> None:
+            lengths = F.lit(self._lengths_before(rows.sparkSession, batch)).cast("array<long>")
+            first_offset = F.coalesce(F.get(lengths, F.spark_partition_id()), F.lit(0))
             position = {
                 "partition_no": F.spark_partition_id(),
-                "offset_no": row_in_task() + batch.number * MOST_ROWS_PER_TASK,
+                "offset_no": first_offset + row_in_task(),
             }
             self._log().write(rows.withColumns(position), batch)
 
@@ -113,6 +116,18 @@ class FolderTopic:
     def _log(self) -> BatchFolder:
         return BatchFolder(f"{self.root}/{self.name}", MESSAGE)
 
+    def _lengths_before(self, spark: SparkSession, batch: Batch) -> list[int]:
+        """The number of messages in each partition, brought forward by one batch at a time."""
+        if batch.number == 0:
+            return []
+        previous = Batch(batch.writer, batch.number - 1)
+        lengths = BatchFolder(f"{self._log().path}/_lengths", _PARTITION_LENGTH)
+        added = self._log().read_batch(spark, previous.number).select("partition_no", F.lit(1))
+        counted = lengths.read_batch(spark, previous.number - 1).union(added).groupBy("partition_no")
+        lengths.write(counted.agg(F.sum("messages").alias("messages")), previous)
+        known = dict(lengths.read_batch(spark, previous.number).collect())
+        return [known.get(partition, 0) for partition in range(max(known, default=-1) + 1)]
+
 
 def open_topic(address: str, name: str) -> Topic:
     """The topic ``name`` at ``kafka://host:port[,host:port]``, or else under a folder."""
