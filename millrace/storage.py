@@ -79,9 +79,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder that every executor can reach, removed when the application ends."""
     folder = f"{_shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
     make_folder(spark, folder)
-    system, location = _locate(spark, folder)
+    return _removed_at_exit(spark, folder)
+
+
+def _removed_at_exit(spark: SparkSession, new_folder: str) -> str:
+    system, location = _locate(spark, new_folder)
     system.deleteOnExit(location)
-    return folder
+    return new_folder
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -91,5 +95,5 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
+    context.setCheckpointDir(_removed_at_exit(spark, f"file:{tempfile.mkdtemp(prefix='millrace-')}"))
     return context.getCheckpointDir()
