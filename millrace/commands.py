@@ -11,10 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace import plans
 from millrace.formats import FILE_FORMATS
-from millrace.jobs import nested, orders, person_files, upkeep, words
+from millrace.jobs import erasure, nested, orders, person_files, upkeep, words
 from millrace.operators import paging, views
-from millrace.operators.inference import infer_cell_types
+from millrace.operators.execution import materialize
+from millrace.operators.inference import infer_cell_types, with_inferred_types
 from millrace.operators.joins import enrich
+from millrace.operators.profiling import profile_columns
 from millrace.schemas import SPLIT_NAME_PERSON, STORED_PERSON, USER_LINE
 from millrace.sinks import files as file_sinks
 from millrace.sinks.batches import BatchFolder
@@ -24,6 +26,7 @@ from millrace.sources.synthetic import PEOPLE_PER_FILE, synthetic_people, write_
 from millrace.streaming import consumer, figures, publisher
 from millrace.streaming.feed import drain_feed
 from millrace.streaming.files import ingest_delimited, query_person_files, total_car_loads
+from millrace.streaming.matching import match_people
 from millrace.streaming.runner import EVERY_SECOND, append_to_folder, emit_changes
 from millrace.streaming.topics import PEOPLE_TOPIC, SPLIT_NAME_TOPIC, TEXT_TOPIC, open_topic
 
@@ -99,11 +102,12 @@ def consume(
     pace: Pace,
     topic: str = PEOPLE_TOPIC,
     table_format: str = "parquet",
+    rows_per_file: int = 500_000,
 ) -> StreamingQuery:
     """Append the people of a topic to a table and to JSON, CSV and Parquet folders."""
     messages = open_topic(source, topic).subscribe(spark, pace.batch_size)
     outputs = consumer.PeopleOutputs.under(output, table_format)
-    return consumer.consume_people(messages, outputs, pace.checkpoint, pace.trigger)
+    return consumer.consume_people(messages, outputs, pace.checkpoint, pace.trigger, rows_per_file)
 
 
 def feed(
@@ -180,6 +184,21 @@ def close_windows(
     return append_to_folder(salaries, output, pace.checkpoint, pace.trigger)
 
 
+def close_sessions(
+    spark: SparkSession, source: str, output: str, pace: Pace, topic: str = PEOPLE_TOPIC
+) -> StreamingQuery:
+    """Append each sender's sessions of activity once they are over."""
+    sessions = figures.sender_sessions(open_topic(source, topic).subscribe(spark, pace.batch_size))
+    return append_to_folder(sessions, output, pace.checkpoint, pace.trigger)
+
+
+def match_topics(spark: SparkSession, source: str, output: str, pace: Pace) -> StreamingQuery:
+    """Append the pairs of people that both person topics speak of at about the same time."""
+    topics = (open_topic(source, name) for name in (SPLIT_NAME_TOPIC, PEOPLE_TOPIC))
+    pairs = match_people(*(topic.subscribe(spark, pace.batch_size) for topic in topics))
+    return append_to_folder(pairs, output, pace.checkpoint, pace.trigger)
+
+
 def query_people(
     spark: SparkSession, folder: str, sql: str, output: str, pace: Pace
 ) -> StreamingQuery:
@@ -259,6 +278,24 @@ def describe_json(spark: SparkSession, folder: str) -> DataFrame:
     return nested.describe_fields(read_documents(spark, folder))
 
 
+def load_csv(
+    spark: SparkSession, folder: str, table: str, table_format: str = "parquet", multiline: bool = False
+) -> None:
+    """Append CSV files to a catalog table, each column in the narrowest type that loses no cell."""
+    typed = with_inferred_types(read_csv(spark, folder, multiline=multiline))
+    file_sinks.append_table(typed, table, table_format)
+
+
+def convert_json(spark: SparkSession, folder: str, output: str) -> None:
+    """Convert JSON documents of unknown schema to one nested Parquet table."""
+    nested.convert_to_parquet(read_documents(spark, folder), output)
+
+
+def profile(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
+    """Show how full, how varied and in what range each column is."""
+    return profile_columns(read_files(spark, folder, file_format))
+
+
 def export(
     spark: SparkSession,
     folder: str,
@@ -296,6 +333,18 @@ def compact(
     upkeep.compact_by_day(BatchFolder(folder, STORED_PERSON).read(spark), output, file_bytes)
 
 
+def erase(
+    spark: SparkSession, folder: str, requests: str, retired: str, topic: str = PEOPLE_TOPIC
+) -> None:
+    """Take the people whose deletion a topic requests out of the consumer's batch folders."""
+    messages = read_parquet(spark, requests)
+    wanted = materialize(erasure.erasure_requests(messages.where(messages["topic"] == topic)))
+    outputs = consumer.PeopleOutputs.under(folder, "parquet")
+    for sink in (*outputs.copies.values(), outputs.report):
+        if sink.numbers(spark):
+            erasure.erase_people(sink, wanted, retired)
+
+
 def run(spark: SparkSession, plan: str, folder: str) -> DataFrame:
     """Run a plan over a folder of stored tables."""
     return plans.by_name()[plan](spark, folder)

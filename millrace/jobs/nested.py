@@ -1,14 +1,24 @@
 """Multi-line JSON documents of nested records: rows of ``file_id`` and ``body``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
+from millrace.formats import STRICT_JSON
+from millrace.functions.payloads import holds_objects
+from millrace.operators.execution import materialize
 from millrace.operators.inference import infer_json_schema, schema_leaves
 from millrace.operators.messages import parse_documents
+from millrace.operators.nesting import leaf_values
 from millrace.operators.views import sql
 from millrace.schemas import NESTED_RECORD, TEXT, record
+from millrace.session import settings
+from millrace.sinks.files import export
+from millrace.sources.files import read_parquet
 from millrace.sources.records import from_records
 
+_EXACT_NAMES = {"spark.sql.caseSensitive": "true"}
+
 
 def load_records(files: DataFrame) -> DataFrame:
     """The records of each document, numbered by ``record_no``, with array and dict kept nested."""
@@ -41,3 +51,36 @@ def describe_fields(files: DataFrame) -> DataFrame:
     """The ``field_path`` and ``inferred_type`` of every leaf that occurs in any record."""
     leaves = schema_leaves(infer_json_schema(files, "body"))
     return from_records(files.sparkSession, leaves, record(field_path=TEXT, inferred_type=TEXT))
+
+
+def convert_to_parquet(files: DataFrame, table: str) -> None:
+    """Store each record as a row of ``file_id`` and ``record``, in the schema that fits them all.
+
+    A file that is not an object or an array of objects has no records. Parquet has no type for an
+    object without fields, so a place that only ever holds such objects is left out.
+    """
+    schema, body = _storable(infer_json_schema(files, "body")), F.col("body")
+    with settings(files.sparkSession, _EXACT_NAMES):
+        parsed = F.from_json(body, ArrayType(schema or StructType()), STRICT_JSON)
+        records = files.where(holds_objects(body)).select("file_id", F.explode(parsed).alias("record"))
+        export(records if schema else records.drop("record"), table, "parquet", files=None)
+
+
+def stored_leaves(spark: SparkSession, table: str) -> DataFrame:
+    """A row per non-null leaf in a table of :func:`convert_to_parquet`, with its ``file_id``."""
+    with settings(spark, _EXACT_NAMES):
+        stored = read_parquet(spark, table)
+        kind = stored.schema["record"].dataType if "record" in stored.columns else StructType()
+        leaves = leaf_values(F.lit(None), F.col("record"), kind)
+        # Names that differ only in case can be read just while this setting holds.
+        return materialize(stored.select("file_id", F.inline(leaves)))
+
+
+def _storable(kind: DataType) -> DataType | None:
+    if isinstance(kind, StructType):
+        fields = {field.name: _storable(field.dataType) for field in kind}
+        return record(**{name: inner for name, inner in fields.items() if inner}) or None
+    if isinstance(kind, ArrayType):
+        element = _storable(kind.elementType)
+        return ArrayType(element) if element else None
+    return kind

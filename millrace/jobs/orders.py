@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions import cells
+from millrace.functions.times import micros_between
+from millrace.operators import windows
 from millrace.operators.conforming import conform
+from millrace.operators.execution import materialize
 from millrace.operators.graphs import find_roots
 from millrace.operators.grouping import first_per_group
+from millrace.operators.inference import type_name
 from millrace.operators.joins import enrich
+from millrace.operators.nesting import by_type
 from millrace.operators.views import sql
-from millrace.schemas import DOUBLE, LONG, SHOP_ORDER, TEXT, TIME, all_text, extended, record
+from millrace.schemas import DOUBLE, INT, LONG, SHOP_ORDER, TEXT, TIME, all_text, extended, record
 from millrace.sinks.batches import Batch, BatchFolder
 from millrace.sinks.keyed import KeyedTable
 from millrace.sources.files import read_csv
@@ -35,6 +40,7 @@ STAGES = (
 
 LARGE_TOTAL = 40
 
+_CELL = record(int_value=LONG, double_value=DOUBLE, time_value=TIME, text_value=TEXT)
 _NO_PARENT = "0"
 _VERSION = ("modified_at", "row_no")
 _LOADER = "order-loads"
@@ -70,6 +76,21 @@ def pending_and_large(orders: DataFrame, above: int = LARGE_TOTAL) -> DataFrame:
     return sql(query, {"above": above, "large": f"over_{above}"}, typed_orders=orders)
 
 
+def flat_cells(loaded: DataFrame) -> DataFrame:
+    """A row per filled cell of the view ``loaded_orders``, with its value in a column of its type."""
+    described = [
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(type_name(field.dataType)).alias("inferred_type"),
+            *by_type(F.col(field.name), LONG if field.dataType == INT else field.dataType, _CELL),
+        )
+        for field in loaded.drop("row_no").schema
+    ]
+    viewed = sql("SELECT * FROM loaded_orders", loaded_orders=loaded)
+    listed = viewed.select(F.col("row_no").cast("long"), F.inline(F.array(*described)))
+    return listed.dropna(how="all", subset=_CELL.names)
+
+
 def label(
     export: DataFrame,
     records: Iterable[tuple] = STAGES,
@@ -132,6 +153,45 @@ def root_ancestors(export: DataFrame) -> DataFrame:
     return roots.select("id", F.col("root").alias("root_id"), F.col("depth").cast("int"))
 
 
+def status_transitions(export: DataFrame) -> DataFrame:
+    """How often orders move from one status to another, and how many seconds they wait to.
+
+    A wait runs from the first version with a status to the first with the next. Versions without a
+    readable time are left out. The exact median comes from numbering the waits in parallel.
+    """
+    versions = _versions(export).dropna(subset="modified_at").select("id", "status", *_VERSION)
+    stays = (
+        windows.ordered_groups(materialize(versions), ["id"], _VERSION)
+        .add(before=windows.previous_row("status"))
+        .where(F.col("before").isNull() | ~F.equal_null("status", "before.status"))
+        .add(after=windows.next_row("status", "modified_at"))
+        .rows()
+    )
+    micros = micros_between(F.col("modified_at"), F.col("after.modified_at"))
+    moves = stays.where(F.col("after").isNotNull()).select(
+        "id",
+        "row_no",
+        F.col("status").alias("from_status"),
+        F.col("after.status").alias("to_status"),
+        F.call_function("div", micros, F.lit(1_000_000)).alias("wait"),
+    )
+    kind = ["from_status", "to_status"]
+    is_middle = F.abs(2 * F.col("place") - F.col("of") - 1) <= 1
+    return (
+        windows.ordered_groups(materialize(moves), kind, ["wait", "row_no"])
+        .add(place=windows.row_number(), of=windows.group_size())
+        .rows()
+        .groupBy(*kind)
+        .agg(
+            F.count("*").alias("moves"),
+            F.count_distinct("id").alias("order_count"),
+            F.avg("wait").alias("mean_wait"),
+            F.avg(F.when(is_middle, F.col("wait"))).alias("median_wait"),
+            F.max("wait").alias("max_wait"),
+        )
+    )
+
+
 def _versions(export: DataFrame) -> DataFrame:
     identified = export.where(F.col("id") != "")
     return identified.withColumn("modified_at", cells.typed(F.col("date_modified"), TIME))

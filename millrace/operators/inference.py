@@ -34,7 +34,7 @@ def infer_cell_types(rows: DataFrame) -> DataFrame:
         .agg(F.bit_and("fits").alias("fits"))
     )
     first_fit = [
-        F.when(F.col("fits").bitwiseAND(bit) != 0, kind.simpleString().removesuffix("_ntz"))
+        F.when(F.col("fits").bitwiseAND(bit) != 0, type_name(kind))
         for kind, bit in _BIT.items()
     ]
     return columns.select(
@@ -44,6 +44,23 @@ def infer_cell_types(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_inferred_types(rows: DataFrame) -> DataFrame:
+    """A table of text cells in the types of :func:`infer_cell_types`. Empty cells become null.
+
+    Unlike the inference of Spark's CSV reader, this takes one spelling per type and trims nothing.
+    """
+    by_name = {type_name(kind): kind for kind in (*_ALSO_FITS, TEXT)}
+    inferred = sorted(infer_cell_types(rows).collect())
+    return rows.select(
+        *[cells.typed(rows[place - 1], by_name[kind]).alias(name) for place, name, kind in inferred]
+    )
+
+
+def type_name(kind: DataType) -> str:
+    """What reports call a cell type."""
+    return kind.simpleString().removesuffix("_ntz")
+
+
 def _fitting_types(cell: Column) -> Column:
     """The types that fit a cell as a bit set, or null for an unfilled cell."""
     fits = F.when(cells.typed(cell, TEXT).isNull(), None)

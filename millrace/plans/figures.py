@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs.messages import as_text
 from millrace.plans.inputs import MESSAGE_LOG, daily_deliveries, replayed_topic
-from millrace.plans.sql_parts import PERSON_FIELDS, WITH_PEOPLE, token_counts
+from millrace.plans.sql_parts import PERSON_FIELDS, WITH_PEOPLE, json_integer, token_counts
 from millrace.sinks.batches import BatchFolder
 from millrace.sources.files import read_back
 from millrace.sources.replay import AT_ONCE, SEVERAL, replay_table
 from millrace.storage import scratch_folder
 from millrace.streaming import figures
+from millrace.streaming.matching import match_people
 from millrace.streaming.runner import (
     UNTIL_DRAINED,
     WITHOUT_PAUSE,
@@ -17,7 +18,7 @@ from millrace.streaming.runner import (
     emit_changes,
     latest_figures,
 )
-from millrace.streaming.topics import TEXT_TOPIC
+from millrace.streaming.topics import SPLIT_NAME_TOPIC, TEXT_TOPIC
 
 _BOTH_WINDOWS = """unnest([time_bucket(INTERVAL 5 MINUTE, ts),
     time_bucket(INTERVAL 5 MINUTE, ts) - INTERVAL 5 MINUTE])"""
@@ -30,6 +31,12 @@ def _drain(aggregate: DataFrame) -> BatchFolder:
     return changes
 
 
+def _appended(stream: DataFrame) -> DataFrame:
+    work = scratch_folder(stream.sparkSession, "appended")
+    append_to_folder(stream, f"{work}/rows", f"{work}/checkpoint", UNTIL_DRAINED).awaitTermination()
+    return read_back(stream.sparkSession, f"{work}/rows", "parquet", stream.schema)
+
+
 def stream_sliding_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal payloads per sliding window over daily batches, without those that came too late."""
     work = scratch_folder(spark, "figures")
@@ -73,11 +80,8 @@ GROUP BY window_start, topic, key_text
 
 def stream_closed_window_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final salary figures of each 10-minute window whose allowed lateness has passed."""
-    work = scratch_folder(spark, "closed-windows")
-    salaries = figures.closed_window_salaries(replayed_topic(spark, data_dir, batches=AT_ONCE))
-    query = append_to_folder(salaries, f"{work}/windows", f"{work}/checkpoint", UNTIL_DRAINED)
-    query.awaitTermination()
-    return read_back(spark, f"{work}/windows", "parquet", salaries.schema)
+    messages = replayed_topic(spark, data_dir, batches=AT_ONCE)
+    return _appended(figures.closed_window_salaries(messages))
 
 
 CLOSED_WINDOW_SALARIES_SQL = f"""{WITH_PEOPLE}
@@ -144,3 +148,43 @@ def approx_distinct_people_per_hour(spark: SparkSession, data_dir: str) -> DataF
     """An estimate of how many different people the feed speaks of in each hour."""
     hours = figures.distinct_people_per_hour(replayed_topic(spark, data_dir))
     return latest_figures(spark, _drain(hours), ["hour_start"])
+
+
+def stream_sender_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sender's sessions of activity that are over, catching up on the whole log."""
+    return _appended(figures.sender_sessions(replay_table(spark, data_dir, MESSAGE_LOG, AT_ONCE)))
+
+
+CLOSED_SESSIONS_SQL = """
+WITH sent AS (
+    SELECT topic, decode(msg_key) AS key_text, ts, coalesce(octet_length(msg_value), 0) AS bytes,
+           ts - lag(ts) OVER (PARTITION BY topic, key_text ORDER BY ts) > INTERVAL 10 MINUTE AS is_new
+    FROM topic_messages WHERE msg_key IS NOT NULL
+)
+SELECT topic, key_text, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS messages,
+       sum(bytes)::BIGINT AS value_bytes
+FROM (SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY topic, key_text ORDER BY ts) AS run
+      FROM sent)
+GROUP BY topic, key_text, run
+HAVING last_ts <= (SELECT date_trunc('millisecond', max(ts)) - INTERVAL 20 MINUTE FROM sent)
+"""
+
+
+def stream_join_person_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people that both person topics speak of within 10 minutes, and whether salaries agree."""
+    split_names = replayed_topic(spark, data_dir, SPLIT_NAME_TOPIC, AT_ONCE)
+    return _appended(match_people(split_names, replayed_topic(spark, data_dir, batches=AT_ONCE)))
+
+
+MATCHED_PEOPLE_SQL = f"""{WITH_PEOPLE}, tests AS (
+    SELECT *, TRY_CAST(decode(msg_value) AS JSON) AS item,
+           {json_integer("item", "id")} AS id, {json_integer("item", "salary")} AS salary
+    FROM topic_messages WHERE topic = 'test'
+)
+SELECT t.id, t.partition_no AS test_partition_no, t.offset_no AS test_offset_no, t.ts AS test_ts,
+       t.salary AS test_salary, e.partition_no AS event_partition_no,
+       e.offset_no AS event_offset_no, e.pos AS event_pos, e.ts AS event_ts,
+       e.salary AS event_salary, t.salary IS NOT DISTINCT FROM e.salary AS same_salary
+FROM tests t
+JOIN people e ON t.id = e.id AND e.ts BETWEEN t.ts - INTERVAL 10 MINUTE AND t.ts + INTERVAL 10 MINUTE
+"""

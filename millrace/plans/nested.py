@@ -6,6 +6,8 @@ from millrace.jobs import nested
 from millrace.operators.execution import spread
 from millrace.plans.sql_parts import json_integer, json_items
 from millrace.sources.files import read_table
+from millrace.sources.replay import through_document_files
+from millrace.storage import scratch_folder
 
 _WITH_RECORDS = rf"""
 WITH items AS (
@@ -55,3 +57,10 @@ FROM records
 def infer_nested_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaves of the one schema that fits the records of all documents."""
     return nested.describe_fields(_files(spark, data_dir))
+
+
+def convert_json_files_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert a folder of JSON documents to one nested table, and return every value it holds."""
+    table = f"{scratch_folder(spark, 'converted')}/table"
+    nested.convert_to_parquet(through_document_files(_files(spark, data_dir)), table)
+    return nested.stored_leaves(spark, table)

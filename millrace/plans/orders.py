@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from millrace.functions import cells
 from millrace.jobs import orders
-from millrace.operators.inference import infer_cell_types
+from millrace.operators.inference import infer_cell_types, with_inferred_types
 from millrace.plans.sql_parts import decimal_cell, integer_cell, time_cell
 from millrace.schemas import DOUBLE, SHOP_ORDER
-from millrace.sources.files import read_table
+from millrace.sources.files import read_csv, read_table
 from millrace.sources.replay import as_csv_files, in_loads
 from millrace.storage import scratch_folder
 
@@ -74,6 +74,24 @@ GROUP BY ordinal, column_name
 """
 
 
+def load_orders_with_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the CSV export without a schema as a typed view, and return its cells laid flat."""
+    export = read_csv(spark, as_csv_files(_export(spark, data_dir)), multiline=True)
+    return orders.flat_cells(with_inferred_types(export))
+
+
+TYPED_CELLS_SQL = f"""
+SELECT row_no, column_name, inferred_type,
+       CASE WHEN inferred_type LIKE '%int' THEN cell::BIGINT END AS int_value,
+       CASE WHEN inferred_type = 'double' THEN cell::DOUBLE END AS double_value,
+       CASE WHEN inferred_type = 'timestamp' THEN cell::TIMESTAMP END AS time_value,
+       CASE WHEN inferred_type = 'string' THEN cell END AS text_value
+FROM (FROM shop_orders UNPIVOT (cell FOR column_name IN ({", ".join(SHOP_ORDER.names)})))
+JOIN ({CELL_TYPES_SQL}) USING (column_name)
+WHERE cell <> ''
+"""
+
+
 def label_orders_from_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported orders labelled open, closed or unknown from a small local lookup."""
     export = _export(spark, data_dir).select("row_no", "id", "status")
@@ -145,3 +163,28 @@ WITH RECURSIVE links AS (
 )
 SELECT id, root_id, depth FROM links LEFT JOIN chains USING (id)
 """
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How orders move between statuses over the successive exports, and how long they wait."""
+    return orders.status_transitions(_export(spark, data_dir))
+
+
+STATUS_MOVES_SQL = f"""
+WITH stays AS (
+    SELECT id, row_no, status, {time_cell("date_modified")} AS modified
+    FROM shop_orders
+    WHERE id <> '' AND modified IS NOT NULL
+    QUALIFY lag([status]) OVER (PARTITION BY id ORDER BY modified, row_no) IS DISTINCT FROM [status]
+), moves AS (
+    SELECT id, status AS from_status, lead(status) OVER versions AS to_status,
+           date_diff('second', modified, lead(modified) OVER versions) AS wait
+    FROM stays
+    WINDOW versions AS (PARTITION BY id ORDER BY modified, row_no)
+)
+SELECT from_status, to_status, count(*) AS moves, count(DISTINCT id) AS order_count,
+       avg(wait) AS mean_wait, median(wait) AS median_wait, max(wait) AS max_wait
+FROM moves
+WHERE wait IS NOT NULL
+GROUP BY ALL
+"""

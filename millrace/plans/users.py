@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.jobs import salary_model, users
 from millrace.operators.execution import concurrently
 from millrace.operators.paging import paginate
+from millrace.operators.profiling import profile_columns
 from millrace.operators.stacking import labelled_union
 from millrace.plans.sql_parts import decimal_cell, integer_cell, time_cell
-from millrace.schemas import USER_LINE
+from millrace.schemas import TEXT, TIME, USER_LINE
 from millrace.sinks.batches import BatchFolder
 from millrace.sinks.files import export_csv
 from millrace.sources.files import read_back, read_table
@@ -121,3 +122,25 @@ def estimate_user_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     estimates = salary_model.estimate(_users(spark, data_dir))
     log.info("Salary estimates: %s", salary_model.held_out_error(estimates).first().asDict())
     return estimates
+
+
+def profile_user_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full, how varied and in what range each column of the user table is."""
+    return profile_columns(_users(spark, data_dir))
+
+
+COLUMN_PROFILES_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
+           count(*) FILTER (text = '') AS empty_count, count(DISTINCT cell) AS distinct_count,
+           coalesce(max(equals), 0) AS top_count, min(text) AS min_text, max(text) AS max_text,
+           min(time) AS min_time, max(time) AS max_time,
+           min(finite) AS min_number, max(finite) AS max_number, favg(finite) AS mean_number
+    FROM (SELECT {name} AS cell, count(cell) OVER (PARTITION BY cell) AS equals,
+                 {name if kind == TEXT else "NULL"}::VARCHAR AS text,
+                 {name if kind == TIME else "NULL"}::TIMESTAMP AS time,
+                 {"NULL" if kind in (TEXT, TIME) else name}::DOUBLE AS number,
+                 CASE WHEN isfinite(number) THEN number END AS finite
+          FROM user_profiles)"""
+    for name, kind in ((field.name, field.dataType) for field in USER_LINE)
+)

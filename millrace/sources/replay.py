@@ -73,6 +73,16 @@ def as_text_files(rows: DataFrame, column: str) -> str:
     return folder
 
 
+def through_document_files(files: DataFrame) -> DataFrame:
+    """Write each ``body`` as a file of its own, and read the folder back with each ``file_id``."""
+    folder, files = _new_path(files), files.select("file_id", "body")
+    if files.isEmpty():
+        return files
+    files.write.partitionBy("file_id").text(folder)
+    texts = files.sparkSession.read.schema(files.schema).text(folder, wholetext=True)
+    return texts.select(*files.columns)
+
+
 def as_csv_files(rows: DataFrame, header: bool = True, batches: int = 1) -> str:
     """A folder of quoted CSV files that hold ``rows``, enough of them for ``batches`` batches."""
     folder = _new_path(rows)

@@ -3,10 +3,13 @@
 import json
 import random
 
+import pytest
+
 from millrace.jobs import nested, person_files
+from millrace.sources.replay import through_document_files
 from tests import by_hand
 from tests.payloads import AWKWARD, damaged, random_payloads
-from tests.support import bag, table
+from tests.support import at, bag, table
 
 
 def files(spark, bodies):
@@ -79,3 +82,35 @@ def test_array_elements_keep_nulls_and_count_all_records(spark):
     bodies = ['[{"array":[]},{"string":"s","array":[5,null,5],"dict":{"key":"k"}}]', '{"array":[1]']
     elements = nested.array_elements(nested.load_records(files(spark, bodies)))
     assert bag(elements) == bag((0, 2, pos, n, "s", "k") for pos, n in enumerate([5, None, 5], 1))
+
+
+def test_conversion_merges_types_keeps_case_and_skips_unreadable_files(spark, tmp_path):
+    bodies = [
+        '{\n"a": [1, null, 2], "A": true, "n": 1, "mixed": {"x": [1]}, "empty": {}\n}',
+        '[{"n": 2.5, "mixed": "\\u00e9", "o": [{"b.c": [[7]]}]}, {"n": 2.5, "a": null}]',
+        *['[{"cut": 1}, {"off"', '[{"with": 1}, null]', "", "[]"],
+    ]
+    nested.convert_to_parquet(through_document_files(files(spark, bodies)), f"{tmp_path}/table")
+    leaves = nested.stored_leaves(spark, f"{tmp_path}/table").collect()
+    assert bag([value for value in row if value is not None] for row in leaves) == bag(
+        [
+            *[(0, "a[1]", "bigint", 1), (0, "a[3]", "bigint", 2), (0, "A", "boolean", True)],
+            *[(0, "n", "double", 1.0), (1, "n", "double", 2.5), (1, "n", "double", 2.5)],
+            *[(0, "mixed", "string", '{"x":[1]}'), (1, "mixed", "string", "é")],
+            (1, "o[1].b.c[1][1]", "bigint", 7),
+        ]
+    )
+
+
+@pytest.mark.parametrize("bodies", [[], ["{}"]])
+def test_conversion_without_any_field(spark, tmp_path, bodies):
+    nested.convert_to_parquet(through_document_files(files(spark, bodies)), f"{tmp_path}/table")
+    assert nested.stored_leaves(spark, f"{tmp_path}/table").isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/table").count() == len(bodies)
+
+
+def test_a_copied_file_names_the_one_that_arrived_first(spark):
+    arrivals = [(1, 5, "{}"), (2, 0, "{}"), (3, 0, "{}"), (4, 0, "{} "), (5, 0, "\n"), (6, 1, "\n")]
+    rows = [(file_id, at(minutes), body) for file_id, minutes, body in arrivals]
+    dropped = table(spark, "file_id long, arrived_at timestamp_ntz, body string", rows)
+    assert bag(person_files.copied_files(dropped)) == bag([(1, 2), (3, 2)])

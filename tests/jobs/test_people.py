@@ -66,3 +66,9 @@ def test_every_person_lands_in_exactly_one_folder(spark, tmp_path):
     assert bag(spark.read.parquet(f"{tmp_path}/ok").select("pos")) == bag([(1,)])
     invalid = spark.read.parquet(f"{tmp_path}/bad").select("pos", "broken_rules")
     assert dict(invalid.collect()) == {2: ["bad_month"], 3: ["id_missing", "name_missing"]}
+
+
+def test_people_without_a_salary_count_but_do_not_lower_the_mean(spark):
+    sent = message(0, [{"salary": 1}, {"salary": 4}, {}], at(0)), message(1, {"salary": "x"}, at(1))
+    means = people.mean_salary_per_timestamp(decoded(spark, *sent))
+    assert bag(means) == bag([(at(0), 3, 2.5), (at(1), 1, None)])

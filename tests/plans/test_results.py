@@ -23,6 +23,7 @@ from tests.support import assert_matches_sql, open_tables, plan_text
 STATEMENTS = {
     feed.publish_person_files: feed.PUBLISHED_PEOPLE_SQL,
     feed.consume_people_to_sinks: feed.PEOPLE_PER_SINK_SQL,
+    feed.erase_people_from_sinks: feed.REMAINING_PEOPLE_SQL,
     feed.person_files_to_sinks: feed.FED_PEOPLE_SQL,
     feed.first_person_per_timestamp_in_batch: feed.DAILY_FIRST_PEOPLE_SQL,
     feed.audit_message_batches: feed.AUDITED_BATCHES_SQL,
@@ -38,6 +39,8 @@ STATEMENTS = {
     figures.stream_first_person_per_timestamp: figures.FIRST_PEOPLE_SQL,
     figures.stream_word_count: figures.TOPIC_WORD_COUNTS_SQL,
     figures.stream_drop_resent_messages: figures.DISTINCT_MESSAGES_SQL,
+    figures.stream_sender_sessions: figures.CLOSED_SESSIONS_SQL,
+    figures.stream_join_person_topics: figures.MATCHED_PEOPLE_SQL,
     messages.quarantine_bad_messages: messages.BAD_MESSAGES_SQL,
     messages.audit_topic_offsets: messages.OFFSET_GAPS_SQL,
     messages.late_messages: messages.LATE_MESSAGES_SQL,
@@ -48,10 +51,12 @@ STATEMENTS = {
     nested.nested_array_elements: nested.ARRAY_ELEMENTS_SQL,
     orders.pending_and_large_orders: orders.PENDING_AND_LARGE_SQL,
     orders.infer_order_csv_schema: orders.CELL_TYPES_SQL,
+    orders.load_orders_with_inferred_types: orders.TYPED_CELLS_SQL,
     orders.label_orders_from_lookup: orders.LABELLED_ORDERS_SQL,
     orders.merge_order_updates: orders.CURRENT_ORDERS_SQL,
     orders.order_totals_by_status: orders.ORDER_TOTALS_SQL,
     orders.order_root_ancestors: orders.ROOT_ORDERS_SQL,
+    orders.order_status_transitions: orders.STATUS_MOVES_SQL,
     people.decode_people: people.DECODED_PEOPLE_SQL,
     people.number_people_per_timestamp: people.ARRIVAL_NUMBERS_SQL,
     people.salary_extremes_per_timestamp: people.SALARY_EXTREMES_SQL,
@@ -85,6 +90,7 @@ STATEMENTS = {
     users.paginate_all_users: users.ALL_PAGES_SQL,
     users.export_users_csv: users.USERS_PER_LAYOUT_SQL,
     users.stream_user_csv: users.TYPED_USER_LINES_SQL,
+    users.profile_user_columns: users.COLUMN_PROFILES_SQL,
     words.word_count: words.WORD_COUNTS_SQL,
     words.repeated_words: words.REPEATED_WORDS_SQL,
     words.tokenize_lines: words.PLACED_WORDS_SQL,
@@ -107,3 +113,10 @@ def test_plan_matches_its_statement(spark, data_root, plan):
 @pytest.mark.parametrize("plan", WITHOUT_TOPIC_STREAMS, ids=lambda plan: plan.__name__)
 def test_plan_matches_its_statement_on_roughened_tables(spark, roughened, plan):
     assert_matches_sql(plan(spark, str(roughened)), open_tables(roughened), STATEMENTS[plan])
+
+
+def test_sized_files_hold_the_people_of_their_batch(spark, data_root):
+    data_dir = data_root / "sf0.001"
+    files = feed.store_batches_in_sized_files(spark, str(data_dir))
+    assert_matches_sql(files.drop("largest_file"), open_tables(data_dir), feed.PEOPLE_PER_BATCH_SQL)
+    assert files.where("largest_file != people").isEmpty()
