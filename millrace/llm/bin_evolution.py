@@ -53,7 +53,7 @@ class Island:
         return np.bincount(packing + 1, self.sizes)[1:].astype(np.int64)
 
     def cross(self, host: np.ndarray, donor: np.ndarray) -> np.ndarray:
-        """Inject well-filled bins of ``donor`` whole, and break up the host's that share an item."""
+        """Inject well-filled bins of ``donor`` whole; break up the host's that share an item."""
         fills = self.fills(donor)
         well_filled = np.flatnonzero(fills >= fills.mean())
         is_injected = np.isin(donor, self._some(well_filled, _MOST_INJECTED_BINS))

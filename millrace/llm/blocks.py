@@ -1,8 +1,8 @@
 """A corpus dealt into blocks of bounded size, for jobs that pass over it several times.
 
-A pass learns something about a block and addresses it to that block's number. The next pass meets
-those notes beside the block's texts. All passes belong to one query and read the same shuffle, so
-the texts cross the network once, and Spark can redo whatever a lost executor held.
+A pass learns something about a block and addresses it to its number in a column ``block``. The next
+pass meets those notes beside the block's texts. All passes belong to one query and read the same
+shuffle, so the texts are shuffled once, and Spark can redo whatever a lost executor held.
 """
 
 from collections.abc import Callable
@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.texts import Columns, as_batch, text_digest, utf8_bytes
+from millrace.llm.tasks import Columns, per_group, per_group_with
+from millrace.llm.texts import text_digest, utf8_bytes
 from millrace.session import shuffle_width
 
 BLOCK_BYTES = 4 << 20
@@ -50,31 +51,15 @@ class Blocks:
 
     def apply(self, function: Callable[[Block], Columns], schema: str) -> DataFrame:
         """The rows that ``function`` makes of each block."""
-        return per_group(self._rows, "block", lambda rows: function(Block(rows)), schema)
+        return per_group(self._rows, ["block"], lambda rows: function(Block(rows)), schema)
 
     def apply_with(
         self, notes: DataFrame, function: Callable[[Block, pa.Table], Columns], schema: str
     ) -> DataFrame:
-        """The rows that ``function`` makes of each block and the notes with its ``block`` number."""
-        batch_of = as_batch(schema)
-
-        def apply(rows: pa.Table, its_notes: pa.Table) -> pa.Table:
-            return pa.table(batch_of(function(Block(rows), its_notes)))
-
-        together = self._rows.groupBy("block").cogroup(notes.groupBy("block"))
-        return together.applyInArrow(apply, schema)
-
-
-def per_group(
-    rows: DataFrame, key: str, function: Callable[[pa.Table], Columns], schema: str
-) -> DataFrame:
-    """The rows that ``function`` makes of each group. The caller bounds the groups' size."""
-    batch_of = as_batch(schema)
-
-    def apply(group: pa.Table) -> pa.Table:
-        return pa.table(batch_of(function(group)))
-
-    return rows.groupBy(key).applyInArrow(apply, schema)
+        """The rows that ``function`` makes of each block and the notes with its number."""
+        return per_group_with(
+            self._rows, notes, ["block"], lambda rows, its: function(Block(rows), its), schema
+        )
 
 
 def in_blocks(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
@@ -92,7 +77,7 @@ def in_blocks(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
         F.col("doc_id").cast("long"),
         utf8_bytes("text").alias("text"),
         text_digest("text").alias("digest"),
-    ).withColumn("block", F.pmod(F.xxhash64("doc_id", "digest"), F.lit(count)).cast("int"))
+    ).withColumn("block", F.pmod(F.xxhash64("doc_id", "digest"), F.lit(count)))
     same_text = Window.partitionBy("digest")
     copied = (
         rows.groupBy("digest", "block")

@@ -89,7 +89,7 @@ def nearest_substring(pattern: list[bytes], text: list[bytes]) -> int:
 
 
 def _edited_strings(count: int, length: int, edits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Random strings, and windows on copies after random substitutions, insertions and deletions."""
+    """Random strings, and windows on copies with substitutions, insertions and deletions."""
     random = np.random.default_rng([length, edits])
     originals = random.integers(1, 1 << 64, (count, length + edits + 1), np.uint64)
     copies, places = originals, np.arange(originals.shape[1])

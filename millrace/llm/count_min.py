@@ -2,108 +2,159 @@
 
 A sketch that can tell once from twice needs several counters for every key, so no machine could
 hold it. Each block sketches its own keys, and lists only the counters it touched. The counters are
-cut into shards, a task adds up one shard of all the sketches, and each block gets back those of
-its counters that exceed one. A key's estimate, the least of its counters, is never too low.
+cut into shards, a task adds up one shard of many sketches, and each block gets back those of its
+counters that exceed one. A key's estimate, the least of its counters, is never too low.
+
+Very many blocks are merged in a few rounds, each over more blocks and narrower shards. So at any
+size a task holds about one block's worth of counters, and a shuffled row holds thousands.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from millrace.llm.arrays import mix, odd_multipliers, offsets_of, run_offsets
-from millrace.llm.blocks import Block, Blocks, per_group
-from millrace.llm.texts import Columns
+from millrace.llm.blocks import Block, Blocks
+from millrace.llm.tasks import Columns, per_group, per_group_with
 
 _DEPTH = 2
 _WIDTH_PER_KEY = 32
-_LARGEST = np.iinfo(np.uint32).max
-_SHARD_OF_BLOCK = "block int, shard int, counters binary"
+_PART = "block long, shard long, first_cell long, counters binary"
+_MERGER = ["group", "shard"]
 
 
 @dataclass(frozen=True)
 class CountMin:
-    """The shape of a sketch: rows of ``width`` counters, cut into shards of ``shard_size``."""
+    """A sketch with rows of ``width`` counters, merged from ``fan_in`` parts at a time."""
 
     width: int
-    shard_size: int
+    fan_in: int = 512
 
     @classmethod
-    def sized(cls, keys: int, shards: int) -> "CountMin":
+    def sized(cls, keys: int) -> "CountMin":
         """A sketch that takes about one in a thousand of so many unique keys for repeated."""
-        width = max(keys, 1) * _WIDTH_PER_KEY
-        return cls(width, min(_DEPTH * width // shards + 1, _LARGEST))
+        return cls(max(keys, 1) * _WIDTH_PER_KEY)
 
     def count(self, blocks: Blocks, keys_of: Callable[[Block], np.ndarray]) -> DataFrame:
         """Sketch the 64-bit keys of all blocks. The result is notes for :meth:`estimate`."""
-        sketches = blocks.apply(lambda block: self._sketch(block, keys_of(block)), _SHARD_OF_BLOCK)
-        return per_group(sketches, "shard", _merge_shard, _SHARD_OF_BLOCK)
+        rounds = next(rounds for rounds in count(1) if self.fan_in**rounds >= blocks.count)
+        ways = next(ways for ways in count(1) if ways**rounds >= blocks.count)
+        narrowest = math.ceil(_DEPTH * self.width / ways**rounds)
+        widest, *narrower = (narrowest * ways**power for power in reversed(range(rounds)))
+
+        def sketch(block: Block) -> Columns:
+            keys = keys_of(block)
+            touched = np.concatenate([self._cells(keys, row) for row in range(_DEPTH)])
+            return _in_shards(block.number, *np.unique(touched, return_counts=True), widest)
+
+        return _with_totals(blocks.apply(sketch, _PART), ways, narrower)
 
     def estimate(self, keys: np.ndarray, notes: pa.Table) -> np.ndarray:
         """For keys that a block has sketched, at least the number of times they occur."""
-        estimates = np.ones(len(keys), np.int64)
-        if not len(notes):
-            return estimates
-        notes = notes.sort_by("shard")
-        cells, totals, offsets = _unpack(notes)
-        shards = notes["shard"].to_numpy().astype(np.int64)
-        cells = cells + np.repeat(shards * self.shard_size, np.diff(offsets))
-        repeated, least = np.arange(len(keys)), np.full(len(keys), _LARGEST)
-        for row in range(_DEPTH):
-            wanted = self._cells(keys[repeated], row)
-            places = np.searchsorted(cells[:-1], wanted)
-            found = cells[places] == wanted
-            repeated, least = repeated[found], np.minimum(least, totals[places])[found]
-        estimates[repeated] = least
+        total_of = _lookup(notes)
+        estimates = total_of(self._cells(keys, 0))
+        for row in range(1, _DEPTH):
+            repeated = np.flatnonzero(estimates > 1)
+            totals = total_of(self._cells(keys[repeated], row))
+            estimates[repeated] = np.minimum(estimates[repeated], totals)
         return estimates
 
     def _cells(self, keys: np.ndarray, row: int) -> np.ndarray:
         hashes = mix(keys + odd_multipliers(_DEPTH)[row])
         return (hashes % self.width).astype(np.int64) + row * self.width
 
-    def _sketch(self, block: Block, keys: np.ndarray) -> Columns:
-        touched = np.concatenate([self._cells(keys, row) for row in range(_DEPTH)])
-        cells, counts = np.unique(touched, return_counts=True)
-        shards = cells // self.shard_size
-        offsets = run_offsets(shards)
-        return {
-            "block": np.full(len(offsets) - 1, block.number),
-            "shard": shards[offsets[:-1]],
-            "counters": _pack(cells - shards * self.shard_size, counts, offsets),
-        }
-
-
-def _merge_shard(sketches: pa.Table) -> Columns:
-    cells, counts, offsets = _unpack(sketches)
-    _, cell_numbers = np.unique(cells, return_inverse=True)
-    totals = np.bincount(cell_numbers, counts)[cell_numbers]
+
+def _with_totals(parts: DataFrame, ways: int, narrower: list[int]) -> DataFrame:
+    """The parts with totals over all blocks for counts, less the counters that stay at one.
+
+    A group of ``ways`` blocks acts as one block in the next round, which has ``narrower`` shards.
+    """
+
+    def coarser(name: str) -> Column:
+        return F.call_function("div", name, F.lit(ways))
+
+    def answer_at_once(its_parts: pa.Table) -> Columns:
+        cells, counts, offsets = _unpack(its_parts)
+        _, numbers = np.unique(cells, return_inverse=True)
+        return _answers(its_parts, cells, np.bincount(numbers, counts)[numbers], offsets)
+
+    def pass_on(its_parts: pa.Table) -> Columns:
+        cells, counts, _ = _unpack(its_parts)
+        distinct, numbers = np.unique(cells, return_inverse=True)
+        group = its_parts["group"][0].as_py()
+        return _in_shards(group, distinct, np.bincount(numbers, counts), narrower[0])
+
+    def pass_back(its_parts: pa.Table, totals: pa.Table) -> Columns:
+        cells, _, offsets = _unpack(its_parts)
+        return _answers(its_parts, cells, _lookup(totals)(cells), offsets)
+
+    parts = parts.withColumn("group", coarser("block"))
+    if not narrower:
+        return per_group(parts, _MERGER, answer_at_once, _PART)
+    totals = _with_totals(per_group(parts, _MERGER, pass_on, _PART), ways, narrower[1:])
+    totals = totals.withColumns({"group": F.col("block"), "shard": coarser("shard")})
+    return per_group_with(parts, totals, _MERGER, pass_back, _PART)
+
+
+def _in_shards(block: int, cells: np.ndarray, counts: np.ndarray, shard_size: int) -> Columns:
+    offsets = run_offsets(cells // shard_size)
+    shards = cells[offsets[:-1]] // shard_size
+    return {"block": np.full(len(shards), block), "shard": shards, **_pack(cells, counts, offsets)}
+
+
+def _answers(parts: pa.Table, cells: np.ndarray, totals: np.ndarray, offsets: np.ndarray) -> Columns:
     repeated = np.flatnonzero(totals > 1)
     sizes = np.diff(np.searchsorted(repeated, offsets))
-    return {
-        "block": sketches["block"].filter(sizes > 0),
-        "shard": sketches["shard"].filter(sizes > 0),
-        "counters": _pack(cells[repeated], totals[repeated], offsets_of(sizes[sizes > 0])),
-    }
-
-
-def _pack(cells: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> list[bytes]:
-    """Each ascending run of counters in about two bytes apiece: gaps and counts, by byte plane."""
-    pairs = np.empty((len(cells), 2), "<u4")
-    pairs[:, 0], pairs[:, 1] = np.diff(cells, prepend=0), np.minimum(counts, _LARGEST)
-    pairs[offsets[:-1], 0] = cells[offsets[:-1]]
-    planes, compress = pairs.view(np.uint8).T, zstandard.ZstdCompressor(1).compress
-    return [compress(planes[:, start:end].tobytes()) for start, end in zip(offsets, offsets[1:])]
-
-
-def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    runs = [
-        np.frombuffer(decompress(packed), np.uint8).reshape(8, -1).T.copy().view("<u4")
-        for packed in rows["counters"].to_pylist()
-    ]
-    cells = np.concatenate([np.cumsum(pairs[:, 0], dtype=np.int64) for pairs in runs])
-    counts = np.concatenate([pairs[:, 1] for pairs in runs])
-    return cells, counts, offsets_of([len(pairs) for pairs in runs])
+    addresses = {name: parts[name].filter(sizes > 0) for name in ("block", "shard")}
+    return {**addresses, **_pack(cells[repeated], totals[repeated], offsets_of(sizes[sizes > 0]))}
+
+
+def _lookup(answers: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+    """The total of each given cell, which is 1 for a cell that the answers leave out."""
+    if not len(answers):
+        return np.ones_like
+    cells, totals, _ = _unpack(answers.sort_by("first_cell"))
+
+    def total_of(wanted: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(cells[:-1], wanted)
+        return np.where(cells[places] == wanted, totals[places], 1)
+
+    return total_of
+
+
+def _pack(cells: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> Columns:
+    """Ascending runs of counters in about two bytes apiece: the byte planes of gaps and counts."""
+
+    def planes_of(numbers: np.ndarray) -> np.ndarray:
+        needed = (int(numbers.max(initial=1)).bit_length() + 7) // 8
+        return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T[:needed]
+
+    gaps = np.diff(cells, prepend=0)
+    gaps[offsets[:-1]] = 0
+    both = planes_of(gaps), planes_of(counts)
+    heading, compress = bytes(map(len, both)), zstandard.ZstdCompressor(1).compress
+    runs = (b"".join(p[:, start:end].tobytes() for p in both) for start, end in pairwise(offsets))
+    return {"first_cell": cells[offsets[:-1]], "counters": [heading + compress(r) for r in runs]}
+
+
+def _unpack(parts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The cells and counts of all parts, and where each part's begin."""
+
+    def numbers_of(planes: np.ndarray) -> np.ndarray:
+        return sum(plane.astype(np.int64) << 8 * place for place, plane in enumerate(planes))
+
+    cells, counts, decompress = [], [], zstandard.ZstdDecompressor().decompress
+    for first, packed in zip(parts["first_cell"].to_pylist(), parts["counters"].to_pylist()):
+        gap_planes, count_planes = packed[:2]
+        planes = np.frombuffer(decompress(packed[2:]), np.uint8)
+        planes = planes.reshape(gap_planes + count_planes, -1)
+        cells.append(first + np.cumsum(numbers_of(planes[:gap_planes])))
+        counts.append(numbers_of(planes[gap_planes:]))
+    return np.concatenate(cells), np.concatenate(counts), offsets_of(list(map(len, cells)))

@@ -1,8 +1,10 @@
 """Finding benchmark items in documents, also where words were changed, added or left out."""
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,8 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import merge_spans, ranges, run_offsets, window_hashes
 from millrace.llm.cgk import PADDING, WalkHash, nearest_substring
-from millrace.llm.texts import Words, map_texts, text_digest, unused_name, utf8_bytes
+from millrace.llm.tasks import map_texts
+from millrace.llm.texts import Words, text_digest, utf8_bytes
 from millrace.operators.execution import materialize
 from millrace.operators.joins import enrich
 
@@ -45,6 +48,11 @@ class LeakRule:
     def edits(self, length: int) -> int:
         return length * self.edit_percent // 100
 
+    def passages(self, length: int) -> Iterator[tuple[int, int]]:
+        """The spans of words to seek of an item of this length."""
+        count = math.ceil(length / self.max_words) if length >= self.min_words else 0
+        return ((length * cut // count, length * (cut + 1) // count) for cut in range(count))
+
 
 def find_leaks(
     documents: DataFrame,
@@ -75,21 +83,21 @@ def find_leaks(
     if parts == 1:
         return documents.withColumn("leaks", leaks_of(0))
 
-    digest, found = unused_name(documents, "digest"), []
-    documents = documents.drop("leaks").withColumn(digest, text_digest("text"))
+    digest, found = text_digest("text").alias("digest"), []
     for part in range(parts):
         searched = documents.select(digest, leaks_of(part).alias("leaks"))
-        found.append(materialize(searched.select(digest, F.inline("leaks"))))
+        found.append(materialize(searched.select("digest", F.inline("leaks"))))
     by_text = (
         reduce(DataFrame.union, found)
-        .groupBy(digest, "item_id")
+        .groupBy("digest", "item_id")
         .agg(F.min("edit_distance").alias("edit_distance"))
-        .groupBy(digest)
+        .groupBy("digest")
         .agg(F.sort_array(F.collect_list(F.struct("edit_distance", "item_id"))).alias("leaks"))
     )
-    joined = enrich(documents, materialize(by_text), digest, keep_unmatched=True)
-    own_columns = joined.drop(digest, f"lookup_{digest}")
-    return own_columns.withColumn("leaks", F.coalesce("leaks", F.array()))
+    rows = documents.select(digest, F.struct("*").alias("row"))
+    joined = enrich(rows, materialize(by_text), "digest", keep_unmatched=True)
+    with_leaks = F.col("row").withField("leaks", F.coalesce("leaks", F.array()))
+    return joined.select(with_leaks.alias("row")).select("row.*")
 
 
 def _words(texts: list[bytes]) -> Words:
@@ -105,11 +113,9 @@ class ItemIndex:
         words = _words([bytes(text) for _, text in items])
         self._rule, self._spelling = rule, words.spelled_out()
         passages = [
-            (item_id, start, end - start)
+            (item_id, first + start, end - start)
             for (item_id, _), first, count in zip(items, words.offsets, words.counts)
-            if count >= rule.min_words
-            for cuts in [np.linspace(first, first + count, -(-count // rule.max_words) + 1, dtype=int)]
-            for start, end in zip(cuts, cuts[1:])
+            for start, end in rule.passages(count)
         ]
         self._item_ids = [item_id for item_id, _, _ in passages]
         self._starts, lengths = np.array([row[1:] for row in passages], np.int64).reshape(-1, 2).T
@@ -119,13 +125,13 @@ class ItemIndex:
         self._lengths_with_pair = np.zeros(1 << (64 - self._slot_shift), np.uint64)
         pair_slots, self._tables = self._pair_slots(symbols), {}
         for length in np.unique(lengths).tolist():
-            members = np.flatnonzero(lengths == length)
+            members = np.flatnonzero(lengths == length).astype(np.int32)
             places = self._starts[members, None] + np.arange(length)
             self._lengths_with_pair[pair_slots[places[:, :-1]]] |= _flag(length)
             walks = WalkHash.for_recall(length, rule.edits(length), rule.recall)
             keys = walks.keys(symbols[places]).ravel()
             order = np.argsort(keys)
-            self._tables[length] = walks, keys[order], members[order % len(members)].astype(np.int32)
+            self._tables[length] = walks, keys[order], members[order % len(members)]
 
     def leaks(self, texts: list[bytes]) -> list[list[tuple[int, int | None]]]:
         """For each text, the edit distance and id of every item that it leaks, nearest first."""
@@ -171,10 +177,11 @@ class ItemIndex:
             rows = np.searchsorted(words.offsets, windows, "right") - 1
             text_starts, text_ends = words.offsets[rows], words.offsets[rows + 1]
             places = windows[:, None] + np.arange(length)
-            content = np.where(places < text_ends[:, None], symbols.take(places, mode="clip"), PADDING)
+            content = symbols.take(places, mode="clip")
+            content[places >= text_ends[:, None]] = PADDING
             # Repetitive text has many windows, but few distinct ones to embed.
-            distinct, of_window = np.unique(content.view(f"V{8 * length}")[:, 0], return_inverse=True)
-            keys = walks.keys(distinct.view(np.uint64).reshape(-1, length))[:, of_window].ravel()
+            distinct, numbers = np.unique(content.view(f"V{8 * length}")[:, 0], return_inverse=True)
+            keys = walks.keys(distinct.view(np.uint64).reshape(-1, length))[:, numbers].ravel()
             firsts = np.searchsorted(item_keys, keys)
             counts = np.searchsorted(item_keys, keys, "right") - firsts
             window = np.repeat(np.arange(len(keys)) % len(windows), counts)
@@ -183,8 +190,7 @@ class ItemIndex:
             lows = np.maximum(windows - length, text_starts)
             highs = np.minimum(windows + 2 * length, text_ends)
             order = np.argsort(match)
-            runs = run_offsets(match[order])
-            for first, end in zip(runs, runs[1:]):
+            for first, end in pairwise(run_offsets(match[order])):
                 colliding = window[order[first:end]]
                 for span in zip(*merge_spans(lows[colliding], highs[colliding])):
                     yield *divmod(match[order[first]], len(self._starts)), *span

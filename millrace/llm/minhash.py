@@ -1,7 +1,7 @@
 """Shingles, MinHash signatures, and the tests that a pair of texts must pass to be linked."""
 
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from math import comb
 
 import numpy as np
@@ -50,8 +50,9 @@ class Similarity:
         padded = np.zeros(starts[-1], np.uint64)
         padded[ranges(starts[:-1], words.counts)] = words.hashes()
         counts = np.maximum(padded_counts - width + 1, 0)
-        hashes, offsets = window_hashes(padded, width)[ranges(starts[:-1], counts)], offsets_of(counts)
-        for first, end in zip(offsets.tolist(), offsets[1:].tolist()):
+        hashes = window_hashes(padded, width)[ranges(starts[:-1], counts)]
+        offsets = offsets_of(counts)
+        for first, end in pairwise(offsets.tolist()):
             hashes[first:end].sort()
         is_new = np.ones(len(hashes) + 1, bool)
         is_new[1:-1] = hashes[1:] != hashes[:-1]
@@ -71,10 +72,10 @@ class Similarity:
                 np.minimum(so_far, np.minimum.reduceat(permuted, starts), out=so_far)
         return mix(least.T + multipliers)
 
-    def may_link(self, one_size: np.ndarray, other_size: np.ndarray, unshared: np.ndarray) -> np.ndarray:
+    def may_link(self, one: np.ndarray, other: np.ndarray, unshared: np.ndarray) -> np.ndarray:
         """Whether sets of these sizes can be linked if at least ``unshared`` shingles differ."""
-        unshared = np.maximum(unshared, np.abs(one_size - other_size))
-        return (100 + self.percent) * unshared <= (100 - self.percent) * (one_size + other_size)
+        unshared = np.maximum(unshared, np.abs(one - other))
+        return (100 + self.percent) * unshared <= (100 - self.percent) * (one + other)
 
     def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         """The set itself, as words."""

@@ -12,6 +12,7 @@ groups have to meet, in tiles of bounded size, so no link that would change a gr
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,12 @@ from millrace.llm.arrays import offsets_of, owners, ranges, run_offsets
 from millrace.llm.blocks import BLOCK_BYTES, Block, in_blocks
 from millrace.llm.count_min import CountMin
 from millrace.llm.minhash import Similarity, parities
-from millrace.llm.texts import Columns, as_batch, text_digest
+from millrace.llm.tasks import Columns, map_batches
+from millrace.llm.texts import text_digest
 from millrace.operators.execution import materialize
 from millrace.operators.graphs import connected_components
 from millrace.operators.joins import enrich
-from millrace.operators.windows import group_max, ordered_groups
+from millrace.operators.windows import group_max, group_min, ordered_groups
 
 TILE_SIZE = 512
 
@@ -87,17 +89,8 @@ def _components(
     members = materialize(posted.drop("text").join(groups, "node"))
 
     bridges = _confirmed(_pairs_across_groups(members, similarity, tile_size), posted, similarity)
-    for end in ("a", "b"):
-        group_of = members.select(F.col("node").alias(end), "group")
-        bridges = bridges.join(group_of, end).drop(end).withColumnRenamed("group", end)
-    firsts = members.groupBy(F.col("group").alias("node")).agg(F.min("first_id").alias("first_id"))
-    joined = materialize(firsts.join(connected_components(firsts, bridges), "node"))
-    least = joined.groupBy("component").agg(F.min("first_id").alias("least_id"))
-    names = materialize(joined.join(least, "component").select("node", "least_id"))
-
-    named = enrich(members.select("digest", "group"), names, "group", "node")
     rows = profiles.select("doc_id", "digest", "first_id", "n_shingles")
-    rows = enrich(rows, materialize(named.select("digest", "least_id")), "digest", keep_unmatched=True)
+    rows = enrich(rows, materialize(_least_ids(members, bridges)), "digest", keep_unmatched=True)
     component_id = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(
         F.coalesce("least_id", "first_id")
     )
@@ -110,11 +103,22 @@ def _components(
     )
 
 
+def _least_ids(members: DataFrame, bridges: DataFrame) -> DataFrame:
+    """For the ``digest`` of each member, the ``least_id`` in the groups that bridges lead to."""
+    for end in ("a", "b"):
+        group_of = members.select(F.col("node").alias(end), "group")
+        bridges = bridges.join(group_of, end).drop(end).withColumnRenamed("group", end)
+    groups = members.groupBy(F.col("group").alias("node")).agg(F.min("first_id").alias("first_id"))
+    labelled = materialize(groups.join(connected_components(groups, bridges), "node"))
+    least = ordered_groups(labelled, ["component"], ["node"]).add(least_id=group_min("first_id"))
+    named = enrich(members, least.rows().select("node", "least_id"), "group", "node")
+    return named.select("digest", "least_id")
+
+
 def _profiles(documents: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     """A row per document. Those whose text may have a partner have a ``node`` and the rest."""
     blocks = in_blocks(documents, block_bytes)
-    postings = similarity.coordinates * blocks.total_bytes // _TYPICAL_TEXT_BYTES
-    sketch = CountMin.sized(postings, blocks.count)
+    sketch = CountMin.sized(similarity.coordinates * blocks.total_bytes // _TYPICAL_TEXT_BYTES)
 
     def postings_of(block: Block) -> np.ndarray:
         return similarity.postings(*similarity.shingle_hashes(block.originals())).ravel()
@@ -126,8 +130,8 @@ def _profiles(documents: DataFrame, similarity: Similarity, block_bytes: int) ->
 def _profile(similarity: Similarity, sketch: CountMin, block: Block, counters: pa.Table) -> Columns:
     """Prefixes only need an order of the lists that all texts agree on, which estimates give."""
     hashes, sizes = similarity.shingle_hashes(block.texts)
-    rows = np.flatnonzero(sizes)
-    postings, rows = similarity.postings(hashes, sizes)[block.is_original[rows]], rows[block.is_original[rows]]
+    rows = np.flatnonzero((sizes > 0) & block.is_original)
+    postings = similarity.postings(hashes[np.repeat(block.is_original, sizes)], sizes[rows])
     lengths = sketch.estimate(postings.ravel(), counters).reshape(postings.shape)
     may_match = (lengths > 1).sum(axis=1) >= similarity.min_matches()
 
@@ -189,13 +193,12 @@ def _pairs_across_groups(members: DataFrame, similarity: Similarity, tile_size:
         .groupBy("list", F.least(own, "other"), F.greatest(own, "other"))
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )
-    batch_of = as_batch(_PAIR)
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            yield from map(batch_of, _candidates_in_tiles(similarity, batch["entries"]))
+            yield from _candidates_in_tiles(similarity, batch["entries"])
 
-    return tiles.select("entries").mapInArrow(merge, _PAIR).distinct()
+    return map_batches(tiles.select("entries"), merge, _PAIR).distinct()
 
 
 def _candidates_in_tiles(similarity: Similarity, tiles: pa.ListArray) -> Iterator[Columns]:
@@ -209,8 +212,7 @@ def _candidates_in_tiles(similarity: Similarity, tiles: pa.ListArray) -> Iterato
     partners = np.maximum(offsets[tile + 1] - first_partner, 0)
 
     summaries = _Summaries(similarity, entries)
-    cuts = run_offsets(offsets_of(partners)[:-1] // _PAIRS_AT_ONCE)
-    for first, end in zip(cuts, cuts[1:]):
+    for first, end in pairwise(run_offsets(offsets_of(partners)[:-1] // _PAIRS_AT_ONCE)):
         ones = first + owners(partners[first:end])
         others = ranges(first_partner[first:end], partners[first:end])
         found = summaries.are_candidates(ones, others)
@@ -231,7 +233,7 @@ class _Summaries:
 
     def are_candidates(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
         """A byte per coordinate can only overcount collisions, and parities undercount changes."""
-        collisions = (self._signatures[ones] == self._signatures[others]).sum(axis=1, dtype=np.int32)
+        collisions = (self._signatures[ones] == self._signatures[others]).sum(1, dtype=np.int32)
         changes = np.bitwise_count(self._parities[ones] ^ self._parities[others])
         unshared = changes.sum(axis=1, dtype=np.int64)
         may_link = self._similarity.may_link(self._sizes[ones], self._sizes[others], unshared)
@@ -250,11 +252,12 @@ def _confirmed(pairs: DataFrame, posted: DataFrame, similarity: Similarity) -> D
         for place in np.flatnonzero(linked):
             if (text := other_texts[place].as_py()) != other_text:
                 other_text, other_set = text, similarity.shingles(text)
-            linked[place] = similarity.links(similarity.shingles(one_texts[place].as_py()), other_set)
+            one_set = similarity.shingles(one_texts[place].as_py())
+            linked[place] = similarity.links(one_set, other_set)
         return pa.array(linked)
 
     def side(end: str) -> DataFrame:
-        return posted.select(F.col("node").alias(end), F.struct(*_SUMMARY, "text").alias(f"of_{end}"))
+        return posted.select("node", F.struct(*_SUMMARY, "text")).toDF(end, f"of_{end}")
 
     is_link = F.arrow_udf(are_linked, "boolean").asNondeterministic()("of_a", "of_b")
     with_texts = enrich(materialize(pairs), side("b"), "b").join(side("a"), "a")

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import offsets_of
 from millrace.llm.bin_evolution import Island
-from millrace.llm.blocks import per_group
-from millrace.llm.texts import Columns, as_batch, text_batches, utf8_bytes
+from millrace.llm.tasks import Columns, map_rows, per_group
+from millrace.llm.texts import utf8_bytes
 from millrace.llm.tokens import Encoder, share_vocabulary
 from millrace.operators.execution import materialize
 from millrace.operators.windows import number_rows
@@ -49,23 +50,17 @@ def cut_pieces(
     32-bit numbers. A null text is empty and gives ``end_id`` alone. Each input row counts, whether
     its id is null or repeated. Other columns are ignored. ``vocabulary`` is a tokenizer's file.
     """
-    shared, batch_of = share_vocabulary(documents.sparkSession, vocabulary), as_batch(_PIECE)
+    shared = share_vocabulary(documents.sparkSession, vocabulary)
 
-    def pieces_of(encoder: Encoder, doc_id: int | None, text: bytes) -> Iterator[tuple]:
-        ids = np.append(encoder.encode(text.decode()), np.uint32(end_id)).astype("<u4")
-        ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
-        for piece, (start, end) in enumerate(zip([0, *ends], ends)):
-            yield doc_id, piece, start, end - start, ids[start:end].tobytes()
+    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
+        encoder = Encoder(shared.value)
+        for doc_id, text in rows:
+            ids = np.append(encoder.encode(text.decode()), np.uint32(end_id)).astype("<u4")
+            ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
+            for piece, (start, end) in enumerate(pairwise([0, *ends])):
+                yield doc_id, piece, start, end - start, ids[start:end].tobytes()
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in batches:
-            encoder, doc_ids = encoder or Encoder(shared.value), iter(batch["doc_id"].to_pylist())
-            for texts in text_batches(batch["text"]):
-                rows = [row for text in texts for row in pieces_of(encoder, next(doc_ids), text)]
-                yield batch_of(dict(zip(["doc_id", "piece", "start", "length", "ids"], zip(*rows))))
-
-    return documents.select("doc_id", utf8_bytes("text").alias("text")).mapInArrow(cut, _PIECE)
+    return map_rows(documents.select("doc_id", utf8_bytes("text")), cut, _PIECE)
 
 
 def pack(pieces: DataFrame, capacity: int = 1024, evolution: Evolution = Evolution()) -> DataFrame:
@@ -117,18 +112,20 @@ def sequences(packed: DataFrame) -> DataFrame:
 def _place(short: DataFrame, pools: int, capacity: int, evolution: Evolution) -> DataFrame:
     """The place of each piece by its ``number``. Sequences take the numbers of pieces as ids."""
     first_island = F.col("pool") * evolution.islands
+    its_islands = F.sequence(first_island, first_island + evolution.islands - 1)
     packings = (
         short.groupBy(((F.col("number") - 1) % pools).alias("pool"))
         .agg(F.sort_array(F.collect_list("length")).alias("lengths"))
-        .withColumn("island", F.explode(F.sequence(first_island, first_island + evolution.islands - 1)))
+        .withColumn("island", F.explode(its_islands))
     )
     # Islands are little data and much work, so adaptive execution must not merge their tasks.
     tasks = min(shuffle_width(short.sparkSession), pools * evolution.islands)
     for epoch in range(evolution.epochs):
         breed = partial(_run_epoch, capacity, evolution, epoch)
-        packings = per_group(packings.repartition(tasks, "island"), "island", breed, _PACKING)
-    finalists = packings.withColumn("pool", F.call_function("div", "island", F.lit(evolution.islands)))
-    return per_group(finalists, "pool", partial(_lay_out_best, capacity, pools), _PLACEMENT)
+        packings = per_group(packings.repartition(tasks, "island"), ["island"], breed, _PACKING)
+    pool = F.call_function("div", "island", F.lit(evolution.islands))
+    lay_out = partial(_lay_out_best, capacity, pools)
+    return per_group(packings.withColumn("pool", pool), ["pool"], lay_out, _PLACEMENT)
 
 
 def _numbers(column: pa.ChunkedArray) -> list[np.ndarray]:

@@ -1,7 +1,7 @@
 """The corpus operators wired to a folder of stored tables, with production parameters.
 
-Each plan is a function of ``(spark, data_dir)``. It reports on every row, with digests in the place
-of long outputs. Where SQL can state a result, that statement, in DuckDB's dialect, follows the plan.
+Each plan is a function of ``(spark, data_dir)``. It reports on every row, with digests for long
+outputs. Where SQL can state a result, that statement, in DuckDB's dialect, follows the plan.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,19 +31,20 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
-def packing_layout(documents: DataFrame) -> DataFrame:
-    """Where each piece of ``documents`` lies in the training sequences, and a CRC of its ids."""
+def checksummed_pieces(documents: DataFrame) -> DataFrame:
+    """The pieces of ``documents`` to pack, each with its ``ids`` and their ``ids_crc32``."""
     pieces = packing.cut_pieces(spread(documents), END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into few sequences of 1,024 tokens."""
-    return packing_layout(_documents(spark, data_dir))
+    """Where each piece of every document lies in few sequences of 1,024 tokens."""
+    pieces = checksummed_pieces(_documents(spark, data_dir))
+    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, counts and a digest of its pattern matches, and the spans of all its secrets."""
+    """Per document, counts and a digest of its pattern matches, and the spans of all secrets."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -96,7 +97,8 @@ WITH hashed AS (
 )
 SELECT page_id, strlen(payload) AS payload_bytes,
        array_to_string(list_transform(range(32), lambda digit: substr(
-           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567', ('0b' || substr(bits, 5 * digit + 1, 5))::INT + 1, 1
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567',
+           ('0b' || substr(bits, 5 * digit + 1, 5))::INT + 1, 1
        )), '') AS payload_digest,
        if(page_id = owner, 'response', 'revisit') AS record_type,
        nullif(owner, page_id) AS refers_to
@@ -144,11 +146,12 @@ FROM cut
 def cut_repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-word windows that an earlier one has."""
     cut = remove_repeated_windows(_documents(spark, data_dir), width=50)
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def cut_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that the corpus has twice."""
+    """What is left of each document without the 400-byte strings that occur twice."""
     return remove_repeated_bytes(_documents(spark, data_dir), min_length=400).select(
         "doc_id",
         "n_bytes",

@@ -1,24 +1,22 @@
 """Turning a chosen and a rejected conversation into one prompt and two masked completions."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.texts import as_batch
+from millrace.llm.tasks import map_rows
 from millrace.llm.tokens import Encoder, share_vocabulary
 from millrace.operators.execution import materialize
 from millrace.operators.windows import number_rows
 
 _SIDES = ("chosen", "rejected")
-_ROWS_AT_ONCE = 128
 _EXAMPLE = (
     "conv_id long, part long, status string, shared_turns long, "
-    "prompt string, chosen string, rejected string, prompt_ids array<int>, "
-    "chosen_ids array<int>, chosen_mask array<boolean>, "
-    "rejected_ids array<int>, rejected_mask array<boolean>"
+    "prompt string, prompt_ids array<int>, "
+    "chosen string, chosen_ids array<int>, chosen_mask array<boolean>, "
+    "rejected string, rejected_ids array<int>, rejected_mask array<boolean>"
 )
 
 
@@ -35,6 +33,24 @@ class ChatTemplate:
     trained_role: str = "assistant"
     missing_role: str = "unknown"
 
+    def render(
+        self, encoder: Encoder, turns: list[tuple[str, str]]
+    ) -> tuple[str, list[int], list[bool]]:
+        """The text, ids and loss mask of pairs of role and text.
+
+        Header and text are tokenized apart, so no token straddles the edge of the mask.
+        """
+        texts, ids, mask = [], [], []
+        for role, text in turns:
+            header = [encoder.size, *encoder.encode(f"{role}\n").tolist()]
+            body = [*encoder.encode(text).tolist(), encoder.size + 1]
+            footer = encoder.encode("\n").tolist()
+            texts.append(f"{self.opening}{role}\n{text}{self.closing}\n")
+            ids += header + body + footer
+            mask += [False] * len(header) + [role == self.trained_role] * len(body)
+            mask += [False] * len(footer)
+        return "".join(texts), ids, mask
+
 
 def format_preferences(
     chosen: DataFrame,
@@ -58,22 +74,24 @@ def format_preferences(
     template's ``missing_role``, and null ids form one conversation. Other columns are ignored.
     """
     parts = materialize(_aligned_parts(chosen, rejected, template, turns_per_part))
-    compared = parts.select("conv_id", "part", "steps").join(
-        _comparisons(parts),
-        F.col("conv_id").eqNullSafe(F.col("its_id")) & (F.col("part") == F.col("its_part")),
-    )
-    shared, batch_of = share_vocabulary(chosen.sparkSession, vocabulary), as_batch(_EXAMPLE)
+    same_part = F.col("conv_id").eqNullSafe(F.col("its_id")) & (F.col("part") == F.col("its_part"))
+    compared = parts.join(_comparisons(parts), same_part)
+    shared = share_vocabulary(chosen.sparkSession, vocabulary)
+
+    def render(rows: Iterator[tuple]) -> Iterator[tuple]:
+        encoder = Encoder(shared.value)
+        for conv_id, part, status, shared_turns, steps in rows:
+            in_prompt = max(shared_turns - part * turns_per_part, 0)
+            prompt, prompt_ids, _ = template.render(encoder, _turns(steps[:in_prompt], "chosen"))
+            good, bad = (template.render(encoder, _turns(steps[in_prompt:], s)) for s in _SIDES)
+            yield conv_id, part, status, shared_turns, prompt, prompt_ids, *good, *bad
 
-    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in batches:
-            encoder = encoder or Encoder(shared.value)
-            for at in range(0, len(batch), _ROWS_AT_ONCE):
-                rows = batch.slice(at, _ROWS_AT_ONCE).to_pylist()
-                examples = [_example(template, encoder, row) for row in rows]
-                yield batch_of({name: [row[name] for row in examples] for name in examples[0]})
+    needed = compared.select("conv_id", "part", "status", "shared_turns", "steps")
+    return map_rows(needed, render, _EXAMPLE)
 
-    return compared.drop("its_id", "its_part").mapInArrow(render, _EXAMPLE)
+
+def _turns(steps: list[dict], side: str) -> list[tuple[str, str]]:
+    return [(step[side]["role"], step[side]["text"]) for step in steps if step[side]]
 
 
 def _aligned_parts(
@@ -92,11 +110,9 @@ def _aligned_parts(
 
     turns = materialize(turns_of(chosen, "chosen").union(turns_of(rejected, "rejected")).distinct())
     numbered = number_rows(turns, ["conv_id", "side"], ["turn", "role", "text"], "place")
-    place = F.col("place")
-    turn_of = [
-        F.max(F.when(F.col("side") == side, F.struct("role", "text"))).alias(side) for side in _SIDES
-    ]
-    summaries = [F.min(F.when(~F.equal_null("chosen", "rejected"), place)).alias("first_difference")]
+    place, turn = F.col("place"), F.struct("role", "text")
+    turn_of = [F.max(F.when(F.col("side") == side, turn)).alias(side) for side in _SIDES]
+    summaries = [F.min(F.when(~F.equal_null(*_SIDES), place)).alias("first_difference")]
     for side in _SIDES:
         is_trained = F.col(side)["role"] == template.trained_role
         summaries.append(F.max(F.when(F.isnotnull(side), place)).alias(f"{side}_turns"))
@@ -129,32 +145,3 @@ def _comparisons(parts: DataFrame) -> DataFrame:
         status.alias("status"),
         F.coalesce(difference - 1, turns[0]).alias("shared_turns"),
     )
-
-
-@dataclass
-class _Rendering:
-    text: list[str] = field(default_factory=list)
-    ids: list[int] = field(default_factory=list)
-    mask: list[bool] = field(default_factory=list)
-
-    def add(self, template: ChatTemplate, encoder: Encoder, role: str, text: str) -> None:
-        """Header and text are tokenized apart, so no token straddles the edge of the mask."""
-        header = [encoder.size, *encoder.encode(f"{role}\n").tolist()]
-        body = [*encoder.encode(text).tolist(), encoder.size + 1]
-        footer = encoder.encode("\n").tolist()
-        self.text.append(f"{template.opening}{role}\n{text}{template.closing}\n")
-        self.ids += header + body + footer
-        self.mask += [False] * len(header) + [role == template.trained_role] * len(body)
-        self.mask += [False] * len(footer)
-
-
-def _example(template: ChatTemplate, encoder: Encoder, row: dict) -> dict:
-    sections = {name: _Rendering() for name in ("prompt", *_SIDES)}
-    for step in row["steps"]:
-        is_shared = step["place"] <= row["shared_turns"]
-        for name, side in [("prompt", "chosen")] if is_shared else zip(_SIDES, _SIDES):
-            if step[side]:
-                sections[name].add(template, encoder, **step[side])
-    for name, section in sections.items():
-        row |= {name: "".join(section.text), f"{name}_ids": section.ids, f"{name}_mask": section.mask}
-    return row

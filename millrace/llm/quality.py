@@ -15,20 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import occurrences, odd_multipliers, offsets_of, owners, window_hashes
-from millrace.llm.texts import (
-    WHITE_SPACE,
-    Columns,
-    Words,
-    as_batch,
-    map_texts,
-    text_batches,
-    utf8_bytes,
-)
+from millrace.llm.tasks import Columns, map_batches, map_texts, text_batches
+from millrace.llm.texts import WHITE_SPACE, Words, utf8_bytes
 from millrace.operators.joins import fits_broadcast
 
 _PUNCTUATION = string.punctuation.encode()
 _ALL_BUT_PUNCTUATION = bytes(range(256)).translate(None, _PUNCTUATION)
-_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
+_SPACE_OR_CONTINUATION = WHITE_SPACE + bytes(range(0x80, 0xC0))
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WORDS = 3
 
@@ -53,9 +46,9 @@ class Thresholds:
 
 
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that have a row with ``quality`` 1 in ``labels``."""
-    good = labels.where(F.col("quality") == 1).select("doc_id")
-    return documents.join(F.broadcast(good) if fits_broadcast(good) else good, "doc_id", "left_semi")
+    """The documents that have a row in ``labels`` with ``quality`` 1 and without ``toxic`` 1."""
+    good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
+    return documents.join(F.broadcast(good) if fits_broadcast(good) else good, "doc_id", "semi")
 
 
 def fit_log_ratios(
@@ -102,17 +95,15 @@ def _ngrams(texts: list[bytes], bucket_bits: int) -> Iterator[tuple[np.ndarray,
 
 
 def _count_ngrams(documents: DataFrame, bucket_bits: int) -> np.ndarray:
-    batch_of = as_batch(_COUNT)
-
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts = np.zeros(1 << bucket_bits, np.int64)
         for batch in batches:
             for texts in text_batches(batch[0]):
                 for buckets, _ in _ngrams(texts, bucket_bits):
                     counts += np.bincount(buckets, minlength=len(counts))
-        yield batch_of({"bucket": np.flatnonzero(counts), "count": counts[counts > 0]})
+        yield {"bucket": np.flatnonzero(counts), "count": counts[counts > 0]}
 
-    partial_counts = documents.select(utf8_bytes("text")).mapInArrow(count_partition, _COUNT)
+    partial_counts = map_batches(documents.select(utf8_bytes("text")), count_partition, _COUNT)
     totals = partial_counts.groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(1 << bucket_bits, np.int64)
     counts[totals["bucket"].to_numpy()] = totals["count"].to_numpy()
@@ -132,7 +123,7 @@ def _assess(log_ratios: np.ndarray, thresholds: Thresholds, texts: list[bytes])
     failed = (words.counts < thresholds.min_words) | is_repetitive
     return {
         "n_words": words.counts,
-        "word_chars": [len(text.translate(None, WHITE_SPACE + _CONTINUATION_BYTES)) for text in texts],
+        "word_chars": [len(text.translate(None, _SPACE_OR_CONTINUATION)) for text in texts],
         "n_symbols": [len(text) - len(text.translate(None, _SYMBOLS)) for text in texts],
         "n_dup_lines": list(map(_count_duplicate_lines, texts)),
         "n_repeat_words": repeated,

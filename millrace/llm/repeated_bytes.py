@@ -10,6 +10,7 @@ which the common prefixes of neighbours in the two suffix arrays tell.
 from dataclasses import dataclass
 from functools import partial
 from hashlib import blake2b
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +24,15 @@ from millrace.llm.arrays import (
     run_offsets,
     window_hashes,
 )
-from millrace.llm.blocks import BLOCK_BYTES, Block, in_blocks, per_group
+from millrace.llm.blocks import BLOCK_BYTES, Block, in_blocks
 from millrace.llm.count_min import CountMin
 from millrace.llm.suffix_sort import Suffixes
-from millrace.llm.texts import Columns
+from millrace.llm.tasks import Columns, per_group
 
 _SCAN_BYTES = 1 << 15
 _POSITION_MASK = (1 << 24) - 1
 
-_SPAN = "block int, start long, end long"
+_SPAN = "block long, start long, end long"
 _SPAN_OR_STRETCH = f"bucket int, {_SPAN}, gram long, lead int, is_split boolean, text binary"
 _SPAN_OR_WINDOWS = f"bucket int, {_SPAN}, windows binary"
 _WINDOW = np.dtype([("digest", "S16"), ("block", "<i4"), ("start", "<i8")])
@@ -62,11 +63,11 @@ def remove_repeated_bytes(
         raise ValueError(f"cannot look for repeats of {min_length} bytes")
     blocks = in_blocks(documents, block_bytes)
     search = _Search(min_length, group_size, buckets=2 * blocks.count)
-    sketch = CountMin.sized(2 * blocks.total_bytes // search.grams_per_window, blocks.count)
+    sketch = CountMin.sized(2 * blocks.total_bytes // search.grams_per_window)
     counters = sketch.count(blocks, lambda block: search.anchors(block)[0])
     stretches = blocks.apply_with(counters, partial(search.stretches, sketch), _SPAN_OR_STRETCH)
-    matches = per_group(stretches, "bucket", search.sort_bucket, _SPAN_OR_WINDOWS)
-    spans = per_group(matches, "bucket", search.match_parts, _SPAN)
+    matches = per_group(stretches, ["bucket"], search.sort_bucket, _SPAN_OR_WINDOWS)
+    spans = per_group(matches, ["bucket"], search.match_parts, _SPAN)
     return blocks.apply_with(spans, search.cut, _RESULT)
 
 
@@ -191,8 +192,8 @@ class _Search:
             to_match.append(distinct[(is_split & (leads >= lead) & (tails >= tail))[distinct]])
 
         at = stretches["start"].to_numpy() + leads
-        found = stretches.select(["bucket", "block"])
-        found = found.append_column("start", [at - reach_back]).append_column("end", [at + reach_on])
+        found = stretches.select(["bucket", "block"]).append_column("start", [at - reach_back])
+        found = found.append_column("end", [at + reach_on])
         windows = self._digested(stretches, texts, to_match)
         return _stack(windows, known, found.filter(reach_on > 0))
 
@@ -212,7 +213,7 @@ class _Search:
         buckets = digests.view(np.int64)[::2] % self.buckets
         order = np.argsort(buckets)
         runs = run_offsets(buckets[order])
-        packed = [windows[order[first:end]].tobytes() for first, end in zip(runs, runs[1:])]
+        packed = [windows[order[first:end]].tobytes() for first, end in pairwise(runs)]
         return {"bucket": buckets[order[runs[:-1]]], "windows": pa.array(packed, pa.binary())}
 
     def match_parts(self, rows: pa.Table) -> Columns:

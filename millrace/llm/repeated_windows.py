@@ -2,6 +2,7 @@
 
 from functools import partial
 from hashlib import blake2b
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 from millrace.llm.arrays import merge_spans, owners, run_offsets, window_hashes
 from millrace.llm.blocks import BLOCK_BYTES, Block, in_blocks
 from millrace.llm.count_min import CountMin
-from millrace.llm.texts import Columns, Words
+from millrace.llm.tasks import Columns
+from millrace.llm.texts import Words
 
 _TYPICAL_WORD_BYTES = 6
 _AFTER_EVERY_ID = np.iinfo(np.int64).max
-_SUSPECT = "digest binary, block int, place long, first_id long, is_shared boolean"
+_SUSPECT = "digest binary, block long, place long, first_id long, is_shared boolean"
 _RESULT = (
     "doc_id long, n_words long, n_removed long, "
     "removed array<struct<start: long, end: long>>, kept_text string"
@@ -41,7 +43,7 @@ def remove_repeated_windows(
     if width < 1:
         raise ValueError("a window needs at least one word")
     blocks = in_blocks(documents, block_bytes)
-    sketch = CountMin.sized(blocks.total_bytes // _TYPICAL_WORD_BYTES, blocks.count)
+    sketch = CountMin.sized(blocks.total_bytes // _TYPICAL_WORD_BYTES)
     counters = sketch.count(blocks, lambda block: _Windows(block, width).hashes)
     repeats = (
         blocks.apply_with(counters, partial(_suspects, sketch, width), _SUSPECT)
@@ -75,7 +77,7 @@ class _Windows:
         starts, runs = self._starts[places] - self._words.offsets[rows], run_offsets(rows)
         return {
             rows[first]: list(zip(*merge_spans(starts[first:end], starts[first:end] + self._width)))
-            for first, end in zip(runs, runs[1:])
+            for first, end in pairwise(runs)
         }
 
 

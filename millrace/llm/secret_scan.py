@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.key_formats import decode_base64, is_signed_token, private_key_kind
-from millrace.llm.texts import Columns, map_texts
+from millrace.llm.tasks import Columns, map_texts
 
 # Secrets known by their look alone: the pattern, and which group needs how many characters.
-_ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGNMENT = (
+    r"""(?i:(password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 PATTERN_KINDS = {
     "assign": (re.compile(_ASSIGNMENT, re.ASCII), 2, 12),
     "access": (re.compile("AKIA[A-Z0-9]+"), 0, 18),
@@ -22,7 +24,7 @@ PATTERN_KINDS = {
 }
 
 _LINE_BREAK = r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*"
-_ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----((?:[^-]|-(?!----))*)-----END \1-----")
+_ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----((?:[^-]|-(?!----))*+)-----END \1-----")
 _ARMOUR_FILLER = re.compile(r"\s+|\\[rn]")
 _CIPHER_HEADER = re.compile(r"(?s).*?Proc-Type: 4,ENCRYPTED.{1,16}DEK-Info: [\w-]+,[0-9A-Fa-f]+")
 _TOKEN = re.compile(r"(?<![\w-])(?=((e[\w-]{14,})\.([\w-]+)\.([\w-]{43,})))", re.ASCII)
@@ -115,7 +117,8 @@ def _confirmed(text: str, encodings_left: int) -> list[Secret]:
     for start, end, data in _decoded_runs(text):
         kind = private_key_kind(data)
         if not kind and encodings_left > 1 and data.isascii():
-            kind = next((inner.kind for inner in _confirmed(data.decode(), encodings_left - 1)), None)
+            inner = _confirmed(data.decode(), encodings_left - 1)
+            kind = inner[0].kind if inner else None
         if kind:
             found.append(Secret(kind, start, end))
 

@@ -2,7 +2,7 @@
 
 Polynomial hashes of all prefixes tell in constant time whether two substrings are equal, so a
 binary search finds how far two suffixes agree, and the next byte orders them. Mergesort then needs
-O(n log n log L) steps for n suffixes of length L. Every comparison is done for whole arrays at once.
+O(n log n log L) steps for n suffixes of length L. Comparisons are made for whole arrays at once.
 """
 
 from collections.abc import Callable

@@ -1,22 +1,15 @@
-"""Texts inside a task: batches of bounded size, and their words."""
+"""Texts as columns of bytes, and inside a task as words."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from millrace.llm.arrays import HASH_BASE, mix, offsets_of, ranges, run_offsets
-
-Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
+from millrace.llm.arrays import HASH_BASE, mix, offsets_of, ranges
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
-_BATCH_BYTES = 1 << 20
 _LOW_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
 
@@ -30,48 +23,6 @@ def text_digest(text: Column | str) -> Column:
     return F.unhex(F.sha2(utf8_bytes(text), 256))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """``name``, with as many leading underscores as keep it apart from the columns of ``rows``."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
-def text_batches(column: pa.Array, batch_bytes: int = _BATCH_BYTES) -> Iterator[list[bytes]]:
-    """The values of a binary column in order, in lists of about ``batch_bytes``."""
-    starts = offsets_of(pc.binary_length(column).to_numpy())[:-1]
-    cuts = run_offsets(starts // batch_bytes)
-    for first, end in zip(cuts, cuts[1:]):
-        yield column[first:end].to_pylist()
-
-
-def as_batch(schema: str) -> Callable[[Columns], pa.RecordBatch]:
-    """A function for tasks that gives named columns the order and types of a Spark schema."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-
-    def typed(values: Sequence, kind: pa.DataType) -> pa.Array:
-        if isinstance(values, pa.ChunkedArray):
-            values = values.combine_chunks()
-        return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
-
-    return lambda columns: pa.record_batch(
-        [typed(columns[field.name], field.type) for field in fields], schema=fields
-    )
-
-
-def map_texts(function: Callable[[list[bytes]], Columns], schema: str, text: Column | str) -> Column:
-    """A struct column that ``function`` computes, a batch of whole UTF-8 texts at a time."""
-    batch_of = as_batch(schema)
-
-    def over_batches(column: pa.Array) -> pa.Array:
-        results = [batch_of(function(texts)) for texts in text_batches(column)]
-        return pa.concat_batches(results).to_struct_array()
-
-    # Spark evaluates a deterministic function a second time when a filter uses its result.
-    return F.arrow_udf(over_batches, schema).asNondeterministic()(utf8_bytes(text))
-
-
 class Words:
     """The words of several texts: the maximal runs of bytes that are not ``separators``.
 

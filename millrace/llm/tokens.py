@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-# How byte-level BPE splits text before merging, and the bytes that its vocabulary spells as they are.
+# How byte-level BPE splits text before merging, and the bytes that its vocabulary leaves as is.
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -40,15 +40,22 @@ class Encoder:
 
     def __init__(self, vocabulary: str):
         self._vocabulary = vocabulary
-        description = json.loads(vocabulary)
+
+    @cached_property
+    def size(self) -> int:
+        """The first id that the vocabulary does not use."""
+        return self._general.get_vocab_size()
+
+    @cached_property
+    def _fast(self) -> tiktoken.Encoding | None:
+        description = json.loads(self._vocabulary)
+        if not _is_plain_byte_level(description):
+            return None
         added = {token["content"]: token["id"] for token in description["added_tokens"]}
-        self.size = max([len(description["model"]["vocab"]) - 1, *added.values()]) + 1
-        self._fast = None
-        if _is_plain_byte_level(description):
-            ranks = _ranks(description["model"]["vocab"], added)
-            self._fast = tiktoken.Encoding(
-                "vocabulary", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added
-            )
+        ranks = _ranks(description["model"]["vocab"], added)
+        return tiktoken.Encoding(
+            "vocabulary", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added
+        )
 
     @cached_property
     def _general(self) -> Tokenizer:

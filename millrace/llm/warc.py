@@ -3,19 +3,21 @@
 Executors reach the archives through Arrow's file systems: a shared mount, HDFS, S3 or GCS.
 """
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
-from itertools import chain, groupby, islice
+from functools import partial
+from itertools import chain, groupby
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import storage
-from millrace.llm.texts import as_batch, utf8_bytes
+from millrace.llm.tasks import map_rows
+from millrace.llm.texts import utf8_bytes
 from millrace.llm.warc_records import Capture, decode, encode, payload_digest, record_id
 from millrace.operators.execution import materialize
 from millrace.operators.joins import enrich
@@ -29,7 +31,6 @@ _CAPTURE = (
     "page_id long, url string, record_type string, refers_to long, "
     "payload_bytes long, payload_digest string, payload binary, response_id string"
 )
-_ROWS_AT_ONCE = 256
 
 
 def write_archives(
@@ -69,15 +70,8 @@ def write_archives(
     rows = rows.select("page_id", "url", refers_to.alias("refers_to"), "content", "payload")
 
     storage.make_folder(spark, f"{folder}/archives")
-    location, batch_of = _archive_folder(spark, folder), as_batch(_ENTRY)
-    names = [field.split()[0] for field in _ENTRY.split(", ")]
-
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = _write(_rows_of(batches), location, date, archive_bytes, compression_level)
-        while some := list(islice(entries, _ROWS_AT_ONCE)):
-            yield batch_of(dict(zip(names, zip(*some))))
-
-    rows.mapInArrow(write_partition, _ENTRY).write.parquet(f"{folder}/index")
+    write = partial(_write, _archive_folder(spark, folder), date, archive_bytes, compression_level)
+    map_rows(rows, write, _ENTRY).write.parquet(f"{folder}/index")
     return read_index(spark, folder)
 
 
@@ -97,19 +91,13 @@ def read_records(
     ``payload_bytes``, ``payload_digest``, the ``payload`` of a response, and ``response_id``.
     """
     spark = entries.sparkSession
-    location, batch_of = _archive_folder(spark, folder), as_batch(_CAPTURE)
-
-    def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        captures = _read(_rows_of(batches), location, max_gap, range_bytes)
-        while some := list(islice(captures, _ROWS_AT_ONCE)):
-            yield batch_of(dict(zip([*Capture._fields, "response_id"], zip(*some))))
-
-    return (
-        entries.select("archive", "offset", "length", "response_id")
+    in_order = (
+        entries.select("offset", "length", "archive", "response_id")
         .repartition(shuffle_width(spark), "archive", F.floor(F.col("offset") / range_bytes))
         .sortWithinPartitions("archive", "offset")
-        .mapInArrow(read_partition, _CAPTURE)
     )
+    read = partial(_read, _archive_folder(spark, folder), max_gap, range_bytes)
+    return map_rows(in_order, read, _CAPTURE)
 
 
 def read_pages(entries: DataFrame, folder: str) -> DataFrame:
@@ -128,30 +116,26 @@ def read_pages(entries: DataFrame, folder: str) -> DataFrame:
 def coalesce_ranges(entries: Iterable[tuple], max_gap: int, range_bytes: int) -> Iterator[list]:
     """Group rows that begin with an ascending offset and a length into those to read together."""
     together: list[tuple] = []
+    start = end = 0
     for entry in entries:
         offset, length = entry[:2]
-        if together and (
-            offset - sum(together[-1][:2]) > max_gap or offset + length - together[0][0] > range_bytes
-        ):
+        if together and (offset - end > max_gap or offset + length - start > range_bytes):
             yield together
             together = []
         together.append(entry)
+        start, end = together[0][0], offset + length
     if together:
         yield together
 
 
 def _archive_folder(spark: SparkSession, folder: str) -> str:
-    return quote(storage.qualified(spark, f"{folder}/archives"), safe=":/@").replace("s3a:", "s3:", 1)
-
-
-def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for at in range(0, len(batch), _ROWS_AT_ONCE):
-            yield from zip(*batch.slice(at, _ROWS_AT_ONCE).to_pydict().values())
+    """The folder's address as Arrow spells it."""
+    location = quote(storage.qualified(spark, f"{folder}/archives"), safe=":/@")
+    return re.sub("^s3a:", "s3:", location)
 
 
 def _write(
-    pages: Iterator[tuple], location: str, date: str, archive_bytes: int, level: int
+    location: str, date: str, archive_bytes: int, level: int, pages: Iterator[tuple]
 ) -> Iterator[tuple]:
     """Write archives under fresh names, and give the index entry of each record."""
     system, folder = FileSystem.from_uri(location)
@@ -171,12 +155,14 @@ def _write(
                     break
 
 
-def _read(entries: Iterator[tuple], location: str, max_gap: int, range_bytes: int) -> Iterator[tuple]:
+def _read(
+    location: str, max_gap: int, range_bytes: int, entries: Iterator[tuple]
+) -> Iterator[tuple]:
     system, folder = FileSystem.from_uri(location)
-    for archive, its_entries in groupby(entries, lambda entry: entry[0]):
+    for archive, its_entries in groupby(entries, lambda entry: entry[2]):
         with system.open_input_file(f"{folder}/{archive}") as source:
-            for together in coalesce_ranges((entry[1:] for entry in its_entries), max_gap, range_bytes):
+            for together in coalesce_ranges(its_entries, max_gap, range_bytes):
                 start, end = together[0][0], sum(together[-1][:2])
                 data = source.read_at(end - start, start)
-                for offset, length, response_id in together:
+                for offset, length, _, response_id in together:
                     yield *decode(data[offset - start : offset - start + length]), response_id

@@ -59,8 +59,7 @@ def encode(capture: Capture, own_id: str, response_id: str, date: str, level: in
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
     }
-    compressor = zlib.compressobj(level, wbits=_GZIP)
-    return compressor.compress(_header("WARC/1.1", fields) + block + b"\r\n\r\n") + compressor.flush()
+    return zlib.compress(_header("WARC/1.1", fields) + block + b"\r\n\r\n", level, _GZIP)
 
 
 def decode(member: bytes) -> Capture:

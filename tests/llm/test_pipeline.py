@@ -8,6 +8,7 @@ from tests.support import bag, table, values
 
 ITEM = prose(500, 30, vocabulary=300)
 CLEAN = [(number, prose(number + 20, 200, vocabulary=300)) for number in range(40)]
+LABELS = [(doc_id, 1, 0) for doc_id, _ in CLEAN[::2]]
 # The password is made up for the test.
 PLANTED = {
     100: prose(100, 200, vocabulary=300).replace(" ", "$$$ "),
@@ -23,7 +24,7 @@ def data_dir(spark, tmp_path_factory):
     documents = documents_of(spark, [*CLEAN, *PLANTED.items()])
     tables = {
         "documents": documents.withColumn("n_chars", F.length("text").cast("long")),
-        "labels": table(spark, "doc_id long, quality int", [(key, 1) for key, _ in CLEAN[::2]]),
+        "labels": table(spark, "doc_id long, quality int, toxic int", LABELS),
         "benchmark": table(spark, "item_id long, text string", [(1, ITEM)]),
     }
     for name, rows in tables.items():

@@ -40,7 +40,8 @@ def test_verdicts_agree_with_held_out_labels(spark, data_root):
 
 
 def test_a_document_is_trusted_once_whatever_else_its_labels_say(spark, no_broadcast):
-    labels = table(spark, "doc_id long, quality int", [(1, 1), (1, 1), (1, 0), (2, None), (None, 1)])
+    rows = [(1, 1, None), (1, 1, None), (1, 0, 0), (2, None, 0), (2, 1, 1), (None, 1, 0)]
+    labels = table(spark, "doc_id long, quality int, toxic int", rows)
     documents = documents_of(spark, [(1, "a"), (2, "b"), (None, "c")])
     assert values(trusted_documents(documents, labels)) == [1]
 
