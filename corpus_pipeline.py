@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from millrace.llm import plans
 from millrace.llm.decontamination import find_leaks
 from millrace.llm.near_duplicates import drop_near_duplicates
+from millrace.llm.packing import pack
 from millrace.llm.secret_scan import redact_secrets
 from millrace.operators.execution import materialize, spread
 from millrace.sources.files import read_table
@@ -46,8 +47,12 @@ def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of every row its place in a sequence. A null text is its end token alone."""
-    return plans.packing_layout(docs)
+    """Each piece of every row with its token ids and its place in a sequence.
+
+    ``packing.sequences`` joins them up. A null text is its end token alone.
+    """
+    packed = pack(plans.checksummed_pieces(docs), plans.SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
