@@ -37,7 +37,8 @@ class Island:
             if bins == fewest:
                 break
             host, donor = sorted(self.random.choice(len(ranked), 2, replace=len(ranked) < 2))
-            child = self.best_fit(self.mutate(self.cross(ranked[host][1], ranked[donor][1])))
+            child = self.mutate(self.cross(ranked[host][1], ranked[donor][1]))
+            child = self.best_fit(self.trade_down(child))
             cost = self.cost(child)
             if cost not in map(_cost_of, ranked):
                 insort(ranked, (cost, child), key=_cost_of)
@@ -68,6 +69,24 @@ class Island:
         is_broken = np.isin(packing, self._some(emptiest, _MOST_MUTATED_BINS))
         return np.where(is_broken, _UNPLACED, packing)
 
+    def trade_down(self, packing: np.ndarray) -> np.ndarray:
+        """Swap each unplaced item for a smaller one, for as long as a bin has room for that."""
+        packing, rooms = packing.copy(), self.capacity - self.fills(packing)
+        movable = np.flatnonzero(packing != _UNPLACED)
+        movable = movable[rooms[packing[movable]] > 0]
+        bins, sizes = packing[movable], self.sizes[movable]
+        for item in np.flatnonzero(packing == _UNPLACED)[::-1]:
+            while len(movable):
+                gains = self.sizes[item] - sizes
+                gains *= gains <= rooms[bins]
+                best = gains.argmax()
+                if gains[best] <= 0:
+                    break
+                rooms[bins[best]] -= gains[best]
+                packing[item], packing[movable[best]] = bins[best], _UNPLACED
+                sizes[best], movable[best], item = self.sizes[item], item, movable[best]
+        return packing
+
     def best_fit(self, packing: np.ndarray, noise: float = 0.0) -> np.ndarray:
         """Put each unplaced item, largest first, into the fullest bin with room, or a new one."""
         packing, rooms = packing.copy(), self.capacity - self.fills(packing)

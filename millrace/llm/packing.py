@@ -32,7 +32,7 @@ class Evolution:
     sends its very best to the next island of the pool.
     """
 
-    pool_size: int = 4096
+    pool_size: int = 16_384
     islands: int = 3
     population: int = 3
     epochs: int = 3
