@@ -109,7 +109,9 @@ def _in_shards(block: int, cells: np.ndarray, counts: np.ndarray, shard_size: in
     return {"block": np.full(len(shards), block), "shard": shards, **_pack(cells, counts, offsets)}
 
 
-def _answers(parts: pa.Table, cells: np.ndarray, totals: np.ndarray, offsets: np.ndarray) -> Columns:
+def _answers(
+    parts: pa.Table, cells: np.ndarray, totals: np.ndarray, offsets: np.ndarray
+) -> Columns:
     repeated = np.flatnonzero(totals > 1)
     sizes = np.diff(np.searchsorted(repeated, offsets))
     addresses = {name: parts[name].filter(sizes > 0) for name in ("block", "shard")}

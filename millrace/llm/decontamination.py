@@ -186,7 +186,7 @@ class ItemIndex:
             counts = np.searchsorted(item_keys, keys, "right") - firsts
             window = np.repeat(np.arange(len(keys)) % len(windows), counts)
             match = rows[window] * len(self._starts) + passages[ranges(firsts, counts)]
-            # A window may collide while it only overlaps the copy, so its surroundings are read too.
+            # A window may collide though it only overlaps the copy, so its surroundings count too.
             lows = np.maximum(windows - length, text_starts)
             highs = np.minimum(windows + 2 * length, text_ends)
             order = np.argsort(match)

@@ -70,7 +70,8 @@ def text_statistics(text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
+    starts = [at for at, window in enumerate(windows) if counts[window] > 1]
+    repeated = {at + step for at in starts for step in range(3)}
     return (
         len(words),
         sum(map(len, words)),

@@ -32,7 +32,7 @@ def test_items_with_the_most_edits_reach_the_target_recall_at_their_exact_distan
     rule, items = LeakRule(), [prose(number, 10 + number % 55) for number in range(440)]
     index = ItemIndex([(number, item.encode()) for number, item in enumerate(items)], rule)
     copies = [edited(item, rule.edits(len(words_of(item))), n) for n, item in enumerate(items)]
-    texts = [f"{prose(1000 + n, n % 9)} {copy} {prose(2000 + n, n % 7)}" for n, copy in enumerate(copies)]
+    texts = [f"{prose(999, n % 9)} {copy} {prose(998, n % 7)}" for n, copy in enumerate(copies)]
     found = index.leaks([text.encode() for text in texts])
     for number, leaks in enumerate(found):
         distance = by_hand.substring_distance(words_of(items[number]), words_of(texts[number]))

@@ -49,7 +49,7 @@ def test_no_documents(spark):
 
 def test_signatures_estimate_similarity_and_parities_bound_the_difference():
     similarity, base = Similarity(coordinates=1024), prose(1, 40_000)
-    texts = [text.encode() for text in (base, "", edited(base, 1500, 0), "short", edited(base, 9, 0))]
+    texts = list(map(str.encode, [base, "", edited(base, 1500, 0), "short", edited(base, 9, 0)]))
     hashes, sizes = similarity.shingle_hashes(texts)
     sets = list(map(similarity.shingles, texts))
     assert sizes.tolist() == list(map(len, sets))

@@ -2,6 +2,7 @@
 
 import hashlib
 import zlib
+from functools import partial
 
 import numpy as np
 import pytest
@@ -35,7 +36,8 @@ def sha256(data):
 
 def test_packing_holds_every_token_in_no_more_sequences_than_best_fit_decreasing(run, documents):
     tokenizer, pieces = Tokenizer.from_file(vocabulary_file()), run(plans.pack_documents).collect()
-    ids = {key: [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for key, text in documents}
+    encode = partial(tokenizer.encode, add_special_tokens=False)
+    ids = {doc_id: [*encode(text).ids, 2] for doc_id, text in documents}
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
     for piece in pieces:
         its_ids = ids[piece.doc_id][piece.start : piece.start + piece.length]
@@ -48,7 +50,7 @@ def test_secret_spans(run, documents):
     def expected(doc_id, text):
         matches = by_hand.pattern_matches(text)
         spans = ",".join(":".join(map(str, match)) for match in matches)
-        counts = [sum(match[0] == kind for match in matches) for kind in ("assign", "access", "hex")]
+        counts = map([kind for kind, _, _ in matches].count, ("assign", "access", "hex"))
         return doc_id, *counts, sha256(spans.encode()), spans, 0
 
     assert bag(run(plans.scan_secrets)) == bag(expected(*row) for row in documents)
@@ -76,16 +78,19 @@ def test_quality_statistics(run, documents):
 
 def test_shards(run, tables, documents):
     sharded = run(plans.shard_documents)
-    assert_matches_sql(sharded.select("doc_id", "size", "shard", "slot"), tables, plans.SHARD_SLOTS_SQL)
+    slots = sharded.select("doc_id", "size", "shard", "slot")
+    assert_matches_sql(slots, tables, plans.SHARD_SLOTS_SQL)
     expected = bag((doc_id, zlib.crc32(text.encode()), "bytes", None) for doc_id, text in documents)
     assert bag(sharded.drop("size", "shard", "slot")) == expected
 
 
 def test_repeated_windows(run, documents):
     cut = by_hand.cut_windows(documents, 50)
-    assert bag(run(plans.cut_repeated_windows)) == bag((*row[:3], sha256(row[3].encode())) for row in cut)
+    expected = bag((*counts, sha256(kept.encode())) for *counts, kept in cut)
+    assert bag(run(plans.cut_repeated_windows)) == expected
 
 
 def test_repeated_bytes(run, documents):
     cut = by_hand.cut_bytes(documents, 400)
-    assert bag(run(plans.cut_repeated_bytes).drop("n_spans")) == bag((*row[:3], sha256(row[3])) for row in cut)
+    expected = bag((*counts, sha256(kept)) for *counts, kept in cut)
+    assert bag(run(plans.cut_repeated_bytes).drop("n_spans")) == expected

@@ -24,7 +24,8 @@ def turns_of(spark, rows):
 
 
 def conversation(conv_id, *texts):
-    return [(conv_id, turn, ("user", "assistant")[turn % 2], text) for turn, text in enumerate(texts)]
+    roles = ("user", "assistant")
+    return [(conv_id, turn, roles[turn % 2], text) for turn, text in enumerate(texts)]
 
 
 def rendered(rows):
@@ -71,7 +72,8 @@ def test_awkward_pairs_get_a_status(spark):
 def test_the_parts_of_an_endless_conversation_join_into_the_whole(spark, tiny_slices):
     texts = [f"turn {number}" for number in range(300)]
     chosen, rejected = conversation(1, *texts), conversation(1, *texts[:131], "no", *texts[132:200])
-    examples = format_preferences(turns_of(spark, chosen), turns_of(spark, rejected), turns_per_part=16)
+    sides = turns_of(spark, chosen), turns_of(spark, rejected)
+    examples = format_preferences(*sides, turns_per_part=16)
     parts = examples.sort("part").collect()
     assert len(parts) == 19 and {part.shared_turns for part in parts} == {131}
     assert "".join(part.prompt for part in parts) == rendered(chosen[:131])

@@ -15,7 +15,8 @@ def test_statistics_of_awkward_rows_and_verdicts_without_trusted_text(spark):
     rows = [*enumerate(texts), *awkward_documents()]
     documents = documents_of(spark, rows)
     assessed = assess_quality(documents, fit_log_ratios(documents.limit(0), documents))
-    expected = [(key, *found, not found[-1], 0.0) for key, text in rows for found in [by_hand.text_statistics(text)]]
+    statistics = [(doc_id, *by_hand.text_statistics(text)) for doc_id, text in rows]
+    expected = [(*counts, failed, not failed, 0.0) for *counts, failed in statistics]
     assert bag(assessed.select("doc_id", "quality.*")) == bag(expected)
 
 
@@ -30,10 +31,12 @@ def test_the_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
 
 
 def test_verdicts_agree_with_held_out_labels(spark, data_root):
-    documents, labels = (read_table(spark, f"{data_root}/sf0.01", name) for name in ("documents", "labels"))
+    data_dir = f"{data_root}/sf0.01"
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     is_held_out = F.col("doc_id") % 2 == 0
     log_ratios = fit_log_ratios(trusted_documents(documents, labels.where(~is_held_out)), documents)
-    verdicts = assess_quality(documents, log_ratios).select("doc_id", "quality.*").where("NOT base_failed")
+    assessed = assess_quality(documents, log_ratios).select("doc_id", "quality.*")
+    verdicts = assessed.where("NOT base_failed")
     outcomes = bag(verdicts.join(labels.where(is_held_out), "doc_id").select("quality", "kept"))
     assert outcomes[1, True] > 50 * outcomes[1, False]
     assert outcomes[0, False] > 10 * outcomes[0, True]

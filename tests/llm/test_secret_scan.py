@@ -19,7 +19,8 @@ def noise(size):
 
 def der(tag, *parts):
     content = b"".join(parts)
-    length = bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2, "big")
+    size = len(content)
+    length = bytes([size]) if size < 128 else b"\x82" + size.to_bytes(2, "big")
     return bytes([tag]) + length + content
 
 
@@ -99,7 +100,8 @@ def test_patterns_match_as_in_plain_python_on_awkward_rows(spark):
     parts = ["Token", "api_key", "passſword", "toKen", "=", '": "', " ", "AKIA", "😀", "\n"]
     parts += ["0123abcd", "QRSTUV7", "x.y/"]
     rng = random.Random(0)
-    rows = [*enumerate("".join(rng.choices(parts, k=25)) for _ in range(2_000)), *awkward_documents()]
+    texts = ["".join(rng.choices(parts, k=25)) for _ in range(2_000)]
+    rows = [*enumerate(texts), *awkward_documents()]
     found = find_secrets(documents_of(spark, rows)).collect()
     assert len(found) == len(rows)
     assert all(row.secrets == by_hand.pattern_matches(row.text) for row in found)

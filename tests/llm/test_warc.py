@@ -22,17 +22,18 @@ def test_awkward_pages_come_back_exactly(spark, tmp_path, tiny_slices, no_broadc
     rows += [(159, "twice", "copy"), (None, "no id", "copy"), (None, None, "x"), (None, None, "x")]
     folder = str(tmp_path / "a folder")
     index = warc.write_archives(pages_of(spark, rows), folder, archive_bytes=4_000)
-    assert bag(warc.read_pages(index, folder)) == bag((key, url, html or "") for key, url, html in rows)
+    expected = [(page_id, url, html or "") for page_id, url, html in rows]
+    assert bag(warc.read_pages(index, folder)) == bag(expected)
     records = warc.read_records(index, folder, range_bytes=1_500)
     assert bag(records.select("page_id", "url")) == bag(row[:2] for row in rows)
     assert index.select("archive").distinct().count() > 3
 
 
 def test_the_largest_id_holds_a_payload_and_small_payloads_are_never_revisited(spark, tmp_path):
-    rows = [(1, "u", "é long"), (3, "u", "é long"), (None, "u", "é long"), (4, "u", "s"), (5, "u", "s")]
+    rows = [*((page_id, "u", "é long") for page_id in (1, 3, None)), (4, "u", "s"), (5, "u", "s")]
     index = warc.write_archives(pages_of(spark, rows), str(tmp_path), min_revisit_bytes=2)
     records = warc.read_records(index, str(tmp_path))
-    assert bag(records.select("page_id", "record_type", "refers_to", "payload_bytes", "payload")) == bag(
+    assert bag(records.drop("url", "payload_digest", "response_id")) == bag(
         [
             (1, "revisit", 3, 7, None),
             (None, "revisit", 3, 7, None),
