@@ -279,7 +279,11 @@ def describe_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_csv(
-    spark: SparkSession, folder: str, table: str, table_format: str = "parquet", multiline: bool = False
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    table_format: str = "parquet",
+    multiline: bool = False,
 ) -> None:
     """Append CSV files to a catalog table, each column in the narrowest type that loses no cell."""
     typed = with_inferred_types(read_csv(spark, folder, multiline=multiline))

@@ -20,7 +20,7 @@ _FLAWED = "_flawed"
 # The field of an outer object in which an array is parsed. No payload can guess it.
 _ELEMENTS = "elements_6f1c0e52b7a94d3e"
 
-# Read as text, the string "12" and the number 12 look alike. So before parsing, a mark is put at the
+# Read as text, the string "12" and the number 12 look alike. So before parsing, a mark goes at the
 # start of each string value that could pass for another type, or for a string with that mark.
 _MARK = "~"
 _AMBIGUOUS_STRING = r'(:[ \t\r\n]*+")(?=[-0-9\[{\\~]|t[r\\]|f[a\\])'
@@ -86,7 +86,8 @@ def field_types(untyped: Column) -> Column:
         return F.struct(entry["key"].alias("field"), kind.otherwise("string").alias("json_type"))
 
     has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    return F.transform(F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries), described)
+    distinct = F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+    return F.transform(distinct, described)
 
 
 def only_objects(records: Column) -> Column:

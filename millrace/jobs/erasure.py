@@ -38,7 +38,7 @@ def erase_people(sink: BatchFolder, requests: DataFrame, retired: str) -> None:
     if not affected:
         return
 
-    rows = enrich(stored.where(F.col("batch_id").isin(affected)), requests, "id", keep_unmatched=True)
+    rows = enrich(stored.where(stored.batch_id.isin(affected)), requests, "id", keep_unmatched=True)
     run = uuid.uuid4().hex
     draft = f"{sink.path}/_drafts/{run}"
     writer = rows.where(~is_erased).select(*stored.columns).write.partitionBy("batch_id")

@@ -62,7 +62,8 @@ def convert_to_parquet(files: DataFrame, table: str) -> None:
     schema, body = _storable(infer_json_schema(files, "body")), F.col("body")
     with settings(files.sparkSession, _EXACT_NAMES):
         parsed = F.from_json(body, ArrayType(schema or StructType()), STRICT_JSON)
-        records = files.where(holds_objects(body)).select("file_id", F.explode(parsed).alias("record"))
+        readable = files.where(holds_objects(body))
+        records = readable.select("file_id", F.explode(parsed).alias("record"))
         export(records if schema else records.drop("record"), table, "parquet", files=None)
 
 

@@ -77,7 +77,7 @@ def pending_and_large(orders: DataFrame, above: int = LARGE_TOTAL) -> DataFrame:
 
 
 def flat_cells(loaded: DataFrame) -> DataFrame:
-    """A row per filled cell of the view ``loaded_orders``, with its value in a column of its type."""
+    """A row per filled cell of the view ``loaded_orders``, its value in the column of its type."""
     described = [
         F.struct(
             F.lit(field.name).alias("column_name"),

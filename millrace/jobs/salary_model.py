@@ -87,7 +87,10 @@ def _refit(
     agreement, weight = F.col("agreement"), F.col("weight")
     factors = materialize(
         cells.groupBy(level)
-        .agg(F.sum(given * F.col("paid")).alias("agreement"), F.sum(given**2 * F.col("users")).alias("weight"))
+        .agg(
+            F.sum(given * F.col("paid")).alias("agreement"),
+            F.sum(given**2 * F.col("users")).alias("weight"),
+        )
         .withColumn(f"{level}_factor", (agreement + pull * ordinary) / (weight + pull))
         .observe(
             loss,

@@ -116,7 +116,7 @@ def loads_per_train(cars: DataFrame) -> DataFrame:
 
 
 def load_totals(loads: DataFrame, directions: DataFrame) -> DataFrame:
-    """:func:`loads_per_train` added up per load shape and direction of a :func:`direction_lookup`."""
+    """:func:`loads_per_train` summed per load shape and direction of a :func:`direction_lookup`."""
     cars, pieces = (F.sum(F.col(name) * F.col("pairs")) for name in ("cars", "pieces"))
     return (
         loads.join(directions, F.col("train_id").eqNullSafe(F.col("id")))

@@ -158,7 +158,8 @@ def stream_sender_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 CLOSED_SESSIONS_SQL = """
 WITH sent AS (
     SELECT topic, decode(msg_key) AS key_text, ts, coalesce(octet_length(msg_value), 0) AS bytes,
-           ts - lag(ts) OVER (PARTITION BY topic, key_text ORDER BY ts) > INTERVAL 10 MINUTE AS is_new
+           ts - lag(ts) OVER (PARTITION BY topic, key_text ORDER BY ts) > INTERVAL 10 MINUTE
+               AS is_new
     FROM topic_messages WHERE msg_key IS NOT NULL
 )
 SELECT topic, key_text, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS messages,
@@ -186,5 +187,6 @@ SELECT t.id, t.partition_no AS test_partition_no, t.offset_no AS test_offset_no,
        e.offset_no AS event_offset_no, e.pos AS event_pos, e.ts AS event_ts,
        e.salary AS event_salary, t.salary IS NOT DISTINCT FROM e.salary AS same_salary
 FROM tests t
-JOIN people e ON t.id = e.id AND e.ts BETWEEN t.ts - INTERVAL 10 MINUTE AND t.ts + INTERVAL 10 MINUTE
+JOIN people e USING (id)
+WHERE e.ts BETWEEN t.ts - INTERVAL 10 MINUTE AND t.ts + INTERVAL 10 MINUTE
 """

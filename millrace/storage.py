@@ -95,5 +95,6 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(_removed_at_exit(spark, f"file:{tempfile.mkdtemp(prefix='millrace-')}"))
+    root = _removed_at_exit(spark, f"file:{tempfile.mkdtemp(prefix='millrace-')}")
+    context.setCheckpointDir(root)
     return context.getCheckpointDir()

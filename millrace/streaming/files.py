@@ -92,7 +92,8 @@ def total_car_loads(
         with cached(trains.loads_per_train(cars)) as loads:
             # Filling the cache gives the optimizer its true size.
             loads.count()
-            add(F.broadcast(loads) if fits_broadcast(loads.select("*")) else loads, directions, batch)
+            few_loads = fits_broadcast(loads.select("*"))
+            add(F.broadcast(loads) if few_loads else loads, directions, batch)
 
     spark = stored_trains.sparkSession
     chunks = stream_csv(spark, folder, all_text(CAR), multiLine=True, **options)

@@ -39,7 +39,8 @@ def match_people(
     salt = F.pmod(F.hash("event_partition_no", "event_offset_no", "event_pos"), F.lit(salts))
     placed = events.withColumns({"stretch": stretch(F.col("event_ts")), "salt": salt})
 
-    in_reach = F.col("event_clock").between(F.col("test_clock") - reach, F.col("test_clock") + reach)
+    clock = F.col("test_clock")
+    in_reach = F.col("event_clock").between(clock - reach, clock + reach)
     same_key = [copied[name] == placed[name] for name in ("stretch", "salt")]
     return copied.join(placed, [F.col("test_id") == F.col("event_id"), *same_key, in_reach]).select(
         F.col("test_id").alias("id"),

@@ -123,7 +123,8 @@ class FolderTopic:
         previous = Batch(batch.writer, batch.number - 1)
         lengths = BatchFolder(f"{self._log().path}/_lengths", _PARTITION_LENGTH)
         added = self._log().read_batch(spark, previous.number).select("partition_no", F.lit(1))
-        counted = lengths.read_batch(spark, previous.number - 1).union(added).groupBy("partition_no")
+        earlier = lengths.read_batch(spark, previous.number - 1)
+        counted = earlier.union(added).groupBy("partition_no")
         lengths.write(counted.agg(F.sum("messages").alias("messages")), previous)
         known = dict(lengths.read_batch(spark, previous.number).collect())
         return [known.get(partition, 0) for partition in range(max(known, default=-1) + 1)]

@@ -98,11 +98,16 @@ def test_many_small_batches_neither_rewrite_a_large_layer_nor_list_history(
         keyed.write(table(spark, ROW, [(number, number, "changed")]), Batch("a", number))
 
     listed, children = [], storage.children
-    monkeypatch.setattr(storage, "children", lambda *at: listed.extend(children(*at)) or children(*at))
+
+    def recorded_children(spark, folder):
+        listed.extend(names := children(spark, folder))
+        return names
+
+    monkeypatch.setattr(storage, "children", recorded_children)
     keyed.write(table(spark, ROW, [(1, 66, "changed")]), Batch("a", 66))
     assert len(listed) < 25
     assert f"{tmp_path}/layer=0" not in keyed.superseded(spark)
-    assert keyed.read(spark).agg(F.count("*"), F.count_if(F.col("version") > 0)).first() == (9999, 65)
+    assert bag(keyed.read(spark).select(F.col("version") > 0)) == {(True,): 65, (False,): 9934}
 
 
 def test_a_stop_during_an_update_leaves_the_earlier_state(spark, tmp_path):

@@ -40,7 +40,7 @@ def test_only_affected_batches_are_replaced(spark, tmp_path, sink, requests):
     assert not any(b"gone" in path.read_bytes() for path in files)
 
 
-def test_a_stop_between_two_renames_is_healed_by_the_next_run(spark, tmp_path, monkeypatch, sink, requests):
+def test_the_next_run_heals_a_stop_between_renames(spark, tmp_path, monkeypatch, sink, requests):
     def stop_after_retiring(spark, source, target, move=storage.move_into_place):
         move(spark, source, target)
         if "retired" in target:

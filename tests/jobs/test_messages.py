@@ -92,7 +92,8 @@ def test_field_drift_shows_new_names_and_types(spark):
 
 
 def test_field_drift_counts_the_last_of_a_repeated_field(spark):
-    payloads = [b'{"id":1,"id":2}', b'{"id":"x","id":2}', b'{"id":"7","extra":{"a":1,"a":2},"n":"true"}']
+    payloads = [b'{"id":1,"id":2}', b'{"id":"x","id":2}']
+    payloads.append(b'{"id":"7","extra":{"a":1,"a":2},"n":"true"}')
     log = message_log(spark, [message(offset, payload) for offset, payload in enumerate(payloads)])
     assert bag(messages.field_drift(log, PERSON).select("field", "json_type", "records")) == bag(
         [("id", "integer", 2), ("id", "string", 1), ("extra", "object", 1), ("n", "string", 1)]
@@ -101,14 +102,15 @@ def test_field_drift_counts_the_last_of_a_repeated_field(spark):
 
 def test_partition_load_names_the_least_of_the_busiest_keys(spark):
     keys = [None, None, None, b"b", b"b", b"a", b"a"]
-    sent = [*(message(offset, b"xy", key=key) for offset, key in enumerate(keys)), message(0, None, partition=1)]
+    sent = [message(offset, b"xy", key=key) for offset, key in enumerate(keys)]
+    sent.append(message(0, None, partition=1))
     assert bag(messages.partition_load(message_log(spark, sent))) == bag(
         [("people", 0, 7, 14, "a", 2, 0.875), ("people", 1, 1, 0, None, None, 0.125)]
     )
 
 
 def test_a_message_exactly_at_the_allowed_lateness_is_in_time(spark):
-    sent = [message(n, None, at(60 - behind), received_at=at(n)) for n, behind in enumerate([0, 5, 10, 11])]
+    sent = [message(n, None, at(ts), received_at=at(n)) for n, ts in enumerate([60, 55, 50, 49])]
     assert bag(messages.lateness_costs(message_log(spark, sent), minutes=[1, 10, 11])) == bag(
         [("people", 4, 1, 3, 0.75), ("people", 4, 10, 1, 0.25), ("people", 4, 11, 0, 0.0)]
     )

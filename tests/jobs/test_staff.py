@@ -25,7 +25,8 @@ def test_rosters_lay_flat_in_the_order_of_their_employees(spark):
 
 
 def test_a_very_large_department_is_stored_as_one_record(spark, tmp_path):
-    posts = memberships(spark, [("e", "1")]).withColumn("copy", F.explode(F.array_repeat("email", 100_001)))
+    copies = F.explode(F.array_repeat("email", 100_001))
+    posts = memberships(spark, [("e", "1")]).withColumn("copy", copies)
     staff.rosters(table(spark, DEPARTMENT, [("1", "A")]), posts).write.parquet(f"{tmp_path}/out")
     assert values(spark.read.parquet(f"{tmp_path}/out").select(F.size("employees"))) == [100_001]
 

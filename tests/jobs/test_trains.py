@@ -49,7 +49,8 @@ def test_cars_run_by_numeric_position_with_unknowns_last(spark):
 
 
 def test_a_very_long_train_is_stored_as_one_record(spark, tmp_path):
-    yard = cars(spark, {"train_id": "0"}).withColumn("copy", F.explode(F.array_repeat("id", 100_001)))
+    copies = F.explode(F.array_repeat("id", 100_001))
+    yard = cars(spark, {"train_id": "0"}).withColumn("copy", copies)
     trains.nested_trains(yard, directions(spark, ("0", None))).write.json(f"{tmp_path}/out")
     assert values(spark.read.json(f"{tmp_path}/out").select(F.size("cars"))) == [100_001]
 

@@ -69,7 +69,7 @@ def test_nodes_without_edges_are_their_own_components(spark):
 def test_the_followers_of_a_hub_are_shared_among_tasks(spark):
     followers = spark.range(1, 40_001, 1, 8)
     labels = materialize(followers.select(F.col("id").alias("node"), F.lit(0).alias("component")))
-    climbing = materialize(followers.select("id", "id", F.lit(0), F.lit(0)).toDF("id", "top", "links", "next"))
+    climbing = materialize(followers.selectExpr("id", "id AS top", "0 AS links", "0 AS next"))
     small_tasks = {
         "spark.sql.files.minPartitionNum": "8",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",

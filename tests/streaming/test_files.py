@@ -34,7 +34,8 @@ def test_delimited_lines_are_typed_or_quarantined_once(spark, tmp_path, checkpoi
 
 @pytest.mark.parametrize("other_trains", [0, 2_000])
 def test_load_totals_carry_over_a_restart(spark, tmp_path, checkpoint, monkeypatch, other_trains):
-    rows = [("1", "east"), ("1", "east"), ("", ""), *((f"t{n}", "west") for n in range(other_trains))]
+    rows = [("1", "east"), ("1", "east"), ("", "")]
+    rows += [(f"t{number}", "west") for number in range(other_trains)]
     trains, measured = table(spark, "id string, direction string", rows), []
 
     def measure(rows):
@@ -42,7 +43,8 @@ def test_load_totals_carry_over_a_restart(spark, tmp_path, checkpoint, monkeypat
         return measured[-1][1]
 
     monkeypatch.setattr(files, "fits_broadcast", measure)
-    for run, chunks in enumerate([["9,1,,,,,,,coil,2", "9,01,,,,,,,coil,2"], ["9,1,,,,,,,coil,-1", ",,,,,,,,,3"]]):
+    runs = [["9,1,,,,,,,coil,2", "9,01,,,,,,,coil,2"], ["9,1,,,,,,,coil,-1", ",,,,,,,,,3"]]
+    for run, chunks in enumerate(runs):
         for number, text in enumerate(chunks):
             drop_file(tmp_path / "in", f"{run}-{number}", text)
         with settings(spark, {BROADCAST_BYTES_SETTING: "10000"}):

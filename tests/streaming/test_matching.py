@@ -7,7 +7,8 @@ from tests.support import at, bag, message
 def test_people_wait_over_restarts_and_are_forgotten_in_time(spark, tmp_path, inbox, checkpoint):
     def run(*messages):
         inbox.add(*messages)
-        pairs = match_people(*(inbox.stream().where(f"topic = '{name}'") for name in ("test", "people")))
+        topics = (inbox.stream().where(f"topic = '{name}'") for name in ("test", "people"))
+        pairs = match_people(*topics)
         counted_state = {
             "spark.sql.shuffle.partitions": "2",
             "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
@@ -17,11 +18,14 @@ def test_people_wait_over_restarts_and_are_forgotten_in_time(spark, tmp_path, in
         query.awaitTermination()
         stored = spark.read.schema(pairs.schema).parquet(f"{tmp_path}/out")
         waiting = query.lastProgress.stateOperators[0].numRowsTotal
-        return bag(stored.select("test_offset_no", "event_offset_no", "event_pos", "same_salary")), waiting
+        matched = stored.select("test_offset_no", "event_offset_no", "event_pos", "same_salary")
+        return bag(matched), waiting
 
-    pairs, waiting_alone = run(message(0, {"id": 1}, at(0), topic="test"), message(1, [{"id": 1}], topic="test"))
+    not_an_object = message(1, [{"id": 1}], topic="test")
+    pairs, waiting_alone = run(message(0, {"id": 1}, at(0), topic="test"), not_an_object)
     assert not pairs
-    pairs, _ = run(message(2, [{"id": 1, "salary": 5}, {"id": 1}, {}], at(10)), message(3, {"id": 1}, at(10.01)))
+    out_of_reach = message(3, {"id": 1}, at(10.01))
+    pairs, _ = run(message(2, [{"id": 1, "salary": 5}, {"id": 1}, {}], at(10)), out_of_reach)
     assert pairs == bag([(0, 2, 1, False), (0, 2, 2, True)])
     much_later = message(4, {"id": 2}, at(999), topic="test"), message(5, {"id": 3}, at(999))
     assert run(*much_later) == (pairs, waiting_alone + 1)
