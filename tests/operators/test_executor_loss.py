@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millrace.operators.execution import materialize
 from millrace.operators.joins import enrich
 from millrace.operators.windows import number_rows
-from millrace.session import settings
+from tests.support import read_through_a_loss
 
 pytestmark = pytest.mark.usefixtures("tiny_slices", "no_broadcast")
 
@@ -19,17 +19,6 @@ def skewed(spark):
     return materialize(spark.range(0, ROWS, 1, 4).select("id", key.alias("key")))
 
 
-def read_through_a_loss(rows) -> list:
-    """The first column, with all shuffle output lost once the first partition has been read."""
-    spark = rows.sparkSession
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        results = rows.toLocalIterator()
-        first = next(results)
-        executor = spark._jvm.org.apache.spark.SparkEnv.get()
-        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
-        return sorted(row[0] for row in [first, *results])
-
-
 def test_a_salted_join_neither_loses_nor_doubles_rows(spark, skewed):
     joined = enrich(skewed, spark.range(50).toDF("key"), "key")
     assert read_through_a_loss(joined.select("id")) == list(range(ROWS))
