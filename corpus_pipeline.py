@@ -5,7 +5,8 @@ A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of store
 whatever those are named. No rows in means no rows out.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from millrace.llm import plans
 from millrace.llm.decontamination import find_leaks
 from millrace.llm.near_duplicates import drop_near_duplicates
-from millrace.llm.packing import pack
+from millrace.llm.packing import pack, sequences
 from millrace.llm.secret_scan import redact_secrets
 from millrace.operators.execution import materialize, spread
+from millrace.session import build_session
 from millrace.sources.files import read_table
 
 
@@ -49,7 +51,7 @@ def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each piece of every row with its token ids and its place in a sequence.
 
-    ``packing.sequences`` joins them up. A null text is its end token alone.
+    :func:`sequences` joins them up. A null text is its end token alone.
     """
     packed = pack(plans.checksummed_pieces(docs), plans.SEQUENCE_TOKENS)
     return packed.select(*packed.drop("ids").columns, "ids")
@@ -72,6 +74,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn a folder of stored tables into a Parquet table of training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("folder", help="where documents, labels and benchmark lie")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args(argv)
+    sequences(run(build_session("corpus pipeline"), options.folder)).write.parquet(options.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The whole row in a struct, out of reach of the columns that an operator adds."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
@@ -79,3 +90,7 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def _unwrapped(docs: DataFrame, row: Column | None = None) -> DataFrame:
     return (docs if row is None else docs.select(row.alias("row"))).select("row.*")
+
+
+if __name__ == "__main__":
+    main()
