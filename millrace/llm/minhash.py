@@ -72,10 +72,9 @@ class Similarity:
                 np.minimum(so_far, np.minimum.reduceat(permuted, starts), out=so_far)
         return mix(least.T + multipliers)
 
-    def may_link(self, one: np.ndarray, other: np.ndarray, unshared: np.ndarray) -> np.ndarray:
-        """Whether sets of these sizes can be linked if at least ``unshared`` shingles differ."""
-        unshared = np.maximum(unshared, np.abs(one - other))
-        return (100 + self.percent) * unshared <= (100 - self.percent) * (one + other)
+    def slack(self, shingles: np.ndarray, unshared: np.ndarray) -> np.ndarray:
+        """At least 0 for a link, given both sets' sizes added up and how many only one has."""
+        return (100 - self.percent) * shingles - (100 + self.percent) * unshared
 
     def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         """The set itself, as words."""

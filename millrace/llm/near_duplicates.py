@@ -7,39 +7,35 @@ comparing its signatures. Candidates are confirmed on their full sets of shingle
 
 A list is never expanded into all its pairs. Its members are first compared with its most typical
 one, which joins a group of near copies with a link apiece. After that only members of different
-groups have to meet, in tiles of bounded size, so no link that would change a group is lost.
+groups have to meet, in tiles of bounded size, unless their own shingles already rule a link out.
+So no link that would change a group is lost.
 """
 
-from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import offsets_of, owners, ranges, run_offsets
 from millrace.llm.blocks import BLOCK_BYTES, Block, in_blocks
 from millrace.llm.count_min import CountMin
 from millrace.llm.minhash import Similarity, parities
-from millrace.llm.tasks import Columns, map_batches
+from millrace.llm.posting_lists import SUMMARY, Summaries, pairs_across_groups, pairs_with_leaders
+from millrace.llm.tasks import Columns
 from millrace.llm.texts import text_digest
 from millrace.operators.execution import materialize
 from millrace.operators.graphs import connected_components
 from millrace.operators.joins import enrich
-from millrace.operators.windows import group_max, group_min, ordered_groups
+from millrace.operators.windows import group_min, ordered_groups
 
 TILE_SIZE = 512
 
 _TYPICAL_TEXT_BYTES = 256
-_PAIRS_AT_ONCE = 1 << 15
 _PROFILE = (
     "doc_id long, digest binary, first_id long, n_shingles long, "
     "node long, typicality double, prefix array<long>, signature binary, parity binary, text binary"
 )
-_PAIR = "a long, b long"
-_SUMMARY = ["n_shingles", "signature", "parity"]
 
 
 def group_near_duplicates(
@@ -84,11 +80,12 @@ def _components(
     profiles = materialize(_profiles(documents, similarity, block_bytes))
     posted = profiles.where(F.isnotnull("node"))
 
-    links = _confirmed(_pairs_with_leaders(posted), posted, similarity)
+    links = _confirmed(pairs_with_leaders(_postings(posted)), posted, similarity)
     groups = connected_components(posted, links).withColumnRenamed("component", "group")
-    members = materialize(posted.drop("text").join(groups, "node"))
+    members = materialize(posted.drop("text", *SUMMARY).join(groups, "node"))
 
-    bridges = _confirmed(_pairs_across_groups(members, similarity, tile_size), posted, similarity)
+    across = pairs_across_groups(_postings(members), posted, similarity, tile_size)
+    bridges = _confirmed(across, posted, similarity)
     rows = profiles.select("doc_id", "digest", "first_id", "n_shingles")
     rows = enrich(rows, materialize(_least_ids(members, bridges)), "digest", keep_unmatched=True)
     component_id = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(
@@ -154,90 +151,8 @@ def _profile(similarity: Similarity, sketch: CountMin, block: Block, counters: p
     }
 
 
-def _pairs_with_leaders(posted: DataFrame) -> DataFrame:
-    """Each text with the member of each of its lists that has the most in common with others."""
-    standing = F.struct("typicality", "node").alias("standing")
-    postings = posted.select(F.explode("prefix").alias("list"), "node", standing)
-    led = ordered_groups(postings, ["list"], ["node"]).add(leader=group_max("standing")).rows()
-    pairs = led.select(F.col("node").alias("a"), F.col("leader.node").alias("b"))
-    return pairs.where(F.col("a") != F.col("b")).distinct()
-
-
-def _pairs_across_groups(members: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
-    """The candidate pairs that share a list but no group.
-
-    The outsiders of a list, who are not of its largest group, are cut into slices, and that group
-    into further ones. A tile holds a slice of outsiders and a slice that does not come before it.
-    """
-    postings = members.select(F.explode("prefix").alias("list"), "node", "group")
-    mixed_lists = (
-        postings.groupBy("list", "group")
-        .agg(F.count("*").alias("size"))
-        .groupBy("list")
-        .agg(F.max(F.struct("size", "group")).alias("largest"), F.sum("size").alias("length"))
-        .where(F.col("length") > F.col("largest.size"))
-    )
-    outer_slices = F.ceil((F.col("length") - F.col("largest.size")) / tile_size)
-    inner_slices = F.ceil(F.col("largest.size") / tile_size)
-    is_outsider, own = F.col("group") != F.col("largest.group"), F.col("slice")
-    own_slice = F.when(is_outsider, F.pmod(F.xxhash64("node"), outer_slices)).otherwise(
-        F.pmod(F.xxhash64("node"), inner_slices) + outer_slices
-    )
-    slices_to_meet = F.when(is_outsider, outer_slices + inner_slices).otherwise(outer_slices)
-    entry = F.struct("slice", "group", "node", *_SUMMARY)
-    tiles = (
-        enrich(postings, materialize(mixed_lists), "list")
-        .join(members.select("node", *_SUMMARY), "node")
-        .withColumn("slice", own_slice)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), slices_to_meet - 1)))
-        .groupBy("list", F.least(own, "other"), F.greatest(own, "other"))
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    )
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            yield from _candidates_in_tiles(similarity, batch["entries"])
-
-    return map_batches(tiles.select("entries"), merge, _PAIR).distinct()
-
-
-def _candidates_in_tiles(similarity: Similarity, tiles: pa.ListArray) -> Iterator[Columns]:
-    """Each entry of a tile's first slice meets its second, or if it has none the later groups."""
-    entries, sizes = tiles.flatten(), tiles.value_lengths().to_numpy()
-    slices, groups, nodes = (entries.field(name).to_numpy() for name in ("slice", "group", "node"))
-    tile, offsets = owners(sizes), offsets_of(sizes)
-    is_one_slice = slices[offsets[:-1]] == slices[offsets[1:] - 1]
-    runs = run_offsets(np.where(is_one_slice[tile], groups, slices))
-    first_partner = np.repeat(runs[1:], np.diff(runs))
-    partners = np.maximum(offsets[tile + 1] - first_partner, 0)
-
-    summaries = _Summaries(similarity, entries)
-    for first, end in pairwise(run_offsets(offsets_of(partners)[:-1] // _PAIRS_AT_ONCE)):
-        ones = first + owners(partners[first:end])
-        others = ranges(first_partner[first:end], partners[first:end])
-        found = summaries.are_candidates(ones, others)
-        yield {"a": nodes[others[found]], "b": nodes[ones[found]]}
-
-
-class _Summaries:
-    """What decides on a candidate pair without the texts."""
-
-    def __init__(self, similarity: Similarity, entries: pa.StructArray):
-        def matrix(name: str) -> np.ndarray:
-            joined = b"".join(entries.field(name).to_pylist())
-            return np.frombuffer(joined, np.uint8).reshape(len(entries), -1)
-
-        self._similarity, self._min_matches = similarity, similarity.min_matches()
-        self._sizes = entries.field("n_shingles").to_numpy()
-        self._signatures, self._parities = matrix("signature"), matrix("parity").view(np.uint64)
-
-    def are_candidates(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """A byte per coordinate can only overcount collisions, and parities undercount changes."""
-        collisions = (self._signatures[ones] == self._signatures[others]).sum(1, dtype=np.int32)
-        changes = np.bitwise_count(self._parities[ones] ^ self._parities[others])
-        unshared = changes.sum(axis=1, dtype=np.int64)
-        may_link = self._similarity.may_link(self._sizes[ones], self._sizes[others], unshared)
-        return (collisions >= self._min_matches) & may_link
+def _postings(posted: DataFrame) -> DataFrame:
+    return posted.withColumn("list", F.explode("prefix"))
 
 
 def _confirmed(pairs: DataFrame, posted: DataFrame, similarity: Similarity) -> DataFrame:
@@ -245,7 +160,7 @@ def _confirmed(pairs: DataFrame, posted: DataFrame, similarity: Similarity) -> D
 
     def are_linked(ones: pa.Array, others: pa.Array) -> pa.Array:
         places = np.arange(len(ones))
-        summaries = _Summaries(similarity, pa.concat_arrays([ones, others]))
+        summaries = Summaries(similarity, pa.concat_arrays([ones, others]))
         linked = summaries.are_candidates(places, places + len(ones))
         one_texts, other_texts = ones.field("text"), others.field("text")
         other_text, other_set = None, set()
@@ -257,7 +172,7 @@ def _confirmed(pairs: DataFrame, posted: DataFrame, similarity: Similarity) -> D
         return pa.array(linked)
 
     def side(end: str) -> DataFrame:
-        return posted.select("node", F.struct(*_SUMMARY, "text")).toDF(end, f"of_{end}")
+        return posted.select("node", F.struct(*SUMMARY, "text")).toDF(end, f"of_{end}")
 
     is_link = F.arrow_udf(are_linked, "boolean").asNondeterministic()("of_a", "of_b")
     with_texts = enrich(materialize(pairs), side("b"), "b").join(side("a"), "a")

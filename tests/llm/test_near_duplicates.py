@@ -1,8 +1,10 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from millrace.llm import posting_lists
 from millrace.llm.minhash import Similarity, parities
 from millrace.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tests.llm import by_hand
@@ -34,6 +36,20 @@ def test_no_link_is_lost_in_a_crowd_of_texts_near_the_threshold(spark, tiny_slic
     assert_grouped_as_by_hand(spark, list(enumerate(texts)), 5, tile_size=16, block_bytes=80_000)
 
 
+def test_texts_that_only_share_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+    tiled, tiles = [], posting_lists._tiles
+
+    def recorded_tiles(postings, tile_size):
+        tiled.extend(postings.select("list", "camp").collect())
+        return tiles(postings, tile_size)
+
+    monkeypatch.setattr(posting_lists, "_tiles", recorded_tiles)
+    texts = [f"{prose(0, 160)} {prose(seed, 10 + seed % 50)}" for seed in range(1, 400)]
+    assert_grouped_as_by_hand(spark, list(enumerate(texts)), 5, tile_size=8)
+    camps_per_list = Counter(row["list"] for row in set(tiled))
+    assert max(camps_per_list.values(), default=0) <= 8
+
+
 def test_dropping_keeps_whole_rows_and_one_of_repeated_ones(spark):
     text = prose(1, 200)
     rows = [(3, text), (3, text), (4, edited(text, 1, 0)), (5, None), (6, None), (None, "alone")]
