@@ -3,8 +3,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from millrace.operators.execution import materialize
+from millrace.session import settings
 from tests.llm.corpora import awkward_documents, documents_of, edited, prose
-from tests.support import bag, table, values
+from tests.support import bag, table
 
 ITEM = prose(500, 30, vocabulary=300)
 CLEAN = [(number, prose(number + 20, 200, vocabulary=300)) for number in range(40)]
@@ -43,8 +44,13 @@ def test_each_stage_acts_on_its_own_case_and_leaves_clean_documents_alone(spark,
     assert redacted.n_chars == len(redacted.text)
 
 
-def test_the_whole_run_packs_what_the_filters_kept(spark, data_dir):
-    assert set(values(corpus_pipeline.run(spark, data_dir))) == {*dict(CLEAN), 103}
+def test_the_whole_run_packs_what_the_filters_kept(spark, data_dir, tmp_path):
+    # The command switches the session to UTC; this puts its zone back afterwards.
+    with settings(spark, {"spark.sql.session.timeZone": "UTC"}):
+        corpus_pipeline.main([data_dir, f"{tmp_path}/out"])
+    sequences = spark.read.parquet(f"{tmp_path}/out").collect()
+    assert {doc_id for row in sequences for doc_id in row.doc_ids} == {*dict(CLEAN), 103}
+    assert all(0 < len(row.ids) <= 4 * 1024 for row in sequences)
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
