@@ -14,7 +14,7 @@ from millrace.llm.arrays import offsets_of
 from millrace.llm.bin_evolution import Island
 from millrace.llm.tasks import Columns, map_rows, per_group
 from millrace.llm.texts import utf8_bytes
-from millrace.llm.tokens import Encoder, share_vocabulary
+from millrace.llm.tokens import Encoder, vocabulary_file
 from millrace.operators.execution import materialize
 from millrace.operators.windows import number_rows
 from millrace.session import shuffle_width
@@ -50,10 +50,10 @@ def cut_pieces(
     32-bit numbers. A null text is empty and gives ``end_id`` alone. Each input row counts, whether
     its id is null or repeated. Other columns are ignored. ``vocabulary`` is a tokenizer's file.
     """
-    shared = share_vocabulary(documents.sparkSession, vocabulary)
+    shared_encoder = Encoder.load(vocabulary or vocabulary_file()).shared(documents.sparkSession)
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = Encoder(shared.value)
+        encoder = shared_encoder()
         for doc_id, text in rows:
             ids = np.append(encoder.encode(text.decode()), np.uint32(end_id)).astype("<u4")
             ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.tasks import map_rows
-from millrace.llm.tokens import Encoder, share_vocabulary
+from millrace.llm.tokens import Encoder, vocabulary_file
 from millrace.operators.execution import materialize
 from millrace.operators.windows import number_rows
 
@@ -76,10 +76,10 @@ def format_preferences(
     parts = materialize(_aligned_parts(chosen, rejected, template, turns_per_part))
     same_part = F.col("conv_id").eqNullSafe(F.col("its_id")) & (F.col("part") == F.col("its_part"))
     compared = parts.join(_comparisons(parts), same_part)
-    shared = share_vocabulary(chosen.sparkSession, vocabulary)
+    shared_encoder = Encoder.load(vocabulary or vocabulary_file()).shared(chosen.sparkSession)
 
     def render(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = Encoder(shared.value)
+        encoder = shared_encoder()
         for conv_id, part, status, shared_turns, steps in rows:
             in_prompt = max(shared_turns - part * turns_per_part, 0)
             prompt, prompt_ids, _ = template.render(encoder, _turns(steps[:in_prompt], "chosen"))

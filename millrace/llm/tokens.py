@@ -3,13 +3,13 @@
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import tiktoken
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -26,40 +26,35 @@ def vocabulary_file(name: str = "byte_bpe_50k.json", folder: str | None = None)
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Send a vocabulary file's text to the executors, which therefore need not have the file."""
-    return spark.sparkContext.broadcast(Path(path or vocabulary_file()).read_text("utf-8"))
-
-
+@dataclass(frozen=True)
 class Encoder:
-    """The ids that ``tokenizers`` gives with ``add_special_tokens=False``.
+    """The ids that ``tokenizers`` gives with ``add_special_tokens=False``, all below ``size``.
 
     A plain byte-level vocabulary runs on ``tiktoken``, which gives the same ids four times as fast.
     Other vocabularies, and very long words, on which ``tiktoken`` is slow, run on ``tokenizers``.
     """
 
-    def __init__(self, vocabulary: str):
-        self._vocabulary = vocabulary
-
-    @cached_property
-    def size(self) -> int:
-        """The first id that the vocabulary does not use."""
-        return self._general.get_vocab_size()
+    size: int
+    _vocabulary: str
+    _fast: tiktoken.Encoding | None
 
-    @cached_property
-    def _fast(self) -> tiktoken.Encoding | None:
-        description = json.loads(self._vocabulary)
-        if not _is_plain_byte_level(description):
-            return None
+    @classmethod
+    def load(cls, path: str) -> "Encoder":
+        vocabulary = Path(path).read_text("utf-8")
+        description, fast = json.loads(vocabulary), None
+        ids = description["model"]["vocab"]
         added = {token["content"]: token["id"] for token in description["added_tokens"]}
-        ranks = _ranks(description["model"]["vocab"], added)
-        return tiktoken.Encoding(
-            "vocabulary", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added
-        )
-
-    @cached_property
-    def _general(self) -> Tokenizer:
-        return Tokenizer.from_str(self._vocabulary)
+        if _is_plain_byte_level(description):
+            ranks = _ranks(ids, added)
+            fast = tiktoken.Encoding(
+                path, pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added
+            )
+        return cls(max([len(ids) - 1, *added.values()]) + 1, vocabulary, fast)
+
+    def shared(self, spark: SparkSession) -> Callable[[], "Encoder"]:
+        """A function that gives tasks this encoder. Each worker process builds it only once."""
+        parts = spark.sparkContext.broadcast((self.size, self._vocabulary, self._fast))
+        return lambda: Encoder(*parts.value)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text, as unsigned 32-bit numbers."""
@@ -71,6 +66,10 @@ class Encoder:
             return self._fast.encode_to_numpy(chunk, allowed_special="all", disallowed_special=())
         return np.array(self._general.encode(chunk, add_special_tokens=False).ids, np.uint32)
 
+    @cached_property
+    def _general(self) -> Tokenizer:
+        return Tokenizer.from_str(self._vocabulary)
+
 
 def _chunks(text: str) -> Iterator[str]:
     start = 0
