@@ -1,17 +1,21 @@
 """Turning a chosen and a rejected conversation into one prompt and two masked completions."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.tasks import map_rows
 from millrace.llm.tokens import Encoder, vocabulary_file
 from millrace.operators.execution import materialize
+from millrace.operators.grouping import count_by
+from millrace.operators.joins import enrich
+from millrace.operators.stacking import labelled_union
 from millrace.operators.windows import number_rows
 
 _SIDES = ("chosen", "rejected")
+_TURN_ORDER = ("turn", "role", "text")
 _EXAMPLE = (
     "conv_id long, part long, status string, shared_turns long, "
     "prompt string, prompt_ids array<int>, "
@@ -40,11 +44,10 @@ class ChatTemplate:
 
         Header and text are tokenized apart, so no token straddles the edge of the mask.
         """
-        texts, ids, mask = [], [], []
+        texts, ids, mask, footer = [], [], [], encoder.encode("\n").tolist()
         for role, text in turns:
             header = [encoder.size, *encoder.encode(f"{role}\n").tolist()]
             body = [*encoder.encode(text).tolist(), encoder.size + 1]
-            footer = encoder.encode("\n").tolist()
             texts.append(f"{self.opening}{role}\n{text}{self.closing}\n")
             ids += header + body + footer
             mask += [False] * len(header) + [role == self.trained_role] * len(body)
@@ -73,75 +76,79 @@ def format_preferences(
     between the sides. A repeated row counts once, a null text is empty, a null role is the
     template's ``missing_role``, and null ids form one conversation. Other columns are ignored.
     """
-    parts = materialize(_aligned_parts(chosen, rejected, template, turns_per_part))
-    same_part = F.col("conv_id").eqNullSafe(F.col("its_id")) & (F.col("part") == F.col("its_part"))
-    compared = parts.join(_comparisons(parts), same_part)
+    turns = labelled_union(
+        "side", {"chosen": _cleaned(chosen, template), "rejected": _cleaned(rejected, template)}
+    )
+    parts = _in_parts(turns, turns_per_part)
+    compared = parts.join(_comparisons(parts, template, turns_per_part), "key")
     shared_encoder = Encoder.load(vocabulary or vocabulary_file()).shared(chosen.sparkSession)
 
     def render(rows: Iterator[tuple]) -> Iterator[tuple]:
         encoder = shared_encoder()
-        for conv_id, part, status, shared_turns, steps in rows:
+        for conv_id, part, status, shared_turns, *sides in rows:
+            sides = [[(turn["role"], turn["text"]) for turn in side] for side in sides]
             in_prompt = max(shared_turns - part * turns_per_part, 0)
-            prompt, prompt_ids, _ = template.render(encoder, _turns(steps[:in_prompt], "chosen"))
-            good, bad = (template.render(encoder, _turns(steps[in_prompt:], s)) for s in _SIDES)
+            prompt, prompt_ids, _ = template.render(encoder, sides[0][:in_prompt])
+            good, bad = (template.render(encoder, side[in_prompt:]) for side in sides)
             yield conv_id, part, status, shared_turns, prompt, prompt_ids, *good, *bad
 
-    needed = compared.select("conv_id", "part", "status", "shared_turns", "steps")
-    return map_rows(needed, render, _EXAMPLE)
+    return map_rows(compared.select("key.*", "status", "shared_turns", *_SIDES), render, _EXAMPLE)
 
 
-def _turns(steps: list[dict], side: str) -> list[tuple[str, str]]:
-    return [(step[side]["role"], step[side]["text"]) for step in steps if step[side]]
+def _cleaned(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    return turns.select(
+        F.col("conv_id").cast("long"),
+        "turn",
+        F.coalesce(F.make_valid_utf8("role"), F.lit(template.missing_role)).alias("role"),
+        F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"),
+    )
 
 
-def _aligned_parts(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate, turns_per_part: int
-) -> DataFrame:
-    """Per part its ``steps``, each with both sides' turn at one place, and a summary of them."""
-
-    def turns_of(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(
-            F.col("conv_id").cast("long"),
-            F.lit(side).alias("side"),
-            "turn",
-            F.coalesce(F.make_valid_utf8("role"), F.lit(template.missing_role)).alias("role"),
-            F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"),
-        )
-
-    turns = materialize(turns_of(chosen, "chosen").union(turns_of(rejected, "rejected")).distinct())
-    numbered = number_rows(turns, ["conv_id", "side"], ["turn", "role", "text"], "place")
-    place, turn = F.col("place"), F.struct("role", "text")
-    turn_of = [F.max(F.when(F.col("side") == side, turn)).alias(side) for side in _SIDES]
-    summaries = [F.min(F.when(~F.equal_null(*_SIDES), place)).alias("first_difference")]
-    for side in _SIDES:
-        is_trained = F.col(side)["role"] == template.trained_role
-        summaries.append(F.max(F.when(F.isnotnull(side), place)).alias(f"{side}_turns"))
-        summaries.append(F.max(F.when(is_trained, place)).alias(f"{side}_last_answer"))
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each side's turns in order, per ``key`` of conversation and part.
+
+    Only conversations that may need a second part are numbered, so most text is shuffled once.
+    """
+    long = count_by(turns, "conv_id", name="rows").where(F.col("rows") > turns_per_part)
+    turns = enrich(turns, materialize(long), "conv_id", keep_unmatched=True)
+    of_long = materialize(turns.where(F.isnotnull("rows")).distinct())
+    numbered = number_rows(of_long, ["conv_id", "side"], _TURN_ORDER, "place")
+    part = F.coalesce(F.floor((F.col("place") - 1) / turns_per_part), F.lit(0))
+
+    def turns_of(side: str) -> Column:
+        of_side = F.when(F.col("side") == side, F.struct(*_TURN_ORDER))
+        return F.sort_array(F.collect_set(of_side)).alias(side)
+
     return (
-        numbered.withColumn("part", F.floor((place - 1) / turns_per_part))
-        .repartition("conv_id", "part")
-        .groupBy("conv_id", "part", "place")
-        .agg(*turn_of)
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list(F.struct("place", *_SIDES))).alias("steps"), *summaries)
+        numbered.unionByName(turns.where(F.isnull("rows")), allowMissingColumns=True)
+        .groupBy(F.struct("conv_id", part.alias("part")).alias("key"))
+        .agg(*map(turns_of, _SIDES))
     )
 
 
-def _comparisons(parts: DataFrame) -> DataFrame:
-    """For each part, the common prefix and the status of its whole conversation."""
-    whole = Window.partitionBy("conv_id")
-    turns = [F.max(f"{side}_turns").over(whole) for side in _SIDES]
-    difference = F.min("first_difference").over(whole)
-    answered = [F.max(f"{side}_last_answer").over(whole) >= difference for side in _SIDES]
+def _comparisons(parts: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
+    """For the ``key`` of each part, the common prefix and the status of its whole conversation."""
+
+    def overall(extreme: Callable[[Column], Column], place_in_part: Column) -> Column:
+        place = F.nullif(place_in_part, F.lit(0)) + F.col("key.part") * turns_per_part
+        return extreme(place).over(Window.partitionBy("key.conv_id"))
+
+    def differ(one: Column, other: Column) -> Column:
+        return ~F.equal_null(one.dropFields("turn"), other.dropFields("turn"))
+
+    def last_answer(side: str) -> Column:
+        roles = F.col(side)["role"]
+        places = F.transform(roles, lambda role, at: F.when(role == template.trained_role, at + 1))
+        return overall(F.max, F.array_max(places))
+
+    difference = overall(F.min, F.array_position(F.zip_with(*_SIDES, differ), True))
+    chosen_turns, rejected_turns = (overall(F.max, F.size(side)) for side in _SIDES)
+    chosen_answers, rejected_answers = (last_answer(side) >= difference for side in _SIDES)
     status = (
-        F.when(turns[0].isNull() | turns[1].isNull(), "unpaired")
+        F.when(chosen_turns.isNull() | rejected_turns.isNull(), "unpaired")
         .when(difference.isNull(), "identical")
-        .when(answered[0] & answered[1], "usable")
+        .when(chosen_answers & rejected_answers, "usable")
         .otherwise("unanswered")
     )
-    return parts.select(
-        F.col("conv_id").alias("its_id"),
-        F.col("part").alias("its_part"),
-        status.alias("status"),
-        F.coalesce(difference - 1, turns[0]).alias("shared_turns"),
-    )
+    shared_turns = F.coalesce(difference - 1, chosen_turns)
+    return parts.select("key", status.alias("status"), shared_turns.alias("shared_turns"))
