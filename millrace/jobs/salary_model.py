@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from millrace.operators.execution import materialize
 from millrace.operators.joins import enrich
 
-# The fit ends when a sweep lowers its loss by less than this share.
+# The fit ends when a sweep lowers its loss by less than this share of the salaries' variation.
 _TOLERANCE = 1e-3
 
 # Each level is pulled towards the ordinary as if this many users of mean salary shared it.
@@ -42,7 +42,7 @@ def estimate(users: DataFrame) -> DataFrame:
     )
     count, paid, squares = (total or 0.0 for total in overall.get.values())
     mean = paid / max(count, 1)
-    titles, countries = _fit(cells, mean, squares, mean_square=squares / max(count, 1) or 1.0)
+    titles, countries = _fit(cells, max(count, 1), mean, squares)
 
     rated = enrich(users, titles, "title", keep_unmatched=True)
     rated = enrich(rated, countries, "country", keep_unmatched=True)
@@ -62,10 +62,9 @@ def held_out_error(estimates: DataFrame) -> DataFrame:
     )
 
 
-def _fit(
-    cells: DataFrame, mean: float, squares: float, mean_square: float
-) -> tuple[DataFrame, DataFrame]:
+def _fit(cells: DataFrame, users: int, mean: float, squares: float) -> tuple[DataFrame, DataFrame]:
     """Alternate until the loss settles. Each step minimises it exactly, so it never rises."""
+    mean_square, variation = squares / users or 1.0, max(squares - users * mean**2, 0.0)
     with_countries, previous = cells.withColumn("country_factor", F.lit(1.0)), math.inf
     while True:
         titles, _, title_penalty = _refit(with_countries, "title", "country", mean, _PRIOR_USERS)
@@ -74,7 +73,7 @@ def _fit(
             with_titles, "country", "title", 1.0, _PRIOR_USERS * mean_square
         )
         loss = squares - explained + title_penalty + country_penalty
-        if previous - loss <= _TOLERANCE * abs(loss):
+        if previous - loss <= _TOLERANCE * variation:
             return titles, countries
         with_countries, previous = enrich(cells, countries, "country"), loss
 
