@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Iterator
 
 from pyspark.sql.types import IntegerType, StructType
 
@@ -53,6 +54,33 @@ def people_in(payload: str | None) -> list[tuple]:
     return [fields(item) for item in objects(payload, nulls=True) or []]
 
 
+def json_leaves(records: list[tuple[int, dict]]) -> Iterator[tuple]:
+    """File, path, type and value of each leaf, under the one schema that fits all records."""
+
+    def kind_of(value) -> str:
+        if type(value) in (int, float):
+            return "double" if integer(value, 64) is None else "bigint"
+        return {bool: "boolean", str: "string", list: "array", dict: "object"}[type(value)]
+
+    def leaves(place: list[tuple]) -> Iterator[tuple]:
+        place = [entry for entry in place if entry[2] is not None]
+        kinds = {kind_of(value) for _, _, value in place}
+        if kinds == {"object"}:
+            for name in {name for _, _, value in place for name in value}:
+                yield from leaves([(f, f"{path}.{name}", v.get(name)) for f, path, v in place])
+        elif kinds == {"array"}:
+            elements = [(f, f"{path}[{n}]", e) for f, path, v in place for n, e in enumerate(v, 1)]
+            yield from leaves(elements)
+        elif kinds == {"bigint", "double"}:
+            yield from ((file, path[1:], "double", float(value)) for file, path, value in place)
+        elif len(kinds) > 1:
+            yield from ((file, path[1:], "string", string(value)) for file, path, value in place)
+        else:
+            yield from ((file, path[1:], *kinds, value) for file, path, value in place)
+
+    return leaves([(file, "", item) for file, item in records])
+
+
 def lines(text: str | None) -> list[str]:
     found = re.split(r"\r\n|\r|\n", text or "")
     return found[:-1] if found[-1] == "" else found

@@ -18,7 +18,8 @@ from millrace.plans import (
     users,
     words,
 )
-from tests.support import assert_matches_sql, open_tables, plan_text
+from tests import by_hand
+from tests.support import assert_matches_sql, bag, open_tables, plan_text
 
 STATEMENTS = {
     feed.publish_person_files: feed.PUBLISHED_PEOPLE_SQL,
@@ -120,3 +121,12 @@ def test_sized_files_hold_the_people_of_their_batch(spark, data_root):
     files = feed.store_batches_in_sized_files(spark, str(data_dir))
     assert_matches_sql(files.drop("largest_file"), open_tables(data_dir), feed.PEOPLE_PER_BATCH_SQL)
     assert files.where("largest_file != people").isEmpty()
+
+
+def test_converted_files_hold_the_values_that_a_plain_json_parser_finds(spark, data_root):
+    data_dir = data_root / "sf0.01"
+    files = open_tables(data_dir).sql("SELECT file_id, body FROM nested_files").fetchall()
+    records = [(file_id, item) for file_id, body in files for item in by_hand.objects(body) or []]
+    leaves = nested.convert_json_files_to_parquet(spark, str(data_dir)).collect()
+    filled = ([value for value in leaf if value is not None] for leaf in leaves)
+    assert bag(filled) == bag(by_hand.json_leaves(records))
