@@ -16,7 +16,7 @@ from millrace.llm.arrays import HASH_BASE, mix, odd_multipliers
 PADDING = 0
 
 _SAMPLED_COORDINATES = 3
-_ROUND = 16
+_STRIDE = 16
 _MISSES_TO_SEE = 3
 
 
@@ -34,9 +34,9 @@ class WalkHash:
         originals, copies = _edited_strings(trials, length, edits)
         used = 0
         while len(originals) >= _MISSES_TO_SEE:
-            more = cls(length, range(used, used + _ROUND))
+            more = cls(length, range(used, used + _STRIDE))
             missed = (more.keys(originals) != more.keys(copies)).all(axis=0)
-            originals, copies, used = originals[missed], copies[missed], used + _ROUND
+            originals, copies, used = originals[missed], copies[missed], used + _STRIDE
         return cls(length, range(used))
 
     @cached_property

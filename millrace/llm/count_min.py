@@ -5,7 +5,7 @@ hold it. Each block sketches its own keys, and lists only the counters it touche
 cut into shards, a task adds up one shard of many sketches, and each block gets back those of its
 counters that exceed one. A key's estimate, the least of its counters, is never too low.
 
-Very many blocks are merged in a few rounds, each over more blocks and narrower shards. So at any
+Very many blocks are merged over a few levels, each of more blocks and narrower shards. So at any
 size a task holds about one block's worth of counters, and a shuffled row holds thousands.
 """
 
@@ -44,10 +44,10 @@ class CountMin:
 
     def count(self, blocks: Blocks, keys_of: Callable[[Block], np.ndarray]) -> DataFrame:
         """Sketch the 64-bit keys of all blocks. The result is notes for :meth:`estimate`."""
-        rounds = next(rounds for rounds in count(1) if self.fan_in**rounds >= blocks.count)
-        ways = next(ways for ways in count(1) if ways**rounds >= blocks.count)
-        narrowest = math.ceil(_DEPTH * self.width / ways**rounds)
-        widest, *narrower = (narrowest * ways**power for power in reversed(range(rounds)))
+        levels = next(levels for levels in count(1) if self.fan_in**levels >= blocks.count)
+        ways = next(ways for ways in count(1) if ways**levels >= blocks.count)
+        narrowest = math.ceil(_DEPTH * self.width / ways**levels)
+        widest, *narrower = (narrowest * ways**power for power in reversed(range(levels)))
 
         def sketch(block: Block) -> Columns:
             keys = keys_of(block)
@@ -74,7 +74,7 @@ class CountMin:
 def _with_totals(parts: DataFrame, ways: int, narrower: list[int]) -> DataFrame:
     """The parts with totals over all blocks for counts, less the counters that stay at one.
 
-    A group of ``ways`` blocks acts as one block in the next round, which has ``narrower`` shards.
+    A group of ``ways`` blocks acts as one block on the next level, which has ``narrower`` shards.
     """
 
     def coarser(name: str) -> Column:

@@ -149,11 +149,11 @@ def _run_epoch(capacity: int, evolution: Evolution, epoch: int, rows: pa.Table)
 
 def _lay_out_best(capacity: int, pools: int, rows: pa.Table) -> Columns:
     pool, sizes = rows["pool"][0].as_py(), _numbers(rows["sizes"])[0]
-    judge = Island(sizes, capacity, np.random.default_rng(0))
-    bins = min(_numbers(rows["bins"]), key=judge.cost)
+    island = Island(sizes, capacity, np.random.default_rng(0))
+    bins = min(_numbers(rows["bins"]), key=island.cost)
     items = np.argsort(bins, kind="stable")
     return {
         "number": items * pools + pool + 1,
         "sequence_id": bins[items] * pools + pool,
-        "offset": offsets_of(sizes[items])[:-1] - offsets_of(judge.fills(bins))[bins[items]],
+        "offset": offsets_of(sizes[items])[:-1] - offsets_of(island.fills(bins))[bins[items]],
     }

@@ -114,7 +114,7 @@ def assessed_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text statistics, likelihood-ratio score and verdict."""
+    """Each document's text statistics, likelihood-ratio score and decision."""
     labels = read_table(spark, data_dir, "labels")
     return assessed_documents(_documents(spark, data_dir), labels).select("doc_id", "quality.*")
 

@@ -182,6 +182,8 @@ class _Search:
         classes = np.empty(len(texts), np.int64)
         reach_back, reach_on = np.zeros_like(classes), np.zeros_like(classes)
         to_match: list[np.ndarray] = []
+        # A window has ``lead`` bytes before its anchor and ``tail`` from there on. Equal windows
+        # lie in the same run of agreeing neighbours in both suffix arrays.
         for lead in range(leads.max(initial=-1) + 1):
             tail = self.length - lead
             classes[forwards] = np.cumsum(agree_forwards < tail) << 32

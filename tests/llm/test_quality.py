@@ -9,7 +9,7 @@ from tests.llm.corpora import awkward_documents, documents_of, prose
 from tests.support import bag, table, values
 
 
-def test_statistics_of_awkward_rows_and_verdicts_without_trusted_text(spark):
+def test_statistics_of_awkward_rows_and_decisions_without_trusted_text(spark):
     texts = [prose(number, 45 + number, vocabulary=2 + number) for number in range(12)]
     texts += ["a <b>\n \na <b>\n \na <b>\r\n#|", f"{prose(1, 15)} {prose(2, 30)} {prose(1, 15)}"]
     rows = [*enumerate(texts), *awkward_documents()]
@@ -30,14 +30,14 @@ def test_the_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
     ]
 
 
-def test_verdicts_agree_with_held_out_labels(spark, data_root):
+def test_decisions_agree_with_held_out_labels(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     is_held_out = F.col("doc_id") % 2 == 0
     log_ratios = fit_log_ratios(trusted_documents(documents, labels.where(~is_held_out)), documents)
     assessed = assess_quality(documents, log_ratios).select("doc_id", "quality.*")
-    verdicts = assessed.where("NOT base_failed")
-    outcomes = bag(verdicts.join(labels.where(is_held_out), "doc_id").select("quality", "kept"))
+    decisions = assessed.where("NOT base_failed")
+    outcomes = bag(decisions.join(labels.where(is_held_out), "doc_id").select("quality", "kept"))
     assert outcomes[1, True] > 50 * outcomes[1, False]
     assert outcomes[0, False] > 10 * outcomes[0, True]
 
