@@ -67,31 +67,35 @@ def pairs_across_groups(
     ``nodes`` has each node's summary and ``text``. Members of a list that need not meet form a
     ``camp``, and those outside its largest camp are outsiders.
     """
-    postings = _in_mixed_lists(postings.withColumn("camp", F.col("group")))
-    is_crowded = F.col("length") > tile_size
-    if not postings.where(is_crowded).isEmpty():
-        thinned = _thin_out(materialize(postings.where(is_crowded)), nodes, similarity)
-        others = postings.where(~is_crowded).select(*thinned.columns)
-        postings = _in_mixed_lists(materialize(others.union(thinned)))
+    postings = postings.withColumn("camp", F.col("group"))
+    lists, is_crowded = _mixed_lists(postings), F.col("length") > tile_size
+    to_tile = _in_lists(postings, lists.where(~is_crowded))
+    if not lists.where(is_crowded).isEmpty():
+        crowded = materialize(_in_lists(postings, lists.where(is_crowded)))
+        thinned = _thin_out(crowded, nodes, similarity)
+        to_tile = to_tile.union(_in_lists(thinned, _mixed_lists(thinned)))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             yield from _candidates_in_tiles(similarity, batch["entries"])
 
-    tiles = _tiles(postings.join(nodes.select("node", *SUMMARY), "node"), tile_size)
+    tiles = _tiles(to_tile.join(nodes.select("node", *SUMMARY), "node"), tile_size)
     return map_batches(tiles, merge, "a long, b long").distinct()
 
 
-def _in_mixed_lists(postings: DataFrame) -> DataFrame:
-    """The postings of lists of several camps, with their ``length`` and ``largest`` camp."""
-    mixed = (
+def _mixed_lists(postings: DataFrame) -> DataFrame:
+    """The lists that have several camps, with their ``length`` and their ``largest`` camp."""
+    return materialize(
         postings.groupBy("list", "camp")
         .agg(F.count("*").alias("size"))
         .groupBy("list")
         .agg(F.max(F.struct("size", "camp")).alias("largest"), F.sum("size").alias("length"))
         .where(F.col("length") > F.col("largest.size"))
     )
-    described = enrich(postings, materialize(mixed), "list")
+
+
+def _in_lists(postings: DataFrame, lists: DataFrame) -> DataFrame:
+    described = enrich(postings, lists, "list")
     return described.select("list", "node", "group", "camp", "largest", "length")
 
 
