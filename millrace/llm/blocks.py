@@ -57,6 +57,7 @@ class Blocks:
         self, notes: DataFrame, function: Callable[[Block, pa.Table], Columns], schema: str
     ) -> DataFrame:
         """The rows that ``function`` makes of each block and the notes with its number."""
+        notes = _deal(notes, self.count)
         return per_group_with(
             self._rows, notes, ["block"], lambda rows, its: function(Block(rows), its), schema
         )
@@ -77,7 +78,7 @@ def in_blocks(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
         F.col("doc_id").cast("long"),
         utf8_bytes("text").alias("text"),
         text_digest("text").alias("digest"),
-    ).withColumn("block", F.pmod(F.xxhash64("doc_id", "digest"), F.lit(count)))
+    ).withColumn("block", F.pmod(F.xxhash64("doc_id", "digest"), F.lit(count)).cast("int"))
     same_text = Window.partitionBy("digest")
     copied = (
         rows.groupBy("digest", "block")
@@ -94,8 +95,7 @@ def in_blocks(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
     first_id = F.coalesce(F.max("first_id").over(whole), "doc_id")
     is_original = (F.row_number().over(in_order) == 1) & first_id.eqNullSafe(F.col("doc_id"))
     dealt = (
-        rows.unionByName(copied, allowMissingColumns=True)
-        .repartition("block")
+        _deal(rows.unionByName(copied, allowMissingColumns=True), count)
         .withColumns(
             {
                 "first_id": first_id,
@@ -106,3 +106,9 @@ def in_blocks(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
         .where(F.isnotnull("text"))
     )
     return Blocks(dealt, count, total)
+
+
+def _deal(rows: DataFrame, blocks: int) -> DataFrame:
+    """Give the blocks to tasks in turn. Hashing would pile several of them on one task."""
+    tasks = min(blocks, shuffle_width(rows.sparkSession))
+    return rows.withColumn("block", F.col("block").cast("int")).repartitionById(tasks, "block")
