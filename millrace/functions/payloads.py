@@ -37,13 +37,21 @@ def json_record(text: Column, schema: StructType) -> Column:
 def json_records(text: Column, schema: StructType) -> Column:
     """The records in a JSON object or in an array of objects and nulls; null for other text.
 
-    A flawless object, and an array without syntax errors, take a single parse. The field in which
-    the parser reports a flaw stays on the records, because rebuilding them is costly, so pick
-    their fields by name.
+    Most texts are a flawless object or array and take a single parse. The rest are read with more
+    care. The field in which the parser reports a flaw stays on the records, because rebuilding
+    them is costly, so pick their fields by name.
     """
+    flagged = extended(schema, **{_FLAWED: TEXT})
+    # The parser reports flaws only for an object, so an array is put in one.
+    wrapped = F.concat(F.lit(f'{{"{_ELEMENTS}":'), text, F.lit("}"))
+    not_one_object = _if_flawless(
+        F.when(text.startswith("["), wrapped),
+        record(**{_ELEMENTS: ArrayType(flagged)}),
+        lambda wrapper: wrapper[_ELEMENTS],
+        otherwise=_read_with_care(text, flagged),
+    )
     one_object = F.when(text.startswith("{") & text.endswith("}"), text)
-    with_care = _read_with_care(text, extended(schema, **{_FLAWED: TEXT}))
-    return _if_flawless(one_object, schema, F.array, otherwise=with_care)
+    return _if_flawless(one_object, schema, F.array, otherwise=not_one_object)
 
 
 def untyped_records(text: Column) -> Column:
@@ -127,19 +135,12 @@ def _read_with_care(text: Column, schema: StructType) -> Column:
     """Parse in a way that gives ``from_json`` no error to recover from.
 
     It skips a value that it cannot convert. That lets an earlier value of a repeated field stand,
-    and lets a syntax error inside a value pass for a wrong type. So values are read as text, which
-    anything converts to, and typed afterwards. The parser reports errors only for an object, so an
-    array is put in one; where that fails, the syntax is checked apart.
+    and lets a syntax error inside a value pass for a wrong type. So the syntax is checked apart,
+    and values are read as text, which anything converts to, and typed afterwards.
     """
-    marked, as_text = _with_marks(text), ArrayType(_lenient(schema))
-    wrapped = F.concat(F.lit(f'{{"{_ELEMENTS}":'), marked, F.lit("}"))
-    records = _if_flawless(
-        F.when(text.startswith("["), wrapped),
-        record(**{_ELEMENTS: as_text}),
-        lambda wrapper: wrapper[_ELEMENTS],
-        otherwise=F.when(_outline(text).isNotNull(), F.from_json(marked, as_text, STRICT_JSON)),
-    )
-    return F.transform(records, lambda found: _narrowed(found, schema))
+    records = F.from_json(_with_marks(text), ArrayType(_lenient(schema)), STRICT_JSON)
+    typed = F.transform(records, lambda found: _narrowed(found, schema))
+    return F.when(_outline(text).isNotNull(), typed)
 
 
 def _with_marks(text: Column) -> Column:
