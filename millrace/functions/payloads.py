@@ -50,7 +50,7 @@ def json_records(text: Column, schema: StructType) -> Column:
         lambda wrapper: wrapper[_ELEMENTS],
         otherwise=_read_with_care(text, flagged),
     )
-    one_object = F.when(text.startswith("{") & text.endswith("}"), text)
+    one_object = F.when(text.startswith("{") & (text.endswith("}") | text.endswith("},")), text)
     return _if_flawless(one_object, schema, F.array, otherwise=not_one_object)
 
 
