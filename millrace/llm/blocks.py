@@ -46,6 +46,7 @@ class Blocks:
     """A corpus of ``total_bytes`` in ``count`` blocks. Made by :func:`in_blocks`."""
 
     _rows: DataFrame
+    _tasks: int
     count: int
     total_bytes: int
 
@@ -57,7 +58,7 @@ class Blocks:
         self, notes: DataFrame, function: Callable[[Block, pa.Table], Columns], schema: str
     ) -> DataFrame:
         """The rows that ``function`` makes of each block and the notes with its number."""
-        notes = _deal(notes, self.count)
+        notes = _deal(notes, self._tasks)
         return per_group_with(
             self._rows, notes, ["block"], lambda rows, its: function(Block(rows), its), schema
         )
@@ -71,8 +72,9 @@ def in_blocks(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
     total = documents.agg(F.sum(size)).first()[0] or 0
-    busy = min(shuffle_width(documents.sparkSession), total // _SMALLEST_BLOCK_BYTES)
-    count = max(total // block_bytes + 1, busy)
+    width = shuffle_width(documents.sparkSession)
+    count = max(total // block_bytes + 1, min(width, total // _SMALLEST_BLOCK_BYTES))
+    tasks = min(count, width)
 
     rows = documents.select(
         F.col("doc_id").cast("long"),
@@ -95,7 +97,7 @@ def in_blocks(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
     first_id = F.coalesce(F.max("first_id").over(whole), "doc_id")
     is_original = (F.row_number().over(in_order) == 1) & first_id.eqNullSafe(F.col("doc_id"))
     dealt = (
-        _deal(rows.unionByName(copied, allowMissingColumns=True), count)
+        _deal(rows.unionByName(copied, allowMissingColumns=True), tasks)
         .withColumns(
             {
                 "first_id": first_id,
@@ -105,10 +107,9 @@ def in_blocks(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
         )
         .where(F.isnotnull("text"))
     )
-    return Blocks(dealt, count, total)
+    return Blocks(dealt, tasks, count, total)
 
 
-def _deal(rows: DataFrame, blocks: int) -> DataFrame:
+def _deal(rows: DataFrame, tasks: int) -> DataFrame:
     """Give the blocks to tasks in turn. Hashing would pile several of them on one task."""
-    tasks = min(blocks, shuffle_width(rows.sparkSession))
     return rows.withColumn("block", F.col("block").cast("int")).repartitionById(tasks, "block")
