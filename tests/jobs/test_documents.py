@@ -6,10 +6,12 @@ import random
 import pytest
 
 from millrace.jobs import nested, person_files
+from millrace.session import settings
+from millrace.sources.files import read_documents
 from millrace.sources.replay import through_document_files
 from tests import by_hand
 from tests.payloads import AWKWARD, damaged, random_payloads
-from tests.support import at, bag, table
+from tests.support import at, bag, data_files, drop_file, table
 
 
 def files(spark, bodies):
@@ -109,6 +111,17 @@ def test_conversion_without_any_field(spark, tmp_path, bodies):
     assert spark.read.parquet(f"{tmp_path}/table").count() == len(bodies)
 
 
+def test_many_small_documents_are_converted_into_few_files(spark, tmp_path):
+    for number in range(400):
+        drop_file(tmp_path / "documents", f"{number}.json", json.dumps({"n": number}, indent=1))
+    documents = read_documents(spark, f"{tmp_path}/documents")
+    with settings(spark, {"spark.sql.files.minPartitionNum": "2"}):
+        nested.convert_to_parquet(documents, f"{tmp_path}/table")
+    stored = spark.read.parquet(f"{tmp_path}/table").select("record.n")
+    assert bag(stored) == bag((number,) for number in range(400))
+    assert len(data_files(tmp_path / "table")) == 2
+
+
 def test_a_copied_file_names_the_one_that_arrived_first(spark):
     arrivals = [(1, 5, "{}"), (2, 0, "{}"), (3, 0, "{}"), (4, 0, "{} "), (5, 0, "\n"), (6, 1, "\n")]
     rows = [(file_id, at(minutes), body) for file_id, minutes, body in arrivals]
